@@ -28,7 +28,7 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def header_names(header: Column) -> Column:

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.errors import RunInProgressError
 from cartload.functions.object_keys import without_prefix
 from cartload.runtime.folder import Folder
 from cartload.sources.object_store import ObjectStore
@@ -25,47 +26,61 @@ class Archive:
     A run is first planned, which stores its manifest, and then finished, which moves the files.
     The manifest is thus a job's record that its work is done and only the moves are left: after a
     stop, the next start finishes exactly those, and none of the files that have landed since.
+    Each ``job`` has its own record of runs, so that several can share an archive.
     """
 
-    def __init__(self, source: ObjectStore, location: str, source_prefix: str = ""):
+    def __init__(self, job: str, source: ObjectStore, location: str, source_prefix: str = ""):
         self._spark = source.spark
         self._source = source
         self._source_prefix = source_prefix
         self._target = ObjectStore(self._spark, location)
         if f"{self._target.uri}/".startswith(f"{source.uri}/{source_prefix}"):
             raise ValueError("The archive must lie outside the files that it archives")
-        self._runs = Folder(self._spark, f"{self._target.uri}/_runs")
+        self._journal = Folder(self._spark, f"{self._target.uri}/_runs/{job}")
 
     def unfinished_run(self) -> str | None:
-        """The oldest run that was planned and has files left to move."""
-        names = set(self._runs.names())
-        open_runs = (n for n in sorted(names) if not n.endswith(".done") and f"{n}.done" not in names)
-        return next((run for run in open_runs if self.is_planned(run)), None)
+        """The run that was planned and still has files to move, if there is one."""
+        number = self._journal.last_number(_started)
+        if not number:
+            return None
+        run = self._journal.read(_started(number))
+        return run if self.is_planned(run) and not self._journal.has(self._done(run)) else None
+
+    def finish_interrupted_run(self) -> None:
+        if run := self.unfinished_run():
+            self.finish(run)
 
     def is_planned(self, run: str) -> bool:
         return self._manifest(run).exists()
 
     def plan(self, run: str, objects: DataFrame) -> None:
         """Record that the listed objects are to move to the folder ``run``, subfolders kept."""
+        if unfinished := self.unfinished_run():
+            raise RunInProgressError(f"The archive run {unfinished} is not finished")
+        self._journal.publish(_started(self._journal.last_number(_started) + 1), run)
         relative_key = without_prefix("object_key", self._source_prefix)
-        self._manifest(run).overwrite(
-            objects.where(~F.col("object_key").endswith("/")).select(
-                F.col("object_key").alias("source_key"),
-                F.concat(F.lit(f"{run}/"), relative_key).alias("destination_key"),
-                "size_bytes",
-            )
-        )
+        destination_key = F.concat(F.lit(f"{run}/"), relative_key)
+        files = objects.where(~F.col("object_key").endswith("/"))
+        self._manifest(run).overwrite(files.withColumn("destination_key", destination_key))
 
     def finish(self, run: str) -> DataFrame:
         """Make the moves of a planned run that are still due, and return its whole manifest."""
         manifest = self._manifest(run).read()
-        if not self._runs.has(f"{run}.done"):
+        if not self._journal.has(self._done(run)):
             self._source.move(manifest, self._target)
-            self._runs.write(f"{run}.done")
+            self._journal.write(self._done(run))
         return manifest
 
+    def move(self, run: str, objects: DataFrame) -> DataFrame:
+        """Plan a run and finish it."""
+        self.plan(run, objects)
+        return self.finish(run)
+
     def _manifest(self, run: str) -> Table:
-        return Table(self._spark, f"{self._runs.uri}/{run}")
+        return Table(self._spark, f"{self._journal.uri}/{run}")
+
+    def _done(self, run: str) -> str:
+        return f"{run}/_done-{self._manifest(run).version().number}"
 
 
 def archive_files(
@@ -77,11 +92,17 @@ def archive_files(
     with the same run time completes an interrupted move and returns the same manifest.
     """
     archive_prefix = archive_prefix.rstrip("/") + "/"
-    archive = Archive(store, f"{store.uri}/{archive_prefix}", source_prefix)
+    archive = Archive("archive", store, f"{store.uri}/{archive_prefix}", source_prefix)
     run = run_stamp(run_time)
-    while interrupted := archive.unfinished_run():
-        archive.finish(interrupted)
+    archive.finish_interrupted_run()
     if not archive.is_planned(run):
         archive.plan(run, store.list(source_prefix).objects)
-    full_key = F.concat(F.lit(archive_prefix), "destination_key")
-    return archive.finish(run).withColumn("destination_key", full_key)
+    return archive.finish(run).select(
+        F.col("object_key").alias("source_key"),
+        F.concat(F.lit(archive_prefix), "destination_key").alias("destination_key"),
+        "size_bytes",
+    )
+
+
+def _started(number: int) -> str:
+    return f"{number}.started"

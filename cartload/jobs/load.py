@@ -1,13 +1,13 @@
 """Loading head office deliveries into one table, as a full replacement or as a merge."""
 
-import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.jobs.upsert import upsert
-from cartload.operators.cleaning import cast_to_schema, clean_strings, misfits
+from cartload.operators.cleaning import cast_to_schema, has_failed, typed_columns
 from cartload.operators.dedup import keep_newest
 from cartload.operators.merge import unseen_rows
 from cartload.operators.screening import Screening, screen
@@ -18,8 +18,6 @@ from cartload.sources.object_store import Listing
 from cartload.sources.table import Table
 from cartload.specs import DELIVERY_ORDER, TableSpec
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -46,6 +44,7 @@ def full_load(
 
     Args:
         typed: Clean the values and give them the table's types, instead of storing them as sent.
+            A value that does not fit becomes null, and the verdicts count it as ``misfit_<column>``.
         confirm: Upsert the batch once more after the overwrite. That reads the table back and
             rewrites nothing if it holds every row unchanged.
     """
@@ -59,13 +58,13 @@ def full_load(
 
 
 def incremental_load(
-    spark: SparkSession, spec: TableSpec, source: str, target: str, *, typed: bool = True
+    spark: SparkSession, spec: TableSpec, source: str, target: str, *, typed: bool = False
 ) -> LoadResult:
     """Merge the CSV files at ``source`` into the existing table at ``target``.
 
     Deliveries are checked as in ``full_load``. Their newest row per key replaces the stored row
-    in every column or is inserted, which equals merging them one by one. A value that does not
-    fit its type is stored as null and counted in the verdicts, under ``misfit_<column>``.
+    in every column or is inserted, which equals merging them one by one. ``typed`` must be what
+    the table was loaded with.
     """
     table = Table(spark, target)
     table.version()
@@ -74,20 +73,24 @@ def incremental_load(
     return LoadResult(table, screening.verdicts)
 
 
-def screen_deliveries(files: Listing, spec: TableSpec, typed: bool = False) -> Screening:
-    """Check each delivery's columns and keys; for a typed load, keys are trimmed first."""
+def screen_deliveries(
+    files: Listing, spec: TableSpec, typed: bool = False
+) -> tuple[DataFrame, Screening]:
+    """Check each delivery's columns and keys; return the sound ones' rows and the verdicts."""
     rows, measures = read_deliveries(files, spec), {}
     if typed:
-        rows = clean_strings(rows, [spec.key])
-        measures = {f"misfit_{n}": F.count_if(misfit) for n, misfit in misfits(spec.schema).items()}
-    return screen(spec, "delivery_id", read_headers(files), rows, measures)
+        rows = cast_to_schema(rows, spec.schema, "failures")
+        for name in typed_columns(spec.schema):
+            measures[f"misfit_{name}"] = F.count_if(has_failed(name, "failures"))
+    screening = screen(spec, "delivery_id", rows, read_headers(files), measures)
+    return screening.without_refused(rows), screening
 
 
-def newest_delivered(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """The table's columns of the last row that was delivered for each key."""
+def newest_delivered(spec: TableSpec, rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The table's columns of the last row delivered for each key, overall or ``per`` group."""
     # Files of one delivery that do not number their lines can tie; the values then decide.
     version = [*DELIVERY_ORDER, *spec.value_columns]
-    return keep_newest(rows, [spec.key], version).select(spec.columns)
+    return keep_newest(rows, [spec.key, *per], version).select(*spec.columns, *per)
 
 
 def typed_batch(spec: TableSpec, delivered: DataFrame) -> DataFrame:
@@ -98,19 +101,6 @@ def typed_batch(spec: TableSpec, delivered: DataFrame) -> DataFrame:
 def _prepare(
     spark: SparkSession, spec: TableSpec, source: str, typed: bool
 ) -> tuple[DataFrame, Screening]:
-    files = data_files(list_deliveries(spark, source))
-    screening = screen_deliveries(files, spec, typed)
+    rows, screening = screen_deliveries(data_files(list_deliveries(spark, source)), spec, typed)
     screening.report(fail_on_missing_columns=True)
-    rows = screening.without_refused(read_deliveries(files, spec))
-    if typed:
-        _report_misfits(screening)
-        rows = cast_to_schema(rows, spec.schema)
     return newest_delivered(spec, rows), screening
-
-
-def _report_misfits(screening: Screening) -> None:
-    counted = [name for name in screening.verdicts.columns if name.startswith("misfit_")]
-    if counted:
-        totals = screening.accepted.agg(*(F.sum(name).alias(name) for name in counted)).first()
-        if found := {name: count for name, count in totals.asDict().items() if count}:
-            _log.warning("%s: values stored as null: %s", screening.spec.name, found)

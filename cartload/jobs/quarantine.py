@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.values import cleaned
-from cartload.operators.cleaning import cast_to_schema, misfits
+from cartload.operators.cleaning import cast_to_schema, has_failed, typed_columns
 from cartload.operators.screening import NULL_KEY
 from cartload.sources.table import Table
 from cartload.specs import TableSpec
@@ -19,14 +18,6 @@ _MISFIT_REASONS = {
 }
 
 
-def rejection_reason(spec: TableSpec) -> Column:
-    """A delivered row's first fault: no key, or else its first misfit. Null for a sound row."""
-    reason = F.when(cleaned(spec.key).isNull(), NULL_KEY)
-    for name, misfit in misfits(spec.schema).items():
-        reason = reason.when(misfit, _MISFIT_REASONS[spec.schema[name].dataType.simpleString()])
-    return reason
-
-
 def quarantine_bad_rows(
     spec: TableSpec, delivered: DataFrame, accepted: Table, quarantine: Table
 ) -> None:
@@ -35,7 +26,17 @@ def quarantine_bad_rows(
     Sound rows are typed, which loses none of their values. The others keep their text exactly as
     it was sent, so that they can be repaired, and gain a ``reason``.
     """
-    judged = delivered.withColumn("reason", rejection_reason(spec))
-    sound = judged.where(F.col("reason").isNull()).drop("reason")
-    quarantine.overwrite(judged.where(F.col("reason").isNotNull()))
-    accepted.overwrite(cast_to_schema(sound, spec.schema), spec.partition_by)
+    with_text = delivered.withColumn("as_sent", F.struct("*"))
+    judged = cast_to_schema(with_text, spec.schema, "failures").withColumn("reason", _reason(spec))
+    quarantine.overwrite(judged.where(F.isnotnull("reason")).select("as_sent.*", "reason"))
+    sound = judged.where(F.isnull("reason")).select(delivered.columns)
+    accepted.overwrite(sound, spec.partition_by)
+
+
+def _reason(spec: TableSpec) -> Column:
+    """A row's first fault: no key, or else its first misfit. Null for a sound row."""
+    reason = F.when(F.isnull(spec.key), NULL_KEY)
+    for name in typed_columns(spec.schema):
+        kind = spec.schema[name].dataType.simpleString()
+        reason = reason.when(has_failed(name, "failures"), _MISFIT_REASONS.get(kind, "bad_value"))
+    return reason

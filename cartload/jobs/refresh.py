@@ -1,24 +1,20 @@
 """The whole workflow for head office deliveries: load, catalog, validate, and archive last."""
 
-from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartload.jobs.archive import Archive, run_stamp
-from cartload.jobs.load import newest_delivered, screen_deliveries
+from cartload.jobs.intake import SUCCEEDED, Intake, Zones
+from cartload.jobs.load import newest_delivered
 from cartload.jobs.reports import register_tables, run_query
 from cartload.operators.joins import lookup
-from cartload.runtime.frames import literal_frame, stack
 from cartload.runtime.lock import exclusive_run
-from cartload.runtime.scratch import cached, materialize
+from cartload.runtime.scratch import materialize
 from cartload.runtime.threads import map_concurrently
 from cartload.sources.catalog import Database
-from cartload.sources.csv_export import text_schema
-from cartload.sources.deliveries import data_files, list_deliveries, read_deliveries
-from cartload.sources.object_store import Listing, ObjectStore
+from cartload.sources.object_store import ObjectStore
 from cartload.sources.table import Table
 from cartload.specs import SHOP_TABLES, TableSpec
 
@@ -47,24 +43,6 @@ LEFT JOIN orphans USING (table_name)
 GROUP BY table_name
 """
 
-RUN_LOG_COLUMNS = """
-    delivery_id bigint, status string, error string,
-    product_rows bigint, order_rows bigint, item_rows bigint
-"""
-
-
-@dataclass(frozen=True)
-class Zones:
-    """Where a workflow finds deliveries and keeps tables, query results and handled files."""
-
-    raw: str
-    tables: str
-    results: str
-    archive: str
-
-    def table(self, spark: SparkSession, spec: TableSpec) -> Table:
-        return Table(spark, f"{self.tables}/{spec.name}")
-
 
 def refresh(
     spark: SparkSession, zones: Zones, database_name: str, run_time: datetime | None = None
@@ -79,134 +57,51 @@ def refresh(
     start only completes it and returns that run's summary.
     """
     with exclusive_run(spark, zones.tables):
-        archive = Archive(ObjectStore(spark, zones.raw), zones.archive)
+        archive = Archive("refresh", ObjectStore(spark, zones.raw), zones.archive)
         database = Database(spark, database_name, zones.tables)
         run = archive.unfinished_run() or run_stamp(run_time)
         summary = Table(spark, f"{zones.results}/summaries/{run}")
         if archive.is_planned(run):
             register_tables(database, zones.tables)
         else:
-            files = list_deliveries(spark, zones.raw)
-            accepted = _accepted(_screen_all(files))
-            loaded = _of_deliveries(files, accepted)
-            _create_tables(spark, zones)
-            if not accepted.isEmpty():
-                map_concurrently(spark, lambda spec: _replace(zones, spec, loaded), SHOP_TABLES)
+            intake = Intake(spark, zones.raw)
+            accepted = intake.outcomes().where(F.col("status") == SUCCEEDED)
+            accepted = materialize(accepted.select("delivery_id"))
+            _replace_tables(spark, zones, intake, accepted)
             register_tables(database, zones.tables)
             health = run_query(database, TABLE_HEALTH_SQL, f"{zones.results}/table_health")
-            summary.overwrite(_summarise(health, accepted))
-            archive.plan(run, loaded.objects)
+            summary.overwrite(_summarise(health, _only(intake.verdicts, accepted)))
+            archive.plan(run, _only(intake.files, accepted))
         archive.finish(run)
         return summary.read()
 
 
-def refresh_each_delivery(
-    spark: SparkSession, zones: Zones, run_time: datetime | None = None
-) -> DataFrame:
-    """Run once per delivery in ascending order, each load replacing its table; return the log.
-
-    A delivery that lacks rows for a table is 'waiting'. Otherwise its tables are loaded in order,
-    and the first missing column or null key makes it 'failed', with the earlier tables replaced
-    and the later ones kept. Only a delivery that 'succeeded' is archived.
-
-    A delivery in the stored log runs again only if its files now lead to another outcome, so a
-    restart continues where the last run stopped.
-    """
-    with exclusive_run(spark, zones.tables):
-        archive = Archive(ObjectStore(spark, zones.raw), zones.archive)
-        while interrupted := archive.unfinished_run():
-            archive.finish(interrupted)
-        _create_tables(spark, zones)
-        log = Table(spark, f"{zones.results}/run_log")
-        log.create_if_missing(StructType.fromDDL(RUN_LOG_COLUMNS), partition_by="delivery_id")
-        logged = {row.delivery_id: (row.status, row.error) for row in log.read().collect()}
-        sizes = {spec.name: zones.table(spark, spec).read().count() for spec in SHOP_TABLES}
-        files = list_deliveries(spark, zones.raw)
-        stamp = run_stamp(run_time)
-
-        for delivery_id, status, error, sound_tables in _outcomes(_screen_all(files)).collect():
-            own = files.where(F.col("delivery_id") == delivery_id)
-            if logged.get(delivery_id) != (status, error):
-                specs = SHOP_TABLES[:sound_tables]
-                counts = map_concurrently(spark, lambda spec: _replace(zones, spec, own), specs)
-                sizes.update(zip((spec.name for spec in specs), counts))
-                entry = (delivery_id, status, error, *sizes.values())
-                rows = literal_frame(spark, [entry], RUN_LOG_COLUMNS)
-                log.replace_partitions(log.version(), {str(delivery_id)}, rows)
-            if status == "succeeded":
-                run = f"{stamp}_delivery-{delivery_id}"
-                archive.plan(run, own.objects.dropna(subset="table_name"))
-                archive.finish(run)
-        return log.read()
-
-
-def _screen_all(files: Listing) -> DataFrame:
-    """The verdict on each table of each delivery."""
-
-    def verdicts(spec: TableSpec) -> DataFrame:
-        screening = screen_deliveries(_of_table(files, spec), spec)
-        screening.report()
-        return screening.verdicts.withColumn("table_name", F.lit(spec.name))
-
-    return stack(map_concurrently(files.store.spark, verdicts, SHOP_TABLES))
-
-
-def _outcomes(verdicts: DataFrame) -> DataFrame:
-    """Each delivery's status and error, and how many tables it loads before it would stop."""
-    step = F.array_position(F.lit([spec.name for spec in SHOP_TABLES]), F.col("table_name")) - 1
-    failed_step = F.when(F.col("fault").isNotNull(), step)
-    complete = F.count_if(F.col("row_count") > 0) == len(SHOP_TABLES)
-    sound_tables = F.coalesce(F.min(failed_step), F.lit(len(SHOP_TABLES)))
-    status = F.when(~complete, "waiting").when(F.count("fault") > 0, "failed")
-    outcomes = verdicts.groupBy("delivery_id").agg(
-        status.otherwise("succeeded").alias("status"),
-        F.when(complete, F.min_by("message", failed_step)).alias("error"),
-        F.when(complete, sound_tables).otherwise(0).alias("sound_tables"),
-    )
-    return outcomes.orderBy("delivery_id")
-
-
-def _accepted(verdicts: DataFrame) -> DataFrame:
-    """The verdicts of the deliveries that can be loaded whole."""
-    sound = _outcomes(verdicts).where(F.col("status") == "succeeded")
-    return materialize(verdicts.join(sound, "delivery_id", "left_semi"))
-
-
-def _of_deliveries(files: Listing, verdicts: DataFrame) -> Listing:
-    on = ["delivery_id", "table_name"]
-    return replace(files, objects=lookup(files.objects, verdicts.select(on), on, "left_semi"))
-
-
-def _of_table(files: Listing, spec: TableSpec) -> Listing:
-    return data_files(files).where(F.col("table_name") == spec.name)
+def _only(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    return lookup(rows, deliveries, "delivery_id", "left_semi")
 
 
-def _create_tables(spark: SparkSession, zones: Zones) -> None:
-    for spec in SHOP_TABLES:
-        zones.table(spark, spec).create_if_missing(text_schema(spec.columns), spec.partition_by)
+def _replace_tables(spark: SparkSession, zones: Zones, intake: Intake, accepted: DataFrame) -> None:
+    anything_accepted = not accepted.isEmpty()
 
+    def replace(spec: TableSpec) -> None:
+        table = zones.table(spark, spec)
+        if anything_accepted:
+            rows = _only(intake.rows[spec.name], accepted)
+            table.overwrite(newest_delivered(spec, rows), spec.partition_by)
 
-def _replace(zones: Zones, spec: TableSpec, files: Listing) -> int:
-    """Replace one table with the newest rows of the files, and return its new size."""
-    rows = read_deliveries(_of_table(files, spec), spec)
-    with cached(newest_delivered(spec, rows)) as batch:
-        zones.table(files.store.spark, spec).overwrite(batch, spec.partition_by)
-        return batch.count()
+    map_concurrently(spark, replace, SHOP_TABLES)
 
 
 def _summarise(health: DataFrame, accepted: DataFrame) -> DataFrame:
     intake = accepted.groupBy("table_name").agg(
         F.sum("row_count").alias("accepted_rows"), F.count("*").alias("deliveries_archived")
     )
-    return (
-        health.join(intake, "table_name", "left")
-        .fillna(0)
-        .select(
-            "table_name",
-            "row_count",
-            (F.col("accepted_rows") - F.col("row_count")).alias("duplicates_dropped"),
-            "partition_count",
-            "orphan_rows",
-            "deliveries_archived",
-        )
+    summary = health.join(intake, "table_name", "left").select(
+        "table_name",
+        "row_count",
+        (F.col("accepted_rows") - F.col("row_count")).alias("duplicates_dropped"),
+        "partition_count",
+        "orphan_rows",
+        "deliveries_archived",
     )
+    return summary.fillna(0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from cartload.operators.integrity import validation_report
 from cartload.runtime.threads import map_concurrently
 from cartload.sources.catalog import Database
-from cartload.sources.csv_export import TIMESTAMP_EXACT, CsvExports, read_csv
+from cartload.sources.csv_export import CsvExports, read_csv
 from cartload.sources.table import Table
 from cartload.specs import SHOP_TABLES, TableSpec
 
@@ -53,5 +53,5 @@ def validate_tables(
 
 
 def _store(database: Database, result: DataFrame, output: str) -> DataFrame:
-    folder = CsvExports(database.spark, output).write(result, TIMESTAMP_EXACT)
+    folder = CsvExports(database.spark, output).write(result, lossless=True)
     return read_csv(database.spark, folder, result.schema)

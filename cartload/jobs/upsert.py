@@ -36,12 +36,11 @@ def upsert(
     with cached(enforce_schema(batch, base.schema, evolve)) as batch:
         if not deduplicated:
             require_unique(batch, keys)
-        if batch.isEmpty() and batch.columns == base.schema.names:
-            return base
-        stored = table.read(base)
-        replaced = lookup(stored, batch.select(*keys), keys, "left_semi")
-        touched = partitions_of(base, stack([batch, replaced]))
-        merged = merge(stored.where(base.holds(touched)), batch, keys, unique_target)
+        entered = partitions_of(base, batch)
+        if not entered:
+            return table.add_columns(batch.schema)
+        touched = entered | _partitions_left(table, base, batch.select(*keys), entered)
+        merged = merge(table.read(base, touched), batch, keys, unique_target)
         return table.replace_partitions(base, touched, merged)
 
 
@@ -91,5 +90,15 @@ def overwrite_effects(before: DataFrame, after: DataFrame, key: str, partition_b
     return _count_flags([earlier, later], partition_by, ["rows_before", "rows_after", "rows_lost"])
 
 
+def _partitions_left(
+    table: Table, base: Version, keys: DataFrame, entered: set[Partition]
+) -> set[Partition]:
+    """The further partitions that hold one of the keys. Only their key columns are read."""
+    others = set(base.folders.values()) - entered
+    if not others:
+        return set()
+    return partitions_of(base, lookup(table.read(base, others), keys, keys.columns, "left_semi"))
+
+
 def _count_flags(slices: list[DataFrame], partition_by: str, flags: list[str]) -> DataFrame:
     return stack(slices).groupBy(partition_by).agg(*(F.count_if(f).alias(f) for f in flags))

@@ -10,7 +10,7 @@ from cartload.operators.dedup import keep_newest
 from cartload.operators.gates import require_columns
 from cartload.operators.screening import screen
 from cartload.runtime.frames import stack
-from cartload.sources.csv_export import CsvExports, read_csv
+from cartload.sources.csv_export import CsvExports
 from cartload.sources.table import Table
 from cartload.sources.workbooks import Workbooks
 from cartload.specs import TableSpec
@@ -31,8 +31,9 @@ def workbooks_to_csv(workbooks: Workbooks, spec: TableSpec, output: str) -> Data
     rows = workbooks.rows(spec.schema).select(*spec.columns, *_ROW_ORDER)
     # Upload times decide between versions, so they keep the fraction that other times drop.
     written = rows.withColumn("uploaded_at", F.col("uploaded_at").cast("string"))
-    folder = CsvExports(rows.sparkSession, output).write(written)
-    return read_csv(rows.sparkSession, folder, rows.schema)
+    exports = CsvExports(rows.sparkSession, output)
+    exports.write(written)
+    return exports.read(rows.schema)
 
 
 def load_workbooks(workbooks: Workbooks, spec: TableSpec, output: str, target: str) -> LoadResult:
@@ -41,10 +42,9 @@ def load_workbooks(workbooks: Workbooks, spec: TableSpec, output: str, target: s
     A workbook with a null key is refused whole. Of the others, the latest upload of a key wins,
     and within a workbook its last row. The verdicts include the 'unreadable' files.
     """
-    rows = workbooks_to_csv(workbooks, spec, output).transform(require_columns, spec.columns)
-    # A sheet may lack columns; the CSV files that are being loaded have them all.
-    headers = workbooks.headers().withColumn("header", F.lit(rows.columns))
-    screening = screen(spec, "file_name", headers, rows)
+    rows = workbooks_to_csv(workbooks, spec, output)
+    require_columns(CsvExports(rows.sparkSession, output).read(), spec.columns)
+    screening = screen(spec, "file_name", rows)
     screening.report()
     newest = keep_newest(screening.without_refused(rows), [spec.key], _ROW_ORDER)
     table = Table(rows.sparkSession, target)

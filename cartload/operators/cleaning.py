@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cartload.functions.parsing import parse_as
-from cartload.functions.values import cleaned, empty_to_null, names_where
+from cartload.functions.values import cleaned, empty_to_null
 
 
 def null_empty_strings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,17 +36,24 @@ def cast_to_schema(
 
     ``failures_column`` names a column to add, with each row's misfit columns joined by commas.
     """
-    replacements = {field.name: parse_as(cleaned(field.name), field.dataType) for field in schema}
+    # One projection per step, so that each value is trimmed once and parsed once.
+    texts = clean_strings(rows, schema.names)
+    typed = {name: f"_typed_{name}" for name in typed_columns(schema)}
+    parsed = texts.withColumns(
+        {twin: parse_as(F.col(name), schema[name].dataType) for name, twin in typed.items()}
+    )
+    results = {name: F.col(twin) for name, twin in typed.items()}
     if failures_column:
-        replacements[failures_column] = F.array_join(names_where(misfits(schema)), ",")
-    return rows.withColumns(replacements)
+        failures = [F.when(F.isnotnull(name) & F.isnull(twin), name) for name, twin in typed.items()]
+        results[failures_column] = F.concat_ws(",", *failures)
+    return parsed.withColumns(results).drop(*typed.values())
+
+
+def typed_columns(schema: StructType) -> list[str]:
+    """The columns that are not text, and so can have misfits."""
+    return [field.name for field in schema if field.dataType != StringType()]
 
 
-def misfits(schema: StructType) -> dict[str, Column]:
-    """For each typed column, whether its text is neither blank nor a value of its type."""
-    conditions = {}
-    for field in schema:
-        if field.dataType != StringType():
-            text = cleaned(field.name)
-            conditions[field.name] = text.isNotNull() & parse_as(text, field.dataType).isNull()
-    return conditions
+def has_failed(name: str, failures_column: str) -> Column:
+    """Whether ``cast_to_schema`` lists the column among a row's failures."""
+    return F.find_in_set(F.lit(name), failures_column) > 0

@@ -85,12 +85,16 @@ def validation_report(
     reports = []
     for spec in specs:
         rows = tables[spec.name]
-        too_few = F.count("*") < (minimum_rows or {}).get(spec.name, 1)
-        nulls = {f"not_null:{name}": F.count_if(F.isnull(name)) for name in spec.expected_filled}
-        reports.append(_checks(spec, rows, {"record_count": too_few, **nulls}))
-        keys = rows.groupBy(spec.key).count()
-        bad_keys = keys.where(F.isnull(spec.key) | (F.col("count") > 1))
-        reports.append(_checks(spec, bad_keys, {"primary_key": F.sum("count")}))
+        gaps = [F.count_if(F.isnull(name)).alias(name) for name in spec.expected_filled]
+        keys = rows.groupBy(spec.key).agg(F.count("*").alias("count"), *gaps)
+        bad_key = F.isnull(spec.key) | (F.col("count") > 1)
+        row_count = F.coalesce(F.sum("count"), F.lit(0))
+        violations = {
+            "primary_key": F.sum(F.when(bad_key, F.col("count"))),
+            "record_count": row_count < (minimum_rows or {}).get(spec.name, 1),
+            **{f"not_null:{name}": F.sum(name) for name in spec.expected_filled},
+        }
+        reports.append(_checks(spec, keys, violations))
         for parent in spec.parents:
             # Counting first leaves one row per parent to look up, however hot a parent is.
             links = rows.dropna(subset=parent.key).groupBy(parent.key).count()

@@ -32,7 +32,7 @@ def lookup(
         where: A further condition for a match, on columns whose names only one side has.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_one_task(facts) and not fits_broadcast(dimension):
+    if not fits_broadcast(dimension) and not fits_one_task(facts):
         facts, dimension = _salt_hot_keys(facts, dimension, keys)
         keys = [*keys, "_salt"]
     twins = {key: f"_dimension_{key}" for key in keys}

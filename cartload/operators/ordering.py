@@ -51,6 +51,8 @@ def with_stored_position(stored: DataFrame, partition_by: str, sort_by: str) ->
     Files count in the order of their first ``sort_by`` value. The position comes from the files
     themselves and no row is sorted, so it shows whether a sorted write kept its order.
     """
+    if not stored.inputFiles():
+        return stored.withColumn("position", F.lit(None).cast("bigint"))
     located = stored.withColumns(
         {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartload.functions.parsing import spells_number
 from cartload.functions.sketches import distinct_estimate, distinct_sketch
-from cartload.functions.values import is_missing
+from cartload.functions.values import empty_to_null, is_missing
 from cartload.operators.dedup import top_rows
 from cartload.runtime.frames import stack
 from cartload.runtime.scratch import materialize
@@ -45,11 +45,11 @@ def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's number of values and an estimate of the distinct ones, from one scan."""
     return _per_column(
-        rows,
+        _values(rows, columns),
         columns,
         lambda name: [
-            F.count(_value(name)).alias("value_count"),
-            distinct_estimate(distinct_sketch(_value(name))).alias("distinct_estimate"),
+            F.count(name).alias("value_count"),
+            distinct_estimate(distinct_sketch(F.col(name))).alias("distinct_estimate"),
         ],
     )
 
@@ -62,13 +62,14 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], limit: int = 10) -> DataFr
     """
 
     def sketch(name: str) -> list[Column]:
-        value = _value(name).cast("string")
+        value = F.col(name)
         # One more than asked for, since the sketch lists the missing value like any other.
         top = F.call_function("approx_top_k", value, F.lit(limit + 1), F.lit(_TRACKED_VALUES))
         return [F.count(value).alias("value_count"), top.alias("top")]
 
     present = F.filter("top", lambda entry: entry["item"].isNotNull())
-    sketched = materialize(_per_column(rows, columns, sketch).withColumn("top", present))
+    values = _values(rows, columns)
+    sketched = materialize(_per_column(values, columns, sketch).withColumn("top", present))
     too_few = [
         column.column_name
         for column in sketched.collect()
@@ -78,8 +79,8 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], limit: int = 10) -> DataFr
         sketched.where(~F.col("column_name").isin(too_few)).select("column_name", F.inline("top"))
     ]
     for name in too_few:
-        values = rows.where(~is_missing(name)).select(F.col(name).cast("string").alias("item"))
-        counts.append(values.groupBy("item").count().withColumn("column_name", F.lit(name)))
+        exact = values.dropna(subset=name).groupBy(F.col(name).alias("item")).count()
+        counts.append(exact.withColumn("column_name", F.lit(name)))
     ranked = top_rows(stack(counts), ["column_name"], [F.desc("count"), "item"], limit, "hot_rank")
     return ranked.join(sketched, "column_name").select(
         "column_name",
@@ -90,8 +91,9 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], limit: int = 10) -> DataFr
     )
 
 
-def _value(name: str) -> Column:
-    return F.when(~is_missing(name), F.col(name))
+def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns as text, with null for every missing value."""
+    return rows.select([empty_to_null(F.col(name).cast("string")).alias(name) for name in columns])
 
 
 def _per_column(

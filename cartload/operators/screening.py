@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.errors import MissingColumnsError, NullsFoundError
-from cartload.functions.values import names_where
-from cartload.operators.gates import missing_columns_message
+from cartload.operators.gates import missing_columns, missing_columns_message
 from cartload.operators.joins import lookup
 from cartload.runtime.scratch import materialize
 from cartload.specs import TableSpec
@@ -26,12 +25,14 @@ class Screening:
 
     Attributes:
         unit: The column that names a row's unit.
-        verdicts: One stored row per unit: its ``row_count``, the measures that were asked for, its
-            ``missing_columns``, and a ``fault`` and ``message`` that are null if it is accepted.
+        measures: The counts that were taken per unit, starting with ``row_count``.
+        verdicts: One stored row per unit: its measures, its ``missing_columns``, and a ``fault``
+            and a ``message`` that are null if it is accepted.
     """
 
     spec: TableSpec
     unit: str
+    measures: tuple[str, ...]
     verdicts: DataFrame
 
     @property
@@ -46,47 +47,50 @@ class Screening:
         return lookup(rows, self.refused.select(self.unit), self.unit, "left_anti")
 
     def report(self, fail_on_missing_columns: bool = False) -> None:
-        """Log one warning per reason for refusal, or raise if that reason may not be tolerated."""
-        reasons = self.refused.groupBy("message", "missing_columns")
-        reasons = reasons.agg(F.count("*").alias("units"), F.min(self.unit).alias("first")).collect()
-        missing = {name for reason in reasons for name in reason.missing_columns}
+        """Log the totals of the accepted units, and a warning for each reason for refusal."""
+        totals = F.struct(*(F.sum(name).alias(name) for name in self.measures)).alias("totals")
+        outcomes = self.verdicts.groupBy("message", "missing_columns")
+        outcomes = outcomes.agg(F.count("*"), F.min(self.unit), totals).collect()
+        missing = {name for outcome in outcomes for name in outcome.missing_columns}
         if missing and fail_on_missing_columns:
             raise MissingColumnsError([name for name in self.spec.columns if name in missing])
-        for reason in reasons:
-            _log.warning(
-                "%s: %d refused, starting with %s %s: %s",
-                self.spec.name,
-                reason.units,
-                self.unit,
-                reason.first,
-                reason.message,
-            )
+        for message, _, units, first, totals in outcomes:
+            if message is None:
+                _log.info("%s: %d accepted, with %s", self.spec.name, units, totals.asDict())
+            else:
+                example = f"{self.unit} {first}"
+                _log.warning("%s: %d refused, such as %s: %s", self.spec.name, units, example, message)
 
 
 def screen(
     spec: TableSpec,
     unit: str,
-    headers: DataFrame,
     rows: DataFrame,
+    headers: DataFrame | None = None,
     measures: Mapping[str, Column] | None = None,
 ) -> Screening:
     """Refuse each unit that lacks a required column or, failing that, has a row without a key.
 
     Args:
-        headers: ``unit`` and ``header`` for every file or sheet, including those without rows.
         rows: ``unit`` and the table's columns. They are scanned once.
-        measures: Further counts to take per unit in that scan.
+        headers: ``unit`` and ``header`` for every file, including those without rows. Leave it
+            out if all units are known to have the required columns.
+        measures: Further counts to take per unit in the scan of the rows.
     """
     measures = {"row_count": F.count("*"), **(measures or {})}
-    absent = {name: ~F.bool_and(F.array_contains("header", name)) for name in spec.columns}
-    layouts = headers.groupBy(unit).agg(names_where(absent).alias("missing_columns"))
     contents = rows.groupBy(unit).agg(
         F.bool_or(F.isnull(spec.key)).alias("has_null_key"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
+    if headers is None:
+        units = contents.withColumn("missing_columns", F.array().cast("array<string>"))
+    else:
+        absent = F.flatten(F.collect_set(missing_columns("header", spec.columns)))
+        in_order = F.array_intersect(F.lit(spec.columns), absent).alias("missing_columns")
+        # A full join is never broadcast, and the optimizer cannot know how much the files hold.
+        units = headers.groupBy(unit).agg(in_order).join(contents, unit, "full")
     lacks_columns, has_null_key = F.size("missing_columns") > 0, F.col("has_null_key")
-    # A full join is never broadcast, and the optimizer cannot know how many units the files hold.
-    verdicts = layouts.join(contents, unit, "full").select(
+    verdicts = units.select(
         unit,
         *(F.coalesce(name, F.lit(0)).alias(name) for name in measures),
         "missing_columns",
@@ -96,4 +100,4 @@ def screen(
             F.when(has_null_key, NullsFoundError.PREFIX + spec.key),
         ).alias("message"),
     )
-    return Screening(spec, unit, materialize(verdicts))
+    return Screening(spec, unit, tuple(measures), materialize(verdicts))

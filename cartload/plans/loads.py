@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartload.jobs.load import full_load, incremental_load
 from cartload.jobs.quarantine import quarantine_bad_rows
-from cartload.jobs.refresh import refresh, refresh_each_delivery
+from cartload.jobs.refresh import refresh
+from cartload.jobs.run_log import refresh_each_delivery
 from cartload.plans.sandbox import Sandbox
 from cartload.runtime.threads import map_concurrently
 from cartload.specs import DELIVERY_ORDER, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, TableSpec
@@ -70,4 +71,4 @@ def _full_load(sandbox: Sandbox, spec: TableSpec) -> DataFrame:
 def _incremental_load(sandbox: Sandbox, spec: TableSpec) -> DataFrame:
     steps = sandbox.deliver, sandbox.store
     source, target = map_concurrently(sandbox.spark, lambda step: step(spec), steps)
-    return incremental_load(sandbox.spark, spec, source, target.location).table.read()
+    return incremental_load(sandbox.spark, spec, source, target.location, typed=True).table.read()

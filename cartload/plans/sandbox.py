@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.jobs.refresh import Zones
+from cartload.jobs.intake import Zones
 from cartload.runtime.scratch import scratch_location
 from cartload.runtime.threads import map_concurrently
 from cartload.sources.catalog import Database

@@ -17,12 +17,15 @@ class Folder:
         self._path = self._filesystem.makeQualified(path)
         self.uri: str = self._path.toString()
 
+    def exists(self) -> bool:
+        return self._filesystem.exists(self._path)
+
     def create(self) -> None:
         self._filesystem.mkdirs(self._path)
 
     def names(self) -> list[str]:
         """The visible entries directly in the folder, sorted; none if it does not exist."""
-        if not self._filesystem.exists(self._path):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._filesystem.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))

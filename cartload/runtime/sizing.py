@@ -13,7 +13,7 @@ _EXPANDING_STEPS = ("Generate", "MapInArrow", "MapInPandas")
 
 def input_bytes(frame: DataFrame) -> float:
     """The size of the files and cached rows behind a frame; infinite if that says nothing."""
-    return _input_bytes(frame.select("*")._jdf.queryExecution().optimizedPlan())
+    return _input_bytes(frame.select("*")._jdf.queryExecution().withCachedData())
 
 
 def fits_one_task(frame: DataFrame) -> bool:

@@ -16,12 +16,22 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, listing a folder or opening a file costs next to nothing, and a task does not.
+_ONE_MACHINE = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("cartload").config(map={**_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("cartload").config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.partition("[")[0] == "local":
+            builder = builder.config(map=_ONE_MACHINE)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.runtime.frames import literal_frame
-from cartload.sources.table import Table, Version
+from cartload.sources.table import NULL_PARTITION_NAME, Table, Version
 
 # Metastores slow down or refuse when one statement adds very many partitions.
 _PARTITIONS_PER_STATEMENT = 500
@@ -30,6 +30,8 @@ class Database:
         dropping its entry would delete its data.
         """
         version = table.version()
+        if NULL_PARTITION_NAME in version.folders.values():
+            raise ValueError(f"A catalog would read the partition {NULL_PARTITION_NAME!r} as null")
         if len(set(version.folders.values())) < len(version.folders):
             # A catalog knows one folder per partition, and appends have left several.
             version = table.replace_partitions(version, version.folders.values(), table.read(version))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.runtime.tasks import expand_rows
-from cartload.sources.object_store import Listing, StoreClient
+from cartload.sources.object_store import Listing
+from cartload.sources.store_client import StoreClient
 
 BLOCK_BYTES = 16 * 2**20
 
@@ -37,8 +38,7 @@ def read_headers(files: Listing) -> DataFrame:
         with client.open(key, size) as file:
             yield (_find_header(file)[0],)
 
-    cores = files.store.spark.sparkContext.defaultParallelism
-    spread = files.objects.repartition(cores, "object_key")
+    spread = files.store.spread(files.objects)
     return expand_rows(spread, read, ["object_key", "size_bytes"], "header binary")
 
 

@@ -1,5 +1,6 @@
 """Writing headered RFC 4180 CSV, and reading such exports back with Spark's own reader."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +9,6 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from cartload.runtime.folder import Folder
 
-TIMESTAMP_TO_SECONDS = "yyyy-MM-dd HH:mm:ss"
-TIMESTAMP_EXACT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 # By default Spark escapes with backslashes, trims what it writes and quotes empty strings.
 _DIALECT = {
     "header": True,
@@ -24,25 +22,35 @@ _RECORDS_PER_FILE = 1_000_000
 
 
 def write_csv(
-    rows: DataFrame,
-    location: str,
-    partition_by: Sequence[str] = (),
-    timestamp_format: str = TIMESTAMP_TO_SECONDS,
+    rows: DataFrame, location: str, partition_by: Sequence[str] = (), lossless: bool = False
 ) -> None:
-    """Write the rows to a new folder. Null and empty text both become an empty field."""
+    """Write the rows to a new folder, in the formats that the loads read.
+
+    Null and empty text both become an empty field, and timestamps end at the second. ``lossless``
+    instead quotes empty text and keeps fractions of a second.
+    """
     (
         rows.select([_as_written(field) for field in rows.schema])
         .write.partitionBy(*partition_by)
-        .options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE)
-        .option("timestampNTZFormat", timestamp_format)
+        .options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+        .option("emptyValue", '""' if lossless else "")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss" + (".SSSSSS" if lossless else ""))
+        # A record that is one empty field would be an empty line, which readers skip.
+        .option("quoteAll", len(rows.columns) - len(partition_by) == 1)
         .csv(location)
     )
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read a folder that ``write_csv`` wrote. Fails on anything that does not fit ``schema``."""
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(location)
+def read_csv(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+    """Read a folder that ``write_csv`` wrote, by default as text under the names in its header.
+
+    Fails on a header or a value that does not fit, where Spark would misalign or null it.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    if schema is not None and len(schema) > 1:
+        # Spark tells quoted empty text from null only if null goes by another name.
+        reader = reader.option("nullValue", uuid.uuid4().hex)
+    return reader.csv(location, schema)
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -62,11 +70,11 @@ class CsvExports:
         self._spark = spark
         self._folder = Folder(spark, location)
 
-    def write(self, rows: DataFrame, timestamp_format: str = TIMESTAMP_TO_SECONDS) -> str:
+    def write(self, rows: DataFrame, lossless: bool = False) -> str:
         """Write the next export and return its folder."""
         numbers = (int(name.removeprefix(self._PREFIX)) for name in self._names())
         name = f"{self._PREFIX}{max(numbers, default=0) + 1:08d}"
-        write_csv(rows, f"{self._folder.uri}/{name}", timestamp_format=timestamp_format)
+        write_csv(rows, f"{self._folder.uri}/{name}", lossless=lossless)
         self._folder.write(f"{name}/_COMPLETE")
         return f"{self._folder.uri}/{name}"
 
@@ -77,8 +85,8 @@ class CsvExports:
                 return f"{self._folder.uri}/{name}"
         raise FileNotFoundError(f"No complete export under {self._folder.uri}")
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The rows of the current export."""
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The rows of the current export, by default as text."""
         return read_csv(self._spark, self.current(), schema)
 
     def _names(self) -> list[str]:

@@ -21,14 +21,10 @@ _TABLE_NAME = rf"(?s).*(?:^|/)({'|'.join(spec.name for spec in SHOP_TABLES)})(?:
 
 
 def list_deliveries(spark: SparkSession, location: str) -> Listing:
-    """List a folder of deliveries, or one CSV file, with ``delivery_id`` and ``table_name``.
-
-    A location that does not exist is an error, lest a mistyped path pass for an empty delivery.
-    """
-    parent, _, name = Folder(spark, location).uri.rpartition("/")
-    if not Folder(spark, f"{parent}/").has(name):
-        raise FileNotFoundError(location)
-    if name.endswith(".csv"):
+    """List a folder of deliveries, or one CSV file, with ``delivery_id`` and ``table_name``."""
+    source = Folder(spark, location)
+    parent, _, name = source.uri.rpartition("/")
+    if name.endswith(".csv") and source.exists():
         files = ObjectStore(spark, f"{parent}/").list(name, spread_levels=0)
         files = files.where(F.substring_index("object_key", "/", 1) == name)
     else:

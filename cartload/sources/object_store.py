@@ -7,14 +7,10 @@ A landing zone has too many files for the former, and an archive must not miss t
 from __future__ import annotations
 
 import math
-import re
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,104 +20,21 @@ from cartload.runtime.frames import literal_frame
 from cartload.runtime.scratch import materialize
 from cartload.runtime.sizing import fits_one_task
 from cartload.runtime.tasks import expand_rows, for_each_row
+from cartload.sources.store_client import Entry, StoreClient
 
-_STATUS_COLUMNS = "size_bytes bigint, modified_at timestamp_ntz"
+_ENTRY_COLUMNS = "object_key string, size_bytes bigint, written_us bigint"
 _TASK_BYTES = 128 * 2**20
 # What opening a file costs, in bytes that could be read meanwhile.
 _OPEN_COST_BYTES = 128 * 2**10
 
-# Key segments that a file system cannot hold ('', '.' and '..') are stored behind a '%'. This
-# gives folder markers a file of their own, and no key can point outside its store.
-_RESERVED_SEGMENT = re.compile(r"%*\.{0,2}")
-_URI = re.compile(r"(?P<scheme>[^:]+):(//(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-class StoreClient:
-    """What a task uses to reach the objects under one root. It connects on first use."""
-
-    def __init__(self, uri: str):
-        self.uri = uri
-        self._connection: tuple[fs.FileSystem, str] | None = None
-
-    @property
-    def filesystem(self) -> fs.FileSystem:
-        return self._connect()[0]
-
-    def path(self, key: str) -> str:
-        segments = (f"%{s}" if _RESERVED_SEGMENT.fullmatch(s) else s for s in key.split("/"))
-        return "/".join((self._connect()[1], *segments))
-
-    def open(self, key: str, listed_size: int) -> pa.NativeFile:
-        file = self.filesystem.open_input_file(self.path(key))
-        if file.size() != listed_size:
-            file.close()
-            raise RuntimeError(f"{self.uri}/{key} has changed since it was listed")
-        return file
-
-    def write(self, key: str, content: bytes) -> None:
-        with self.filesystem.open_output_stream(self._prepare(key), compression=None) as file:
-            file.write(content)
-
-    def move(self, target: StoreClient, key: str, target_key: str) -> None:
-        """Move one object. Finding it at its destination already counts as done."""
-        source, destination = self.path(key), target._prepare(target_key)
-        source_found, destination_found = (
-            info.is_file for info in self.filesystem.get_file_info([source, destination])
-        )
-        if destination_found and not source_found:
-            return
-        if destination_found:
-            self.filesystem.copy_file(destination, f"{destination}.replaced-{uuid.uuid4().hex}")
-        self.filesystem.move(source, destination)
-
-    def entry(self, relative_path: str) -> Iterator[tuple]:
-        """(key, size, time) of the file at a path below the root, if there is one."""
-        key = _key_of(relative_path)
-        info = self.filesystem.get_file_info(self.path(key))
-        if info.is_file:
-            yield key, info.size, info.mtime_ns // 1000
-
-    def entries(self, prefix: str, recursive: bool) -> Iterator[tuple]:
-        """(key, size, time) under the prefix. A subfolder that is left unopened has no size."""
-        folder = prefix[: prefix.rfind("/") + 1]
-        selector = fs.FileSelector(self.path(folder).rpartition("/")[0], allow_not_found=True)
-        found = self.filesystem.get_file_info(selector)
-        if not found and folder and folder == prefix:
-            info = self.filesystem.get_file_info(selector.base_dir)
-            if info.type == fs.FileType.Directory:
-                yield folder, 0, (info.mtime_ns or 0) // 1000
-        for info in found:
-            key = folder + _key_of(info.base_name)
-            if not key.startswith(prefix):
-                continue
-            if info.is_file:
-                yield key, info.size, info.mtime_ns // 1000
-            elif recursive:
-                yield from self.entries(f"{key}/", recursive)
-            else:
-                yield f"{key}/", None, None
-
-    def _prepare(self, key: str) -> str:
-        path = self.path(key)
-        self.filesystem.create_dir(path.rpartition("/")[0])
-        return path
-
-    def _connect(self) -> tuple[fs.FileSystem, str]:
-        if self._connection is None:
-            uri = _URI.fullmatch(self.uri)
-            scheme = _ARROW_SCHEMES.get(uri["scheme"], uri["scheme"])
-            filesystem, top = fs.FileSystem.from_uri(f"{scheme}://{uri['authority'] or ''}/")
-            self._connection = filesystem, top.rstrip("/") + uri["path"].rstrip("/")
-        return self._connection
-
 
 @dataclass(frozen=True)
 class Listing:
     """Objects of one store as they were at one moment.
 
-    ``objects`` has ``object_key``, ``size_bytes`` and ``modified_at`` (UTC). Readers hand any
-    further columns on to the rows that they read.
+    ``objects`` has ``object_key``, ``size_bytes``, ``modified_at`` (UTC) and ``written_us``, the
+    file's own time, by which a replaced file is noticed. Readers hand all its columns on to the
+    rows that they read.
     """
 
     store: ObjectStore
@@ -164,7 +77,8 @@ class ObjectStore:
 
     def __init__(self, spark: SparkSession, location: str, upload_times: DataFrame | None = None):
         self.spark = spark
-        self.uri = Folder(spark, location).uri
+        self._root = Folder(spark, location)
+        self.uri = self._root.uri
         self._upload_times = upload_times
 
     @property
@@ -175,56 +89,63 @@ class ObjectStore:
         """Take a listing of the objects whose key starts with ``prefix``.
 
         The subfolders found on the first ``spread_levels`` levels are dealt out to all cores. An
-        empty folder is listed as a marker: a key that ends in a slash.
+        empty folder is listed as a marker: a key that ends in a slash. A store that does not exist
+        is an error, lest a mistyped path pass for an empty delivery.
         """
-        columns = f"object_key string, {_STATUS_COLUMNS}"
-        found = literal_frame(self.spark, [(prefix, None, None)], columns)
+        if not self._root.exists():
+            raise FileNotFoundError(self.uri)
+        found = literal_frame(self.spark, [Entry(prefix)], _ENTRY_COLUMNS)
         for level in range(spread_levels + 1):
-            if level:
-                found = self._spread(found)
-            open_folder = partial(_open_folder, self.client, level == spread_levels)
-            found = expand_rows(found, open_folder, found.columns, f"entry struct<{columns}>")
-            found = found.select("entry.*")
+            found = expand_rows(
+                self.spread(found) if level else found,
+                partial(_open_folder, self.client, level == spread_levels),
+                found.columns,
+                f"entry struct<{_ENTRY_COLUMNS}>",
+            ).select("entry.*")
         return self._snapshot(found)
 
     def look_up(self, paths: DataFrame) -> Listing:
-        """Take a listing of the files that a Spark source names in ``path`` and that still exist."""
-        relative = self._spread(paths.select(without_prefix("path", f"{self.uri}/").alias("path")))
-        columns = f"object_key string, {_STATUS_COLUMNS}"
-        return self._snapshot(expand_rows(relative, self.client.entry, ["path"], columns).drop("path"))
+        """List the files that a Spark source names in ``path``, as far as they still exist."""
+        relative = self.spread(paths.select(without_prefix("path", f"{self.uri}/").alias("path")))
+        found = expand_rows(relative, self.client.entry_at, ["path"], _ENTRY_COLUMNS)
+        return self._snapshot(found.drop("path"))
 
     def put(self, objects: DataFrame) -> None:
         """Write each row's ``content``, text as UTF-8, to the object named by ``object_key``."""
+        self._root.create()
         objects = objects.select("object_key", F.col("content").cast("binary"))
-        for_each_row(self._spread(objects) if fits_one_task(objects) else objects, self.client.write)
+        for_each_row(self.spread(objects) if fits_one_task(objects) else objects, self.client.write)
 
-    def move(self, moves: DataFrame, target: ObjectStore) -> None:
-        """Move each ``source_key`` to ``destination_key`` in a store on the same file system.
+    def move(self, objects: DataFrame, target: ObjectStore) -> None:
+        """Move listed objects to their ``destination_key`` in a store on the same file system.
 
         No bytes are ever lost: a file system renames the file, an object store copies it before
         it drops the source, and an object in the way is kept under a '.replaced-' name. Moves
-        that are already done are skipped, so an interrupted call can be repeated.
+        that are already done are skipped, so an interrupted call can be repeated. An object that
+        was sent again since it was listed is a new one, and stays.
         """
-        moves = self._spread(moves.select("source_key", "destination_key"))
-        for_each_row(moves, partial(self.client.move, target.client))
+        source, destination = self.client, target.client
+
+        def move(key: str, size: int, written_us: int, destination_key: str) -> None:
+            source.move(Entry(key, size, written_us), destination, destination_key)
+
+        moves = objects.select("object_key", "size_bytes", "written_us", "destination_key")
+        for_each_row(self.spread(moves), move)
 
-    def _spread(self, objects: DataFrame) -> DataFrame:
-        """Deal objects out to all cores, as waiting for the storage takes the time, not the rows."""
+    def spread(self, objects: DataFrame) -> DataFrame:
+        """Deal rows out to all cores by their first column, for work that waits on the storage."""
         return objects.repartition(self.spark.sparkContext.defaultParallelism, objects.columns[0])
 
     def _snapshot(self, found: DataFrame) -> Listing:
+        modified_at = F.expr("timestamp_ntz'1970-01-01' + written_us * INTERVAL 1 MICROSECOND")
         if self._upload_times is not None:
-            original = self._upload_times.select("object_key", F.col("modified_at").alias("sent"))
+            original = self._upload_times.select("object_key", "modified_at")
             found = found.join(original, "object_key", "left")
-            found = found.withColumn("modified_at", F.coalesce("sent", "modified_at")).drop("sent")
-        return Listing(self, materialize(found))
-
-
-def _key_of(relative_path: str) -> str:
-    segments = relative_path.split("/")
-    return "/".join(name[1:] if _RESERVED_SEGMENT.fullmatch(name) else name for name in segments)
+            modified_at = F.coalesce("modified_at", modified_at)
+        return Listing(self, materialize(found.withColumn("modified_at", modified_at)))
 
 
-def _open_folder(client: StoreClient, recursive: bool, key: str, size: int | None, time):
-    entries = client.entries(key, recursive) if size is None else [(key, size, time)]
-    return ((entry,) for entry in entries)
+def _open_folder(client: StoreClient, recursive: bool, *listed) -> Iterator[tuple[Entry]]:
+    entry = Entry(*listed)
+    contents = client.entries(entry.key, recursive) if entry.size is None else [entry]
+    return ((found,) for found in contents)

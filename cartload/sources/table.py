@@ -34,7 +34,7 @@ from cartload.runtime.sizing import fits_one_task
 Partition = str | None
 Notes = Mapping[str, int]
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION_NAME = "__HIVE_DEFAULT_PARTITION__"
 # Appends leave one folder each in a partition; at this many they are merged into one.
 _MAX_FOLDERS_PER_PARTITION = 32
 
@@ -221,7 +221,7 @@ class Table:
             for name in Folder(self.spark, location).names()
             if "=" in name
         }
-        true_values = {_NULL_FOLDER: None}
+        true_values = {NULL_PARTITION_NAME: None}
         if hashed := [folder for folder in folders if _is_hashed(folder)]:
             pairs = self._scan(hashed, f"{_UNHASHED_COLUMN} string, {partition_by} string")
             true_values.update(pairs.select(partition_by, _UNHASHED_COLUMN).distinct().collect())

@@ -18,7 +18,8 @@ from cartload.runtime.frames import stack
 from cartload.runtime.scratch import materialize
 from cartload.runtime.tasks import expand_rows
 from cartload.sources import xlsx
-from cartload.sources.object_store import Listing, StoreClient
+from cartload.sources.object_store import Listing
+from cartload.sources.store_client import StoreClient
 
 PIECE_BYTES = 4 * 2**20
 
@@ -50,11 +51,6 @@ class Workbooks:
         self.unreadable = materialize(damaged.select("file_name").distinct())
         self._rows = lookup(parsed, self.unreadable, "file_name", "left_anti")
 
-    def headers(self) -> DataFrame:
-        """One row per sheet with the names in its ``header``."""
-        headers = self._rows.where(F.col("row_no") == _HEADER_ROW)
-        return headers.select("file_name", "sheet_no", "header")
-
     def rows(self, schema: StructType) -> DataFrame:
         """Every row that holds a value, with its origin and the columns of ``schema``.
 

@@ -79,7 +79,7 @@ def ingest_files(
     are archived once their rows are stored. Spark picks up each path only once, so a corrected
     file must be sent under a new folder.
     """
-    archive = Archive(store, archive_location, prefix)
+    archive = Archive(f"stream_{spec.name}", store, archive_location, prefix)
     create_upload_table(table, spec)
     Folder(store.spark, f"{store.uri}/{prefix}").create()
     arrivals = (
@@ -91,15 +91,12 @@ def ingest_files(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        while interrupted := archive.unfinished_run():
-            archive.finish(interrupted)
+        archive.finish_interrupted_run()
         files = store.look_up(batch)
         rows, screening = screen_files(files, spec)
         _append_once(refusals, screening.refused, BatchMark(batch, batch_id))
         merge_uploaded_rows(table, spec, rows)
-        run = f"{run_stamp()}_batch-{batch_id}"
-        archive.plan(run, screening.without_refused(files.objects))
-        archive.finish(run)
+        archive.move(run_stamp(), screening.without_refused(files.objects))
 
     # Spark only reports the paths; the files are then read in pieces, like any other listing.
     return arrivals.select("path").writeStream.foreachBatch(apply)
