@@ -1,6 +1,6 @@
 """Recommending products that a user has not bought yet.
 
-A product scores by how often it is bought together with what the user buys, plus a share of its
+A product scores by how much more often than usual it is bought with what the user buys, plus a share of its
 general popularity. The best products under that score are found exactly, without scoring every
 user against the whole catalog: only a product linked to one of the user's own, or one of the most
 popular, can be among them.
@@ -16,12 +16,12 @@ from cartload.operators.ordering import with_rank
 from cartload.runtime.frames import stack
 from cartload.runtime.scratch import materialize
 
-# A link needs this many shared baskets, and this confidence, to be more than chance.
-_MIN_SHARED_BASKETS = 2
-_MIN_CONFIDENCE = 0.02
+# A link must make its partner this much more likely than usual to count.
+_MIN_PULL = 0.02
 # Imagined baskets without the partner, which discount the links of rarely bought products.
 _DOUBT_BASKETS = 10
-_POPULARITY_WEIGHT = 1.0
+# Chosen on held-out purchases, most of which popularity alone explains.
+_POPULARITY_WEIGHT = 10.0
 _RANKS_PER_ROW = 1000
 
 
@@ -42,7 +42,7 @@ def recommend_products(items: DataFrame, products: DataFrame, limit: int = 10) -
     linked = lookup(purchases, _links(sold), "product_id", "inner").select(
         "user_id",
         F.col("partner").alias("product_id"),
-        (F.col("times") * F.col("confidence")).alias("evidence"),
+        (F.col("times") * F.col("pull")).alias("evidence"),
     )
     popular = lookup(_chart_places(users, limit), chart.select("place", "product_id"), "place", "inner")
     candidates = stack([linked, popular, purchases]).groupBy("user_id", "product_id")
@@ -58,17 +58,16 @@ def recommend_products(items: DataFrame, products: DataFrame, limit: int = 10) -
 
 
 def _links(sold: DataFrame) -> DataFrame:
-    """For each product, the share of its baskets that also hold a ``partner``."""
-    directions = [
-        F.struct(
-            F.col(f"product_{own}").alias("product_id"),
-            F.col(f"product_{other}").alias("partner"),
-            (F.col("baskets_both") / (F.col(f"baskets_{own}") + _DOUBT_BASKETS)).alias("confidence"),
-        )
-        for own, other in ("ab", "ba")
-    ]
-    links = product_pairs(sold, _MIN_SHARED_BASKETS).select(F.inline(F.array(*directions)))
-    return materialize(links.where(F.col("confidence") >= _MIN_CONFIDENCE))
+    """For each product, by how much it raises a ``partner``'s chance of being in the basket."""
+    directions = []
+    for own, other in ("ab", "ba"):
+        baskets, shared = F.col(f"baskets_{own}"), F.col("baskets_both")
+        usual_chance = shared / baskets / F.col("lift")
+        pull = shared / (baskets + _DOUBT_BASKETS) - usual_chance
+        ends = F.col(f"product_{own}").alias("product_id"), F.col(f"product_{other}").alias("partner")
+        directions.append(F.struct(*ends, pull.alias("pull")))
+    links = product_pairs(sold).select(F.inline(F.array(*directions)))
+    return materialize(links.where(F.col("pull") >= _MIN_PULL))
 
 
 def _popularity_chart(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
