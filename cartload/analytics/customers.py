@@ -43,7 +43,7 @@ def weekly_cohorts(orders: DataFrame) -> DataFrame:
     # A user's set of weeks is bounded by the calendar, not by the number of orders.
     users = orders.dropna(subset=["user_id", "date"]).groupBy("user_id")
     users = users.agg(F.collect_set(monday).alias("weeks"))
-    visits = users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    visits = users.select(F.array_min("weeks"), F.explode("weeks")).toDF("cohort_week", "week")
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
     active = visits.groupBy("cohort_week", weeks_since).agg(F.count("*").alias("active_users"))
     cohort_users = F.max("active_users").over(Window.partitionBy("cohort_week"))
@@ -57,7 +57,8 @@ def active_users(orders: DataFrame) -> DataFrame:
 
     The orders are read once, into one sketch per day; the longer periods merge those sketches.
     """
-    days = orders.dropna(subset=["user_id", "date"]).groupBy("date").agg(
+    known = orders.dropna(subset=["user_id", "date"])
+    days = known.groupBy("date").agg(
         F.count("*").alias("order_count"), distinct_sketch(F.col("user_id")).alias("users_day")
     )
     to_date = Window.orderBy(F.unix_date("date"))
@@ -86,7 +87,8 @@ def linked_users(*delivered: DataFrame) -> DataFrame:
         F.min("user_id").alias("group_id"), F.count("*").alias("group_size")
     )
     linked = lookup(components, groups, "component", "inner")
-    return pairs.select("user_id").distinct().join(linked, "user_id", "left").select(
+    users = pairs.select("user_id").distinct()
+    return users.join(linked, "user_id", "left").select(
         "user_id",
         F.coalesce("group_id", "user_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

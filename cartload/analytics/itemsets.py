@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.analytics.pairs import basket_members
+from cartload.analytics.pairs import basket_members, sorted_products
 from cartload.operators.joins import lookup
 from cartload.runtime.frames import stack
 from cartload.runtime.scratch import materialize
@@ -35,8 +35,8 @@ def frequent_itemsets(
     singles = materialize(singles.where(is_frequent))
 
     reduced = lookup(members, singles.select("product_id"), "product_id", "left_semi")
-    baskets = reduced.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("tail"))
-    # A branch stands for `weight` baskets that hold `prefix` and, behind it, the products in `tail`.
+    baskets = reduced.groupBy("order_id").agg(sorted_products().alias("tail"))
+    # A branch stands for `weight` baskets that hold `prefix` and then the products in `tail`.
     branches = baskets.where(F.size("tail") > 1).groupBy("tail").agg(F.count("*").alias("weight"))
     no_products = F.array().cast("array<string>")
     branches = materialize(branches).withColumn("prefix", no_products)
@@ -45,7 +45,8 @@ def frequent_itemsets(
     for _ in range(max_size - 1):
         branches = _branch_out(branches)
         extended = branches.select("prefix", F.explode("tail").alias("product_id"), "weight")
-        counted = extended.groupBy("prefix", "product_id").agg(F.sum("weight").alias("basket_count"))
+        candidates = extended.groupBy("prefix", "product_id")
+        counted = candidates.agg(F.sum("weight").alias("basket_count"))
         levels.append(materialize(counted.where(is_frequent)))
         branches = _keep_frequent_tails(branches, levels[-1])
 

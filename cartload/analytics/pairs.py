@@ -22,11 +22,18 @@ _PAIR = ["product_a", "product_b"]
 
 
 def basket_members(items: DataFrame) -> DataFrame:
-    """The distinct ``order_id`` and ``product_id`` of the items that have both, stored for reuse."""
+    """The distinct ``order_id`` and ``product_id`` of the items that have both."""
     return materialize(items.select("order_id", "product_id").dropna().distinct())
 
 
-def product_pairs(items: DataFrame, min_baskets: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
+def sorted_products() -> Column:
+    """An aggregate: a group's products in order. The caller must have bounded the group's size."""
+    return F.sort_array(F.collect_list("product_id"))
+
+
+def product_pairs(
+    items: DataFrame, min_baskets: int = 3, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Each pair of products that shares at least ``min_baskets`` baskets.
 
     ``lift`` is how many times more often they meet than independent products would.
@@ -37,7 +44,6 @@ def product_pairs(items: DataFrame, min_baskets: int = 3, block_size: int = BLOC
     popularity = materialize(popularity)
     eligible = lookup(members, popularity.select("product_id"), "product_id", "left_semi")
     pairs = _count_pairs(eligible, min_baskets, block_size)
-    pairs = pairs.where(F.col("baskets_both") >= min_baskets)
     for side in "ab":
         pairs = pairs.join(popularity.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
@@ -46,25 +52,26 @@ def product_pairs(items: DataFrame, min_baskets: int = 3, block_size: int = BLOC
 
 
 def _count_pairs(members: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
-    """The exact ``baskets_both`` of every pair that reaches ``min_baskets``, and of some others."""
+    """The ``baskets_both`` of every pair that reaches ``min_baskets``."""
     sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > block_size))
     if large.isEmpty():
-        return _tally(_pairs_in_small_baskets(members))
+        return _tally(_pairs_in_small_baskets(members)).where(F.col("baskets_both") >= min_baskets)
 
     in_small = lookup(members, large, "order_id", "left_anti")
     in_large = materialize(lookup(members, large, "order_id", "inner"))
-    largest_first = [F.desc("size"), "order_id"]
-    sat_out = materialize(top_rows(in_large, ["product_id"], largest_first, min_baskets - 1, "rank"))
+    by_size = [F.desc("size"), "order_id"]
+    sat_out = materialize(top_rows(in_large, ["product_id"], by_size, min_baskets - 1, "rank"))
     left_over = in_large.join(sat_out, members.columns, "left_anti").select(members.columns)
     meetings = [_pairs_in_small_baskets(in_small), _pairs_by_block(left_over, block_size)]
     candidates = materialize(_tally(stack(meetings)))
-    both = stack([candidates, _tally(_missed_meetings(candidates, sat_out, in_large))])
-    return both.groupBy(_PAIR).agg(F.sum("baskets_both").alias("baskets_both"))
+    recounted = _with_missed_meetings(candidates, sat_out, in_large, min_baskets)
+    counts = stack([candidates, recounted]).where(F.col("baskets_both") >= min_baskets)
+    return counts.groupBy(_PAIR).agg(F.max("baskets_both").alias("baskets_both"))
 
 
 def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("order_id").agg(_sorted_products())
+    baskets = members.groupBy("order_id").agg(sorted_products().alias("products"))
     firsts = baskets.select("products", F.posexplode("products").alias("index", "product_a"))
     later = F.slice("products", F.col("index") + 2, F.size("products"))
     return firsts.select("product_a", F.explode(later).alias("product_b"))
@@ -74,9 +81,9 @@ def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
     counts = members.groupBy("order_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     block = F.pmod(F.xxhash64("product_id"), F.col("blocks")).alias("block")
     blocks = lookup(members, counts, "order_id", "inner").groupBy("order_id", "blocks", block)
-    blocks = blocks.agg(_sorted_products())
+    blocks = blocks.agg(sorted_products().alias("products"))
     partner = F.explode(F.sequence("block", F.col("blocks") - 1)).alias("partner")
-    partners = blocks.select("order_id", F.col("block").alias("partner"), F.col("products").alias("others"))
+    partners = blocks.select("order_id", "block", "products").toDF("order_id", "partner", "others")
     # A fixed number of partitions, since adaptive execution would size them before they expand.
     cores = members.sparkSession.sparkContext.defaultParallelism
     met = blocks.select("*", partner).join(partners, ["order_id", "partner"]).repartition(cores)
@@ -87,21 +94,22 @@ def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _missed_meetings(candidates: DataFrame, sat_out: DataFrame, in_large: DataFrame) -> DataFrame:
-    """One row per candidate pair and basket that holds both although one of them sat it out."""
+def _with_missed_meetings(
+    candidates: DataFrame, sat_out: DataFrame, in_large: DataFrame, min_baskets: int
+) -> DataFrame:
+    """The full count of the candidates that also share a basket which one of them sat out."""
     skipped = sat_out.groupBy("product_id").agg(F.collect_list("order_id"))
+    probes = candidates
     for product in _PAIR:
-        candidates = lookup(candidates, skipped.toDF(product, f"skipped_by_{product}"), product, "inner")
+        own = skipped.toDF(product, f"skipped_by_{product}")
+        probes = lookup(probes, own, product, "inner", keys_like=candidates)
     either = F.array_union(*(f"skipped_by_{product}" for product in _PAIR))
-    probes = candidates.select(*_PAIR, F.explode(either).alias("order_id"))
+    probes = probes.where(F.col("baskets_both") + F.size(either) >= min_baskets)
+    probes = probes.withColumn("order_id", F.explode(either))
     for product in _PAIR:
         held = in_large.select("order_id", F.col("product_id").alias(product))
         probes = probes.join(held, held.columns, "left_semi")
-    return probes
-
-
-def _sorted_products() -> Column:
-    return F.sort_array(F.collect_list("product_id")).alias("products")
+    return probes.groupBy(_PAIR).agg((F.max("baskets_both") + F.count("*")).alias("baskets_both"))
 
 
 def _tally(meetings: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Recommending products that a user has not bought yet.
 
-A product scores by how much more often than usual it is bought with what the user buys, plus a share of its
+A product scores by how much more often than usual it is bought with what the user buys, plus its
 general popularity. The best products under that score are found exactly, without scoring every
 user against the whole catalog: only a product linked to one of the user's own, or one of the most
 popular, can be among them.
@@ -31,12 +31,10 @@ def recommend_products(items: DataFrame, products: DataFrame, limit: int = 10) -
     A user gets fewer only if the catalog has no more. ``rank`` counts from 1 by falling ``score``.
     """
     catalog = products.select("product_id")
-    sold = lookup(items.select("order_id", "user_id", "product_id"), catalog, "product_id", "left_semi")
+    sold = lookup(items, catalog, "product_id", "left_semi")
     purchases = sold.dropna(subset="user_id").groupBy("user_id", "product_id")
     purchases = materialize(purchases.agg(F.count("*").alias("times")))
-    buyers = purchases.groupBy("user_id").agg(F.count("*").alias("owned"), F.sum("times").alias("all_times"))
-    users = items.select("user_id").dropna().distinct().join(buyers, "user_id", "left").fillna(0)
-    users = materialize(users)
+    users = _users(items, purchases)
     chart = _popularity_chart(purchases, catalog)
 
     linked = lookup(purchases, _links(sold), "product_id", "inner").select(
@@ -44,7 +42,7 @@ def recommend_products(items: DataFrame, products: DataFrame, limit: int = 10) -
         F.col("partner").alias("product_id"),
         (F.col("times") * F.col("pull")).alias("evidence"),
     )
-    popular = lookup(_chart_places(users, limit), chart.select("place", "product_id"), "place", "inner")
+    popular = lookup(_chart_places(users, limit), chart, "place", "inner")
     candidates = stack([linked, popular, purchases]).groupBy("user_id", "product_id")
     candidates = candidates.agg(F.sum("evidence").alias("evidence"), F.max("times").alias("times"))
     unbought = candidates.where(F.isnull("times")).join(users, "user_id").join(chart, "product_id")
@@ -57,6 +55,15 @@ def recommend_products(items: DataFrame, products: DataFrame, limit: int = 10) -
     return best.select("user_id", "rank", "product_id", "score")
 
 
+def _users(items: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Every user, with the number of catalog products ``owned`` and of ``all_times`` bought."""
+    buyers = purchases.groupBy("user_id").agg(
+        F.count("*").alias("owned"), F.sum("times").alias("all_times")
+    )
+    everyone = items.select("user_id").dropna().distinct()
+    return materialize(everyone.join(buyers, "user_id", "left").fillna(0))
+
+
 def _links(sold: DataFrame) -> DataFrame:
     """For each product, by how much it raises a ``partner``'s chance of being in the basket."""
     directions = []
@@ -64,8 +71,9 @@ def _links(sold: DataFrame) -> DataFrame:
         baskets, shared = F.col(f"baskets_{own}"), F.col("baskets_both")
         usual_chance = shared / baskets / F.col("lift")
         pull = shared / (baskets + _DOUBT_BASKETS) - usual_chance
-        ends = F.col(f"product_{own}").alias("product_id"), F.col(f"product_{other}").alias("partner")
-        directions.append(F.struct(*ends, pull.alias("pull")))
+        product = F.col(f"product_{own}").alias("product_id")
+        partner = F.col(f"product_{other}").alias("partner")
+        directions.append(F.struct(product, partner, pull.alias("pull")))
     links = product_pairs(sold).select(F.inline(F.array(*directions)))
     return materialize(links.where(F.col("pull") >= _MIN_PULL))
 

@@ -56,7 +56,9 @@ def order_details(items: DataFrame, orders: DataFrame, products: DataFrame) -> D
     order = orders.select("order_id", "user_id", "order_timestamp", "total_amount")
     product = products.select("product_id", "department_id", "department", "product_name")
     with_order = lookup(own, order.withColumn("order_found", F.lit(True)), "order_id")
-    with_both = lookup(with_order, product.withColumn("product_found", F.lit(True)), "product_id")
+    with_both = lookup(
+        with_order, product.withColumn("product_found", F.lit(True)), "product_id", keys_like=own
+    )
     found = [F.isnotnull(name).alias(name) for name in ("order_found", "product_found")]
     return with_both.select(*own.columns, *order.columns[1:], *product.columns[1:], *found)
 
@@ -69,14 +71,16 @@ def top_products(items: DataFrame, products: DataFrame, limit: int = 10) -> Data
         F.avg(F.col("reordered").cast("int")).alias("reorder_rate"),
     )
     best_first = [F.desc("item_count"), "product_id"]
-    ranked = top_rows(sales.join(products, "product_id"), ["department"], best_first, limit, "sales_rank")
-    return ranked.select("department", "sales_rank", "product_id", "product_name", *sales.columns[1:])
+    known = sales.join(products, "product_id")
+    return top_rows(known, ["department"], best_first, limit, "sales_rank").select(
+        "department", "sales_rank", "product_id", "product_name", *sales.columns[1:]
+    )
 
 
 def amount_quantiles(
     orders: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
-    """Per date, estimated percentiles ``p<percent>`` of the finite amounts, from merged sketches."""
+    """Per date, estimated percentiles ``p<percent>`` of the finite amounts, from sketches."""
     amounts = orders.select("date", finite("total_amount").alias("amount")).dropna(subset="amount")
     shares = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("amount", shares, int(1 / rank_error))

@@ -21,6 +21,7 @@ from cartload.jobs.run_log import refresh_each_delivery
 from cartload.jobs.workbooks import load_workbooks, workbooks_to_csv
 from cartload.operators.landing import readiness
 from cartload.plans.index import named_queries
+from cartload.runtime.scratch import discard_scratch
 from cartload.session import build_session
 from cartload.sources.catalog import Database
 from cartload.sources.dataset import delivered_schema
@@ -169,17 +170,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cartload").setLevel(logging.INFO)
+    spark = build_session(args.master)
     try:
-        report = args.job(build_session(args.master), args)
+        if (report := args.job(spark, args)) is not None:
+            _present(report, args)
+        return 0
     except (CartloadError, FileNotFoundError) as failure:
         print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
         return 1
-    if report is not None:
-        if args.save:
-            report.write.parquet(args.save)
-            report = report.sparkSession.read.parquet(args.save)
-        report.show(args.show, truncate=80)
-    return 0
+    finally:
+        discard_scratch(spark)
+
+
+def _present(report: DataFrame, args: Arguments) -> None:
+    if args.save:
+        report.write.parquet(args.save)
+        report = report.sparkSession.read.parquet(args.save)
+    report.show(args.show, truncate=80)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -197,7 +204,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _workbooks(spark: SparkSession, location: str) -> Workbooks:
-    return Workbooks(ObjectStore(spark, location).list().where(F.col("object_key").endswith(".xlsx")))
+    files = ObjectStore(spark, location).list()
+    return Workbooks(files.where(F.col("object_key").endswith(".xlsx")))
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:

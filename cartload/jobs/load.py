@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.errors import TableNotFoundError
 from cartload.jobs.upsert import upsert
 from cartload.operators.cleaning import cast_to_schema, has_failed, typed_columns
 from cartload.operators.dedup import keep_newest
@@ -44,7 +45,7 @@ def full_load(
 
     Args:
         typed: Clean the values and give them the table's types, instead of storing them as sent.
-            A value that does not fit becomes null, and the verdicts count it as ``misfit_<column>``.
+            A misfit becomes null, and the verdicts count it under ``misfit_<column>``.
         confirm: Upsert the batch once more after the overwrite. That reads the table back and
             rewrites nothing if it holds every row unchanged.
     """
@@ -67,7 +68,8 @@ def incremental_load(
     the table was loaded with.
     """
     table = Table(spark, target)
-    table.version()
+    if not table.exists():
+        raise TableNotFoundError(f"There is no table at {table.location} to merge into")
     batch, screening = _prepare(spark, spec, source, typed)
     upsert(table, batch, [spec.key], deduplicated=True)
     return LoadResult(table, screening.verdicts)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.operators.cleaning import cast_to_schema, has_failed, typed_columns
+from cartload.operators.cleaning import cast_to_schema, typed_columns
 from cartload.operators.screening import NULL_KEY
 from cartload.sources.table import Table
 from cartload.specs import TableSpec
@@ -27,16 +27,18 @@ def quarantine_bad_rows(
     it was sent, so that they can be repaired, and gain a ``reason``.
     """
     with_text = delivered.withColumn("as_sent", F.struct("*"))
-    judged = cast_to_schema(with_text, spec.schema, "failures").withColumn("reason", _reason(spec))
-    quarantine.overwrite(judged.where(F.isnotnull("reason")).select("as_sent.*", "reason"))
-    sound = judged.where(F.isnull("reason")).select(delivered.columns)
+    marked = cast_to_schema(with_text, spec.schema, "failures").withColumn("reason", _reason(spec))
+    quarantine.overwrite(marked.where(F.isnotnull("reason")).select("as_sent.*", "reason"))
+    sound = marked.where(F.isnull("reason")).select(delivered.columns)
     accepted.overwrite(sound, spec.partition_by)
 
 
 def _reason(spec: TableSpec) -> Column:
     """A row's first fault: no key, or else its first misfit. Null for a sound row."""
-    reason = F.when(F.isnull(spec.key), NULL_KEY)
+    pairs = []
     for name in typed_columns(spec.schema):
         kind = spec.schema[name].dataType.simpleString()
-        reason = reason.when(has_failed(name, "failures"), _MISFIT_REASONS.get(kind, "bad_value"))
-    return reason
+        pairs += F.lit(name), F.lit(_MISFIT_REASONS.get(kind, "bad_value"))
+    reasons = F.create_map(*pairs).cast("map<string, string>")
+    first_misfit = reasons[F.substring_index("failures", ",", 1)]
+    return F.when(F.isnull(spec.key), NULL_KEY).otherwise(first_misfit)

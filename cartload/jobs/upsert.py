@@ -3,12 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartload.operators.gates import enforce_schema, require_unique
-from cartload.operators.joins import lookup
 from cartload.operators.merge import merge, newer_rows
-from cartload.runtime.frames import stack
 from cartload.runtime.scratch import cached
 from cartload.sources.table import Partition, Table, Version
 
@@ -36,10 +33,14 @@ def upsert(
     with cached(enforce_schema(batch, base.schema, evolve)) as batch:
         if not deduplicated:
             require_unique(batch, keys)
-        entered = partitions_of(base, batch)
-        if not entered:
+        touched = partitions_of(base, batch)
+        if not touched:
             return table.add_columns(batch.schema)
-        touched = entered | _partitions_left(table, base, batch.select(*keys), entered)
+        if others := set(base.folders.values()) - touched:
+            # Only the keys of the other partitions are read, to find those that a row leaves.
+            stored = table.read(base, others).select(*{*keys, base.partition_by})
+            stored = stored if unique_target else stored.distinct()
+            touched |= partitions_of(base, stored.join(batch, list(keys), "left_semi"))
         merged = merge(table.read(base, touched), batch, keys, unique_target)
         return table.replace_partitions(base, touched, merged)
 
@@ -51,6 +52,8 @@ def upsert_newer(
 
     The table keeps the ``version`` columns, so a late or repeated batch never undoes a newer one.
     """
+    if not table.version().folders:
+        return upsert(table, batch, keys, deduplicated=True)
     with cached(batch):
         newer = newer_rows(batch, table.read(), keys, version)
         return upsert(table, newer, keys, deduplicated=True)
@@ -59,46 +62,3 @@ def upsert_newer(
 def partitions_of(version: Version, rows: DataFrame) -> set[Partition]:
     """The partitions of a table that the rows belong to."""
     return {value for (value,) in rows.select(version.partition()).distinct().collect()}
-
-
-def upsert_effects(
-    before: DataFrame, after: DataFrame, batch: DataFrame, key: str, partition_by: str
-) -> DataFrame:
-    """Per partition: its rows before and after an upsert, how many left, and if it was touched."""
-    destinations = batch.select(key, F.struct(partition_by).alias("_destination"))
-    replaced = F.col("_destination").isNotNull()
-    earlier = before.join(destinations, key, "left").select(
-        partition_by,
-        F.lit(True).alias("rows_before"),
-        (replaced & (F.col("_destination") != F.struct(partition_by))).alias("rows_moved_out"),
-        replaced.alias("touched"),
-    )
-    later = after.select(partition_by, F.lit(True).alias("rows_after"))
-    offered = batch.select(partition_by, F.lit(True).alias("touched"))
-    counts = ["rows_before", "rows_after", "rows_moved_out", "touched"]
-    effects = _count_flags([earlier, later, offered], partition_by, counts)
-    return effects.withColumn("touched", F.col("touched") > 0)
-
-
-def overwrite_effects(before: DataFrame, after: DataFrame, key: str, partition_by: str) -> DataFrame:
-    """Per partition: its rows before and after an overwrite, and those whose key is gone."""
-    survivors = after.select(key, F.lit(True).alias("_survives"))
-    earlier = before.join(survivors, key, "left").select(
-        partition_by, F.lit(True).alias("rows_before"), F.isnull("_survives").alias("rows_lost")
-    )
-    later = after.select(partition_by, F.lit(True).alias("rows_after"))
-    return _count_flags([earlier, later], partition_by, ["rows_before", "rows_after", "rows_lost"])
-
-
-def _partitions_left(
-    table: Table, base: Version, keys: DataFrame, entered: set[Partition]
-) -> set[Partition]:
-    """The further partitions that hold one of the keys. Only their key columns are read."""
-    others = set(base.folders.values()) - entered
-    if not others:
-        return set()
-    return partitions_of(base, lookup(table.read(base, others), keys, keys.columns, "left_semi"))
-
-
-def _count_flags(slices: list[DataFrame], partition_by: str, flags: list[str]) -> DataFrame:
-    return stack(slices).groupBy(partition_by).agg(*(F.count_if(f).alias(f) for f in flags))

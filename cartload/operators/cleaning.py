@@ -44,8 +44,8 @@ def cast_to_schema(
     )
     results = {name: F.col(twin) for name, twin in typed.items()}
     if failures_column:
-        failures = [F.when(F.isnotnull(name) & F.isnull(twin), name) for name, twin in typed.items()]
-        results[failures_column] = F.concat_ws(",", *failures)
+        failed = [F.when(F.isnotnull(name) & F.isnull(twin), name) for name, twin in typed.items()]
+        results[failures_column] = F.concat_ws(",", *failed)
     return parsed.withColumns(results).drop(*typed.values())
 
 

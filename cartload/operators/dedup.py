@@ -25,7 +25,9 @@ def keep_newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
     return top_rows(rows, keys, newest_first, 1, "_rank").drop("_rank")
 
 
-def deduplicate(rows: DataFrame, keys: Sequence[str], copies_column: str | None = None) -> DataFrame:
+def deduplicate(
+    rows: DataFrame, keys: Sequence[str], copies_column: str | None = None
+) -> DataFrame:
     """One row per key for input without versions, the same one whatever the input order.
 
     The survivor is first by the other columns, each ascending with nulls last. Null keys form one

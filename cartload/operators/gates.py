@@ -1,7 +1,7 @@
 """Checks that decide whether input may be loaded.
 
 The ``require_`` and ``enforce_`` gates pass a frame through or raise, so they chain with
-``DataFrame.transform``. The ``_verdicts`` forms judge many files or deliveries at once and word
+``DataFrame.transform``. The ``_verdicts`` forms check many files or deliveries at once and word
 their failures the same way.
 """
 

@@ -21,7 +21,7 @@ def key_violations(spec: TableSpec, delivered: DataFrame) -> DataFrame:
     return keys.agg(
         F.count("*").alias("row_count"),
         F.count_distinct(F.struct(*spec.value_columns)).alias("versions"),
-        F.size(F.collect_set("delivery_id")).cast("bigint").alias("delivery_count"),
+        F.count_distinct("delivery_id").alias("delivery_count"),
     ).where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
@@ -33,9 +33,8 @@ def unknown_parents(
     ``arrives_in`` is the first delivery that brings the parent, or null if none does.
     """
     parent_id = cleaned(parent.key).alias("parent_id")
-    sightings = stack(
-        [stored.select(F.col(parent.key).alias("parent_id")), delivered.select(parent_id, "delivery_id")]
-    )
+    stored_ids = stored.select(parent.key).toDF("parent_id")
+    sightings = stack([stored_ids, delivered.select(parent_id, "delivery_id")])
     arrivals = sightings.groupBy("parent_id").agg(
         F.bool_or(F.isnull("delivery_id")).alias("is_stored"),
         F.min("delivery_id").alias("arrives_in"),

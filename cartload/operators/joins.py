@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cartload.runtime.sizing import fits_broadcast, fits_one_task
 
-# A key with this share of the rows is hot, so there are at most a thousand of them.
-HOT_SHARE = 0.001
+# The share of the keys that is looked at to find the hot ones. It only steers which task a row
+# goes to; every row is joined.
+PROBED_SHARE = 0.01
 _MAX_SALTS = 1000
 
 
@@ -18,23 +19,33 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     where: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dimension`` without sending all rows of a hot key to one task.
 
-    Small facts, and a dimension that Spark can broadcast, are joined as they are. Otherwise one
-    pass over the keys finds the hot ones; their facts are salted and only their dimension rows
-    are repeated. Adaptive execution alone would not do, as it cannot split a join whose input is
-    an aggregate. The result is the same either way.
+    Small facts, and a dimension that Spark can broadcast, are joined as they are. Otherwise the
+    facts of the hot keys are salted, and only those keys' dimension rows are repeated. Adaptive
+    execution alone would not do, as it cannot split a join whose input is an aggregate. The
+    result is the same either way.
 
     Args:
         on: The key columns, named alike on both sides. A null key matches nothing.
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
         where: A further condition for a match, on columns whose names only one side has.
+        keys_like: A frame with the same keys as ``facts`` that is cheaper to compute, in which to
+            look for the hot ones.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not fits_broadcast(dimension) and not fits_one_task(facts):
-        facts, dimension = _salt_hot_keys(facts, dimension, keys)
-        keys = [*keys, "_salt"]
+        salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+        is_hot = _hot_key_test(facts if keys_like is None else keys_like, keys, 1 / (2 * salts))
+        if is_hot is not None:
+            # The input partition spreads even identical rows, and is the same in a retried task.
+            own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+            every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+            facts = facts.withColumn("_salt", own_salt)
+            dimension = dimension.withColumn("_salt", F.explode(every_salt))
+            keys.append("_salt")
     twins = {key: f"_dimension_{key}" for key in keys}
     conditions = [F.col(key) == F.col(twin) for key, twin in twins.items()]
     if where is not None:
@@ -43,15 +54,12 @@ def lookup(
     return joined.drop("_salt", *twins.values())
 
 
-def _salt_hot_keys(
-    facts: DataFrame, dimension: DataFrame, keys: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    # Hashed in the facts' types, so that keys which compare equal are hot on both sides.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    (hot_hashes,) = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    is_hot = key_hash.isin(hot_hashes)
-    salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    # The input partition spreads even identical rows, and is the same when a task is retried.
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return facts.withColumn("_salt", own_salt), dimension.withColumn("_salt", every_salt)
+def _hot_key_test(rows: DataFrame, keys: list[str], hot_share: float) -> Column | None:
+    """Whether a row's key holds ``hot_share`` of the rows; None if no key does."""
+    # Hashed in these rows' types, so that keys which compare equal are hot on both sides.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    counts = rows.select(key_hash.alias("hash")).sample(PROBED_SHARE, 0).rollup("hash").count()
+    # The rollup's total comes first, and no more than 1 / hot_share keys can be hot.
+    top = counts.orderBy(F.desc("count"), "hash").take(int(1 / hot_share) + 1)
+    hot = [row["hash"] for row in top[1:] if row["count"] >= hot_share * top[0]["count"]]
+    return key_hash.isin(hot) if hot else None

@@ -22,7 +22,7 @@ def merge(
     replaced, at the cost of one more join.
     """
     if unique_target:
-        return stack([lookup(target, source.select(*keys), keys, "left_anti"), source])
+        return stack([target.join(source, list(keys), "left_anti").select(target.columns), source])
     keyed = source.where(all_filled(keys))
     replacements = keyed.select(*keys, F.struct("*").alias("_replacement"))
     widened = stack([target, source.limit(0)])

@@ -2,18 +2,19 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartload.functions.parsing import spells_number
 from cartload.functions.sketches import distinct_estimate, distinct_sketch
 from cartload.functions.values import empty_to_null, is_missing
 from cartload.operators.dedup import top_rows
-from cartload.runtime.frames import stack
+from cartload.runtime.frames import literal_frame, stack
 from cartload.runtime.scratch import materialize
 
 # A frequent-items sketch of this size is off by less than 0.0005 of the values that it saw.
 _TRACKED_VALUES = 6000
+_MERGING_TASKS = 1000
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
@@ -33,7 +34,7 @@ def lookup_number(rows: DataFrame, column: str, number: int) -> DataFrame:
 def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's number of rows and of missing values, from one scan."""
     return _per_column(
-        rows,
+        rows.groupBy(),
         columns,
         lambda name: [
             F.count("*").alias("row_count"),
@@ -44,14 +45,10 @@ def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def distinct_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's number of values and an estimate of the distinct ones, from one scan."""
-    return _per_column(
-        _values(rows, columns),
-        columns,
-        lambda name: [
-            F.count(name).alias("value_count"),
-            distinct_estimate(distinct_sketch(F.col(name))).alias("distinct_estimate"),
-        ],
-    )
+    sketches = _sketches(_values(rows, columns), distinct_sketch, F.hll_union_agg)
+    estimates = sketches.withColumn("distinct_estimate", distinct_estimate(F.col("sketch")))
+    names = literal_frame(rows.sparkSession, [(name,) for name in columns], "column_name string")
+    return names.join(estimates.drop("sketch"), "column_name", "left").fillna(0)
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str], limit: int = 10) -> DataFrame:
@@ -60,16 +57,16 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], limit: int = 10) -> DataFr
     One scan feeds a fixed-size sketch per column, and no value is shuffled. In a column without
     frequent values the sketch can end up with too few; such a column is counted exactly.
     """
-
-    def sketch(name: str) -> list[Column]:
-        value = F.col(name)
-        # One more than asked for, since the sketch lists the missing value like any other.
-        top = F.call_function("approx_top_k", value, F.lit(limit + 1), F.lit(_TRACKED_VALUES))
-        return [F.count(value).alias("value_count"), top.alias("top")]
-
-    present = F.filter("top", lambda entry: entry["item"].isNotNull())
-    values = _values(rows, columns)
-    sketched = materialize(_per_column(values, columns, sketch).withColumn("top", present))
+    values, size = _values(rows, columns), F.lit(_TRACKED_VALUES)
+    sketches = _sketches(
+        values,
+        lambda value: F.call_function("approx_top_k_accumulate", value, size),
+        lambda sketch: F.call_function("approx_top_k_combine", sketch, size),
+    )
+    # One more than asked for, since the sketch lists the missing value like any other.
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(limit + 1))
+    present = F.filter(top, lambda entry: entry["item"].isNotNull())
+    sketched = materialize(sketches.withColumn("top", present).drop("sketch"))
     too_few = [
         column.column_name
         for column in sketched.collect()
@@ -96,9 +93,26 @@ def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select([empty_to_null(F.col(name).cast("string")).alias(name) for name in columns])
 
 
+def _sketches(
+    values: DataFrame, build: Callable[[Column], Column], merge: Callable[[Column], Column]
+) -> DataFrame:
+    """Each column's ``value_count`` and ``sketch``; nothing if there are no rows.
+
+    The tasks' sketches are merged in two steps, as a large scan has too many for one task.
+    """
+    partial = _per_column(
+        values.groupBy(F.spark_partition_id() % _MERGING_TASKS),
+        values.columns,
+        lambda name: [F.count(name).alias("value_count"), build(F.col(name)).alias("sketch")],
+    )
+    return partial.groupBy("column_name").agg(
+        F.sum("value_count").alias("value_count"), merge(F.col("sketch")).alias("sketch")
+    )
+
+
 def _per_column(
-    rows: DataFrame, columns: Sequence[str], measures: Callable[[str], list[Column]]
+    groups: GroupedData, columns: Sequence[str], measures: Callable[[str], list[Column]]
 ) -> DataFrame:
-    """Aggregate all columns at once, then turn the single result into one row per column."""
+    """Aggregate all columns at once, then turn each group's result into one row per column."""
     results = [F.struct(F.lit(name).alias("column_name"), *measures(name)) for name in columns]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))

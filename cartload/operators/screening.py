@@ -1,4 +1,4 @@
-"""Judging many files or deliveries at once, so that a bad one is refused without stopping the rest."""
+"""Checking many files or deliveries at once, to refuse a bad one without stopping the rest."""
 
 import logging
 from collections.abc import Mapping
@@ -54,12 +54,13 @@ class Screening:
         missing = {name for outcome in outcomes for name in outcome.missing_columns}
         if missing and fail_on_missing_columns:
             raise MissingColumnsError([name for name in self.spec.columns if name in missing])
+        table = self.spec.name
         for message, _, units, first, totals in outcomes:
             if message is None:
-                _log.info("%s: %d accepted, with %s", self.spec.name, units, totals.asDict())
+                _log.info("%s: %d accepted, with %s", table, units, totals.asDict())
             else:
                 example = f"{self.unit} {first}"
-                _log.warning("%s: %d refused, such as %s: %s", self.spec.name, units, example, message)
+                _log.warning("%s: %d refused, such as %s: %s", table, units, example, message)
 
 
 def screen(

@@ -66,7 +66,9 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return itemsets.frequent_itemsets(Dataset(spark, data_dir).curated(ORDER_ITEMS))
 
 
-def reorder_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 22)) -> DataFrame:
+def reorder_model(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 22)
+) -> DataFrame:
     """The chance that each item from the cutoff date on is a reorder, learned from earlier ones."""
     return score_reorders(Dataset(spark, data_dir).curated(ORDER_ITEMS), cutoff)
 

@@ -5,7 +5,8 @@ from cartload.specs import ORDER_ITEMS, ORDERS
 
 ORDER_DETAILS = """
 SELECT id, order_id, product_id, add_to_cart_order, reordered, item.date,
-       placed.user_id, placed.order_timestamp, total_amount, department_id, department, product_name,
+       placed.user_id, placed.order_timestamp, total_amount,
+       department_id, department, product_name,
        placed.order_id IS NOT NULL AS order_found, product.product_id IS NOT NULL AS product_found
 FROM curated_order_items AS item
 LEFT JOIN curated_orders AS placed USING (order_id)
@@ -98,7 +99,8 @@ def _extended(smaller: str) -> str:
     return f"""(
         FROM (
             SELECT order_id, list_append(product_ids, product_id) AS product_ids
-            FROM {smaller} JOIN members USING (order_id) WHERE product_id > {smaller}.product_ids[-1]
+            FROM {smaller} JOIN members USING (order_id)
+            WHERE product_id > {smaller}.product_ids[-1]
         ) {_FREQUENT}
     )"""
 

@@ -2,6 +2,7 @@
 
 from cartload.plans.shared_sql import (
     columns,
+    converted,
     csv_files,
     csv_records,
     csv_rows,
@@ -15,7 +16,7 @@ FOLDER_READINESS = """
 SELECT folder, len(absent) = 0 AS ready, coalesce(array_to_string(absent, ','), '') AS missing,
        if(ready, latest, NULL) AS ready_at
 FROM (
-    SELECT folder, list_filter(required, lambda file: NOT list_contains(names, file)) AS absent, latest
+    SELECT *, [file FOR file IN required IF NOT list_contains(names, file)] AS absent
     FROM (
         SELECT folder, required, list(name) AS names,
                max(modified_at) FILTER (list_contains(required, name)) AS latest
@@ -122,9 +123,54 @@ SELECT {columns(ORDERS)}, delivery_id FROM raw_orders
 
 REDELIVERED_FILES = """
 SELECT object_key,
-       first(object_key) OVER (PARTITION BY content ORDER BY modified_at, object_key) AS original_key,
+       first(object_key) OVER (PARTITION BY content ORDER BY modified_at, object_key)
+           AS original_key,
        count(*) OVER (PARTITION BY content) AS copies,
        strlen(content) AS size_bytes
 FROM landing_objects WHERE ends_with(object_key, '.csv') AND content <> ''
 QUALIFY object_key <> original_key
 """
+
+_TYPES = ("int", "double", "boolean", "date", "timestamp_ntz")
+_MISFITS = ", ".join(f"count(value) - count({converted('value', kind)})" for kind in _TYPES)
+
+INFERRED_SCHEMAS = "\nUNION ALL\n".join(
+    f"""
+    SELECT '{spec.name}' AS table_name, column_name, file_count, value_count,
+           coalesce({list(_TYPES)}[choice], 'string') AS inferred_type,
+           coalesce(misfits[choice], 0) AS misfit_count,
+           {[column.dataType.simpleString() for column in spec.schema]}
+               [list_position({spec.columns}, column_name)] AS declared_type
+    FROM (
+        SELECT *, if(value_count = 0, NULL,
+                     list_position([n * 20 <= value_count FOR n IN misfits], true)) AS choice
+        FROM (
+            SELECT column_name, count(DISTINCT object_key) AS file_count,
+                   count(value) AS value_count, [{_MISFITS}] AS misfits
+            FROM (
+                SELECT object_key, column_name,
+                       {trimmed("fields[list_position(header, column_name)]")} AS value
+                FROM (SELECT DISTINCT object_key, unnest(header) AS column_name
+                      FROM {csv_files("raw-data/", "/" + spec.file_name)})
+                LEFT JOIN {csv_records("raw-data/", "/" + spec.file_name)} USING (object_key)
+            )
+            GROUP BY column_name
+        )
+    )
+    """
+    for spec in SHOP_TABLES
+)
+
+NOTICE_DISCREPANCIES = """
+SELECT object_key,
+       CASE WHEN event_name IS NULL THEN 'unannounced'
+            WHEN modified_at IS NULL THEN if(event_name = 'created', 'vanished', NULL)
+            WHEN event_name = 'removed' THEN 'reported_removed'
+            WHEN modified_at > event_time THEN 'replaced' END AS issue,
+       modified_at, event_time AS last_event_time
+FROM landing_objects FULL JOIN (
+    FROM upload_events WHERE event_name IN ('created', 'removed')
+    QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY event_time DESC, event_id DESC) = 1
+) USING (object_key)
+WHERE issue IS NOT NULL
+"""

@@ -14,7 +14,8 @@ from cartload.specs import ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 
 def _not_refused(rows: str, spec: TableSpec) -> str:
     return f"""(
-        SELECT * FROM {rows} QUALIFY bool_and({spec.key} IS NOT NULL) OVER (PARTITION BY delivery_id)
+        SELECT * FROM {rows}
+        QUALIFY bool_and({spec.key} IS NOT NULL) OVER (PARTITION BY delivery_id)
     )"""
 
 
@@ -109,9 +110,9 @@ SELECT delivery_id,
            AS status,
        if(complete, 'Nulls found in column ' || ['product_id', 'order_id', 'id'][loads + 1], NULL)
            AS error,
-       coalesce(last(if(loads > 0, product_keys, NULL) IGNORE NULLS) OVER so_far, 0) AS product_rows,
-       coalesce(last(if(loads > 1, order_keys, NULL) IGNORE NULLS) OVER so_far, 0) AS order_rows,
-       coalesce(last(if(loads > 2, item_keys, NULL) IGNORE NULLS) OVER so_far, 0) AS item_rows
+       coalesce(last(if(loads > 0, product_keys, NULL) IGNORE NULLS) OVER past, 0) AS product_rows,
+       coalesce(last(if(loads > 1, order_keys, NULL) IGNORE NULLS) OVER past, 0) AS order_rows,
+       coalesce(last(if(loads > 2, item_keys, NULL) IGNORE NULLS) OVER past, 0) AS item_rows
 FROM runs
-WINDOW so_far AS (ORDER BY delivery_id)
+WINDOW past AS (ORDER BY delivery_id)
 """

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartload.functions.values import all_filled
 from cartload.jobs.landing import patch_table
 from cartload.jobs.load import typed_batch
-from cartload.jobs.upsert import upsert, upsert_effects
+from cartload.jobs.upsert import upsert
 from cartload.operators import history
 from cartload.operators.cleaning import cast_to_schema
 from cartload.operators.dedup import keep_newest
+from cartload.operators.effects import upsert_effects
 from cartload.operators.merge import merge
 from cartload.plans.sandbox import Sandbox
 from cartload.runtime.frames import stack

@@ -20,7 +20,10 @@ SELECT {columns(ORDER_ITEMS)} FROM curated_order_items ANTI JOIN batch USING (or
 
 ORDER_MERGE_AUDIT = f"""
 WITH sent AS {typed(ORDERS)},
-kept AS (SELECT *, struct_pack({columns(ORDERS)}) AS state FROM {newest("sent", "order_id", "delivery_id")}),
+kept AS (
+    SELECT *, struct_pack({columns(ORDERS)}) AS state
+    FROM {newest("sent", "order_id", "delivery_id")}
+),
 stored AS (SELECT order_id, struct_pack({columns(ORDERS)}) AS state FROM curated_orders),
 steps AS (
     SELECT kept.delivery_id, kept.line_no, kept.state AS new_state,
@@ -51,7 +54,8 @@ ORDER_UPSERT_EFFECTS = f"""
 WITH batch AS {newest(typed(ORDERS), "order_id")},
 merged AS {upserted(ORDERS, typed(ORDERS))},
 replaced AS (
-    SELECT stored.date, batch.date AS new_date FROM curated_orders AS stored JOIN batch USING (order_id)
+    SELECT stored.date, batch.date AS new_date
+    FROM curated_orders AS stored JOIN batch USING (order_id)
 )
 SELECT day AS date,
        (SELECT count(*) FROM curated_orders WHERE date IS NOT DISTINCT FROM day) AS rows_before,

@@ -16,7 +16,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated distinct values of every delivered column, to judge keys and partitions by."""
+    """The estimated distinct values of every delivered column, to choose keys and layouts by."""
     return _profile_all(Dataset(spark, data_dir), profiling.distinct_profile)
 
 

@@ -76,7 +76,9 @@ def prior_order_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.prior_order_gaps(data.curated(ORDERS), data.curated(ORDER_ITEMS))
 
 
-def audit_sample(spark: SparkSession, data_dir: str, rate: float = 0.05, seed: int = 0) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, rate: float = 0.05, seed: int = 0
+) -> DataFrame:
     """Every stored order, and whether it is in the stored sample of whole orders."""
     sandbox = Sandbox(spark, data_dir)
     orders, items = sandbox.curated(ORDERS), sandbox.curated(ORDER_ITEMS)

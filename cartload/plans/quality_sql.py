@@ -96,7 +96,8 @@ FROM pairs AS own
 WRONG_PRIOR_ORDER_GAPS = """
 WITH gaps AS (
     SELECT order_id, user_id, lag(order_id) OVER history AS prior_order_id,
-           (order_timestamp::DATE - lag(order_timestamp::DATE) OVER history)::INTEGER AS expected_days
+           (order_timestamp::DATE - lag(order_timestamp::DATE) OVER history)::INTEGER
+               AS expected_days
     FROM curated_orders WHERE user_id IS NOT NULL AND order_timestamp IS NOT NULL
     WINDOW history AS (PARTITION BY user_id ORDER BY order_timestamp, order_id)
 )

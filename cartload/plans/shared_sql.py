@@ -37,13 +37,16 @@ def as_sent(spec: TableSpec) -> str:
 def typed(spec: TableSpec) -> str:
     """A table's delivered rows, trimmed and typed."""
     values = ", ".join(
-        _CONVERSIONS[column.dataType.simpleString()].replace("$", trimmed(f"raw.{column.name}"))
-        + f" AS {column.name}"
-        for column in spec.schema
+        f"{converted(trimmed('raw.' + c.name), c.dataType.simpleString())} AS {c.name}"
+        for c in spec.schema
     )
     return f"(SELECT {values}, delivery_id, line_no FROM raw_{spec.name} AS raw)"
 
 
+def converted(text: str, type_name: str) -> str:
+    return _CONVERSIONS[type_name].replace("$", text)
+
+
 def trimmed(text: str) -> str:
     return f"nullif(trim({text}, ' '), '')"
 

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartload.plans.sandbox import ARCHIVE_PREFIX, RAW_PREFIX, Sandbox
+from cartload.session import temporary_settings
 from cartload.specs import ORDER_ITEMS, ORDERS, PRODUCTS
 from cartload.streaming import drain, ingest, monitors, totals
 from cartload.streaming.matching import match_items_to_orders
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after the stream of delivered orders has been merged into them."""
@@ -24,7 +27,10 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table, refusals = sandbox.target(ORDER_ITEMS.name), sandbox.target("refused_files")
     archive = f"{store.uri}/{ARCHIVE_PREFIX}"
     job = ingest.ingest_files(store, RAW_PREFIX, ORDER_ITEMS, table, refusals, archive)
-    drain(job, sandbox.location("checkpoint"))
+    # Left alone, Spark would start one task for every drop folder that it lists.
+    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, {_LISTING_TASKS: listing_tasks}):
+        drain(job, sandbox.location("checkpoint"))
     return table.read().select(ORDER_ITEMS.columns)
 
 

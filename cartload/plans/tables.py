@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.jobs.load import typed_batch
-from cartload.jobs.upsert import overwrite_effects
+from cartload.operators.effects import overwrite_effects
 from cartload.operators.ordering import with_stored_position
 from cartload.plans.sandbox import Sandbox
 from cartload.sources.csv_export import CsvExports, text_schema

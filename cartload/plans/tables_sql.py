@@ -9,7 +9,8 @@ ITEM_OVERWRITE_EFFECTS = f"""
 WITH batch AS {newest(typed(ORDER_ITEMS), "id")},
 lost AS (FROM curated_order_items ANTI JOIN batch USING (id))
 SELECT day AS date,
-       (SELECT count(*) FROM curated_order_items WHERE date IS NOT DISTINCT FROM day) AS rows_before,
+       (SELECT count(*) FROM curated_order_items WHERE date IS NOT DISTINCT FROM day)
+           AS rows_before,
        (SELECT count(*) FROM batch WHERE date IS NOT DISTINCT FROM day) AS rows_after,
        (SELECT count(*) FROM lost WHERE date IS NOT DISTINCT FROM day) AS rows_lost
 FROM (SELECT date AS day FROM curated_order_items UNION SELECT date FROM batch)

@@ -49,7 +49,8 @@ def items_with_product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     typed = cast_to_schema(data.raw(ORDER_ITEMS), ORDER_ITEMS.schema).dropna(subset="id")
     items = keep_newest(typed, ["id"], DELIVERY_ORDER).select("id", "product_id", "order_timestamp")
-    described = history.join_as_of(items, "order_timestamp", PRODUCTS, _timed_states(data, PRODUCTS))
+    products = _timed_states(data, PRODUCTS)
+    described = history.join_as_of(items, "order_timestamp", PRODUCTS, products)
     return described.select(*items.columns, "origin", "department", "product_name")
 
 

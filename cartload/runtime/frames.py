@@ -30,4 +30,4 @@ def stack(slices: Iterable[DataFrame]) -> DataFrame:
 
 def stack_tables(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Stack one report per table, each led by its ``table_name``."""
-    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items())
+    return stack(reports[name].select(F.lit(name).alias("table_name"), "*") for name in reports)

@@ -8,20 +8,28 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Unique to this process, so everything in it is this run's own.
+_OWN_FOLDER = f"cartload-{uuid.uuid4().hex}"
+
 
 def scratch_location(spark: SparkSession) -> str:
     """A fresh location in the shared folder that ``spark.checkpoint.dir`` names.
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
+    if not _shared_folder(spark):
+        context = spark.sparkContext
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="cartload-")).as_uri())
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/cartload-{context.applicationId}/{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}/{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this process made, once its results are no longer needed."""
+    if shared := _shared_folder(spark):
+        own = spark._jvm.org.apache.hadoop.fs.Path(shared, _OWN_FOLDER)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -50,3 +58,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

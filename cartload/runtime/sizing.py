@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame
 
-# As much stored data as one task handles without becoming a straggler.
-ONE_TASK_BYTES = 64 * 2**20
+# As much compressed data, a million rows or so, as one task handles without lagging behind.
+ONE_TASK_BYTES = 16 * 2**20
 
 # Steps whose output can be any multiple of their input, such as reading the files in a listing.
 _EXPANDING_STEPS = ("Generate", "MapInArrow", "MapInPandas")

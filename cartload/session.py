@@ -1,6 +1,7 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Sessions and their settings. The library works with any session; these only make it faster."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +36,19 @@ def build_session(
         if master.partition("[")[0] == "local":
             builder = builder.config(map=_ONE_MACHINE)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -30,11 +30,12 @@ class Database:
         dropping its entry would delete its data.
         """
         version = table.version()
-        if NULL_PARTITION_NAME in version.folders.values():
+        partitions = set(version.folders.values())
+        if NULL_PARTITION_NAME in partitions:
             raise ValueError(f"A catalog would read the partition {NULL_PARTITION_NAME!r} as null")
-        if len(set(version.folders.values())) < len(version.folders):
+        if len(partitions) < len(version.folders):
             # A catalog knows one folder per partition, and appends have left several.
-            version = table.replace_partitions(version, version.folders.values(), table.read(version))
+            version = table.replace_partitions(version, partitions, table.read(version))
         qualified = self._qualified(name)
         if self.spark.catalog.tableExists(qualified):
             if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
@@ -78,7 +79,8 @@ class Database:
     def _sql_session(self) -> SparkSession:
         session = self.spark.newSession()
         for key, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
-            session.conf.set(key, value)
+            if session.conf.isModifiable(key):
+                session.conf.set(key, value)
         session.catalog.setCurrentDatabase(_name(self.name))
         return session
 

@@ -4,7 +4,8 @@ A line break ends a record only outside quotes, and a task that starts in the mi
 cannot see whether it is inside them. So each task first measures its piece for both cases. A
 running count of quotes over the pieces then tells which case holds, where each block starts and
 how many records precede it (Ge et al., "Speculative Distributed CSV Data Parsing for Big Data
-Analytics", 2019, the two-pass approach). Files of a single piece skip all this.
+Analytics", 2019, the two-pass approach). Files of a single piece skip all this. Larger ones must
+be quoted correctly, since one stray quote would invert the count for the rest of the file.
 """
 
 import codecs
@@ -45,14 +46,14 @@ def read_headers(files: Listing) -> DataFrame:
 def read_blocks(files: Listing, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per block: its file's ``header``, its ``text`` and the ``records_before`` it."""
     client = files.store.client
-    pieces, has_large_files = files.pieces(block_bytes)
+    pieces, tasks, any_file_is_cut = files.pieces(block_bytes)
     blocks = pieces.where(F.col("pieces") == 1).withColumns(
         {"start": F.lit(0), "end": F.col("size_bytes"), "records_before": F.lit(0).cast("bigint")}
     )
-    if has_large_files:
+    if any_file_is_cut:
         large = pieces.where(F.col("pieces") > 1)
         blocks = blocks.unionByName(_align_to_records(large, client, block_bytes))
-        blocks = blocks.repartition(pieces.rdd.getNumPartitions())
+        blocks = blocks.repartition(tasks)
     read = expand_rows(
         blocks,
         partial(_read_block, client),

@@ -1,8 +1,8 @@
 """Reading landed CSV files as strings, each by its own header.
 
 Files are UTF-8 and follow RFC 4180, with LF or CRLF line ends. A byte order mark and empty lines
-are skipped. Values stay exactly as they were sent; only an empty field becomes null. Every result
-keeps the columns of the listing that it was read from.
+are skipped. Values stay exactly as they were sent; only an empty field becomes null. What is read
+keeps the columns of its listing.
 """
 
 from collections.abc import Sequence
@@ -40,6 +40,16 @@ def read_rows(files: Listing, columns: Sequence[str], block_bytes: int = BLOCK_B
     return records.select(*files.objects.columns, "header", "record_no", *values)
 
 
+def read_fields(files: Listing) -> DataFrame:
+    """One row per record and column of its file, with the ``column_name`` and its ``value``."""
+    blocks = csv_blocks.read_blocks(files).withColumn("header", _header())
+    name = F.explode(F.array_distinct("header")).alias("column_name")
+    index = (F.array_position("header", F.col("column_name")) - 1).cast("int")
+    value = field_value(F.col("fields"), index).alias("value")
+    fields = _records(blocks).select("*", name)
+    return fields.select(*files.objects.columns, "record_no", "column_name", value)
+
+
 def ragged_records(files: Listing, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The records with fewer or more fields than their header, which ``read_rows`` pads or cuts."""
     blocks = csv_blocks.read_blocks(files, block_bytes)

@@ -49,10 +49,8 @@ class Dataset:
         """The typed table as it stood before the first delivery."""
         return self.table(f"curated_{spec.name}")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream, which picks up files that are added to its folder."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, whereas a pattern may also match a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,14 @@ _TASK_BYTES = 128 * 2**20
 _OPEN_COST_BYTES = 128 * 2**10
 
 
+class Pieces(NamedTuple):
+    """Files cut up for reading: ``rows`` has each one's ``piece`` numbers and its ``pieces``."""
+
+    rows: DataFrame
+    tasks: int
+    any_file_is_cut: bool
+
+
 @dataclass(frozen=True)
 class Listing:
     """Objects of one store as they were at one moment.
@@ -48,11 +57,8 @@ class Listing:
         key = F.col("object_key")
         return self.where((key == file_name) | key.endswith(f"/{file_name}"))
 
-    def pieces(self, piece_bytes: int) -> tuple[DataFrame, bool]:
-        """One row per ``piece`` of every file, spread over tasks, and whether any has several.
-
-        A file has as many ``pieces`` as its size needs, so a huge one is shared by many tasks.
-        """
+    def pieces(self, piece_bytes: int) -> Pieces:
+        """Deal the files out to as many tasks as their bytes need, a large one in many pieces."""
         cost, largest = self.objects.agg(
             F.sum(F.col("size_bytes") + _OPEN_COST_BYTES), F.max("size_bytes")
         ).first()
@@ -64,7 +70,7 @@ class Listing:
             .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
             .repartition(tasks)
         )
-        return pieces, (largest or 0) > piece_bytes
+        return Pieces(pieces, tasks, any_file_is_cut=(largest or 0) > piece_bytes)
 
 
 class ObjectStore:

@@ -68,9 +68,9 @@ class Version:
         return empty_to_null(F.col(self.partition_by).cast("string"))
 
     def holds(self, partitions: Collection[Partition]) -> Column:
-        """Whether a row belongs to one of the partitions. As a filter, it skips the others."""
+        """Whether a row belongs to one of the partitions."""
         named = self.partition().isin([value for value in partitions if value is not None])
-        return named | self.partition().isNull() if None in partitions else named
+        return F.when(self.partition().isNull(), None in partitions).otherwise(named)
 
     def partitions_changed_since(self, earlier: Version) -> set[Partition]:
         """The partitions that were added, rewritten or emptied after the earlier version."""

@@ -40,7 +40,7 @@ class Workbooks:
 
     def __init__(self, files: Listing, piece_bytes: int = PIECE_BYTES):
         parsed = expand_rows(
-            files.pieces(piece_bytes)[0],
+            files.pieces(piece_bytes).rows,
             partial(_read_sheets, files.store.client),
             ["object_key", "size_bytes", "piece", "pieces"],
             _ROW_COLUMNS,
@@ -78,20 +78,25 @@ class Workbooks:
 def _read_sheets(
     client: StoreClient, key: str, size: int, piece: int, pieces: int
 ) -> Iterator[tuple]:
-    """The rows of this piece's share of the sheets. Each sheet has a header row, even if empty."""
+    """The rows of this piece's share of the sheets."""
     with client.open(key, size) as file:
         try:
             workbook = xlsx.Workbook(ZipFile(file))
             for sheet_no, (name, part) in list(enumerate(workbook.sheets, 1))[piece::pieces]:
-                header: dict[int, str] = {}
-                columns: dict[str, int] = {}
-                for row_no, cells in workbook.rows(part):
-                    if row_no == _HEADER_ROW:
-                        header = {at: text for at, (kind, text) in sorted(cells.items()) if kind == "text"}
-                        columns = {text: at for at, text in reversed(header.items())}
-                    else:
-                        named = [(text, cells[at]) for text, at in columns.items() if at in cells]
-                        yield sheet_no, name, row_no, None, named
-                yield sheet_no, name, _HEADER_ROW, list(header.values()), None
+                for row in _named_rows(workbook, part):
+                    yield sheet_no, name, *row
         except xlsx.DAMAGE:
             yield _UNREADABLE, None, None, None, None
+
+
+def _named_rows(workbook: xlsx.Workbook, part: str) -> Iterator[tuple]:
+    """A sheet's rows with their cells by column name, and its header even if it has none."""
+    header: dict[int, str] = {}
+    columns: dict[str, int] = {}
+    for row_no, cells in workbook.rows(part):
+        if row_no == _HEADER_ROW:
+            header = {at: text for at, (kind, text) in sorted(cells.items()) if kind == "text"}
+            columns = {name: at for at, name in reversed(header.items())}
+        else:
+            yield row_no, None, [(name, cells[at]) for name, at in columns.items() if at in cells]
+    yield _HEADER_ROW, list(header.values()), None

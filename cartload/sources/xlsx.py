@@ -7,8 +7,17 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
-# What a truncated file, or one that is no workbook, raises while it is read.
-DAMAGE = (BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError)
+# What a file raises that is truncated, encrypted or no workbook. A failure of the storage is not
+# among these, so that its task is retried.
+DAMAGE = (
+    BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    RuntimeError,
+    ValueError,
+)
 
 # The cell types of the file format. Errors and anything else are of the kind 'other'.
 _KINDS = {"s": "text", "str": "text", "inlineStr": "text", "n": "number", "b": "boolean"}

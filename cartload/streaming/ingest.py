@@ -5,7 +5,6 @@ Spark's state store, it can be queried, and a batch is reduced before it is shuf
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartload.functions.values import cleaned
@@ -77,7 +76,7 @@ def ingest_files(
 
     A file that lacks a column or a key is recorded in ``refusals`` and stays in place. The others
     are archived once their rows are stored. Spark picks up each path only once, so a corrected
-    file must be sent under a new folder.
+    file must be sent under a new folder, and it skips folders whose name starts with '_' or '.'.
     """
     archive = Archive(f"stream_{spec.name}", store, archive_location, prefix)
     create_upload_table(table, spec)

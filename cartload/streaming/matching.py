@@ -49,8 +49,8 @@ def match_items_to_orders(
             known = statuses.read().select(newest.columns)
             released = lookup(known, arrived.select("order_id"), "order_id", "left_semi")
             due = merge(released, newer_rows(newest, known, ["id"], DELIVERY_ORDER), ["id"])
-            judged = _with_status(due, stored_orders, arrivals.read())
-            upsert(statuses, judged, ["id"], deduplicated=True)
+            updated = _with_status(due, stored_orders, arrivals.read())
+            upsert(statuses, updated, ["id"], deduplicated=True)
 
     return both.writeStream.foreachBatch(apply)
 
@@ -64,7 +64,7 @@ def _record_arrivals(arrivals: Table, arrived: DataFrame) -> None:
 
 def _with_status(items: DataFrame, stored_orders: DataFrame, arrivals: DataFrame) -> DataFrame:
     stored = stored_orders.select("order_id", F.lit(True).alias("is_stored"))
-    found = lookup(lookup(items, stored, "order_id"), arrivals, "order_id")
+    found = lookup(lookup(items, stored, "order_id"), arrivals, "order_id", keys_like=items)
     status = (
         F.when(F.isnull("order_id"), "no_reference")
         .when(F.col("is_stored"), "stored")
@@ -72,4 +72,5 @@ def _with_status(items: DataFrame, stored_orders: DataFrame, arrivals: DataFrame
         .otherwise("waiting")
     )
     first_delivery = F.when(status == "matched", F.col("order_delivery_id"))
-    return found.withColumns({"status": status, "order_delivery_id": first_delivery}).drop("is_stored")
+    outcome = status.alias("status"), first_delivery.alias("order_delivery_id")
+    return found.select(*items.columns, *outcome)

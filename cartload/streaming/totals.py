@@ -40,14 +40,16 @@ def daily_revenue(delivered: DataFrame, ledger: Table, totals: Table) -> DataStr
         newest = keep_newest(batch, ["order_id"], DELIVERY_ORDER)
         current = upsert_newer(ledger, newest, ["order_id"], DELIVERY_ORDER)
         base = totals.version()
-        changed = current.partitions_changed_since(ledger.version(base.notes.get(_COUNTED_VERSION, 1)))
+        counted = ledger.version(base.notes.get(_COUNTED_VERSION, 1))
+        changed = current.partitions_changed_since(counted)
         if not changed:
             return
-        recounted = ledger.read(current, changed).groupBy("date").agg(
+        days = ledger.read(current, changed).groupBy("date")
+        recounted = days.agg(
             F.count("*").alias("order_count"),
             F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"),
         )
-        kept = totals.read(base).where(~F.coalesce(current.holds(changed), F.lit(False)))
+        kept = totals.read(base).where(~current.holds(changed))
         totals.overwrite(stack([kept, recounted]), notes={_COUNTED_VERSION: current.number})
 
     return orders.writeStream.foreachBatch(apply)
@@ -62,9 +64,12 @@ def department_hourly(items: DataFrame, products: DataFrame, counts: Table) -> D
     counts.create_if_missing(StructType.fromDDL(_HOURLY_COLUMNS), partition_by="month")
     day = F.col("order_timestamp").cast("date")
     # Built from its parts, as date_trunc would go through the session's time zone.
-    hour_start = day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.expr("extract(HOUR FROM order_timestamp)"))
+    hour_start = day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("order_timestamp"))
     timed = items.dropna(subset="order_timestamp").select(
-        hour_start.alias("hour_start"), F.trunc(day, "month").alias("month"), "product_id", "reordered"
+        F.trunc(day, "month").alias("month"),
+        hour_start.alias("hour_start"),
+        "product_id",
+        "reordered",
     )
     departments = products.select("product_id", "department")
     group, measures = ["month", "hour_start", "department"], ["item_count", "reordered_count"]
@@ -73,7 +78,8 @@ def department_hourly(items: DataFrame, products: DataFrame, counts: Table) -> D
         base, mark = counts.version(), BatchMark(batch, batch_id)
         if mark.is_in(base):
             return
-        added = lookup(batch, departments, "product_id").groupBy(group).agg(
+        hours = lookup(batch, departments, "product_id").groupBy(group)
+        added = hours.agg(
             F.count("*").alias("item_count"), F.count_if("reordered").alias("reordered_count")
         )
         with cached(added):

@@ -4,10 +4,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from cartload.operators import joins
 from cartload.runtime import sizing
-from cartload.session import build_session
+from cartload.session import build_session, temporary_settings
 from tests.datasets import awkward_tables, write_dataset
-from tests.helpers import settings
 
 
 @pytest.fixture(scope="session")
@@ -52,9 +52,10 @@ def empty_data(tmp_path_factory) -> str:
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Make every size check fail, so that small inputs take the paths meant for large ones."""
     monkeypatch.setattr(sizing, "ONE_TASK_BYTES", -1)
+    monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
     no_shortcuts = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, no_shortcuts):
+    with temporary_settings(spark, no_shortcuts):
         yield

@@ -7,7 +7,7 @@ import csv
 import io
 import random
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -55,7 +55,15 @@ _TEXTS = {
         "2025-04-01",
     ],
     "total_amount": ["9.5", "-0", "-12.25", "007", " 3 ", "$9.5", "9,50", "NaN", "1e3", ".5", "5."],
-    "date": ["2025-04-01", " 2025-04-02", "2025-03-10", "1582-10-10", "2025-02-29", "0000-01-01", "n/a"],
+    "date": [
+        "2025-04-01",
+        " 2025-04-02",
+        "2025-03-10",
+        "1582-10-10",
+        "2025-02-29",
+        "0000-01-01",
+        "n/a",
+    ],
     "days_since_prior_order": ["5", "5.00", "-1", "5.5", "30+", "99999999999", "+5", "٥"],
     "add_to_cart_order": ["1", "2", "3.0"],
     "reordered": ["true", "TRUE", "Y", "0", "nO", "f", "maybe", "1.0"],
@@ -175,8 +183,10 @@ def _landed(chance: random.Random) -> list[tuple]:
         "raw-data/shop6/orders.csv": "",
         "raw-data/shop7/products.csv": "\ufeff\n\nproduct_id,department_id,department,product_name",
     }
-    start = datetime(2025, 4, 1)
-    return [(k, start + timedelta(microseconds=chance.randrange(4)), c) for k, c in contents.items()]
+    return [
+        (key, datetime(2025, 4, 1, microsecond=chance.randrange(4)), content)
+        for key, content in contents.items()
+    ]
 
 
 def _csv(spec: TableSpec, chance: random.Random) -> str:
@@ -197,9 +207,7 @@ def _csv(spec: TableSpec, chance: random.Random) -> str:
 
 def _notices(keys: list[str], chance: random.Random) -> list[tuple]:
     names = ["created"] * 6 + ["removed", "Created"]
-    notices = [
-        (number, datetime(2025, 4, chance.randrange(1, 3)), chance.choice(names), chance.choice(keys))
-        for number in range(200)
-    ]
+    times = [datetime(2025, 4, 1), datetime(2025, 4, 2)]
+    notices = [(number, *map(chance.choice, (times, names, keys))) for number in range(200)]
     notices += chance.choices(notices, k=60)
     return chance.sample(notices, len(notices))

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cartload.specs import TableSpec
 
@@ -35,18 +35,6 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
-@contextlib.contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 @contextlib.contextmanager
 def stopped_at(owner: object, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
     """Expect the block to stop just before, or ``after``, the n-th call of a function."""
@@ -59,9 +47,10 @@ def stopped_at(owner: object, name: str, call: int = 1, after: bool = False) ->
             original(*args, **kwargs)
         raise Stopped("Stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="Stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, name, stopping)
-        yield
+        with pytest.raises(Exception, match="Stopped on purpose"):
+            yield
 
 
 def csv_with_keys(spec: TableSpec, keys: Iterable[str], filler: str = "v") -> str:

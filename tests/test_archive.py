@@ -4,14 +4,21 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from cartload.jobs.archive import archive_files, run_stamp
-from cartload.operators.landing import readiness
+from cartload.operators.landing import notice_discrepancies, readiness
+from cartload.sources.dataset import SCHEMAS
 from cartload.sources.object_store import ObjectStore
 from tests.comparison import assert_rows
 from tests.helpers import read_files, stopped_at, write_files
 
 RUN_TIME = datetime(2025, 5, 2, 3, 4, 5)
 RUN = "archive/2025-05-02_03-04-05"
-LANDED = {"a.csv": "\ufeffa\r\n", "x/raw/é b.txt": "é", "x/_DONE": "", "x/.hidden": "h", "z.gz": "z"}
+LANDED = {
+    "a.csv": "\ufeffa\r\n",
+    "x/raw/é b.txt": "é",
+    "x/_DONE": "",
+    "x/.hidden": "h",
+    "z.gz": "z",
+}
 OTHERS = {"raw-old/a.csv": "old", "Raw/a.csv": "other case", f"{RUN}/earlier.csv": "earlier"}
 MANIFEST = [(f"raw/{key}", f"{RUN}/{key}", len(text.encode())) for key, text in LANDED.items()]
 ARCHIVED = OTHERS | {f"{RUN}/{key}": text for key, text in LANDED.items()}
@@ -85,3 +92,22 @@ def test_readiness_takes_its_times_from_the_files_in_utc(spark, tmp_path):
         readiness(ObjectStore(spark, str(tmp_path)).list().objects),
         [("full/", True, "", datetime(1970, 1, 3)), ("empty/", False, ",".join(names[:3]), None)],
     )
+
+
+def test_each_way_in_which_notices_can_miss_an_upload(spark):
+    early, late = datetime(2025, 4, 1), datetime(2025, 4, 2)
+    objects = [(key, late) for key in ("fine", "unannounced", "reported_removed", "replaced")]
+    notices = [
+        (1, late, "removed", "fine"),
+        (2, late, "created", "fine"),
+        (3, late, "removed", "reported_removed"),
+        (4, early, "created", "replaced"),
+        (5, early, "created", "vanished"),
+        (6, early, "removed", "duly gone"),
+    ]
+    found = notice_discrepancies(
+        spark.createDataFrame(objects, "object_key string, modified_at timestamp_ntz"),
+        spark.createDataFrame(notices, SCHEMAS["upload_events"]),
+    )
+    issues = ["unannounced", "reported_removed", "replaced", "vanished"]
+    assert_rows(found.select("object_key", "issue"), zip(issues, issues))

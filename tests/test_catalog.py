@@ -90,12 +90,13 @@ def test_previews_are_five_different_stored_rows(spark, small_data):
 
 def test_a_stored_preview_has_whole_rows(spark, small_data):
     sandbox = Sandbox(spark, small_data)
-    stored = preview_tables(sandbox.catalog(ORDERS), sandbox.zones.results, specs=[ORDERS])["orders"]
-    assert set(stored.collect()) < set(sandbox.curated(ORDERS).collect())
+    stored = preview_tables(sandbox.catalog(ORDERS), sandbox.zones.results, specs=[ORDERS])
+    assert set(stored["orders"].collect()) < set(sandbox.curated(ORDERS).collect())
 
 
 def test_a_preview_returns_even_an_empty_key_unchanged(spark, tmp_path):
-    data = write_dataset(tmp_path, {"curated_products": [("", None, None, None), (" ", "1", "", "")]})
+    products = [("", None, None, None), (" ", "1", "", "")]
+    data = write_dataset(tmp_path, {"curated_products": products})
     assert_rows(catalog_preview(spark, data), [("products", 1, ""), ("products", 2, " ")])
 
 

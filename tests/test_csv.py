@@ -17,7 +17,7 @@ from tests.comparison import assert_rows
 from tests.helpers import write_files
 
 COLUMNS = ["a", "b", "c"]
-PIECES = ["x", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "NULL", "é", "\U0001f33f", "\t", "#"]
+PIECES = [*'x ,"\n\\é\t#\U0001f33f', '""', "\r\n", "\n\n", "NULL"]
 
 
 def random_value(chance: random.Random) -> str:
@@ -49,7 +49,8 @@ def parse(text: str) -> tuple[list[str], list[list[str]]]:
 def texts() -> dict[str, str]:
     chance = random.Random(7)
     special = ["", "\ufeff", "\n\r\n", "a", "a\n\n\n\n\n\n\n\n", " \n \n", f'"{"h" * 9000}",a\n1,2']
-    return {f"{n}.csv": t for n, t in enumerate(special + [random_file(chance) for _ in range(150)])}
+    contents = special + [random_file(chance) for _ in range(150)]
+    return {f"{number}.csv": text for number, text in enumerate(contents)}
 
 
 @pytest.fixture(scope="module")

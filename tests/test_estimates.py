@@ -54,8 +54,8 @@ def test_active_users(spark, data, exact):
 
 
 def test_amount_quantiles(spark, data, exact):
-    sql = "SELECT date, list(total_amount) FROM curated_orders WHERE isfinite(total_amount) GROUP BY 1"
-    amounts_by_date = dict(exact(sql))
+    finite = "curated_orders WHERE isfinite(total_amount)"
+    amounts_by_date = dict(exact(f"SELECT date, list(total_amount) FROM {finite} GROUP BY date"))
     for day, count, *estimates in insights.approx_amount_quantiles(spark, data).collect():
         amounts = amounts_by_date.pop(day)
         assert count == len(amounts)
@@ -82,8 +82,8 @@ def assert_hot(listed: list, counts: Counter) -> None:
 def test_hot_keys(spark, data, exact):
     listed = profiles.approx_hot_keys(spark, data).collect()
     for name in ("product_id", "user_id", "order_id"):
-        counts = exact(f"SELECT {name}, count(*) FROM raw_order_items WHERE {name} <> '' GROUP BY 1")
-        assert_hot([row for row in listed if row.column_name == name], Counter(dict(counts)))
+        sql = f"SELECT {name}, count(*) FROM raw_order_items WHERE {name} <> '' GROUP BY 1"
+        assert_hot([row for row in listed if row.column_name == name], Counter(dict(exact(sql))))
 
 
 def test_hot_keys_of_a_column_in_which_no_value_repeats(spark):

@@ -88,7 +88,8 @@ def test_cleaning_removes_plain_spaces_only(spark):
 
 
 def test_the_survivor_is_a_whole_row_and_nulls_sort_last(spark):
-    values = [("k", None, "a"), ("k", "b", None), ("k", "b", "z"), (None, "y", "y"), (None, "x", "z")]
+    values = [("k", None, "a"), ("k", "b", None), ("k", "b", "z")]
+    values += [(None, "y", "y"), (None, "x", "z")]
     frame = spark.createDataFrame(values, ["key", "one", "two"])
     expected = [("k", "b", "z", 3), (None, "x", "z", 2)]
     assert_rows(deduplicate(frame, ["key"], "copies"), expected)

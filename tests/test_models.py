@@ -1,4 +1,4 @@
-"""Models are judged on data that they have not seen, and must cope with odd and empty input."""
+"""Models are measured on data that they have not seen, and must cope with odd and empty input."""
 
 import random
 from collections import Counter, defaultdict
@@ -42,7 +42,8 @@ def test_reorder_scores_ignore_the_scored_flags_and_cover_odd_rows(spark, awkwar
     assert_matches_sql(scored.drop("reorder_probability"), later, awkward_data)
     assert all(0 < row.reorder_probability < 1 for row in scored.collect())
     hidden = items.withColumn("reordered", F.when(F.col("date") < CUTOFF, F.col("reordered")))
-    assert_rows(score_reorders(hidden, CUTOFF).drop("reordered"), scored.drop("reordered").collect())
+    blind = score_reorders(hidden, CUTOFF)
+    assert_rows(blind.drop("reordered"), scored.drop("reordered").collect())
     untrained = score_reorders(items, date(1900, 1, 1))
     assert_rows(untrained.select("reorder_probability").distinct(), [(0.5,)])
 
@@ -85,8 +86,8 @@ def squared_distances(points: np.ndarray, means: np.ndarray) -> np.ndarray:
 @pytest.mark.parametrize("dataset", ["small_data", "medium_data"])
 def test_segments_are_about_as_tight_as_the_best_of_ten_runs(spark, request, dataset):
     users = insights.user_segments(spark, request.getfixturevalue(dataset)).toPandas()
-    axes = np.log1p(users.order_count), np.log1p(users.total_spent.clip(lower=0)), users.recency_days
-    points = np.column_stack(axes)
+    spent = users.total_spent.clip(lower=0)
+    points = np.column_stack([np.log1p(users.order_count), np.log1p(spent), users.recency_days])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[users.segment == segment].mean(axis=0) for segment in range(5)])
     distances = squared_distances(points, means)
@@ -103,8 +104,8 @@ def test_segment_measures(spark, awkward_data):
         FROM curated_orders WHERE user_id IS NOT NULL AND order_timestamp IS NOT NULL
         GROUP BY user_id
     """
-    users = insights.user_segments(spark, awkward_data)
-    assert_matches_sql(users.where(F.col("segment").between(0, 4)).drop("segment"), sql, awkward_data)
+    users = insights.user_segments(spark, awkward_data).where(F.col("segment").between(0, 4))
+    assert_matches_sql(users.drop("segment"), sql, awkward_data)
 
 
 def test_fewer_different_users_than_segments_share_one(spark):
@@ -139,7 +140,8 @@ def test_recommendations_beat_the_best_sellers_where_users_have_tastes(spark):
         for day in (1, 2, 30):
             liked = chance.sample(range(user % 10, 200, 10), 4)
             rows += [(f"{user}-{day}", str(user), str(p), date(2025, 3, day)) for p in liked]
-    items = literal_frame(spark, rows, "order_id string, user_id string, product_id string, date date")
+    columns = "order_id string, user_id string, product_id string, date date"
+    items = literal_frame(spark, rows, columns)
     hits, chart_hits = foreseen_purchases(items, items.select("product_id").distinct())
     assert hits > 3 * chart_hits
 
@@ -153,10 +155,10 @@ def test_recommendations_keep_up_with_the_best_sellers_where_only_popularity_cou
 
 
 def test_users_get_ten_unbought_products_or_all_that_are_left(spark, awkward_data):
-    with connect(awkward_data) as connection:
-        catalog = {p for (p,) in connection.sql("SELECT product_id FROM curated_products").fetchall()}
+    with connect(awkward_data) as database:
+        catalog = set(database.sql("SELECT list(product_id) FROM curated_products").fetchone()[0])
         sql = "SELECT user_id, list(product_id) FROM curated_order_items GROUP BY 1"
-        owned = {user: set(products) for user, products in connection.sql(sql).fetchall()}
+        owned = {user: set(products) for user, products in database.sql(sql).fetchall()}
     recommended = insights.product_recommendations(spark, awkward_data).orderBy("rank").collect()
     for user in owned.keys() - {None}:
         own, left = [row for row in recommended if row.user_id == user], catalog - owned[user]

@@ -17,11 +17,12 @@ from cartload.operators.ordering import with_previous, with_rank
 from cartload.plans import insights, landing, merges, quality, streams, time_travel
 from cartload.runtime.frames import literal_frame
 from cartload.runtime.sizing import fits_broadcast, fits_one_task
+from cartload.session import temporary_settings
 from cartload.sources.csv_files import read_rows
 from cartload.sources.object_store import ObjectStore
 from cartload.sources.table import Table
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.helpers import plan_of, settings, write_files
+from tests.helpers import plan_of, write_files
 from tests.test_queries import EXPECTED
 
 
@@ -58,7 +59,7 @@ def test_rows_read_from_files_are_never_taken_for_as_small_as_their_listing(spar
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, facts, tmp_path, as_if_large):
     table = Table(spark, str(tmp_path))
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
         table.overwrite(facts.withColumn("key", F.sign("key").cast("int")), "key")
     assert len(table.read(partitions={"0"}).inputFiles()) >= 4
 
@@ -73,10 +74,10 @@ def test_predecessors_and_ranks_carry_across_slices(spark, as_if_large):
     rows = sorted((chance.choice("aaaaabcd"), chance.randrange(3), n) for n in range(400))
     frame = literal_frame(spark, chance.sample(rows, len(rows)), "user string, time int, id int")
     expected = [
-        (*row, before[1:] if before[0] == row[0] else None)
+        (row[2], before[2] if before[0] == row[0] else None)
         for before, row in zip([(None,), *rows], rows)
     ]
-    assert_rows(with_previous(frame, "user", ["time", "id"]).select("id", "previous.id"), [(row[2], row[3] and row[3][1]) for row in expected])
+    assert_rows(with_previous(frame, "user", ["time", "id"]).select("id", "previous.id"), expected)
     ranked = with_rank(frame, frame.columns, "rank")
     assert_rows(ranked, [(*row, rank) for rank, row in enumerate(rows, 1)])
 
@@ -129,7 +130,7 @@ def test_pairs_are_exact_whatever_counts_as_a_large_basket(spark, baskets, min_b
 
 def test_a_huge_basket_is_counted_without_pairing_its_products(spark):
     # Pairing the 100,000 products of this basket would take five billion rows.
-    products = spark.range(100_000).select(F.col("id"), F.col("id").cast("string").alias("product_id"))
+    products = spark.range(100_000).withColumn("product_id", F.col("id").cast("string"))
     couple = F.floor(F.col("id") / 2).cast("string")
     orders = F.array(F.lit("huge"), F.concat(couple, F.lit("a")), F.concat(couple, F.lit("b")))
     pairs = product_pairs(products.withColumn("order_id", F.explode(orders)))

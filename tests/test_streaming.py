@@ -26,8 +26,8 @@ class Feed(Sandbox):
 
     def __init__(self, spark, folder: Path, *streamed: str):
         super().__init__(spark, folder)
-        self._tables, self._streamed = awkward_tables(), streamed
-        for name, rows in self._tables.items():
+        self.tables, self._streamed = awkward_tables(), streamed
+        for name, rows in self.tables.items():
             self._write(name, 0, rows[::PARTS] if name in streamed else rows)
 
     def run(self, job: Callable[[], DataStreamWriter], stop_after_write: int = 1) -> None:
@@ -42,7 +42,7 @@ class Feed(Sandbox):
 
     def send(self, part: int) -> None:
         for name in self._streamed:
-            self._write(name, part, self._tables[name][part::PARTS])
+            self._write(name, part, self.tables[name][part::PARTS])
 
     def _write(self, name: str, part: int, rows: list[tuple]) -> None:
         draft = Path(self.folder, f"{name}.parquet", "_draft")
@@ -53,7 +53,7 @@ class Feed(Sandbox):
 @pytest.mark.parametrize("stop_after_write", [1, 2])
 def test_upserted_rows(spark, tmp_path, stop_after_write):
     feed = Feed(spark, tmp_path, "raw_orders")
-    feed._tables["raw_orders"] += [(None, " ", None, None, None, None, 99, n) for n in range(PARTS)]
+    feed.tables["raw_orders"] += [(None, " ", None, None, None, None, 99, n) for n in range(PARTS)]
     feed.send(0)
     table, keyless = feed.store(ORDERS), feed.target("keyless")
     stream = feed.stream("raw_orders")
@@ -83,9 +83,11 @@ def test_a_running_stream_drops_a_date_whose_last_order_moves_away(spark, tmp_pa
     arrivals.mkdir()
     job = totals.daily_revenue(sandbox.stream("raw_orders"), sandbox.target("ledger"), table)
     query = follow(job, sandbox.location("checkpoint"), "100 milliseconds")
+    versions = [(1, "5", "2025-04-01"), (3, "7", None), (2, "9", "2025-04-02")]
     try:
-        for delivery_id, amount, day in [(1, "5", "2025-04-01"), (3, "7", None), (2, "9", "2025-04-02")]:
-            write_rows(tmp_path / "draft", "raw_orders", [("1", "A", "U", None, amount, day, delivery_id, 1)])
+        for delivery_id, amount, day in versions:
+            order = ("1", "A", "U", None, amount, day, delivery_id, 1)
+            write_rows(tmp_path / "draft", "raw_orders", [order])
             (tmp_path / "draft").rename(arrivals / f"{delivery_id}.parquet")
             query.processAllAvailable()
     finally:
@@ -135,7 +137,10 @@ def test_landed_files(spark, tmp_path, stop):
     table, refusals = Table(spark, f"{tmp_path}/items"), Table(spark, f"{tmp_path}/refusals")
     newer = {"a/order_items.csv": csv_with_keys(ORDER_ITEMS, ["1"], "newer")}
     older = {"b/order_items.csv": csv_with_keys(ORDER_ITEMS, ["1", "2"], "older")}
-    refused = {"c/order_items.csv": csv_with_keys(ORDER_ITEMS, ["3", ""]), "d/order_items.csv": "id\n"}
+    refused = {
+        "c/order_items.csv": csv_with_keys(ORDER_ITEMS, ["3", ""]),
+        "d/order_items.csv": "id\n",
+    }
 
     def run() -> None:
         job = ingest.ingest_files(store, "raw/", ORDER_ITEMS, table, refusals, f"{root}/archive")

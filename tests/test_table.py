@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -52,7 +53,7 @@ def test_an_overwrite_replaces_everything_and_keeps_the_old_version_readable(spa
     assert [len(table.unused_folders(keep)) for keep in (1, 2, 3)] == [4, 3, 0]
 
 
-@pytest.mark.parametrize("write", [Table.overwrite, Table.append, lambda t, r: upsert(t, r, ["key"])])
+@pytest.mark.parametrize("write", [Table.overwrite, Table.append, partial(upsert, keys=["key"])])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
     broken = table.read().withColumn("value", F.raise_error("broken").cast("int"))
     with pytest.raises(Exception, match="broken"):
@@ -92,11 +93,9 @@ def test_a_sorted_write_splits_a_large_partition_into_ordered_files(spark, table
     rows = [(str(n), "hot" if n % 10 else ["", None][n % 20 // 10], n) for n in range(600)]
     table.overwrite(frame(spark, rows), "part", sort_by="key")
     assert len(table.read(partitions={"hot"}).inputFiles()) > 3
-    expected = [
-        (key, part, value, position)
-        for part in ("hot", None)
-        for position, (key, _, value) in enumerate(sorted(r for r in rows if (r[1] or None) == part), 1)
-    ]
+    hot = sorted(row for row in rows if row[1])
+    rest = sorted((key, None, value) for key, part, value in rows if not part)
+    expected = [(*row, position) for part in (hot, rest) for position, row in enumerate(part, 1)]
     assert_rows(with_stored_position(table.read(), "part", "key"), expected)
 
 

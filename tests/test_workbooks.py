@@ -156,9 +156,10 @@ def test_load_reports_refused_and_unreadable_workbooks(spark, data, tmp_path):
 
 
 def test_each_type_takes_only_the_cells_that_fit_it(spark, tmp_path):
-    rich_text = Xml('t="inlineStr"><is><r><t>a</t></r><r><t>_x000D_</t></r><rPh><t>x</t></rPh></is>')
+    runs = "<r><t>a</t></r><r><t>_x000D_</t></r><rPh><t>x</t></rPh>"
+    rich_text = Xml(f't="inlineStr"><is>{runs}</is>')
     cases = {
-        "string": {12.0: "12", -3: "-3", 2**63 + 1: str(2**63 + 1), 1e20: "1" + "0" * 20, 1.5: None},
+        "string": {12.0: "12", -3: "-3", 2**63 + 1: str(2**63 + 1), 1e20: str(10**20), 1.5: None},
         "int": {5.0: 5, 2**31 - 1: 2**31 - 1, 2**31: None, 5.5: None, "5": None, 1e300: None},
         "double": {2: 2.0, "2": None, True: None, ERROR_CELL: None},
         "boolean": {1: True, 0: False, 2: None, "true": None, Xml('t="b"><v>0</v>'): False},
@@ -175,14 +176,16 @@ def test_each_type_takes_only_the_cells_that_fit_it(spark, tmp_path):
     cases["date"] |= {1e300: None, " 2025-04-05": None}
     sheets = {kind: [[kind], *([cell] for cell in cells)] for kind, cells in cases.items()}
     schema = StructType.fromDDL(", ".join(f"`{kind}` {kind}" for kind in cases))
-    rows = open_workbooks(spark, tmp_path, workbook(sheets)).rows(schema).orderBy("row_no").collect()
+    opened = open_workbooks(spark, tmp_path, workbook(sheets))
+    rows = opened.rows(schema).orderBy("row_no").collect()
     for kind, cells in cases.items():
         assert [row[kind] for row in rows if row.sheet_name == kind] == list(cells.values())
 
 
 def test_a_large_workbook_is_shared_by_tasks_without_changing_its_rows(spark, tmp_path):
     whole = open_workbooks(spark, tmp_path / "shared", workbook(ORDER_SHEETS))
-    split = open_workbooks(spark, tmp_path / "inline", workbook(ORDER_SHEETS, False), piece_bytes=200)
+    inline = workbook(ORDER_SHEETS, shared_text=False)
+    split = open_workbooks(spark, tmp_path / "inline", inline, piece_bytes=200)
     expected = whole.rows(ORDERS.schema).drop("uploaded_at").collect()
     assert_rows(split.rows(ORDERS.schema).drop("uploaded_at"), expected)
     assert_rows(split.inventory(), whole.inventory().collect())
@@ -195,7 +198,8 @@ def test_inventory_of_recorded_workbooks_matches_a_count_of_their_xml(spark, med
             archive = zipfile.ZipFile(BytesIO(file["content"]))
             sheets = [archive.read(part) for part in archive.namelist() if "worksheets/" in part]
             rows = [row for sheet in sheets for row in sheet.split(b"<row ")[1:]]
-            filled = [r for r in rows if not r.startswith(b'r="1"') and (b"<v>" in r or b"<is>" in r)]
+            below_header = [row for row in rows if not row.startswith(b'r="1"')]
+            filled = [row for row in below_header if b"<v>" in row or b"<is>" in row]
             expected.append((file["file_name"], len(sheets), len(filled)))
     inventory = queries.workbook_sheet_inventory(spark, medium_data).where("readable")
     totals = inventory.groupBy("file_name").agg({"sheet_no": "max", "data_rows": "sum"})

@@ -98,7 +98,8 @@ def test_a_waiting_delivery_runs_once_it_is_complete(spark, zones):
     refresh_each_delivery(spark, zones, FIRST)
     write_files(Path(zones.raw), drop("delivery_id=3", products=["a", "b", "c"]))
     log = refresh_each_delivery(spark, zones, SECOND)
-    assert_rows(log.select("status", "product_rows"), [("succeeded", 1), ("failed", 2), ("succeeded", 3)])
+    expected = [("succeeded", 1), ("failed", 2), ("succeeded", 3)]
+    assert_rows(log.select("status", "product_rows"), expected)
 
 
 @pytest.mark.parametrize(
@@ -155,5 +156,5 @@ def test_a_live_lease_is_kept_fresh_and_that_of_a_killed_run_lapses(spark, tmp_p
     os.utime(tmp_path / "_leases/1.held", (0, 0))
     with exclusive_run(spark, str(tmp_path), lease_seconds=2):
         time.sleep(2.5)
-        with pytest.raises(RunInProgressError), exclusive_run(spark, str(tmp_path), lease_seconds=2):
+        with pytest.raises(RunInProgressError), exclusive_run(spark, str(tmp_path), 2):
             pass

@@ -31,7 +31,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence] | Xml], shared_text: bool =
     if texts:
         parts["sharedStrings.xml"] = f"<sst {_MAIN}>{''.join(texts)}</sst>"
         links += f'<Relationship Id="s" Type="{_LINKS}/sharedStrings" Target="sharedStrings.xml"/>'
-    parts["workbook.xml"] = f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+    tabs = f'<sheets xmlns:r="{_LINKS}">{tabs}</sheets>'
+    parts["workbook.xml"] = f"<workbook {_MAIN}>{tabs}</workbook>"
     parts["_rels/workbook.xml.rels"] = f"<Relationships {_PACKAGE}>{links}</Relationships>"
     content = io.BytesIO()
     with ZipFile(content, "w", ZIP_DEFLATED) as archive:
