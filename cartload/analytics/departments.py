@@ -36,7 +36,7 @@ def predict_departments(known: DataFrame, products: DataFrame) -> DataFrame:
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
-        NaiveBayes(smoothing=0.1),
+        NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="best", labels=labels.labels),
     ]
     model = Pipeline(stages=stages).fit(labels.transform(training))

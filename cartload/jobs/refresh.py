@@ -20,26 +20,28 @@ from cartload.specs import SHOP_TABLES, TableSpec
 
 # Both joins are between plain scans, so adaptive execution splits a hot order or product.
 TABLE_HEALTH_SQL = """
-WITH partitions AS (
-    SELECT 'products' AS table_name, count(*) AS size FROM products GROUP BY department_id
-    UNION ALL SELECT 'orders', count(*) FROM orders GROUP BY date
-    UNION ALL SELECT 'order_items', count(*) FROM order_items GROUP BY date
-),
-orphans AS (
-    SELECT 'order_items' AS table_name, count(*) AS size
+WITH partitions (table_name, size, orphans) AS (
+    SELECT 'products', count(*), 0 FROM products GROUP BY department_id
+    UNION ALL
+    SELECT 'orders', count(*), 0 FROM orders GROUP BY date
+    UNION ALL
+    SELECT 'order_items', count(*), count_if(
+        (item.order_id IS NOT NULL AND orders.order_id IS NULL)
+        OR (item.product_id IS NOT NULL AND products.product_id IS NULL)
+    )
     FROM order_items AS item
     LEFT JOIN orders ON item.order_id = orders.order_id
     LEFT JOIN products ON item.product_id = products.product_id
-    WHERE (item.order_id IS NOT NULL AND orders.order_id IS NULL)
-       OR (item.product_id IS NOT NULL AND products.product_id IS NULL)
+    GROUP BY item.date
+    UNION ALL
+    -- So that an empty table is listed too.
+    VALUES ('products', 0, 0), ('orders', 0, 0), ('order_items', 0, 0)
 )
 SELECT table_name,
-       coalesce(sum(partitions.size), 0) AS row_count,
-       count(partitions.size) AS partition_count,
-       coalesce(max(orphans.size), 0) AS orphan_rows
-FROM VALUES ('products'), ('orders'), ('order_items') AS tables (table_name)
-LEFT JOIN partitions USING (table_name)
-LEFT JOIN orphans USING (table_name)
+       sum(size) AS row_count,
+       count_if(size > 0) AS partition_count,
+       sum(orphans) AS orphan_rows
+FROM partitions
 GROUP BY table_name
 """
 

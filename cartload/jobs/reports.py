@@ -32,16 +32,14 @@ def run_query(
     return _store(database, database.sql(text, parameters), output)
 
 
-def preview_tables(
-    database: Database, results: str, rows: int = 5, specs: Sequence[TableSpec] = SHOP_TABLES
-) -> dict[str, DataFrame]:
+def preview_tables(database: Database, results: str, rows: int = 5) -> dict[str, DataFrame]:
     """Store any few rows of each table under ``<results>/<name>``, to show that it is queryable."""
 
     def preview(spec: TableSpec) -> tuple[str, DataFrame]:
         text = f"SELECT {', '.join(spec.columns)} FROM {spec.name} LIMIT {rows:d}"
         return spec.name, run_query(database, text, f"{results}/{spec.name}")
 
-    return dict(map_concurrently(database.spark, preview, specs))
+    return dict(map_concurrently(database.spark, preview, SHOP_TABLES))
 
 
 def validate_tables(

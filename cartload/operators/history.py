@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartload.functions.values import cleaned
 from cartload.operators.cleaning import cast_to_schema
 from cartload.operators.dedup import keep_newest
 from cartload.operators.joins import lookup
@@ -110,10 +111,12 @@ def merge_audit(spec: TableSpec, stored: DataFrame, delivered: DataFrame) -> Dat
         F.count_if(unchanged).alias("unchanged"),
         F.count_if(~inserted & ~stayed).alias("moved"),
     )
-    arrivals = cast_to_schema(delivered, spec.schema).groupBy("delivery_id").agg(
-        F.count("*").alias("source_rows"), F.count_if(F.isnull(spec.key)).alias("null_key_rows")
+    arrivals = delivered.groupBy("delivery_id").agg(
+        F.count("*").alias("source_rows"),
+        F.count_if(cleaned(spec.key).isNull()).alias("null_key_rows"),
     )
-    # The stored table appears as the insertions of a null delivery, which starts the running size.
+    # One row per delivery is left. The stored table appears as the insertions of a null delivery,
+    # which starts the running size.
     audit = effects.join(arrivals, "delivery_id", "full").fillna(0, effects.columns[1:])
     audit = audit.withColumn("table_rows", F.sum("inserted").over(Window.orderBy("delivery_id")))
     applied = F.col("inserted") + F.col("updated") + F.col("unchanged")

@@ -7,25 +7,25 @@ from cartload.analytics.sales import DAILY_REVENUE_SQL, DEPARTMENT_SALES_SQL, WE
 from cartload.jobs.reports import preview_tables, run_query, validate_tables
 from cartload.plans.sandbox import Sandbox
 from cartload.runtime.frames import stack
-from cartload.specs import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
+from cartload.specs import PRODUCTS, SHOP_TABLES
 
 
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions of the three registered tables, with the rows found there by table name."""
-    database = Sandbox(spark, data_dir).catalog(*SHOP_TABLES)
+    database = Sandbox(spark, data_dir).catalog()
     return stack(database.partition_sizes(spec.name, spec.partition_by) for spec in SHOP_TABLES)
 
 
 def describe_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that the catalog reports for the three tables."""
-    database = Sandbox(spark, data_dir).catalog(*SHOP_TABLES)
+    database = Sandbox(spark, data_dir).catalog()
     return stack(database.describe(spec.name) for spec in SHOP_TABLES)
 
 
 def catalog_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the five rows that were selected from each table by SQL and stored as CSV."""
     sandbox = Sandbox(spark, data_dir)
-    previews = preview_tables(sandbox.catalog(*SHOP_TABLES), sandbox.zones.results)
+    previews = preview_tables(sandbox.catalog(), sandbox.zones.results)
     keys = stack(
         previews[spec.name].select(F.lit(spec.name), spec.key).toDF("table_name", "row_key")
         for spec in SHOP_TABLES
@@ -36,30 +36,29 @@ def catalog_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """The first few cataloged products by id: a preview that is the same on every run."""
-    database = Sandbox(spark, data_dir).catalog(PRODUCTS)
-    return database.table(PRODUCTS.name).select(PRODUCTS.columns).orderBy(PRODUCTS.key).limit(rows)
+    database = Sandbox(spark, data_dir).catalog_in_place()
+    return database.table(PRODUCTS.name).orderBy(PRODUCTS.key).limit(rows)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report on the cataloged tables' keys, nulls and record counts."""
     sandbox = Sandbox(spark, data_dir)
-    return validate_tables(sandbox.catalog(*SHOP_TABLES), f"{sandbox.zones.results}/validation")
+    return validate_tables(sandbox.catalog_in_place(), f"{sandbox.zones.results}/validation")
 
 
 def sql_query(spark: SparkSession, data_dir: str, text: str = WEEKDAY_HOURS_SQL) -> DataFrame:
     """The result of any SQL text over the three tables; by default, when the shop is busiest."""
     sandbox = Sandbox(spark, data_dir)
-    return run_query(sandbox.catalog(*SHOP_TABLES), text, sandbox.zones.results)
+    return run_query(sandbox.catalog_in_place(), text, sandbox.zones.results)
 
 
 def sql_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers and revenue per day with a running total, by SQL on the cataloged orders."""
     sandbox = Sandbox(spark, data_dir)
-    return run_query(sandbox.catalog(ORDERS), DAILY_REVENUE_SQL, sandbox.zones.results)
+    return run_query(sandbox.catalog_in_place(), DAILY_REVENUE_SQL, sandbox.zones.results)
 
 
 def query_result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items sold per day and department, by SQL, as read back from the stored CSV result."""
     sandbox = Sandbox(spark, data_dir)
-    database = sandbox.catalog(PRODUCTS, ORDER_ITEMS)
-    return run_query(database, DEPARTMENT_SALES_SQL, sandbox.zones.results)
+    return run_query(sandbox.catalog_in_place(), DEPARTMENT_SALES_SQL, sandbox.zones.results)

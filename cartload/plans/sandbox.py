@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.jobs.intake import Zones
+from cartload.jobs.reports import register_tables
 from cartload.runtime.scratch import scratch_location
 from cartload.runtime.threads import map_concurrently
 from cartload.sources.catalog import Database
@@ -14,7 +15,7 @@ from cartload.sources.deliveries import write_deliveries
 from cartload.sources.object_store import Listing, ObjectStore
 from cartload.sources.table import Table
 from cartload.sources.workbooks import Workbooks
-from cartload.specs import TableSpec
+from cartload.specs import SHOP_TABLES, TableSpec
 
 RAW_PREFIX = "raw-data/"
 ARCHIVE_PREFIX = "archive/"
@@ -48,10 +49,18 @@ class Sandbox(Dataset):
         table.overwrite(self.curated(spec), spec.partition_by)
         return table
 
-    def catalog(self, *specs: TableSpec) -> Database:
-        """Store tables and register them in a database of their own."""
+    def catalog(self) -> Database:
+        """Store the three tables and register them in a database of their own."""
         database = Database(self.spark, self.database_name, self.zones.tables)
-        map_concurrently(self.spark, lambda s: database.register(s.name, self.store(s)), specs)
+        map_concurrently(self.spark, self.store, SHOP_TABLES)
+        register_tables(database, self.zones.tables)
+        return database
+
+    def catalog_in_place(self) -> Database:
+        """Register the dataset's own three tables, for queries that need no copy of them."""
+        database = Database(self.spark, self.database_name, self.zones.tables)
+        for spec in SHOP_TABLES:
+            database.register_parquet(spec.name, self.path(f"curated_{spec.name}"), spec.schema)
         return database
 
     def object_store(self) -> ObjectStore:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns).limit(0)
+    return spark.range(0).select(columns).where(F.lit(False))
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

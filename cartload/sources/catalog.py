@@ -6,7 +6,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cartload.runtime.folder import Folder
 from cartload.runtime.frames import literal_frame
 from cartload.sources.table import NULL_PARTITION_NAME, Table, Version
 
@@ -15,36 +17,32 @@ _PARTITIONS_PER_STATEMENT = 500
 
 
 class Database:
-    """A database of the session's catalog. With a ``location`` it is created there if missing."""
+    """A database of the session's catalog, which is created under ``location`` if missing."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
-        if location is not None:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(name)} LOCATION {_text(location)}")
+        # A folder of its own, since dropping a database deletes everything in its folder.
+        place = self._absolute(f"{location}/_database")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(name)} LOCATION {place}")
 
     def register(self, name: str, table: Table) -> None:
-        """Point ``name`` at the table's current version: its columns and exactly its partitions.
-
-        Only the catalog entry is replaced. A managed table of that name is refused, because
-        dropping its entry would delete its data.
-        """
+        """Point ``name`` at the table's current version: its columns and exactly its partitions."""
         version = table.version()
         partitions = set(version.folders.values())
         if NULL_PARTITION_NAME in partitions:
-            raise ValueError(f"A catalog would read the partition {NULL_PARTITION_NAME!r} as null")
-        if len(partitions) < len(version.folders):
+            # A catalog would take this partition for the null one, so it gets a flat copy.
+            rows, table = table.read(version), Table(self.spark, f"{table.location}/_flat")
+            version = table.overwrite(rows)
+        elif len(partitions) < len(version.folders):
             # A catalog knows one folder per partition, and appends have left several.
             version = table.replace_partitions(version, partitions, table.read(version))
-        qualified = self._qualified(name)
-        if self.spark.catalog.tableExists(qualified):
-            if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name}.{name} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {qualified}")
-        for statement in _registration(qualified, table, version):
-            self.spark.sql(statement)
-        if "_sql_session" in vars(self):
-            self._sql_session.catalog.refreshTable(qualified)
+        self._replace_entry(name, _registration(self._qualified(name), table, version))
+
+    def register_parquet(self, name: str, location: str, schema: StructType) -> None:
+        """Point ``name`` at unpartitioned Parquet data that is kept by someone else."""
+        create = _create(self._qualified(name), schema)
+        self._replace_entry(name, [f"{create} LOCATION {self._absolute(location)}"])
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
@@ -75,6 +73,18 @@ class Database:
             "row_count",
         )
 
+    def _replace_entry(self, name: str, statements: list[str]) -> None:
+        """Replace a catalog entry, but never a managed table's: its data would go with it."""
+        qualified = self._qualified(name)
+        if self.spark.catalog.tableExists(qualified):
+            if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+                raise ValueError(f"{self.name}.{name} exists and is not an external table")
+            self.spark.sql(f"DROP TABLE {qualified}")
+        for statement in statements:
+            self.spark.sql(statement)
+        if "_sql_session" in vars(self):
+            self._sql_session.catalog.refreshTable(qualified)
+
     @cached_property
     def _sql_session(self) -> SparkSession:
         session = self.spark.newSession()
@@ -84,12 +94,20 @@ class Database:
         session.catalog.setCurrentDatabase(_name(self.name))
         return session
 
+    def _absolute(self, location: str) -> str:
+        """A location as a literal. The catalog would look for a relative one in its warehouse."""
+        return _text(Folder(self.spark, location).uri)
+
     def _qualified(self, name: str) -> str:
         return f"{_name(self.name)}.{_name(name)}"
 
 
+def _create(qualified: str, schema: StructType) -> str:
+    return f"CREATE TABLE {qualified} ({schema.toDDL()}) USING parquet"
+
+
 def _registration(qualified: str, table: Table, version: Version) -> list[str]:
-    create = f"CREATE TABLE {qualified} ({version.schema.toDDL()}) USING parquet"
+    create = _create(qualified, version.schema)
     places = {value: f"{table.data_location}/{folder}" for folder, value in version.folders.items()}
     if version.partition_by is None:
         return [f"{create} LOCATION {_text(places.get(None, f'{table.location}/_empty'))}"]

@@ -38,8 +38,11 @@ class Dataset:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def raw(self, spec: TableSpec) -> DataFrame:
         """The rows delivered for a table, as text, with ``delivery_id`` and ``line_no``."""

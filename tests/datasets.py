@@ -69,7 +69,7 @@ _TEXTS = {
     "reordered": ["true", "TRUE", "Y", "0", "nO", "f", "maybe", "1.0"],
 }
 _STORED_VALUES = {
-    # Without Hive's name for null, which no catalog can hold; test_catalog covers its refusal.
+    # Without Hive's name for null, which makes the catalog drop the layout; see test_catalog.
     "department_id": ["1", "01", " 2", "", "a/b=c%20", "é*", "x" * 300, "__x", "it's \\${x}"],
     "order_timestamp": [
         datetime(2025, 3, 9, 2, 30),

@@ -56,10 +56,10 @@ def test_a_managed_table_is_never_dropped(spark, database, table):
     assert database.table("things").count() == 3
 
 
-def test_a_partition_that_the_catalog_would_read_as_null_is_refused(spark, database, table):
+def test_a_value_that_spells_the_null_partition_stays_apart_from_null(spark, database, table):
     table.append(frame(spark, ("z", NULL_PARTITION_NAME)))
-    with pytest.raises(ValueError, match="as null"):
-        database.register("things", table)
+    database.register("things", table)
+    assert_rows(database.table("things"), table.read().collect())
 
 
 def test_sql_ignores_and_keeps_the_callers_views_and_database(spark, database, table):
@@ -90,7 +90,7 @@ def test_previews_are_five_different_stored_rows(spark, small_data):
 
 def test_a_stored_preview_has_whole_rows(spark, small_data):
     sandbox = Sandbox(spark, small_data)
-    stored = preview_tables(sandbox.catalog(ORDERS), sandbox.zones.results, specs=[ORDERS])
+    stored = preview_tables(sandbox.catalog(), sandbox.zones.results)
     assert set(stored["orders"].collect()) < set(sandbox.curated(ORDERS).collect())
 
 

@@ -156,7 +156,7 @@ def test_recommendations_keep_up_with_the_best_sellers_where_only_popularity_cou
 
 def test_users_get_ten_unbought_products_or_all_that_are_left(spark, awkward_data):
     with connect(awkward_data) as database:
-        catalog = set(database.sql("SELECT list(product_id) FROM curated_products").fetchone()[0])
+        catalog = {p for (p,) in database.sql("SELECT product_id FROM curated_products").fetchall()}
         sql = "SELECT user_id, list(product_id) FROM curated_order_items GROUP BY 1"
         owned = {user: set(products) for user, products in database.sql(sql).fetchall()}
     recommended = insights.product_recommendations(spark, awkward_data).orderBy("rank").collect()
