@@ -84,9 +84,9 @@ def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
     blocks = blocks.agg(sorted_products().alias("products"))
     partner = F.explode(F.sequence("block", F.col("blocks") - 1)).alias("partner")
     partners = blocks.select("order_id", "block", "products").toDF("order_id", "partner", "others")
-    # A fixed number of partitions, since adaptive execution would size them before they expand.
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    met = blocks.select("*", partner).join(partners, ["order_id", "partner"]).repartition(cores)
+    # Spark would choose the join and the partitions by the size of the rows before they expand.
+    met = blocks.select("*", partner).join(partners.hint("merge"), ["order_id", "partner"])
+    met = met.repartition(members.sparkSession.sparkContext.defaultParallelism)
     pairs = met.withColumn("one", F.explode("products")).withColumn("other", F.explode("others"))
     once = (F.col("block") != F.col("partner")) | (F.col("one") < F.col("other"))
     return pairs.where(once).select(

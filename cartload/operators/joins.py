@@ -1,11 +1,12 @@
 """Joining many rows to their parent or summary row when a few keys hold a large share of them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.runtime.sizing import fits_broadcast, fits_one_task
+from cartload.runtime.sizing import fits_broadcast, fits_one_task, input_bytes
 
 # The share of the keys that is looked at to find the hot ones. It only steers which task a row
 # goes to; every row is joined.
@@ -23,10 +24,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to ``dimension`` without sending all rows of a hot key to one task.
 
-    Small facts, and a dimension that Spark can broadcast, are joined as they are. Otherwise the
-    facts of the hot keys are salted, and only those keys' dimension rows are repeated. Adaptive
-    execution alone would not do, as it cannot split a join whose input is an aggregate. The
-    result is the same either way.
+    A dimension that passes the size check is broadcast. Otherwise the facts of the hot keys are
+    salted, and only those keys' dimension rows are repeated. Adaptive execution alone would not
+    do, as it cannot split a join whose input is an aggregate. The result is the same either way.
 
     Args:
         on: The key columns, named alike on both sides. A null key matches nothing.
@@ -36,16 +36,17 @@ def lookup(
             look for the hot ones.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(dimension) and not fits_one_task(facts):
+    if fits_broadcast(dimension):
+        dimension = F.broadcast(dimension)
+    elif not fits_one_task(facts):
         salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
         is_hot = _hot_key_test(facts if keys_like is None else keys_like, keys, 1 / (2 * salts))
         if is_hot is not None:
-            # The input partition spreads even identical rows, and is the same in a retried task.
-            own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-            every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-            facts = facts.withColumn("_salt", own_salt)
-            dimension = dimension.withColumn("_salt", F.explode(every_salt))
+            facts, dimension = _salted(facts, dimension, is_hot, salts)
             keys.append("_salt")
+        if how == "inner" and math.isinf(input_bytes(facts)):
+            # Spark would take expanded facts for as small as their source, and broadcast them.
+            dimension = dimension.hint("merge")
     twins = {key: f"_dimension_{key}" for key in keys}
     conditions = [F.col(key) == F.col(twin) for key, twin in twins.items()]
     if where is not None:
@@ -54,6 +55,15 @@ def lookup(
     return joined.drop("_salt", *twins.values())
 
 
+def _salted(
+    facts: DataFrame, dimension: DataFrame, is_hot: Column, salts: int
+) -> tuple[DataFrame, DataFrame]:
+    # The input partition spreads even identical rows, and is the same in a retried task.
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return facts.withColumn("_salt", own_salt), dimension.withColumn("_salt", every_salt)
+
+
 def _hot_key_test(rows: DataFrame, keys: list[str], hot_share: float) -> Column | None:
     """Whether a row's key holds ``hot_share`` of the rows; None if no key does."""
     # Hashed in these rows' types, so that keys which compare equal are hot on both sides.

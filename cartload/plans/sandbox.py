@@ -77,7 +77,7 @@ class Sandbox(Dataset):
         if spec:
             files = files.where(F.col("table_name") == spec.name)
         files = files.withColumnsRenamed({"file_name": "object_key", "uploaded_at": "modified_at"})
-        return Workbooks(self._put("workbooks", files).list(spread_levels=0))
+        return Workbooks(self._put("workbooks", files).list())
 
     def _put(self, name: str, objects: DataFrame) -> ObjectStore:
         store = ObjectStore(self.spark, self.location(name), upload_times=objects)

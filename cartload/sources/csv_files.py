@@ -3,6 +3,9 @@
 Files are UTF-8 and follow RFC 4180, with LF or CRLF line ends. A byte order mark and empty lines
 are skipped. Values stay exactly as they were sent; only an empty field becomes null. What is read
 keeps the columns of its listing.
+
+Spark estimates these rows by the size of their listing. Cache or store them before a join in which
+they could be the broadcast side, or join them through ``operators.joins.lookup``.
 """
 
 from collections.abc import Sequence

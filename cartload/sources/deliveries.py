@@ -25,10 +25,10 @@ def list_deliveries(spark: SparkSession, location: str) -> Listing:
     source = Folder(spark, location)
     parent, _, name = source.uri.rpartition("/")
     if name.endswith(".csv") and source.exists():
-        files = ObjectStore(spark, f"{parent}/").list(name, spread_levels=0)
+        files = ObjectStore(spark, f"{parent}/").list(name)
         files = files.where(F.substring_index("object_key", "/", 1) == name)
     else:
-        files = ObjectStore(spark, location).list(spread_levels=1)
+        files = ObjectStore(spark, location).list()
     number = F.regexp_extract("object_key", _DELIVERY_FOLDER, 1).try_cast("bigint")
     objects = files.objects.where(~F.col("object_key").endswith("/")).withColumns(
         {

@@ -7,9 +7,9 @@ A landing zone has too many files for the former, and an archive must not miss t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,13 @@ from cartload.runtime.sizing import fits_one_task
 from cartload.runtime.tasks import expand_rows, for_each_row
 from cartload.sources.store_client import Entry, StoreClient
 
+# A listing within these bounds is kept in memory.
+GLANCE_OBJECTS = 5000
+_GLANCE_SECONDS = 1
+# The folders on this many levels, such as shops and their drops, are dealt out to all cores.
+_SPREAD_LEVELS = 2
+
+_Lister = Callable[[StoreClient, str], Iterable[Entry]]
 _ENTRY_COLUMNS = "object_key string, size_bytes bigint, written_us bigint"
 _TASK_BYTES = 128 * 2**20
 # What opening a file costs, in bytes that could be read meanwhile.
@@ -91,30 +98,30 @@ class ObjectStore:
     def client(self) -> StoreClient:
         return StoreClient(self.uri)
 
-    def list(self, prefix: str = "", spread_levels: int = 2) -> Listing:
+    def list(self, prefix: str = "") -> Listing:
         """Take a listing of the objects whose key starts with ``prefix``.
 
-        The subfolders found on the first ``spread_levels`` levels are dealt out to all cores. An
-        empty folder is listed as a marker: a key that ends in a slash. A store that does not exist
-        is an error, lest a mistyped path pass for an empty delivery.
+        One task has a quick look first. Only if it cannot finish are the folders dealt out to all
+        cores and the listing stored. An empty folder is listed as a marker: a key that ends in a
+        slash. A store that does not exist is an error, lest a mistyped path pass for an empty one.
         """
         if not self._root.exists():
             raise FileNotFoundError(self.uri)
         found = literal_frame(self.spark, [Entry(prefix)], _ENTRY_COLUMNS)
-        for level in range(spread_levels + 1):
-            found = expand_rows(
-                self.spread(found) if level else found,
-                partial(_open_folder, self.client, level == spread_levels),
-                found.columns,
-                f"entry struct<{_ENTRY_COLUMNS}>",
-            ).select("entry.*")
-        return self._snapshot(found)
+        glance = self._with_times(self._open_folders(found, _glance))
+        few = glance.toArrow()
+        if not few["size_bytes"].null_count:
+            return Listing(self, self.spark.createDataFrame(few, glance.schema))
+        for _ in range(_SPREAD_LEVELS):
+            found = self.spread(self._open_folders(found, StoreClient.children))
+        found = self._open_folders(found, StoreClient.descendants)
+        return Listing(self, materialize(self._with_times(found)))
 
     def look_up(self, paths: DataFrame) -> Listing:
         """List the files that a Spark source names in ``path``, as far as they still exist."""
         relative = self.spread(paths.select(without_prefix("path", f"{self.uri}/").alias("path")))
         found = expand_rows(relative, self.client.entry_at, ["path"], _ENTRY_COLUMNS)
-        return self._snapshot(found.drop("path"))
+        return Listing(self, materialize(self._with_times(found.drop("path"))))
 
     def put(self, objects: DataFrame) -> None:
         """Write each row's ``content``, text as UTF-8, to the object named by ``object_key``."""
@@ -142,16 +149,32 @@ class ObjectStore:
         """Deal rows out to all cores by their first column, for work that waits on the storage."""
         return objects.repartition(self.spark.sparkContext.defaultParallelism, objects.columns[0])
 
-    def _snapshot(self, found: DataFrame) -> Listing:
+    def _open_folders(self, entries: DataFrame, contents: _Lister) -> DataFrame:
+        """Replace each entry that is still to be listed with its ``contents``."""
+        client = self.client
+
+        def open_folder(*values) -> Iterator[tuple[Entry]]:
+            entry = Entry(*values)
+            found = contents(client, entry.key) if entry.size is None else [entry]
+            return ((each,) for each in found)
+
+        output = f"entry struct<{_ENTRY_COLUMNS}>"
+        return expand_rows(entries, open_folder, entries.columns, output).select("entry.*")
+
+    def _with_times(self, found: DataFrame) -> DataFrame:
         modified_at = F.expr("timestamp_ntz'1970-01-01' + written_us * INTERVAL 1 MICROSECOND")
         if self._upload_times is not None:
             original = self._upload_times.select("object_key", "modified_at")
             found = found.join(original, "object_key", "left")
             modified_at = F.coalesce("modified_at", modified_at)
-        return Listing(self, materialize(found.withColumn("modified_at", modified_at)))
+        return found.withColumn("modified_at", modified_at)
 
 
-def _open_folder(client: StoreClient, recursive: bool, *listed) -> Iterator[tuple[Entry]]:
-    entry = Entry(*listed)
-    contents = client.entries(entry.key, recursive) if entry.size is None else [entry]
-    return ((found,) for found in contents)
+def _glance(client: StoreClient, prefix: str) -> list[Entry]:
+    """Everything under the prefix if that is little and quickly found, or else the prefix again."""
+    deadline, found = time.monotonic() + _GLANCE_SECONDS, []
+    for entry in client.descendants(prefix):
+        found.append(entry)
+        if len(found) > GLANCE_OBJECTS or time.monotonic() > deadline:
+            return [Entry(prefix)]
+    return found

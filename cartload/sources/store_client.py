@@ -38,8 +38,13 @@ class StoreClient:
         self.uri = uri
         self._connection: tuple[fs.FileSystem, str] | None = None
 
-    def entries(self, prefix: str, recursive: bool) -> Iterator[Entry]:
-        """What lies under a key prefix. An empty folder counts as its own marker."""
+    def descendants(self, prefix: str) -> Iterator[Entry]:
+        """All objects under a key prefix."""
+        for entry in self.children(prefix):
+            yield from self.descendants(entry.key) if entry.size is None else [entry]
+
+    def children(self, prefix: str) -> Iterator[Entry]:
+        """The objects and folders directly under a key prefix. An empty folder is its marker."""
         folder = prefix[: prefix.rfind("/") + 1]
         path = self._path(folder).rpartition("/")[0]
         found = self._filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
@@ -49,14 +54,8 @@ class StoreClient:
                 yield Entry.of(folder, info)
         for info in found:
             key = folder + _key_of(info.base_name)
-            if not key.startswith(prefix):
-                continue
-            if info.is_file:
-                yield Entry.of(key, info)
-            elif recursive:
-                yield from self.entries(f"{key}/", recursive)
-            else:
-                yield Entry(f"{key}/")
+            if key.startswith(prefix):
+                yield Entry.of(key, info) if info.is_file else Entry(f"{key}/")
 
     def entry_at(self, relative_path: str) -> Iterator[Entry]:
         """The object stored at a path below the root, if there is one."""

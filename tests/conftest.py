@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from cartload.operators import joins
 from cartload.runtime import sizing
 from cartload.session import build_session, temporary_settings
+from cartload.sources import object_store
 from tests.datasets import awkward_tables, write_dataset
 
 
@@ -53,6 +54,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Make every size check fail, so that small inputs take the paths meant for large ones."""
     monkeypatch.setattr(sizing, "ONE_TASK_BYTES", -1)
     monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(object_store, "GLANCE_OBJECTS", 0)
     no_shortcuts = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

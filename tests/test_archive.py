@@ -5,6 +5,7 @@ import pytest
 
 from cartload.jobs.archive import archive_files, run_stamp
 from cartload.operators.landing import notice_discrepancies, readiness
+from cartload.sources import object_store
 from cartload.sources.dataset import SCHEMAS
 from cartload.sources.object_store import ObjectStore
 from tests.comparison import assert_rows
@@ -72,12 +73,13 @@ def test_runs_are_named_in_utc():
     assert run_stamp(local) == run_stamp(RUN_TIME) == "2025-05-02_03-04-05"
 
 
-@pytest.mark.parametrize("spread_levels", [0, 1, 3])
-def test_any_key_is_stored_inside_the_store_and_listed_unchanged(spark, tmp_path, spread_levels):
+@pytest.mark.parametrize("limit", [100, 2], ids=["by one task", "by all cores"])
+def test_any_key_stays_inside_the_store_and_is_listed_back(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(object_store, "GLANCE_OBJECTS", limit)
     keys = ["a/", "a//b", "../up", "/top", "a/./%", "a/%../c d", "deep/er/and/deep/er"]
     store = ObjectStore(spark, str(tmp_path / "the store"))
     store.put(spark.createDataFrame([(key, "é") for key in keys], ["object_key", "content"]))
-    listed = store.list(spread_levels=spread_levels).objects
+    listed = store.list().objects
     assert_rows(listed.select("object_key", "size_bytes"), [(key, 2) for key in keys])
     assert os.listdir(tmp_path) == ["the store"]
 

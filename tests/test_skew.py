@@ -154,6 +154,7 @@ def test_frequent_itemsets_of_every_size(spark, baskets):
     [
         insights.linked_user_ids,
         insights.order_details,
+        landing.landing_refresh,
         landing.redelivered_files,
         merges.merge_upsert_composite,
         quality.foreign_key_check,
@@ -163,5 +164,5 @@ def test_frequent_itemsets_of_every_size(spark, baskets):
     ],
     ids=lambda query: query.__name__,
 )
-def test_queries_give_the_same_result_when_salted(spark, awkward_data, as_if_large, query):
+def test_queries_give_the_same_result_on_the_large_paths(spark, awkward_data, as_if_large, query):
     assert_matches_sql(query(spark, awkward_data), EXPECTED[query], awkward_data)
