@@ -60,8 +60,8 @@ def _with_features(items: DataFrame) -> DataFrame:
 def _fit(training: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression to all training items, or return None if there are none.
 
-    The features take few values, so the items fold into a few weighted rows and each iteration
-    reads those. Half an item of either outcome is added to each, which keeps the fit finite.
+    The features take few values, so the items fold into at most some hundred weighted rows, and
+    each iteration reads those. Half an item is added to each, which keeps the fit finite.
     """
     outcomes = [
         F.struct(
@@ -71,7 +71,7 @@ def _fit(training: DataFrame) -> PipelineModel | None:
         for flag in (False, True)
     ]
     folded = training.groupBy(_FEATURES).agg(F.array(*outcomes).alias("outcomes"))
-    with cached(folded.select(*_FEATURES, F.inline("outcomes"))) as weighted:
+    with cached(folded.select(*_FEATURES, F.inline("outcomes")).repartition(1)) as weighted:
         if weighted.isEmpty():
             return None
         assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")

@@ -1,6 +1,7 @@
 """Typed values from spreadsheet cells; a cell that does not fit the type gives null.
 
-A cell is a struct of its ``kind`` ('text', 'number', 'boolean' or 'other') and its stored ``text``.
+A cell is a struct of ``text``, ``flag``, ``number`` and the number's stored ``digits``, which may
+be more than a double holds. Each is null unless the cell is of that kind.
 """
 
 from datetime import date
@@ -18,59 +19,40 @@ _END_DAY = (date.max - DAY_ZERO).days + 1
 _DAY_SECONDS = 86_400
 
 
-def _stored(cell: Column, kind: str) -> Column:
-    return F.when(cell["kind"] == kind, cell["text"])
-
-
-def cell_number(cell: Column) -> Column:
-    return _stored(cell, "number").try_cast("double")
-
-
-def _whole_number(cell: Column) -> Column:
-    # Taken from the stored digits, which may be more than a double holds.
-    number = cell_number(cell)
-    return F.when(number == F.rint(number), cell["text"].try_cast("decimal(38,0)"))
-
-
 def cell_identifier(cell: Column) -> Column:
     """Text unchanged, or a whole number as digits: spreadsheets make numbers of all-digit ids."""
-    return F.coalesce(_stored(cell, "text"), _whole_number(cell).cast("string"))
+    whole = F.when(cell.number == F.rint(cell.number), cell.digits.try_cast("decimal(38,0)"))
+    return F.coalesce(cell.text, whole.cast("string"))
 
 
 def cell_integer(cell: Column) -> Column:
-    return _whole_number(cell).try_cast("int")
+    return F.when(cell.number == F.rint(cell.number), cell.number.try_cast("int"))
 
 
 def cell_boolean(cell: Column) -> Column:
     """A boolean cell, or one of the numbers 1 and 0."""
-    number = cell_number(cell)
-    return F.coalesce(
-        _stored(cell, "boolean").try_cast("boolean"),
-        F.when(number == 1, True).when(number == 0, False),
-    )
+    return F.when(cell.number == 1, True).when(cell.number == 0, False).otherwise(cell.flag)
 
 
 def cell_date(cell: Column) -> Column:
     """The day that a day number falls in, or yyyy-MM-dd text."""
-    days = cell_number(cell)
-    in_calendar = (days >= _FIRST_DAY) & (days < _END_DAY)
-    from_number = F.when(in_calendar, F.date_add(F.lit(DAY_ZERO), F.floor(days).try_cast("int")))
-    return F.coalesce(from_number, parse_date(_stored(cell, "text")))
+    days = _floor_between(cell.number, _FIRST_DAY, _END_DAY).cast("int")
+    return F.coalesce(F.date_add(F.lit(DAY_ZERO), days), parse_date(cell.text))
 
 
 def cell_timestamp(cell: Column) -> Column:
     """A day number to the nearest second, or yyyy-MM-dd HH:mm:ss text."""
-    seconds = F.round(cell_number(cell) * _DAY_SECONDS).try_cast("bigint")
-    in_calendar = (seconds >= _FIRST_DAY * _DAY_SECONDS) & (seconds < _END_DAY * _DAY_SECONDS)
-    start = F.lit(DAY_ZERO.isoformat()).cast("timestamp_ntz")
-    from_number = start + F.when(in_calendar, seconds) * F.expr("INTERVAL 1 SECOND")
-    return F.coalesce(from_number, parse_timestamp(_stored(cell, "text"), separators=" "))
+    seconds = _floor_between(
+        cell.number * _DAY_SECONDS + 0.5, _FIRST_DAY * _DAY_SECONDS, _END_DAY * _DAY_SECONDS
+    )
+    moment = F.lit(DAY_ZERO).cast("timestamp_ntz") + seconds * F.expr("INTERVAL 1 SECOND")
+    return F.coalesce(moment, parse_timestamp(cell.text, separators=" "))
 
 
 _CONVERTERS = {
     "string": cell_identifier,
     "int": cell_integer,
-    "double": cell_number,
+    "double": lambda cell: cell.number,
     "boolean": cell_boolean,
     "date": cell_date,
     "timestamp_ntz": cell_timestamp,
@@ -80,3 +62,7 @@ _CONVERTERS = {
 def cell_as(cell: Column, data_type: DataType) -> Column:
     """The cell's value as ``data_type``."""
     return _CONVERTERS[data_type.simpleString()](cell)
+
+
+def _floor_between(number: Column, first: int, end: int) -> Column:
+    return F.when((number >= first) & (number < end), F.floor(number))

@@ -21,22 +21,22 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ",", -1))
-
-
-def unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    """The fields of a record, without their quotes. Most records have none and are simply split."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    plain = F.split(record, ",", -1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
 
 def header_names(header: Column) -> Column:
     """The column names in a header record; none for an empty file."""
-    names = F.transform(split_fields(header), unquote)
-    return F.when(header != "", names).otherwise(F.array().cast("array<string>"))
+    return F.when(header != "", split_fields(header)).otherwise(F.array().cast("array<string>"))
 
 
-def field_value(fields: Column, index: Column) -> Column:
-    """The value of the field at a 0-based index; null if it is empty or there is none."""
-    return empty_to_null(unquote(F.get(fields, index)))
+def field_value(fields: Column | str, index: Column | str) -> Column:
+    """The field at a 0-based index; null if it is empty or there is none."""
+    return empty_to_null(F.get(fields, index))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)

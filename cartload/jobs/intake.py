@@ -46,8 +46,7 @@ class Intake:
         listing = list_deliveries(spark, raw)
 
         def screen(spec: TableSpec) -> tuple[DataFrame, Screening]:
-            files = data_files(listing).where(F.col("table_name") == spec.name)
-            rows, screening = screen_deliveries(files, spec)
+            rows, screening = screen_deliveries(data_files(listing, spec), spec)
             screening.report()
             return rows, screening
 

@@ -103,6 +103,7 @@ def typed_batch(spec: TableSpec, delivered: DataFrame) -> DataFrame:
 def _prepare(
     spark: SparkSession, spec: TableSpec, source: str, typed: bool
 ) -> tuple[DataFrame, Screening]:
-    rows, screening = screen_deliveries(data_files(list_deliveries(spark, source)), spec, typed)
+    files = data_files(list_deliveries(spark, source, default_table=spec.name), spec)
+    rows, screening = screen_deliveries(files, spec, typed)
     screening.report(fail_on_missing_columns=True)
     return newest_delivered(spec, rows), screening

@@ -36,10 +36,7 @@ def read_rows(files: Listing, columns: Sequence[str], block_bytes: int = BLOCK_B
         for number, name in enumerate(columns)
     }
     records = _records(blocks.withColumns(indexes))
-    values = [
-        field_value(F.col("fields"), F.col(index)).alias(name)
-        for index, name in zip(indexes, columns)
-    ]
+    values = [field_value("fields", index).alias(name) for index, name in zip(indexes, columns)]
     return records.select(*files.objects.columns, "header", "record_no", *values)
 
 
@@ -48,7 +45,7 @@ def read_fields(files: Listing) -> DataFrame:
     blocks = csv_blocks.read_blocks(files).withColumn("header", _header())
     name = F.explode(F.array_distinct("header")).alias("column_name")
     index = (F.array_position("header", F.col("column_name")) - 1).cast("int")
-    value = field_value(F.col("fields"), index).alias("value")
+    value = field_value("fields", index).alias("value")
     fields = _records(blocks).select("*", name)
     return fields.select(*files.objects.columns, "record_no", "column_name", value)
 

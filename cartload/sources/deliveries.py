@@ -20,8 +20,13 @@ _DELIVERY_FOLDER = "(?:^|/)delivery_id=(-?[0-9]+)/"
 _TABLE_NAME = rf"(?s).*(?:^|/)({'|'.join(spec.name for spec in SHOP_TABLES)})(?:/|\.csv\z)"
 
 
-def list_deliveries(spark: SparkSession, location: str) -> Listing:
-    """List a folder of deliveries, or one CSV file, with ``delivery_id`` and ``table_name``."""
+def list_deliveries(
+    spark: SparkSession, location: str, default_table: str | None = None
+) -> Listing:
+    """List a folder of deliveries, or one CSV file, with ``delivery_id`` and ``table_name``.
+
+    A file whose path below ``location`` names no table belongs to ``default_table``.
+    """
     source = Folder(spark, location)
     parent, _, name = source.uri.rpartition("/")
     if name.endswith(".csv") and source.exists():
@@ -30,18 +35,19 @@ def list_deliveries(spark: SparkSession, location: str) -> Listing:
     else:
         files = ObjectStore(spark, location).list()
     number = F.regexp_extract("object_key", _DELIVERY_FOLDER, 1).try_cast("bigint")
+    table = empty_to_null(F.regexp_extract("object_key", _TABLE_NAME, 1))
     objects = files.objects.where(~F.col("object_key").endswith("/")).withColumns(
         {
             "delivery_id": F.coalesce(number, F.lit(0)),
-            "table_name": empty_to_null(F.regexp_extract("object_key", _TABLE_NAME, 1)),
+            "table_name": F.coalesce(table, F.lit(default_table)),
         }
     )
     return replace(files, objects=objects)
 
 
-def data_files(files: Listing) -> Listing:
-    """The CSV files, without the checksums and markers that may come with them."""
-    return files.where(F.col("object_key").endswith(".csv"))
+def data_files(files: Listing, spec: TableSpec) -> Listing:
+    """A table's CSV files, without the checksums and markers that may come with them."""
+    return files.where((F.col("table_name") == spec.name) & F.col("object_key").endswith(".csv"))
 
 
 def read_deliveries(files: Listing, spec: TableSpec) -> DataFrame:

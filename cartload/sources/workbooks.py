@@ -28,7 +28,7 @@ _HEADER_ROW = 1
 _UNREADABLE = 0
 _ROW_COLUMNS = """
     sheet_no int, sheet_name string, row_no int, header array<string>,
-    cells map<string, struct<kind string, text string>>
+    cells map<string, struct<text string, flag boolean, number double, digits string>>
 """
 
 
@@ -56,8 +56,13 @@ class Workbooks:
 
         Columns are found by exact name. Absent ones and cells of another type are null.
         """
-        cells = self._rows.where(F.col("row_no") != _HEADER_ROW)
-        values = [cell_as(F.col("cells")[c.name], c.dataType).alias(c.name) for c in schema]
+        # Picked out first, or Spark would search the map again for every use of a cell.
+        picked = F.transform(F.lit(schema.names), lambda name: F.col("cells")[name])
+        cells = self._rows.where(F.col("row_no") != _HEADER_ROW).withColumn("cells", picked)
+        values = [
+            cell_as(F.col("cells")[index], column.dataType).alias(column.name)
+            for index, column in enumerate(schema)
+        ]
         return cells.select("file_name", "uploaded_at", "sheet_no", "sheet_name", "row_no", *values)
 
     def inventory(self) -> DataFrame:
@@ -95,7 +100,7 @@ def _named_rows(workbook: xlsx.Workbook, part: str) -> Iterator[tuple]:
     columns: dict[str, int] = {}
     for row_no, cells in workbook.rows(part):
         if row_no == _HEADER_ROW:
-            header = {at: text for at, (kind, text) in sorted(cells.items()) if kind == "text"}
+            header = {at: cells[at].text for at in sorted(cells) if cells[at].text}
             columns = {name: at for at, name in reversed(header.items())}
         else:
             yield row_no, None, [(name, cells[at]) for name, at in columns.items() if at in cells]

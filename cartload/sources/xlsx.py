@@ -1,9 +1,10 @@
-"""The cells of an ``.xlsx`` file as they are stored. Giving them types is left to Spark."""
+"""The cells of an ``.xlsx`` file as they are stored. Spark converts them to column types."""
 
 import posixpath
 import re
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -19,11 +20,16 @@ DAMAGE = (
     ValueError,
 )
 
-# The cell types of the file format. Errors and anything else are of the kind 'other'.
-_KINDS = {"s": "text", "str": "text", "inlineStr": "text", "n": "number", "b": "boolean"}
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 
-Cell = tuple[str, str]
+
+class Cell(NamedTuple):
+    """A cell's value. An error such as #N/A has none of these parts."""
+
+    text: str | None = None
+    flag: bool | None = None
+    number: float | None = None
+    digits: str | None = None
 
 
 class Workbook:
@@ -39,47 +45,51 @@ class Workbook:
                 self._shared_text = [_text(item) for item in self._elements(part, "si")]
         self.sheets: list[tuple[str, str]] = []
         for tab in self._elements("xl/workbook.xml", "sheet"):
-            attributes = {_local(name): value for name, value in tab.items()}
+            attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
             self.sheets.append((_unescape(attributes["name"]), parts[attributes["id"]]))
 
     def rows(self, part: str) -> Iterator[tuple[int, dict[int, Cell]]]:
-        """The number of each row that holds a value, with (kind, text) by column number."""
+        """The number of each row that holds a value, with its cells by column number."""
         row_no = 0
         for row in self._elements(part, "row"):
             row_no = int(row.get("r", row_no + 1))
             cells, column = {}, 0
             for cell in row:
                 column = _column_number(cell.get("r", "")) or column + 1
-                if text := self._stored_text(cell):
-                    cells[column] = _KINDS.get(cell.get("t", "n"), "other"), text
+                if (value := self._value(cell)) is not None:
+                    cells[column] = value
             if cells:
                 yield row_no, cells
 
-    def _stored_text(self, cell: ElementTree.Element) -> str | None:
+    def _value(self, cell: ElementTree.Element) -> Cell | None:
+        kind, stored = cell.get("t", "n"), None
         for child in cell:
-            if _local(child.tag) == "is":
-                return _text(child)
-            if _local(child.tag) == "v" and child.text:
-                return self._shared_text[int(child.text)] if cell.get("t") == "s" else child.text
-        return None
+            if child.tag.endswith("}is"):
+                stored = _text(child)
+            elif child.tag.endswith("}v") and child.text:
+                stored = self._shared_text[int(child.text)] if kind == "s" else child.text
+        if not stored:
+            return None
+        if kind in ("s", "str", "inlineStr"):
+            return Cell(text=stored)
+        if kind == "n":
+            return Cell(number=float(stored), digits=stored)
+        return Cell(flag=stored in ("1", "true")) if kind == "b" else Cell()
 
     def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
         """Stream the named elements of a part, emptying each after use to keep memory small."""
+        in_any_namespace = "}" + name
         with self._archive.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
-                if _local(element.tag) == name:
+                if element.tag.endswith(in_any_namespace):
                     yield element
                     element.clear()
 
 
-def _local(name: str) -> str:
-    return name.rpartition("}")[2]
-
-
 def _text(item: ElementTree.Element) -> str:
     """Plain or formatted text, without pronunciation hints."""
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return _unescape("".join(run.text or "" for run in runs))
+    parts = (part for child in item if not child.tag.endswith("}rPh") for part in child.iter())
+    return _unescape("".join(part.text or "" for part in parts if part.tag.endswith("}t")))
 
 
 def _unescape(text: str) -> str:

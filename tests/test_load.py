@@ -21,6 +21,7 @@ def test_a_delivery_with_a_null_key_is_refused_whole_and_reported(spark, tmp_pat
         {
             "delivery_id=2/a.csv": f"line_no,{HEADER}9,1,01,x,ninth\n10,1,01,x,tenth\n1,2,1,,old\n",
             "delivery_id=10/a.csv": "product_name,department,department_id,product_id\nnew,,,2\n",
+            "delivery_id=10/orders.csv": "order_id\nof another table\n",
             "delivery_id=11/a.csv": f"{HEADER}1,1,x,refused\n",
             "delivery_id=11/b.csv": f"{HEADER},1,x,keyless\n",
         },
