@@ -103,7 +103,10 @@ def typed_batch(spec: TableSpec, delivered: DataFrame) -> DataFrame:
 def _prepare(
     spark: SparkSession, spec: TableSpec, source: str, typed: bool
 ) -> tuple[DataFrame, Screening]:
-    files = data_files(list_deliveries(spark, source, default_table=spec.name), spec)
+    listing = list_deliveries(spark, source, default_table=spec.name)
+    files, foreign = data_files(listing, spec), listing.where(F.col("table_name") != spec.name)
+    if files.objects.isEmpty() and not foreign.objects.isEmpty():
+        raise FileNotFoundError(f"{source} holds only files of tables other than {spec.name}")
     rows, screening = screen_deliveries(files, spec, typed)
     screening.report(fail_on_missing_columns=True)
     return newest_delivered(spec, rows), screening

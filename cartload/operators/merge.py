@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartload.functions.values import all_filled
 from cartload.operators.joins import lookup
 from cartload.runtime.frames import stack
+from cartload.runtime.sizing import fits_broadcast
 
 
 def merge(
@@ -49,7 +50,11 @@ def unseen_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """The source rows that no target row equals in every column, null being equal to null."""
     twins = {name: f"_target_{name}" for name in source.columns}
     equal = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return source.join(target.select(*twins).withColumnsRenamed(twins), equal, "left_anti")
+    seen = target.select(*twins).withColumnsRenamed(twins)
+    if fits_broadcast(source):
+        # Reducing the target to a small batch's rows first saves shuffling it.
+        seen = seen.join(F.broadcast(source), equal, "left_semi")
+    return source.join(seen, equal, "left_anti")
 
 
 def patched_rows(

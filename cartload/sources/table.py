@@ -211,7 +211,7 @@ class Table:
         top = f"write_id=w{uuid.uuid4().hex}"
         location = f"{self.data_location}/{top}"
         if partition_by is None:
-            (rows.orderBy(sort_by) if sort_by else rows).write.parquet(location)
+            _arrange(rows, None, sort_by).write.parquet(location)
             return {top: None}
         if rows.schema[partition_by].dataType == StringType():
             rows = _with_safe_folder_names(rows, partition_by)
@@ -257,12 +257,13 @@ def _with_safe_folder_names(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.withColumns({partition_by: folder_name, _UNHASHED_COLUMN: F.when(unsafe, value)})
 
 
-def _arrange(rows: DataFrame, partition_by: str, sort_by: str | None) -> DataFrame:
-    """Shuffle rows so that a small partition gets one file and a large one many writers."""
+def _arrange(rows: DataFrame, partition_by: str | None, sort_by: str | None) -> DataFrame:
+    """Distribute rows so that a small partition gets few files and a large one many writers."""
     if sort_by:
-        order = partition_by, sort_by
+        order = [name for name in (partition_by, sort_by) if name]
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
     if fits_one_task(rows):
         # Rebalancing would leave one task to create all the files, one after the other.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
-    return rows.hint("rebalance", partition_by)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(cores, partition_by) if partition_by else rows.coalesce(cores)
+    return rows.hint("rebalance", partition_by) if partition_by else rows

@@ -31,7 +31,7 @@ def match_items_to_orders(
     streamed, and 'waiting' until then, however long that takes. Without an order id it is
     'no_reference'. A join of the two streams could report the waiting items only by giving up on
     them, so both sides are kept as tables instead. ``arrivals`` has each order's first delivery.
-    Both are partitioned by delivery, which confines a batch to the few recent partitions.
+    Both are partitioned by delivery, so a batch rewrites only the few recent partitions.
     """
     arrivals.create_if_missing(StructType.fromDDL(_ARRIVAL_COLUMNS), "order_delivery_id")
     statuses.create_if_missing(StructType.fromDDL(_STATUS_COLUMNS), "delivery_id")
@@ -49,8 +49,9 @@ def match_items_to_orders(
             known = statuses.read().select(newest.columns)
             released = lookup(known, arrived.select("order_id"), "order_id", "left_semi")
             due = merge(released, newer_rows(newest, known, ["id"], DELIVERY_ORDER), ["id"])
-            updated = _with_status(due, stored_orders, arrivals.read())
-            upsert(statuses, updated, ["id"], deduplicated=True)
+            with cached(due):
+                updated = _with_status(due, stored_orders, arrivals.read())
+                upsert(statuses, updated, ["id"], deduplicated=True)
 
     return both.writeStream.foreachBatch(apply)
 
@@ -64,7 +65,10 @@ def _record_arrivals(arrivals: Table, arrived: DataFrame) -> None:
 
 def _with_status(items: DataFrame, stored_orders: DataFrame, arrivals: DataFrame) -> DataFrame:
     stored = stored_orders.select("order_id", F.lit(True).alias("is_stored"))
-    found = lookup(lookup(items, stored, "order_id"), arrivals, "order_id", keys_like=items)
+    wanted = items.select("order_id").distinct()
+    sightings = stack([stored, arrivals]).join(wanted, "order_id", "left_semi").groupBy("order_id")
+    known = sightings.agg(*(F.max(name).alias(name) for name in ("is_stored", "order_delivery_id")))
+    found = lookup(items, known, "order_id")
     status = (
         F.when(F.isnull("order_id"), "no_reference")
         .when(F.col("is_stored"), "stored")

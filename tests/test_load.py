@@ -48,6 +48,8 @@ def test_one_plain_file_is_a_delivery_and_missing_columns_keep_the_old_table(spa
         full_load(spark, PRODUCTS, f"{tmp_path}/bad", table.location)
     with pytest.raises(FileNotFoundError):
         full_load(spark, PRODUCTS, f"{tmp_path}/mistyped.csv", table.location)
+    with pytest.raises(FileNotFoundError, match="other than orders"):
+        full_load(spark, ORDERS, f"{tmp_path}/products.csv", table.location)
     assert_rows(table.read(), [("1", "1", "x", "last")])
 
 

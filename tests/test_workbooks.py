@@ -50,7 +50,7 @@ def item_sheet(*ids_and_users) -> list[list]:
 @pytest.fixture(scope="module")
 def data(tmp_path_factory) -> str:
     full_item = [9, "ORD1", "U1", 3.0, "03", 1, True, NOON, DAY]
-    # The truncated and the malformed file are damaged on purpose.
+    # The truncated and the malformed file are made up for the test.
     files = [
         ("a.xlsx", "orders", EARLY, workbook(ORDER_SHEETS)),
         ("cut.xlsx", "orders", EARLY, workbook(ORDER_SHEETS)[:300]),
