@@ -30,7 +30,8 @@ from cartload.sources.table import Table
 from cartload.sources.workbooks import Workbooks
 from cartload.specs import SHOP_TABLES
 from cartload.streaming import drain, follow
-from cartload.streaming.ingest import ingest_files, upsert_rows
+from cartload.streaming.files import FileIngest
+from cartload.streaming.ingest import upsert_rows
 
 _SPECS = {spec.name: spec for spec in SHOP_TABLES}
 
@@ -131,7 +132,11 @@ def _stream_files(spark: SparkSession, args: Arguments) -> None:
     """Check, merge and archive a table's files as they land."""
     store, table = ObjectStore(spark, args.store), Table(spark, args.target)
     refusals = Table(spark, f"{table.location}_refused_files")
-    _run(ingest_files(store, args.prefix, _SPECS[args.table], table, refusals, args.archive), args)
+    files = FileIngest(store, args.prefix, _SPECS[args.table], table, refusals, args.archive)
+    drain(files.stream(), args.checkpoint)
+    files.sweep()
+    if args.interval:
+        _run(files.stream(), args)
 
 
 def _stream_rows(spark: SparkSession, args: Arguments) -> None:

@@ -3,18 +3,30 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartload.operators.history import as_of, table_states, with_landing_time
+from cartload.jobs.upsert import partitions_of
+from cartload.operators.history import as_of, delivery_states, with_landing_time
 from cartload.sources.table import Table
 from cartload.specs import TableSpec
 
 
-def store_history(
-    history: Table, spec: TableSpec, stored: DataFrame, delivered: DataFrame, deliveries: DataFrame
+def start_history(history: Table, stored: DataFrame) -> None:
+    """Begin a history with the table as it stood before the first delivery."""
+    undelivered = {
+        "delivery_id": F.lit(None).cast("bigint"),
+        "landed_at": F.lit(None).cast("timestamp_ntz"),
+    }
+    history.overwrite(stored.withColumns(undelivered), partition_by="delivery_id")
+
+
+def record_deliveries(
+    history: Table, spec: TableSpec, delivered: DataFrame, deliveries: DataFrame
 ) -> None:
-    """Store the starting table and each landed delivery as a partition of its own."""
-    states = with_landing_time(table_states(spec, stored, delivered), deliveries)
-    history.overwrite(states, partition_by="delivery_id")
+    """Add each landed delivery as a partition of its own, in any order and as often as needed."""
+    base = history.version()
+    states = with_landing_time(delivery_states(spec, delivered), deliveries)
+    history.replace_partitions(base, partitions_of(base, delivered), states)
 
 
 def read_as_of(history: Table, spec: TableSpec, moment: datetime) -> DataFrame:

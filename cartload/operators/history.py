@@ -19,14 +19,16 @@ from cartload.runtime.frames import stack
 from cartload.specs import TableSpec
 
 
-def table_states(spec: TableSpec, stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored rows, then the last typed row of each key in each delivery.
-
-    Delivered rows without a key are left out.
-    """
-    typed = cast_to_schema(delivered, spec.schema).where(F.col(spec.key).isNotNull())
+def delivery_states(spec: TableSpec, delivered: DataFrame) -> DataFrame:
+    """The last typed row of each key in each delivery. Rows without a key are left out."""
+    typed = cast_to_schema(delivered, spec.schema).dropna(subset=spec.key)
     last_lines = keep_newest(typed, [spec.key, "delivery_id"], ["line_no"])
-    return stack([stored, last_lines]).select(*spec.columns, "delivery_id")
+    return last_lines.select(*spec.columns, "delivery_id")
+
+
+def table_states(spec: TableSpec, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored rows, followed by the states that the deliveries bring."""
+    return stack([stored.select(spec.columns), delivery_states(spec, delivered)])
 
 
 def with_landing_time(states: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from cartload.plans.sandbox import ARCHIVE_PREFIX, RAW_PREFIX, Sandbox
 from cartload.session import temporary_settings
 from cartload.specs import ORDER_ITEMS, ORDERS, PRODUCTS
 from cartload.streaming import drain, ingest, monitors, totals
+from cartload.streaming.files import FileIngest
 from cartload.streaming.matching import match_items_to_orders
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -26,11 +27,12 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = sandbox.object_store()
     table, refusals = sandbox.target(ORDER_ITEMS.name), sandbox.target("refused_files")
     archive = f"{store.uri}/{ARCHIVE_PREFIX}"
-    job = ingest.ingest_files(store, RAW_PREFIX, ORDER_ITEMS, table, refusals, archive)
+    files = FileIngest(store, RAW_PREFIX, ORDER_ITEMS, table, refusals, archive)
     # Left alone, Spark would start one task for every drop folder that it lists.
     listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
     with temporary_settings(spark, {_LISTING_TASKS: listing_tasks}):
-        drain(job, sandbox.location("checkpoint"))
+        drain(files.stream(), sandbox.location("checkpoint"))
+    files.sweep()
     return table.read().select(ORDER_ITEMS.columns)
 
 

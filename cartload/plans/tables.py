@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartload.jobs.load import typed_batch
 from cartload.operators.effects import overwrite_effects
@@ -38,8 +37,7 @@ def table_scan(
     last: date = date(2025, 3, 16),
 ) -> DataFrame:
     """The stored order items of a range of dates, read from those partitions alone."""
-    table = Sandbox(spark, data_dir).store(ORDER_ITEMS)
-    return table.read().where(F.col("date").between(first, last))
+    return Sandbox(spark, data_dir).store(ORDER_ITEMS).read_dates(first, last)
 
 
 def sorted_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartload.jobs.history import read_as_of, store_history
+from cartload.jobs.history import read_as_of, record_deliveries, start_history
 from cartload.operators import history
 from cartload.operators.cleaning import cast_to_schema
 from cartload.operators.dedup import keep_newest
@@ -19,8 +19,8 @@ def snapshot_as_of(
     """The orders at a past moment, read from a stored history of all deliveries."""
     sandbox = Sandbox(spark, data_dir)
     table = sandbox.target("order_history")
-    deliveries = sandbox.table("deliveries")
-    store_history(table, ORDERS, sandbox.curated(ORDERS), sandbox.raw(ORDERS), deliveries)
+    start_history(table, sandbox.curated(ORDERS))
+    record_deliveries(table, ORDERS, sandbox.raw(ORDERS), sandbox.table("deliveries"))
     return read_as_of(table, ORDERS, moment)
 
 

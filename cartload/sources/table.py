@@ -17,6 +17,7 @@ import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,6 +122,13 @@ class Table:
         restored = self._scan(folders, schema).withColumn(version.partition_by, value)
         return restored.select(version.schema.names)
 
+    def read_dates(self, first: date, last: date) -> DataFrame:
+        """The rows of a range of date partitions. Those outside it are not even listed."""
+        version = self.version()
+        days = {day for day in version.folders.values() if day and str(first) <= day <= str(last)}
+        in_range = F.col(version.partition_by).try_cast("date").between(first, last)
+        return self.read(version, days).where(in_range)
+
     def overwrite(
         self,
         rows: DataFrame,

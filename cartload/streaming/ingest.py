@@ -1,4 +1,4 @@
-"""Keeping stored tables current from streams of delivered rows and of landed files.
+"""Keeping stored tables current from streams of delivered rows.
 
 What these jobs must remember is as large as the table, so the table itself is their state. Unlike
 Spark's state store, it can be queried, and a batch is reduced before it is shuffled against it.
@@ -8,21 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartload.functions.values import cleaned
-from cartload.jobs.archive import Archive, run_stamp
-from cartload.jobs.landing import create_upload_table, merge_uploaded_rows, screen_files
 from cartload.jobs.upsert import partitions_of, upsert_newer
 from cartload.operators.cleaning import cast_to_schema, null_empty_strings
 from cartload.operators.dedup import keep_newest
 from cartload.operators.merge import unseen_rows
-from cartload.runtime.folder import Folder
 from cartload.runtime.scratch import cached
-from cartload.sources.object_store import ObjectStore
 from cartload.sources.table import Table
 from cartload.specs import DELIVERY_ORDER, TableSpec
 from cartload.streaming.running import BatchMark
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def upsert_rows(
     delivered: DataFrame, spec: TableSpec, table: Table, keyless: Table
@@ -37,7 +31,9 @@ def upsert_rows(
     has_key = cleaned(spec.key).isNotNull()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _append_once(keyless, batch.where(~has_key), BatchMark(batch, batch_id))
+        mark, set_aside = BatchMark(batch, batch_id), batch.where(~has_key)
+        if not mark.is_in(keyless.version()) and not set_aside.isEmpty():
+            keyless.append(set_aside, mark.notes)
         typed = cast_to_schema(batch.where(has_key), spec.schema)
         newest = keep_newest(typed, [spec.key], DELIVERY_ORDER)
         upsert_newer(table, newest, [spec.key], DELIVERY_ORDER)
@@ -61,46 +57,3 @@ def append_distinct_rows(delivered: DataFrame, spec: TableSpec, table: Table) ->
             table.append(unseen_rows(distinct, known))
 
     return records.writeStream.foreachBatch(apply)
-
-
-def ingest_files(
-    store: ObjectStore,
-    prefix: str,
-    spec: TableSpec,
-    table: Table,
-    refusals: Table,
-    archive_location: str,
-    files_per_batch: int = 100_000,
-) -> DataStreamWriter:
-    """Check, merge and archive the table's files as they land under the folder ``prefix``.
-
-    A file that lacks a column or a key is recorded in ``refusals`` and stays in place. The others
-    are archived once their rows are stored. Spark picks up each path only once, so a corrected
-    file must be sent under a new folder, and it skips folders whose name starts with '_' or '.'.
-    """
-    archive = Archive(f"stream_{spec.name}", store, archive_location, prefix)
-    create_upload_table(table, spec)
-    Folder(store.spark, f"{store.uri}/{prefix}").create()
-    arrivals = (
-        store.spark.readStream.format("binaryFile")
-        .schema(_FILE_COLUMNS)
-        .options(recursiveFileLookup=True, pathGlobFilter=spec.file_name)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(f"{store.uri}/{prefix}")
-    )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        archive.finish_interrupted_run()
-        files = store.look_up(batch)
-        rows, screening = screen_files(files, spec)
-        _append_once(refusals, screening.refused, BatchMark(batch, batch_id))
-        merge_uploaded_rows(table, spec, rows)
-        archive.move(run_stamp(), screening.without_refused(files.objects))
-
-    # Spark only reports the paths; the files are then read in pieces, like any other listing.
-    return arrivals.select("path").writeStream.foreachBatch(apply)
-
-
-def _append_once(table: Table, rows: DataFrame, mark: BatchMark) -> None:
-    if not mark.is_in(table.create_if_missing(rows.schema)) and not rows.isEmpty():
-        table.append(rows, mark.notes)

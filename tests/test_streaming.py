@@ -12,7 +12,7 @@ from cartload.plans.sandbox import Sandbox
 from cartload.sources.object_store import ObjectStore
 from cartload.sources.table import Table
 from cartload.specs import ORDER_ITEMS, ORDERS, PRODUCTS
-from cartload.streaming import drain, follow, ingest, monitors, totals
+from cartload.streaming import drain, files, follow, ingest, monitors, totals
 from cartload.streaming.matching import match_items_to_orders
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.datasets import awkward_tables, write_rows
@@ -128,7 +128,7 @@ def test_matching(spark, tmp_path, stop_after_write):
 
 @pytest.mark.parametrize(
     "stop",
-    [(ingest, "merge_uploaded_rows"), (ObjectStore, "move", 1, True)],
+    [(files, "merge_uploaded_rows"), (ObjectStore, "move", 1, True)],
     ids=["before merging", "after moving"],
 )
 def test_landed_files(spark, tmp_path, stop):
@@ -143,8 +143,8 @@ def test_landed_files(spark, tmp_path, stop):
     }
 
     def run() -> None:
-        job = ingest.ingest_files(store, "raw/", ORDER_ITEMS, table, refusals, f"{root}/archive")
-        drain(job, f"{tmp_path}/checkpoint")
+        job = files.FileIngest(store, "raw/", ORDER_ITEMS, table, refusals, f"{root}/archive")
+        drain(job.stream(), f"{tmp_path}/checkpoint")
 
     write_files(root / "raw", newer)
     run()
@@ -160,3 +160,18 @@ def test_landed_files(spark, tmp_path, stop):
     )
     assert read_files(root / "raw") == refused
     assert sorted(read_files(root / "archive").values()) == sorted((newer | older).values())
+
+
+def test_a_sweep_loads_what_the_file_source_cannot_see(spark, tmp_path):
+    store = ObjectStore(spark, write_files(tmp_path / "store", {"raw/a/orders.csv": "unusable"}))
+    table, refusals = Table(spark, f"{tmp_path}/orders"), Table(spark, f"{tmp_path}/refusals")
+    job = files.FileIngest(store, "raw/", ORDERS, table, refusals, f"{tmp_path}/archive")
+    drain(job.stream(), f"{tmp_path}/checkpoint")
+    unseen = {
+        "a/orders.csv": csv_with_keys(ORDERS, ["sent again"]),
+        "_b/orders.csv": csv_with_keys(ORDERS, ["hidden"]),
+    }
+    write_files(tmp_path / "store/raw", unseen)
+    job.sweep()
+    assert_rows(table.read().select("order_id"), [("sent again",), ("hidden",)])
+    assert read_files(tmp_path / "store/raw") == {}

@@ -87,6 +87,9 @@ def test_a_date_filter_reaches_the_partitions(spark, small_data):
     week = table_scan(spark, small_data, date(2025, 3, 10), date(2025, 3, 16))
     (filters,) = [line for line in plan_of(week).splitlines() if "PartitionFilters" in line]
     assert ">= 2025-03-10" in filters and "<= 2025-03-16" in filters
+    assert {file.split("/")[-2] for file in week.inputFiles()} == {
+        f"date=2025-03-{day}" for day in range(10, 17)
+    }
 
 
 def test_a_sorted_write_splits_a_large_partition_into_ordered_files(spark, table, as_if_large):
