@@ -75,7 +75,7 @@ def _upsert(spark: SparkSession, args: Arguments) -> DataFrame:
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load, catalog and validate all deliveries, then archive them."""
     zones = Zones(args.raw, args.tables, args.results, args.archive)
-    return refresh(spark, zones, args.database, args.run_time)
+    return refresh(spark, zones, args.database, args.run_time, typed=args.typed)
 
 
 def _refresh_each(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -154,7 +154,7 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 _JOBS: dict[str, tuple[Job, str]] = {
     "load": (_load, "table source target --typed"),
     "upsert": (_upsert, "table source target --typed"),
-    "refresh": (_refresh, "raw tables results archive --database --run-time"),
+    "refresh": (_refresh, "raw tables results archive --database --run-time --typed"),
     "refresh-each": (_refresh_each, "raw tables results archive --run-time"),
     "readiness": (_readiness, "store --prefix"),
     "land": (_land, "store tables archive --prefix --run-time"),

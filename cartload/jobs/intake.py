@@ -42,11 +42,11 @@ class Intake:
         verdicts: The verdict on each table of each delivery.
     """
 
-    def __init__(self, spark: SparkSession, raw: str):
+    def __init__(self, spark: SparkSession, raw: str, typed: bool = False):
         listing = list_deliveries(spark, raw)
 
         def screen(spec: TableSpec) -> tuple[DataFrame, Screening]:
-            rows, screening = screen_deliveries(data_files(listing, spec), spec)
+            rows, screening = screen_deliveries(data_files(listing, spec), spec, typed)
             screening.report()
             return rows, screening
 

@@ -1,6 +1,7 @@
 """Loading head office deliveries into one table, as a full replacement or as a merge."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,7 @@ def full_load(
     """
     table = Table(spark, target)
     batch, screening = _prepare(spark, spec, source, typed)
-    with cached(batch):
+    with cached(batch) if confirm else nullcontext():
         table.overwrite(batch, spec.partition_by)
         if confirm:
             upsert(table, unseen_rows(batch, table.read()), [spec.key], deduplicated=True)

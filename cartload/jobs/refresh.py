@@ -47,13 +47,19 @@ GROUP BY table_name
 
 
 def refresh(
-    spark: SparkSession, zones: Zones, database_name: str, run_time: datetime | None = None
+    spark: SparkSession,
+    zones: Zones,
+    database_name: str,
+    run_time: datetime | None = None,
+    *,
+    typed: bool = False,
 ) -> DataFrame:
     """Replace the three tables with all acceptable deliveries, and summarise each table.
 
     A delivery is accepted if it has rows for every table, with all columns and no null key. The
     others stay in the raw zone, and if none is accepted the tables stay as they are. The tables
     are then registered and validated by name, and only after that are the loaded files archived.
+    Values are stored as sent, or with ``typed``, cleaned and given the tables' types.
 
     A run that was stopped can be started again at any point. Once archiving has begun, the next
     start only completes it and returns that run's summary.
@@ -66,7 +72,7 @@ def refresh(
         if archive.is_planned(run):
             register_tables(database, zones.tables)
         else:
-            intake = Intake(spark, zones.raw)
+            intake = Intake(spark, zones.raw, typed)
             accepted = intake.outcomes().where(F.col("status") == SUCCEEDED)
             accepted = materialize(accepted.select("delivery_id"))
             _replace_tables(spark, zones, intake, accepted)

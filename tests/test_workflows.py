@@ -68,10 +68,11 @@ def test_refresh(spark, zones, stop):
 
 def test_a_refresh_with_nothing_to_load_keeps_the_tables(spark, zones):
     database = f"test_{uuid.uuid4().hex}"
-    first = refresh(spark, zones, database, FIRST).collect()
+    first = refresh(spark, zones, database, FIRST, typed=True).collect()
     assert_rows(refresh(spark, zones, database, FIRST), first)
     later = refresh(spark, zones, database, SECOND)
     assert_rows(later.where("table_name = 'products'"), [("products", 1, 0, 1, 0, 0)])
+    assert spark.table(f"{database}.orders").schema == ORDERS.schema
 
 
 @pytest.mark.parametrize(
