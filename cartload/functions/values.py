@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that holds whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 

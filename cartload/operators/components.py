@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup
-from cartload.runtime.frames import empty_frame
 from cartload.runtime.scratch import materialize
 from cartload.runtime.tasks import map_partitions
 
@@ -28,17 +27,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     ``edges`` has two columns of one type; their direction and repeats do not matter.
     """
     edges = _distinct_edges(edges)
-    no_labels = empty_frame(edges.sparkSession, edges.toDF("node", "component").schema)
     passes = []
-    while remaining := edges.count():
-        tasks = math.ceil(remaining / edges_per_task)
-        merged_into = materialize(_merge_targets(edges, tasks, seed=len(passes)))
+    while (remaining := edges.count()) > edges_per_task:
+        spread = edges.repartition(math.ceil(remaining / edges_per_task), "a", "b")
+        merged_into = materialize(_merge_targets(spread, seed=len(passes)))
         passes.append(merged_into)
         for end in edges.columns:
             edges = lookup(edges, merged_into.toDF(end, f"merged_{end}"), end, "inner")
         edges = _distinct_edges(edges.select("merged_a", "merged_b"))
 
-    labels = passes.pop() if passes else no_labels
+    # What is left is no more than one task's share of edges, which one pass joins up completely.
+    labels = materialize(_proposals(edges.coalesce(1), seed=len(passes)).drop("priority"))
     for earlier in reversed(passes):
         followed = lookup(earlier, labels.toDF("component", "final"), "component")
         final = F.coalesce("final", "component").alias("component")
@@ -46,6 +45,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, 2, ..., the lowest one that the edges from a to b lead it to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     proper = edges.where(F.col(one) != F.col(other))
@@ -53,16 +62,19 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _merge_targets(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    lowest = F.min_by("component", F.struct("priority", "component"))
+    return _proposals(edges, seed).groupBy("node").agg(lowest.alias("component"))
+
+
+def _proposals(edges: DataFrame, seed: int) -> DataFrame:
     priorities = {f"priority_{end}": F.xxhash64(F.lit(seed), end) for end in edges.columns}
     node_type = edges.schema["a"].dataType.simpleString()
-    proposals = map_partitions(
-        edges.repartition(tasks, "a", "b").withColumns(priorities),
+    return map_partitions(
+        edges.withColumns(priorities),
         _join_up_edges,
         f"node {node_type}, component {node_type}, priority bigint",
     )
-    lowest = F.min_by("component", F.struct("priority", "component"))
-    return proposals.groupBy("node").agg(lowest.alias("component"))
 
 
 def _join_up_edges(edges: pa.Table) -> pa.Table:
@@ -74,13 +86,7 @@ def _join_up_edges(edges: pa.Table) -> pa.Table:
     numbered = ends.take(order).dictionary_encode()
     numbers = np.empty(len(ends), np.int64)
     numbers[order] = numbered.indices
-    a, b = np.split(numbers, 2)
-
-    root = np.arange(len(numbered.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = lowest_connected(*np.split(numbers, 2), len(numbered.dictionary))
 
     priority = np.empty(len(root), np.int64)
     priority[numbers] = priorities

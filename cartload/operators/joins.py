@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartload.functions.values import quoted
+from cartload.runtime.frames import unused_name
 from cartload.runtime.sizing import fits_broadcast, fits_one_task, input_bytes
 
 # The share of the keys that is looked at to find the hot ones. It only steers which task a row
@@ -13,6 +15,9 @@ from cartload.runtime.sizing import fits_broadcast, fits_one_task, input_bytes
 PROBED_SHARE = 0.01
 _MAX_SALTS = 1000
 
+# So many rows of a few numbers each make a hash table of some tens of megabytes.
+NARROW_BROADCAST_ROWS = 500_000
+
 
 def lookup(
     facts: DataFrame,
@@ -36,32 +41,47 @@ def lookup(
             look for the hot ones.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    salt = unused_name("salt", facts, dimension)
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     elif not fits_one_task(facts):
         salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
         is_hot = _hot_key_test(facts if keys_like is None else keys_like, keys, 1 / (2 * salts))
         if is_hot is not None:
-            facts, dimension = _salted(facts, dimension, is_hot, salts)
-            keys.append("_salt")
+            facts, dimension = _salted(facts, dimension, is_hot, salt, salts)
+            keys.append(salt)
         if how == "inner" and math.isinf(input_bytes(facts)):
             # Spark would take expanded facts for as small as their source, and broadcast them.
             dimension = dimension.hint("merge")
-    twins = {key: f"_dimension_{key}" for key in keys}
+    twins = {key: unused_name(f"dimension_{key}", facts, dimension) for key in keys}
     conditions = [F.col(key) == F.col(twin) for key, twin in twins.items()]
     if where is not None:
         conditions.append(where)
     joined = facts.join(dimension.withColumnsRenamed(twins), conditions, how)
-    return joined.drop("_salt", *twins.values())
+    return joined.drop(salt, *twins.values())
+
+
+def lookup_narrow(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` for wide facts, which are costly to shuffle, and a stored dimension of ids.
+
+    The dimension's rows must have a small fixed width, so that counting them bounds its size.
+    """
+    if dimension.count() <= NARROW_BROADCAST_ROWS:
+        joined = facts.join(F.broadcast(dimension), on if isinstance(on, str) else list(on), how)
+    else:
+        joined = lookup(facts, dimension, on, how)
+    return joined.select(*map(quoted, dict.fromkeys(facts.columns + joined.columns)))
 
 
 def _salted(
-    facts: DataFrame, dimension: DataFrame, is_hot: Column, salts: int
+    facts: DataFrame, dimension: DataFrame, is_hot: Column, salt: str, salts: int
 ) -> tuple[DataFrame, DataFrame]:
     # The input partition spreads even identical rows, and is the same in a retried task.
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return facts.withColumn("_salt", own_salt), dimension.withColumn("_salt", every_salt)
+    return facts.withColumn(salt, own_salt), dimension.withColumn(salt, every_salt)
 
 
 def _hot_key_test(rows: DataFrame, keys: list[str], hot_share: float) -> Column | None:

@@ -23,6 +23,15 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of the frames has, in any case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stack(slices: Iterable[DataFrame]) -> DataFrame:
     """Stack slices by column name. Repeats stay, and a column that a slice lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), slices)

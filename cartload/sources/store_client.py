@@ -71,8 +71,11 @@ class StoreClient:
             raise RuntimeError(f"{self.uri}/{key} has changed since it was listed")
         return file
 
+    def create(self, key: str) -> pa.NativeFile:
+        return self._filesystem.open_output_stream(self._prepare(key), compression=None)
+
     def write(self, key: str, content: bytes) -> None:
-        with self._filesystem.open_output_stream(self._prepare(key), compression=None) as file:
+        with self.create(key) as file:
             file.write(content)
 
     def move(self, listed: Entry, target: StoreClient, target_key: str) -> None:

@@ -54,6 +54,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Make every size check fail, so that small inputs take the paths meant for large ones."""
     monkeypatch.setattr(sizing, "ONE_TASK_BYTES", -1)
     monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "NARROW_BROADCAST_ROWS", -1)
     monkeypatch.setattr(object_store, "GLANCE_OBJECTS", 0)
     no_shortcuts = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
