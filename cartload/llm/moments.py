@@ -15,6 +15,10 @@ class Moments(NamedTuple):
     mean: np.ndarray
     covariance: np.ndarray
 
+    def mapped(self, matrix: np.ndarray) -> "Moments":
+        """The moments of the vectors times a matrix."""
+        return Moments(self.rows, self.mean @ matrix, matrix.T @ self.covariance @ matrix)
+
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Lists of ``width`` numbers as the rows of a matrix of doubles."""

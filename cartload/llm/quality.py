@@ -4,6 +4,9 @@ Each class is a Gaussian over transformed statistics of the text. Junk is junk i
 class is far wider than that of good text, which is why each has a covariance of its own. Both are
 shrunk (Friedman, "Regularized discriminant analysis", 1989), so that few examples or a constant
 statistic do no harm.
+
+In a text of a few words, one number or repeated line makes a share extreme. Each statistic is
+therefore measured from its typical value in good text, and damped the shorter the text is.
 """
 
 from __future__ import annotations
@@ -39,13 +42,20 @@ _BYTE_KINDS = [
 _IS_OF_KIND = np.array([[byte in kind for kind in _BYTE_KINDS] for byte in range(256)], np.float64)
 _SHORT_WORD_BYTES = 3
 _SIZES = 2
-STATISTICS = _SIZES + len(_BYTE_KINDS) + 5
+_STATISTICS = _SIZES + len(_BYTE_KINDS) + 5
+# The length at which a text's statistics count half.
+_HALF_TRUST_WORDS = 50
 
 
 def statistics(texts: Sequence[bytes]) -> np.ndarray:
-    """A row per text: sizes as logarithms and shares as arcsines, which evens out their spread."""
-    measured = np.array([_measure(text) for text in texts]).reshape(-1, STATISTICS)
-    return np.hstack([np.log1p(measured[:, :_SIZES]), np.arcsin(np.sqrt(measured[:, _SIZES:]))])
+    """A row per text: its length, its other statistics times its trust, and that trust.
+
+    Sizes are taken as logarithms and shares as arcsines, which evens out their spread.
+    """
+    measured = np.array([_measure(text) for text in texts]).reshape(-1, _STATISTICS)
+    even = np.hstack([np.log1p(measured[:, :_SIZES]), np.arcsin(np.sqrt(measured[:, _SIZES:]))])
+    trust = measured[:, :1] / (measured[:, :1] + _HALF_TRUST_WORDS)
+    return np.hstack([even[:, :1], even[:, 1:] * trust, trust])
 
 
 def _measure(text: bytes) -> list[float]:
@@ -83,6 +93,9 @@ class Gaussian:
 
 @dataclass(frozen=True)
 class QualityModel:
+    """``centring`` maps rows of ``statistics`` to the points that the two classes describe."""
+
+    centring: np.ndarray
     junk: Gaussian
     good: Gaussian
 
@@ -91,7 +104,7 @@ class QualityModel:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        pooling: float = 0.05,
+        pooling: float = 0.1,
         shrinkage: float = 0.1,
         max_examples: int = MAX_EXAMPLES,
         text: str = "text",
@@ -117,7 +130,7 @@ class QualityModel:
         texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
         vector = per_batch(statistics, "array<double>", utf8("text")).alias("vector")
         examples = lookup_narrow(texts, chosen, "id", "inner").select("group", vector)
-        return cls.from_moments(moments_by_group(examples, STATISTICS), pooling, shrinkage)
+        return cls.from_moments(moments_by_group(examples, _STATISTICS + 1), pooling, shrinkage)
 
     @classmethod
     def from_moments(
@@ -125,25 +138,30 @@ class QualityModel:
     ) -> QualityModel:
         rows = np.array([classes[label].rows if label in classes else 0 for label in (0, 1)])
         priors = (rows + 1) / (rows.sum() + 2)
+        centring = np.eye(_STATISTICS + 1, _STATISTICS)
         if not rows.all():
-            return cls(*(Gaussian(np.zeros(STATISTICS), np.eye(STATISTICS), p) for p in priors))
-        junk, good = classes[0], classes[1]
+            alike = np.zeros(_STATISTICS), np.eye(_STATISTICS)
+            return cls(centring, *(Gaussian(*alike, prior) for prior in priors))
+        # Subtracting trust times the typical value is linear, so it can be done on the moments.
+        centring[-1, 1:] = -classes[1].mean[1:-1] / (classes[1].mean[-1] or 1)
+        junk, good = classes[0].mapped(centring), classes[1].mapped(centring)
         shares = rows / rows.sum()
         pooled = shares[0] * junk.covariance + shares[1] * good.covariance
         variances = np.diag(pooled) + shares.prod() * np.square(good.mean - junk.mean)
         # A statistic that never varied gets the same variance in both classes, and so no say.
         overall = np.diag(np.where(variances > 1e-9, variances, 1))
 
-        def shrunk(own: np.ndarray) -> np.ndarray:
-            return (1 - shrinkage) * ((1 - pooling) * own + pooling * pooled) + shrinkage * overall
+        def shrunk(own: Moments, prior: float) -> Gaussian:
+            blended = (1 - pooling) * own.covariance + pooling * pooled
+            return Gaussian(own.mean, (1 - shrinkage) * blended + shrinkage * overall, prior)
 
-        return cls(*(Gaussian(c.mean, shrunk(c.covariance), p) for c, p in zip((junk, good), priors)))
+        return cls(centring, *map(shrunk, (junk, good), priors))
 
     def score(self, text: str = "text") -> Column:
         """The probability that a text is good. A null text scores as an empty one does."""
         return per_batch(self.probabilities, "double", utf8(text))
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
-        points = statistics(texts)
+        points = statistics(texts) @ self.centring
         log_odds = self.good.log_density(points) - self.junk.log_density(points)
         return np.exp(-np.logaddexp(0, -log_odds))
