@@ -43,8 +43,8 @@ def frequent_itemsets(
 
     levels = [singles.withColumn("prefix", no_products)]
     for _ in range(max_size - 1):
-        branches = _branch_out(branches)
-        extended = branches.select("prefix", F.explode("tail").alias("product_id"), "weight")
+        branches = materialize(_branch_out(_spread(branches)))
+        extended = _spread(branches).withColumn("product_id", F.explode("tail"))
         candidates = extended.groupBy("prefix", "product_id")
         counted = candidates.agg(F.sum("weight").alias("basket_count"))
         levels.append(materialize(counted.where(is_frequent)))
@@ -59,14 +59,21 @@ def frequent_itemsets(
     )
 
 
+def _spread(branches: DataFrame) -> DataFrame:
+    """Deal branches out evenly. Spark would go by their size, which is tiny before they expand."""
+    spark = branches.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return branches.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks))
+
+
 def _branch_out(branches: DataFrame) -> DataFrame:
-    """Move each product of a tail in turn to the prefix, leaving the products behind it."""
+    """Move each product of a tail in turn to the prefix, and merge the branches that are equal."""
     moved = branches.select("*", F.posexplode("tail").alias("index", "product_id"))
-    return moved.where(F.col("index") + 1 < F.size("tail")).select(
+    equal = moved.where(F.col("index") + 1 < F.size("tail")).groupBy(
         F.array_append("prefix", F.col("product_id")).alias("prefix"),
         F.slice("tail", F.col("index") + 2, F.size("tail")).alias("tail"),
-        "weight",
     )
+    return equal.agg(F.sum("weight").alias("weight"))
 
 
 def _keep_frequent_tails(branches: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -43,9 +43,10 @@ def product_pairs(
     popularity = members.groupBy("product_id").count().where(F.col("count") >= min_baskets)
     popularity = materialize(popularity)
     eligible = lookup(members, popularity.select("product_id"), "product_id", "left_semi")
-    pairs = _count_pairs(eligible, min_baskets, block_size)
+    pairs = counted = materialize(_count_pairs(eligible, min_baskets, block_size))
     for side in "ab":
-        pairs = pairs.join(popularity.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+        own = popularity.toDF(f"product_{side}", f"baskets_{side}")
+        pairs = lookup(pairs, own, f"product_{side}", "inner", keys_like=counted)
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
     lift = F.col("baskets_both") * float(all_baskets) / expected
     return pairs.select(*_PAIR, "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
