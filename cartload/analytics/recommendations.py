@@ -1,95 +1,108 @@
 """Recommending products that a user has not bought yet.
 
-A product scores by how much more often than usual it is bought with what the user buys, plus its
-general popularity. The best products under that score are found exactly, without scoring every
-user against the whole catalog: only a product linked to one of the user's own, or one of the most
-popular, can be among them.
+Users are grouped by taste (see ``tastes``). A product scores by its share of the purchases in the
+user's group, blended with its share of all purchases. The blend is the one that best predicts
+held-out purchases, so where tastes explain nothing, the result is the best sellers. All users of a
+group share one chart, and a user's products are the first ones on it that are new to them.
 """
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartload.analytics.pairs import product_pairs
+from cartload.analytics.tastes import taste_groups
 from cartload.operators.dedup import top_rows
 from cartload.operators.joins import lookup
 from cartload.operators.ordering import with_rank
-from cartload.runtime.frames import stack
 from cartload.runtime.scratch import materialize
 
-# A link must make its partner this much more likely than usual to count.
-_MIN_PULL = 0.02
-# Imagined baskets without the partner, which discount the links of rarely bought products.
-_DOUBT_BASKETS = 10
-# Chosen on held-out purchases, most of which popularity alone explains.
-_POPULARITY_WEIGHT = 10.0
-_RANKS_PER_ROW = 1000
+_HELD_OUT_ONE_IN = 5
+_BLENDS = [step / 20 for step in range(20)]
+_PLACES_PER_ROW = 1000
 
 
-def recommend_products(items: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
-    """For each user with an item, the ``limit`` best products of the catalog that are new to them.
+@dataclass(frozen=True)
+class Recommender:
+    """What was learned from the order items.
 
-    A user gets fewer only if the catalog has no more. ``rank`` counts from 1 by falling ``score``.
+    Attributes:
+        purchases: The distinct users and catalog products among them.
+        users: Every user with an item: their ``taste`` and how many products they have ``owned``.
+        charts: Each taste's ``score`` and ``place``, from 1, of every product of the catalog.
+        blend: The weight of a group's own purchases against those of all users.
     """
-    catalog = products.select("product_id")
-    sold = lookup(items, catalog, "product_id", "left_semi")
-    purchases = sold.dropna(subset="user_id").groupBy("user_id", "product_id")
-    purchases = materialize(purchases.agg(F.count("*").alias("times")))
-    users = _users(items, purchases)
-    chart = _popularity_chart(purchases, catalog)
-
-    linked = lookup(purchases, _links(sold), "product_id", "inner").select(
-        "user_id",
-        F.col("partner").alias("product_id"),
-        (F.col("times") * F.col("pull")).alias("evidence"),
-    )
-    popular = lookup(_chart_places(users, limit), chart, "place", "inner")
-    candidates = stack([linked, popular, purchases]).groupBy("user_id", "product_id")
-    candidates = candidates.agg(F.sum("evidence").alias("evidence"), F.max("times").alias("times"))
-    unbought = candidates.where(F.isnull("times")).join(users, "user_id").join(chart, "product_id")
-
-    affinity = F.coalesce(F.try_divide("evidence", "all_times"), F.lit(0.0))
-    # Cut short, so that the order in which tasks add up cannot decide between equal products.
-    score = F.round(affinity + _POPULARITY_WEIGHT * F.col("share"), 12).alias("score")
-    scored = unbought.select("user_id", "product_id", score)
-    best = top_rows(scored, ["user_id"], [F.desc("score"), "product_id"], limit, "rank")
-    return best.select("user_id", "rank", "product_id", "score")
-
-
-def _users(items: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Every user, with the number of catalog products ``owned`` and of ``all_times`` bought."""
-    buyers = purchases.groupBy("user_id").agg(
-        F.count("*").alias("owned"), F.sum("times").alias("all_times")
-    )
-    everyone = items.select("user_id").dropna().distinct()
-    return materialize(everyone.join(buyers, "user_id", "left").fillna(0))
-
-
-def _links(sold: DataFrame) -> DataFrame:
-    """For each product, by how much it raises a ``partner``'s chance of being in the basket."""
-    directions = []
-    for own, other in ("ab", "ba"):
-        baskets, shared = F.col(f"baskets_{own}"), F.col("baskets_both")
-        usual_chance = shared / baskets / F.col("lift")
-        pull = shared / (baskets + _DOUBT_BASKETS) - usual_chance
-        product = F.col(f"product_{own}").alias("product_id")
-        partner = F.col(f"product_{other}").alias("partner")
-        directions.append(F.struct(product, partner, pull.alias("pull")))
-    links = product_pairs(sold).select(F.inline(F.array(*directions)))
-    return materialize(links.where(F.col("pull") >= _MIN_PULL))
-
-
-def _popularity_chart(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every product's ``share`` of all purchases, and its ``place`` by that."""
-    (total,) = purchases.agg(F.sum("times")).first()
-    shares = purchases.groupBy("product_id").agg((F.sum("times") / (total or 1)).alias("share"))
-    shares = catalog.join(shares, "product_id", "left").fillna(0)
-    return materialize(with_rank(shares, [F.desc("share"), "product_id"], "place"))
-
-
-def _chart_places(users: DataFrame, limit: int) -> DataFrame:
-    """The top places of the chart that are sure to hold ``limit`` products new to each user."""
+
+    purchases: DataFrame
+    users: DataFrame
+    charts: DataFrame
+    blend: float
+
+    @classmethod
+    def fit(cls, items: DataFrame, products: DataFrame, groups: int = 16) -> Recommender:
+        catalog = products.select("product_id")
+        sold = lookup(items, catalog, "product_id", "left_semi").select("user_id", "product_id")
+        held_out = F.pmod(F.xxhash64("user_id", "product_id"), _HELD_OUT_ONE_IN) == 0
+        purchases = materialize(sold.dropna().distinct().withColumn("held_out", held_out))
+        tastes = taste_groups(purchases.where(~F.col("held_out")), groups)
+        owned = purchases.groupBy("user_id").agg(F.count("*").alias("owned"))
+        users = items.select("user_id").dropna().distinct()
+        users = users.join(owned, "user_id", "left").join(tastes, "user_id", "left")
+        # Users whose taste is unknown form one more group.
+        users = materialize(users.fillna({"owned": 0, "taste": groups}))
+
+        sales = lookup(purchases, users, "user_id", "inner").groupBy("taste", "product_id")
+        sales = sales.agg(F.count("*").alias("buyers"), F.count_if("held_out").alias("held_out"))
+        cells = catalog.withColumn("taste", F.explode(F.lit(list(range(groups + 1)))))
+        cells = materialize(cells.join(sales, ["taste", "product_id"], "left").fillna(0))
+        blend = _best_blend(_with_shares(cells, F.col("buyers") - F.col("held_out")))
+        return cls(purchases, users, _charts(_with_shares(cells, F.col("buyers")), blend), blend)
+
+    def recommend(self, limit: int = 10) -> DataFrame:
+        """For each user, the ``limit`` best products that are new to them.
+
+        A user gets fewer only if the catalog has no more. ``rank`` counts from 1 by falling ``score``.
+        """
+        offers = lookup(_top_places(self.users, limit), self.charts, ["taste", "place"], "inner")
+        unbought = offers.join(self.purchases, ["user_id", "product_id"], "left_anti")
+        best = top_rows(unbought, ["user_id"], ["place"], limit, "rank")
+        return best.select("user_id", "rank", "product_id", "score")
+
+
+def _with_shares(cells: DataFrame, buyers: Column) -> DataFrame:
+    """Add each product's share of the ``buyers`` in its group, and of those in all groups."""
+    counted = cells.withColumn("counted", buyers)
+    groups = counted.groupBy("taste").agg(F.sum("counted"), F.count("*")).collect()
+    totals, products = [total for _, total, _ in sorted(groups)], groups[0][2] if groups else 1
+    # One more buyer for every product leaves none of them impossible.
+    overall = (F.sum("counted").over(Window.partitionBy("product_id")) + 1) / (sum(totals) + products)
+    in_group = F.try_divide("counted", F.get(F.lit([*totals, 0]), "taste"))
+    return counted.withColumns({"overall": overall, "in_group": F.coalesce(in_group, overall)})
+
+
+def _score(blend: float) -> Column:
+    return blend * F.col("in_group") + (1 - blend) * F.col("overall")
+
+
+def _best_blend(shares: DataFrame) -> float:
+    likelihoods = shares.agg(*(F.sum(F.col("held_out") * F.log(_score(b))) for b in _BLENDS)).first()
+    return max(zip(_BLENDS, likelihoods), key=lambda tried: tried[1] or 0)[0]
+
+
+def _charts(shares: DataFrame, blend: float) -> DataFrame:
+    scored = materialize(shares.select("taste", "product_id", _score(blend).alias("score")))
+    ranked = with_rank(scored, ["taste", F.desc("score"), "product_id"], "place")
+    # The charts follow each other in the ranking, and each is as long as the catalog.
+    length = scored.where(F.col("taste") == 0).count()
+    return materialize(ranked.withColumn("place", F.col("place") - F.col("taste").cast("long") * length))
+
+
+def _top_places(users: DataFrame, limit: int) -> DataFrame:
+    """The top places of a chart that are sure to hold ``limit`` products new to each user."""
     last = F.col("owned") + limit
     # Listed in runs, as one array for the guest account could be as long as the catalog.
-    runs = users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
-    run = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, last))
-    return runs.select("user_id", F.explode(run).alias("place"))
+    runs = users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+    run = F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, last))
+    return runs.select("user_id", "taste", F.explode(run).alias("place"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartload.analytics import customers, itemsets, pairs, sales
 from cartload.analytics.departments import suggest_departments
-from cartload.analytics.recommendations import recommend_products
+from cartload.analytics.recommendations import Recommender
 from cartload.analytics.reorders import score_reorders
 from cartload.analytics.segments import segment_users
 from cartload.plans.sandbox import Sandbox
@@ -87,4 +87,4 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, ten ranked products that they have not bought yet."""
     data = Dataset(spark, data_dir)
-    return recommend_products(data.curated(ORDER_ITEMS), data.curated(PRODUCTS))
+    return Recommender.fit(data.curated(ORDER_ITEMS), data.curated(PRODUCTS)).recommend()

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cartload.analytics.recommendations import recommend_products
+from cartload.analytics.recommendations import Recommender
 from cartload.analytics.reorders import score_reorders
 from cartload.analytics.segments import segment_users
 from cartload.plans import insights
@@ -125,7 +125,7 @@ def foreseen_purchases(items, products) -> tuple[int, int]:
     """How many later purchases the recommendations foresee, and how many the best sellers do."""
     earlier = items.where(F.col("date") < CUTOFF)
     owned, bought_later = by_user(earlier), by_user(items.where(F.col("date") >= CUTOFF))
-    recommended = by_user(recommend_products(earlier, products))
+    recommended = by_user(Recommender.fit(earlier, products).recommend())
     chart = [p for p, _ in Counter(row.product_id for row in earlier.collect()).most_common()]
     best_sellers = {user: {*[p for p in chart if p not in owned[user]][:10]} for user in owned}
     return tuple(
@@ -169,8 +169,9 @@ def test_users_get_ten_unbought_products_or_all_that_are_left(spark, awkward_dat
 def test_the_short_list_is_the_top_of_the_whole_ranking(spark, small_data):
     data = Dataset(spark, small_data)
     items, products = data.curated(ORDER_ITEMS), data.curated(PRODUCTS)
-    whole = recommend_products(items, products, limit=products.count())
-    assert_rows(recommend_products(items, products, limit=3), whole.where("rank <= 3").collect())
+    model = Recommender.fit(items, products)
+    whole = model.recommend(limit=products.count())
+    assert_rows(model.recommend(limit=3), whole.where("rank <= 3").collect())
 
 
 @pytest.mark.parametrize(
