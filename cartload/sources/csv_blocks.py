@@ -1,11 +1,15 @@
 """Cutting CSV files into blocks of whole records, so that many tasks can share one large file.
 
 A line break ends a record only outside quotes, and a task that starts in the middle of a file
-cannot see whether it is inside them. So each task first measures its piece for both cases. A
-running count of quotes over the pieces then tells which case holds, where each block starts and
-how many records precede it (Ge et al., "Speculative Distributed CSV Data Parsing for Big Data
-Analytics", 2019, the two-pass approach). Files of a single piece skip all this. Larger ones must
-be quoted correctly, since one stray quote would invert the count for the rest of the file.
+cannot see whether it is inside them. So each task first measures its piece for both cases, and
+notes what the piece does to that state. Chaining these notes then tells which case holds, where
+each block starts and how many records precede it (Ge et al., "Speculative Distributed CSV Data
+Parsing for Big Data Analytics", 2019, the two-pass approach). Files of a single piece skip this.
+
+The state is that of ``functions.csv_text``, so the records are the same wherever a file is cut. It
+only changes at a run of an odd number of quotes. Such a run ends a quoted field, and outside of
+one, it starts one if it stands at a field's start and another such run follows. Otherwise it is
+just text, as in ``12" pizza``.
 """
 
 import codecs
@@ -24,11 +28,13 @@ from cartload.sources.store_client import StoreClient
 
 BLOCK_BYTES = 16 * 2**20
 
+_MAX_BLOCK_BYTES = 2**30
 _HEAD_BYTES = 4096
+_MAX_HEAD_BYTES = 2**24
 _HEADER = re.compile(
     rb'(?:\r?\n)*+((?:[^"\r\n]++|(?<![^,\n])"(?:[^"]++|"")*+"?|"|\r(?!\n))*+)(\r?\n)?'
 )
-_QUOTE, _CR, _LF = b'"\r\n'
+_QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 
 
 def read_headers(files: Listing) -> DataFrame:
@@ -68,15 +74,26 @@ def _align_to_records(pieces: DataFrame, client: StoreClient, piece_bytes: int)
         pieces,
         partial(_measure_piece, client, piece_bytes),
         ["object_key", "size_bytes", "piece"],
-        "quotes bigint, first_starts array<bigint>, record_counts array<bigint>",
+        "odd_runs bigint, resets boolean, flips int, "
+        "first_starts array<bigint>, record_counts array<bigint>",
     )
     in_file = Window.partitionBy("object_key").orderBy("piece")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    inside_quotes = (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).cast("int")
-    resolved = measured.select(
+    last_run = F.max(F.when(F.col("odd_runs") > 0, F.col("piece")))
+    chained = measured.withColumns(
+        {
+            "flipped": F.coalesce(F.sum("flips").over(earlier), F.lit(0)),
+            "last_run": last_run.over(Window.partitionBy("object_key")),
+        }
+    )
+    # What happened before a piece that resets the state no longer counts.
+    forgotten = F.max(F.when(F.col("resets"), F.col("flipped"))).over(earlier)
+    starts_inside = (F.col("flipped") - F.coalesce(forgotten, F.lit(0))) % 2
+    case = starts_inside + F.when(F.col("last_run") > F.col("piece"), 0).otherwise(2)
+    resolved = chained.withColumn("case", case.cast("int")).select(
         *pieces.columns,
-        F.get("first_starts", inside_quotes).alias("start"),
-        F.get("record_counts", inside_quotes).alias("records"),
+        F.get("first_starts", "case").alias("start"),
+        F.get("record_counts", "case").alias("records"),
     )
     return resolved.where(F.col("records") > 0).select(
         *pieces.columns,
@@ -93,7 +110,7 @@ def _find_header(file: pa.NativeFile) -> tuple[bytes, int]:
         head = file.read_at(min(length, file.size()), 0)
         skipped = len(codecs.BOM_UTF8) if head.startswith(codecs.BOM_UTF8) else 0
         found = _HEADER.match(head[skipped:])
-        if found[2] or length >= file.size():
+        if found[2] or length >= min(file.size(), _MAX_HEAD_BYTES):
             return found[1], skipped + found.end()
         length *= 4
 
@@ -101,26 +118,48 @@ def _find_header(file: pa.NativeFile) -> tuple[bytes, int]:
 def _measure_piece(
     client: StoreClient, piece_bytes: int, key: str, size: int, piece: int
 ) -> Iterator[tuple]:
-    """Count a piece's quotes, and the records that start behind its line breaks.
+    """Say what a piece does to the state, and count the records that start behind its line breaks.
 
-    The lists hold the answer for a piece that begins outside quotes, then for one inside.
+    The lists hold the answers for a piece that begins outside quotes and for one that begins
+    inside, and then both again for the case that no later piece can close a quote.
     """
     with client.open(key, size) as file:
         start = max(piece * piece_bytes, _find_header(file)[1] - 1)
         length = max(min((piece + 1) * piece_bytes, size) - start, 0)
-        # Two bytes of the next piece show whether the line behind the last break is empty.
-        text = np.frombuffer(file.read_at(min(length + 2, size - start), start) + b"\n\n", np.uint8)
-    quotes = np.flatnonzero(text[:length] == _QUOTE)
-    lines = np.flatnonzero(text[:length] == _LF) + 1
-    crlf_follows = (text[lines] == _CR) & (text[lines + 1] == _LF) & (start + lines + 1 < size)
+        text = np.frombuffer(_read_with_margins(file, start, start + length), np.uint8)
+    edges = np.flatnonzero(np.diff(text == _QUOTE, prepend=False))
+    runs = edges[::2][(edges[1::2] - edges[::2]) % 2 == 1]
+    # A run belongs to the piece in which it begins.
+    runs = runs[(runs > 0) & (runs <= length)]
+    # A run at a field's start flips the state. After any other, the state is 'outside'.
+    at_field_start = np.isin(text[runs - 1], [_COMMA, _LF])
+    last_reset = np.maximum.accumulate(np.r_[0, np.where(at_field_start, 0, np.arange(len(runs)) + 1)])
+    flipped = (np.arange(len(runs) + 1) - last_reset) % 2 == 1
+
+    lines = np.flatnonzero(text[1 : length + 1] == _LF) + 2
+    crlf_follows = (text[lines] == _CR) & (text[lines + 1] == _LF) & (start + lines < size)
     lines = lines[(text[lines] != _LF) & ~crlf_follows]
-    odd_quotes_before = np.searchsorted(quotes, lines) % 2 == 1
-    cases = lines[~odd_quotes_before], lines[odd_quotes_before]
-    first_starts = [start + int(case[0]) if len(case) else None for case in cases]
-    yield len(quotes), first_starts, [len(case) for case in cases]
+    runs_before = np.searchsorted(runs, lines)
+    quoted = [flipped[runs_before], (flipped ^ (last_reset == 0))[runs_before]]
+    quoted += [inside & (runs_before < len(runs)) for inside in quoted]
+    cases = [lines[~inside] for inside in quoted]
+    first_starts = [start - 1 + int(case[0]) if len(case) else None for case in cases]
+    yield len(runs), bool(last_reset[-1]), int(flipped[-1]), first_starts, list(map(len, cases))
+
+
+def _read_with_margins(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """A piece, the byte before it, and enough behind it to see how its last line or quotes end."""
+    first, margin = max(start - 1, 0), 2
+    while True:
+        text = file.read_at(min(end + margin, file.size()) - first, first)
+        if end + margin >= file.size() or text[end - first :].strip(b'"'):
+            return (b"" if start else b"\n") + text + b"\n\n"
+        margin *= 16
 
 
 def _read_block(client: StoreClient, key: str, size: int, start: int, end: int) -> Iterator[tuple]:
+    if end - start > _MAX_BLOCK_BYTES:
+        raise ValueError(f"{key} has a record of about a gigabyte, soon after byte {start}")
     with client.open(key, size) as file:
         header, body_start = _find_header(file)
         start = max(start, body_start)
