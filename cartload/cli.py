@@ -4,27 +4,34 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartload.errors import CartloadError
+from cartload.errors import CartloadError, InputRefusedError
 from cartload.jobs.archive import archive_files
+from cartload.jobs.compaction import ROWS_PER_FILE, compact
+from cartload.jobs.drops import load_with_ledger, refresh_landing_zone, require_none_refused
+from cartload.jobs.fixed_names import FixedNameRefresh
+from cartload.jobs.gated import gated_upsert
 from cartload.jobs.intake import Zones
-from cartload.jobs.landing import rebuild_from_archive, refresh_landing_zone
-from cartload.jobs.load import full_load, incremental_load
+from cartload.jobs.landing import load_new_uploads, rebuild_from_archive
+from cartload.jobs.load import LoadResult, full_load, incremental_load
 from cartload.jobs.refresh import refresh
 from cartload.jobs.reports import register_tables, run_query, validate_tables
+from cartload.jobs.retention import delete_inactive_users
+from cartload.jobs.rollback import withdraw_delivery
 from cartload.jobs.run_log import refresh_each_delivery
 from cartload.jobs.workbooks import load_workbooks, workbooks_to_csv
+from cartload.operators.effects import withdrawal_effects
 from cartload.operators.landing import readiness
 from cartload.plans.index import named_queries
 from cartload.runtime.scratch import discard_scratch
 from cartload.session import build_session
 from cartload.sources.catalog import Database
-from cartload.sources.dataset import delivered_schema
+from cartload.sources.dataset import SCHEMAS, delivered_schema
 from cartload.sources.object_store import ObjectStore
 from cartload.sources.table import Table
 from cartload.sources.workbooks import Workbooks
@@ -32,6 +39,10 @@ from cartload.specs import SHOP_TABLES
 from cartload.streaming import drain, follow
 from cartload.streaming.files import FileIngest
 from cartload.streaming.ingest import upsert_rows
+from cartload.streaming.notices import refresh_on_notices
+
+# Besides 0 for success and argparse's 2 for a wrong command line.
+FAILED, REFUSED_SOME = 1, 3
 
 _SPECS = {spec.name: spec for spec in SHOP_TABLES}
 
@@ -46,6 +57,10 @@ _ARGUMENTS = {
     "archive": {"help": "the folder that handled files are moved to"},
     "checkpoint": {"help": "the folder in which the stream records its progress"},
     "rows": {"help": "a folder that Parquet files of delivered rows arrive in"},
+    "notices": {"help": "a folder that Parquet files of upload notices arrive in"},
+    "ledger": {"help": "the location of the table of faults"},
+    "delivery": {"type": int, "help": "the delivery_id"},
+    "cutoff": {"type": date.fromisoformat, "help": "users who last ordered before this day go"},
     "text": {"help": "SQL over the tables products, orders and order_items"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "dataset": {"help": "the folder of a recorded dataset"},
@@ -54,6 +69,17 @@ _ARGUMENTS = {
     "--database": {"default": "shop", "help": "the database to register the tables in"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the UTC time that names the run"},
     "--typed": {"action": "store_true", "help": "clean the values and give them their types"},
+    "--gate": {
+        "action": "append",
+        "default": [],
+        "choices": [f"{spec.name}.{name}" for spec in SHOP_TABLES for name in spec.columns],
+        "metavar": "TABLE.COLUMN",
+        "help": "refuse deliveries with a null in this column too; may be repeated",
+    },
+    "--evolve": {"action": "store_true", "help": "add the files' new columns to the table"},
+    "--revocable": {"action": "store_true", "help": "keep what it takes to withdraw a delivery"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "a past moment, in UTC"},
+    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the most that a file holds"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
 
@@ -63,25 +89,45 @@ Job = Callable[[SparkSession, Arguments], DataFrame | None]
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace a table with the newest row per key of some deliveries."""
-    return full_load(spark, _SPECS[args.table], args.source, args.target, typed=args.typed).verdicts
+    spec, gated = _SPECS[args.table], _gates(args)[args.table]
+    return _verdicts(full_load(spark, spec, args.source, args.target, typed=args.typed, gated=gated))
 
 
 def _upsert(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge deliveries into an existing table."""
-    spec = _SPECS[args.table]
-    return incremental_load(spark, spec, args.source, args.target, typed=args.typed).verdicts
+    options = {name: getattr(args, name) for name in ("typed", "evolve", "revocable")}
+    spec, gated = _SPECS[args.table], _gates(args)[args.table]
+    return _verdicts(incremental_load(spark, spec, args.source, args.target, gated=gated, **options))
+
+
+def _upsert_all(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge new deliveries into all three tables behind null gates, and keep every verdict."""
+    return gated_upsert(spark, args.raw, args.tables, _gates(args))
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Undo one delivery that was merged with --revocable, and keep all others."""
+    spec, table = _SPECS[args.table], Table(spark, args.target)
+    before = table.read()
+    after = table.read(withdraw_delivery(table, spec, args.delivery))
+    return withdrawal_effects(before, after, spec.key).where("effect != 'unchanged'")
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load, catalog and validate all deliveries, then archive them."""
-    zones = Zones(args.raw, args.tables, args.results, args.archive)
-    return refresh(spark, zones, args.database, args.run_time, typed=args.typed)
+    return refresh(spark, _zones(args), args.database, args.run_time, typed=args.typed, strict=True)
 
 
 def _refresh_each(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load one delivery after another, and log each run."""
-    zones = Zones(args.raw, args.tables, args.results, args.archive)
-    return refresh_each_delivery(spark, zones, args.run_time).orderBy("delivery_id")
+    return refresh_each_delivery(spark, _zones(args), args.run_time).orderBy("delivery_id")
+
+
+def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace the tables whenever their three files are uploaded again."""
+    job = FixedNameRefresh(spark, _zones(args))
+    _run(job.watch(), args)
+    return job.log.read().orderBy(F.desc("run"))
 
 
 def _readiness(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -91,8 +137,37 @@ def _readiness(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _land(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check, merge and archive the complete drop folders."""
+    store, ledger = ObjectStore(spark, args.store), f"{args.tables}/_faults"
+    done = refresh_landing_zone(store, args.tables, args.archive, args.prefix, args.run_time, ledger)
+    return require_none_refused(done, done)
+
+
+def _load_drops(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the sound drop folders without moving them, and record every fault of the others."""
     store = ObjectStore(spark, args.store)
-    return refresh_landing_zone(store, args.tables, args.archive, args.prefix, args.run_time)
+    return load_with_ledger(store, args.tables, args.ledger, args.prefix, args.run_time)
+
+
+def _load_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply a table's files that are new since the last run, as one dated version."""
+    files, spec = ObjectStore(spark, args.store).list(args.prefix), _SPECS[args.table]
+    return _verdicts(load_new_uploads(files, spec, args.target, args.run_time, evolve=args.evolve))
+
+
+def _read(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read a stored table, as it is or as it was."""
+    table = Table(spark, args.target)
+    return table.read(args.as_of and table.version_at(args.as_of))
+
+
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge a table's small files."""
+    return compact(Table(spark, args.target), args.rows_per_file)
+
+
+def _delete_inactive(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Delete the users who have not ordered since a day, with their orders and items."""
+    return delete_inactive_users(spark, args.tables, args.cutoff)
 
 
 def _archive(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -104,7 +179,7 @@ def _archive(spark: SparkSession, args: Arguments) -> DataFrame:
 def _rebuild(spark: SparkSession, args: Arguments) -> DataFrame:
     """Recover a table from the archived drop folders."""
     archived = ObjectStore(spark, args.archive).list()
-    return rebuild_from_archive(archived, _SPECS[args.table], args.target).verdicts
+    return _verdicts(rebuild_from_archive(archived, _SPECS[args.table], args.target))
 
 
 def _convert_workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -115,7 +190,7 @@ def _convert_workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
 def _load_workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
     """Deliver workbooks as CSV and replace a table with them."""
     workbooks = _workbooks(spark, args.store)
-    return load_workbooks(workbooks, _SPECS[args.table], args.raw, args.target).verdicts
+    return _verdicts(load_workbooks(workbooks, _SPECS[args.table], args.raw, args.target))
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -133,10 +208,14 @@ def _stream_files(spark: SparkSession, args: Arguments) -> None:
     store, table = ObjectStore(spark, args.store), Table(spark, args.target)
     refusals = Table(spark, f"{table.location}_refused_files")
     files = FileIngest(store, args.prefix, _SPECS[args.table], table, refusals, args.archive)
-    drain(files.stream(), args.checkpoint)
-    files.sweep()
-    if args.interval:
-        _run(files.stream(), args)
+    _run(files.stream(), args)
+
+
+def _stream_notices(spark: SparkSession, args: Arguments) -> None:
+    """Load, catalog and archive each drop folder as soon as upload notices find it complete."""
+    notices = spark.readStream.schema(SCHEMAS["upload_events"]).parquet(args.notices)
+    places = ObjectStore(spark, args.store), args.tables, args.archive
+    _run(refresh_on_notices(notices, *places, args.database, args.prefix), args)
 
 
 def _stream_rows(spark: SparkSession, args: Arguments) -> None:
@@ -152,19 +231,31 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 _JOBS: dict[str, tuple[Job, str]] = {
-    "load": (_load, "table source target --typed"),
-    "upsert": (_upsert, "table source target --typed"),
+    "load": (_load, "table source target --typed --gate"),
+    "upsert": (_upsert, "table source target --typed --gate --evolve --revocable"),
+    "upsert-all": (_upsert_all, "raw tables --gate"),
+    "withdraw": (_withdraw, "table target delivery"),
     "refresh": (_refresh, "raw tables results archive --database --run-time --typed"),
     "refresh-each": (_refresh_each, "raw tables results archive --run-time"),
+    "watch": (_watch, "raw tables results archive checkpoint --interval"),
     "readiness": (_readiness, "store --prefix"),
     "land": (_land, "store tables archive --prefix --run-time"),
+    "load-drops": (_load_drops, "store tables ledger --prefix --run-time"),
+    "load-uploads": (_load_uploads, "table store target --prefix --run-time --evolve"),
     "archive": (_archive, "store --prefix --archive-prefix --run-time"),
     "rebuild": (_rebuild, "table archive target"),
     "convert-workbooks": (_convert_workbooks, "table store raw"),
     "load-workbooks": (_load_workbooks, "table store raw target"),
+    "read": (_read, "target --as-of"),
+    "compact": (_compact, "target --rows-per-file"),
+    "delete-inactive": (_delete_inactive, "tables cutoff"),
     "sql": (_sql, "tables results text --database"),
     "validate": (_validate, "tables results --database"),
     "stream-files": (_stream_files, "table store target archive checkpoint --prefix --interval"),
+    "stream-notices": (
+        _stream_notices,
+        "notices store tables archive checkpoint --prefix --database --interval",
+    ),
     "stream-rows": (_stream_rows, "table rows target checkpoint --interval"),
     "query": (_query, "name dataset"),
 }
@@ -180,9 +271,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         if (report := args.job(spark, args)) is not None:
             _present(report, args)
         return 0
+    except InputRefusedError as refusal:
+        _present(refusal.report, args)
+        print(refusal, file=sys.stderr)
+        return REFUSED_SOME
     except (CartloadError, FileNotFoundError) as failure:
         print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
-        return 1
+        return FAILED
     finally:
         discard_scratch(spark)
 
@@ -208,6 +303,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _zones(args: Arguments) -> Zones:
+    return Zones(args.raw, args.tables, args.results, args.archive)
+
+
+def _gates(args: Arguments) -> dict[str, list[str]]:
+    gates = [gate.split(".") for gate in args.gate]
+    return {name: [column for table, column in gates if table == name] for name in _SPECS}
+
+
+def _verdicts(result: LoadResult) -> DataFrame:
+    if refused := result.verdicts.where(F.isnotnull("fault")).count():
+        raise InputRefusedError(f"Refused: {refused}", result.verdicts)
+    return result.verdicts
+
+
 def _workbooks(spark: SparkSession, location: str) -> Workbooks:
     files = ObjectStore(spark, location).list()
     return Workbooks(files.where(F.col("object_key").endswith(".xlsx")))

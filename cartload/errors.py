@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 
 class CartloadError(Exception):
     """Base class of every failure that the jobs raise on purpose."""
@@ -27,6 +29,18 @@ class NullsFoundError(CartloadError):
         super().__init__(f"{self.PREFIX}{column}")
 
 
+class UnreadableFileError(CartloadError):
+    """A delivered file is damaged, or of a kind that cannot be read."""
+
+
+class InputRefusedError(CartloadError):
+    """A job finished, but refused some of its input. ``report`` is what it would have returned."""
+
+    def __init__(self, message: str, report: DataFrame):
+        self.report = report
+        super().__init__(message)
+
+
 class SchemaMismatchError(CartloadError):
     """A batch has columns or types that its table does not."""
 
@@ -35,6 +49,10 @@ class RepeatedKeyError(CartloadError):
     """A batch offers several rows for one key, so a merge could not choose between them."""
 
 
+class TooManyPartitionsError(CartloadError):
+    """A batch has so many values in its partition column that it cannot be what it claims to be."""
+
+
 class TableNotFoundError(CartloadError):
     """No table, or no such version of it, is stored at the location."""
 

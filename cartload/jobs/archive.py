@@ -1,23 +1,23 @@
 """Moving handled raw files into an archive folder that is named after the run."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartload.errors import RunInProgressError
 from cartload.functions.object_keys import without_prefix
+from cartload.runtime.clock import utc
 from cartload.runtime.folder import Folder
+from cartload.runtime.frames import empty_frame
 from cartload.sources.object_store import ObjectStore
 from cartload.sources.table import Table
 
 
 def run_stamp(run_time: datetime | None = None) -> str:
     """The name of a run: its UTC time, by default the present. A time without zone is UTC."""
-    run_time = run_time or datetime.now(UTC)
-    if run_time.tzinfo:
-        run_time = run_time.astimezone(UTC)
-    return f"{run_time:%Y-%m-%d_%H-%M-%S}"
+    return f"{utc(run_time):%Y-%m-%d_%H-%M-%S}"
 
 
 class Archive:
@@ -36,6 +36,8 @@ class Archive:
         self._target = ObjectStore(self._spark, location)
         if f"{self._target.uri}/".startswith(f"{source.uri}/{source_prefix}"):
             raise ValueError("The archive must lie outside the files that it archives")
+        if not source.client.shares_file_system(self._target.client):
+            raise ValueError("The archive must be on the file system of the files that it archives")
         self._journal = Folder(self._spark, f"{self._target.uri}/_runs/{job}")
 
     def unfinished_run(self) -> str | None:
@@ -46,9 +48,19 @@ class Archive:
         run = self._journal.read(_started(number))
         return run if self.is_planned(run) and not self._journal.has(self._done(run)) else None
 
-    def finish_interrupted_run(self) -> None:
+    def finish_interrupted_run(self) -> str | None:
+        """Finish the unfinished run, if there is one, and return its name."""
         if run := self.unfinished_run():
             self.finish(run)
+        return run
+
+    def moved_keys(self) -> DataFrame:
+        """The ``object_key`` that each file in any of this job's manifests had in the source."""
+        columns, manifests = StructType().add("object_key", "string"), "*/data/*"
+        if not self._journal.has_match(manifests):
+            return empty_frame(self._spark, columns)
+        reader = self._spark.read.schema(columns).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self._journal.uri}/{manifests}")
 
     def is_planned(self, run: str) -> bool:
         return self._manifest(run).exists()

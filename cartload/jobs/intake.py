@@ -1,21 +1,40 @@
 """What the workflows find in the raw zone, and whether each delivery can be loaded."""
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from cartload.jobs.load import screen_deliveries
-from cartload.operators.screening import Screening
-from cartload.runtime.frames import stack_tables
+from cartload.jobs.inspection import Inspection, fingerprint
+from cartload.runtime.clock import utc
+from cartload.runtime.frames import literal_frame
 from cartload.runtime.threads import map_concurrently
 from cartload.sources.csv_export import text_schema
-from cartload.sources.deliveries import data_files, list_deliveries
-from cartload.sources.table import Table
+from cartload.sources.deliveries import DeliveredFile
+from cartload.sources.table import Table, Version
 from cartload.specs import SHOP_TABLES, TableSpec
 
 WAITING, FAILED, SUCCEEDED = "waiting", "failed", "succeeded"
 
+_REFUSAL_COLUMNS = """
+    table_name string, delivery_id bigint, fault string, message string, null_rows bigint,
+    uploads string, run_at timestamp_ntz
+"""
+
+
+def shop_table(spark: SparkSession, tables: str, spec: TableSpec) -> Table:
+    """One of the three tables under ``tables``, which starts out empty and as text."""
+    table = Table(spark, f"{tables}/{spec.name}")
+    create_text_table(table, spec)
+    return table
+
+
+def create_text_table(table: Table, spec: TableSpec) -> Version:
+    """The table's current version, which is a new and empty one of text if there was none."""
+    return table.create_if_missing(text_schema(spec.columns), spec.partition_by)
+
 
 @dataclass(frozen=True)
 class Zones:
@@ -27,47 +46,60 @@ class Zones:
     archive: str
 
     def table(self, spark: SparkSession, spec: TableSpec) -> Table:
-        """A table of text in the tables zone, which starts out empty."""
-        table = Table(spark, f"{self.tables}/{spec.name}")
-        table.create_if_missing(text_schema(spec.columns), spec.partition_by)
-        return table
+        return shop_table(spark, self.tables, spec)
+
+    def refusals(self, spark: SparkSession) -> Table:
+        """Every table of a delivery that a workflow has refused, once per upload."""
+        return Table(spark, f"{self.results}/refusals")
+
+
+class Outcome(NamedTuple):
+    """What loading a delivery's tables in order comes to. ``sound_tables`` precede the error."""
+
+    delivery_id: int
+    status: str
+    error: str | None
+    sound_tables: int
 
 
 class Intake:
-    """The deliveries under ``raw`` at one moment, screened table by table.
-
-    Attributes:
-        files: The listed files, with their ``delivery_id`` and ``table_name``.
-        rows: By table name, the rows of the deliveries that are sound in that table.
-        verdicts: The verdict on each table of each delivery.
-    """
-
-    def __init__(self, spark: SparkSession, raw: str, typed: bool = False):
-        listing = list_deliveries(spark, raw)
-
-        def screen(spec: TableSpec) -> tuple[DataFrame, Screening]:
-            rows, screening = screen_deliveries(data_files(listing, spec), spec, typed)
-            screening.report()
-            return rows, screening
-
-        screened = map_concurrently(spark, screen, SHOP_TABLES)
-        self.files = listing.objects.dropna(subset="table_name")
-        self.rows = {screening.spec.name: rows for rows, screening in screened}
-        self.verdicts = stack_tables({s.spec.name: s.verdicts for _, s in screened})
-
-    def outcomes(self) -> DataFrame:
-        """What loading each delivery's tables in order would come to.
-
-        That is its ``status``, its ``error``, and the number of ``sound_tables`` before the error.
-        A delivery that lacks rows for a table is waiting and loads nothing.
-        """
-        step = F.array_position(F.lit([spec.name for spec in SHOP_TABLES]), F.col("table_name")) - 1
-        failed_step = F.when(F.isnotnull("fault"), step)
-        complete = F.count_if(F.col("row_count") > 0) == len(SHOP_TABLES)
-        status = F.when(~complete, WAITING).when(F.count("fault") > 0, FAILED).otherwise(SUCCEEDED)
-        sound_tables = F.coalesce(F.min(failed_step), F.lit(len(SHOP_TABLES)))
-        return self.verdicts.groupBy("delivery_id").agg(
-            status.alias("status"),
-            F.when(complete, F.min_by("message", failed_step)).alias("error"),
-            F.when(complete, sound_tables).otherwise(0).alias("sound_tables"),
+    """Delivered files of all three tables, with an ``Inspection`` of each in load order."""
+
+    def __init__(self, spark: SparkSession, files: Sequence[DeliveredFile], typed: bool = False):
+        self._files = files
+        self.inspections = map_concurrently(
+            spark, lambda spec: Inspection(spark, spec, files, typed), SHOP_TABLES
         )
+
+    def files(self, deliveries: Collection[int]) -> list[DeliveredFile]:
+        return [file for file in self._files if file.delivery_id in deliveries]
+
+    def outcomes(self) -> list[Outcome]:
+        """In ascending order. A delivery that lacks rows for a table is waiting and loads nothing."""
+        return [self._outcome(number) for number in sorted({f.delivery_id for f in self._files})]
+
+    def record_refusals(self, refusals: Table, run_time: datetime | None) -> None:
+        """Add the refusals that the table does not hold yet."""
+        entries = [
+            (each.spec.name, v.delivery_id, v.fault, v.message, v.counts["null_rows"])
+            + (fingerprint(v.files), utc(run_time))
+            for each in self.inspections
+            for v in each.refused
+        ]
+        if not entries:
+            return
+        rows = literal_frame(refusals.spark, entries, _REFUSAL_COLUMNS)
+        refusals.create_if_missing(rows.schema)
+        unrecorded = rows.join(refusals.read(), "uploads", "left_anti")
+        if not unrecorded.isEmpty():
+            refusals.append(unrecorded.coalesce(1))
+
+    def _outcome(self, number: int) -> Outcome:
+        verdicts = [each.verdicts.get(number) for each in self.inspections]
+        # A file that cannot be read has arrived, so there is no point in waiting for its rows.
+        if not all(v and (v.counts["row_count"] or any(f.problem for f in v.files)) for v in verdicts):
+            return Outcome(number, WAITING, None, 0)
+        for step, verdict in enumerate(verdicts):
+            if verdict.fault:
+                return Outcome(number, FAILED, verdict.message, step)
+        return Outcome(number, SUCCEEDED, None, len(verdicts))

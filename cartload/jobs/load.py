@@ -1,25 +1,26 @@
 """Loading head office deliveries into one table, as a full replacement or as a merge."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.errors import TableNotFoundError
+from cartload.jobs.inspection import Inspection
+from cartload.jobs.rollback import merge_revocably
 from cartload.jobs.upsert import upsert
-from cartload.operators.cleaning import cast_to_schema, has_failed, typed_columns
+from cartload.operators.cleaning import cast_to_schema
 from cartload.operators.dedup import keep_newest
-from cartload.operators.merge import unseen_rows
-from cartload.operators.screening import Screening, screen
-from cartload.runtime.scratch import cached
-from cartload.sources.csv_files import read_headers
-from cartload.sources.deliveries import data_files, list_deliveries, read_deliveries
-from cartload.sources.object_store import Listing
+from cartload.operators.gates import addable_columns
+from cartload.operators.origin import DELIVERY
+from cartload.runtime.frames import literal_frame
+from cartload.sources.deliveries import list_deliveries, require_unchanged
 from cartload.sources.table import Table
 from cartload.specs import DELIVERY_ORDER, TableSpec
 
+LOADED, REFUSED = "loaded", "refused"
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -29,6 +30,29 @@ class LoadResult:
     verdicts: DataFrame
 
 
+@dataclass(frozen=True)
+class DeliveryLoad(LoadResult):
+    inspection: Inspection
+
+    def file_report(self) -> DataFrame:
+        """Every data file with its delivery's status, its records, and those that are stored."""
+        key, rows = self.inspection.spec.key, []
+        for number, verdict in self.inspection.verdicts.items():
+            for file in verdict.files:
+                counts = self.inspection.file_counts[file.upload.key]
+                status = REFUSED if verdict.fault else LOADED
+                rows.append((file.upload.key, number, status, counts["row_count"], counts[f"null_{key}"]))
+        files = literal_frame(
+            self.table.spark,
+            rows,
+            "object_key string, delivery_id bigint, status string, "
+            "record_count bigint, null_keys bigint",
+        )
+        stored = self.table.read_whole(self.table.version()).groupBy(f"{DELIVERY}.object_key")
+        stored = stored.agg(F.count("*").alias("stored_rows"))
+        return files.join(stored, "object_key", "left").fillna(0, "stored_rows")
+
+
 def full_load(
     spark: SparkSession,
     spec: TableSpec,
@@ -36,78 +60,78 @@ def full_load(
     target: str,
     *,
     typed: bool = False,
+    gated: Sequence[str] = (),
     confirm: bool = False,
-) -> LoadResult:
+) -> DeliveryLoad:
     """Replace the table at ``target`` with the newest row per key of the CSV files at ``source``.
 
-    A missing column fails the load. A delivery with a null key is refused whole; the others
-    replace the table, even if there are none. The old table stays readable until the new one is
-    complete.
+    A missing column fails the load. A delivery with a null key or an unreadable file is refused
+    whole, and the others replace the table. They do so even if there are none, unless a file was
+    unreadable. The old table stays readable until the new one is complete.
 
     Args:
-        typed: Clean the values and give them the table's types, instead of storing them as sent.
-            A misfit becomes null, and the verdicts count it under ``misfit_<column>``.
-        confirm: Upsert the batch once more after the overwrite. That reads the table back and
-            rewrites nothing if it holds every row unchanged.
+        typed, gated: See ``Inspection``.
+        confirm: Read the table back, and upsert the batch unless its count and checksum show that
+            this would change nothing.
     """
     table = Table(spark, target)
-    batch, screening = _prepare(spark, spec, source, typed)
-    with cached(batch) if confirm else nullcontext():
+    inspection = Inspection(spark, spec, list_deliveries(spark, source, spec.name), typed, gated)
+    inspection.require_loadable()
+    batch = inspection.batch(inspection.accepted)
+    if confirm and inspection.row_count(inspection.accepted):
+        _overwrite_and_confirm(table, spec, batch)
+    else:
         table.overwrite(batch, spec.partition_by)
-        if confirm:
-            upsert(table, unseen_rows(batch, table.read()), [spec.key], deduplicated=True)
-    return LoadResult(table, screening.verdicts)
+    require_unchanged(inspection.files(inspection.accepted))
+    return DeliveryLoad(table, inspection.report(), inspection)
 
 
 def incremental_load(
-    spark: SparkSession, spec: TableSpec, source: str, target: str, *, typed: bool = False
-) -> LoadResult:
+    spark: SparkSession,
+    spec: TableSpec,
+    source: str,
+    target: str,
+    *,
+    typed: bool = False,
+    gated: Sequence[str] = (),
+    evolve: bool = False,
+    revocable: bool = False,
+) -> DeliveryLoad:
     """Merge the CSV files at ``source`` into the existing table at ``target``.
 
     Deliveries are checked as in ``full_load``. Their newest row per key replaces the stored row
     in every column or is inserted, which equals merging them one by one. ``typed`` must be what
-    the table was loaded with.
+    the table was loaded with. Further columns of the files are stored if the table has them
+    already, and with ``evolve`` it gains the others. With ``revocable``, each delivery can be
+    withdrawn later (see ``jobs.rollback``).
     """
     table = Table(spark, target)
     if not table.exists():
         raise TableNotFoundError(f"There is no table at {table.location} to merge into")
-    batch, screening = _prepare(spark, spec, source, typed)
-    upsert(table, batch, [spec.key], deduplicated=True)
-    return LoadResult(table, screening.verdicts)
-
-
-def screen_deliveries(
-    files: Listing, spec: TableSpec, typed: bool = False
-) -> tuple[DataFrame, Screening]:
-    """Check each delivery's columns and keys; return the sound ones' rows and the verdicts."""
-    rows, measures = read_deliveries(files, spec), {}
-    if typed:
-        rows = cast_to_schema(rows, spec.schema, "failures")
-        for name in typed_columns(spec.schema):
-            measures[f"misfit_{name}"] = F.count_if(has_failed(name, "failures"))
-    screening = screen(spec, "delivery_id", rows, read_headers(files), measures)
-    return screening.without_refused(rows), screening
-
-
-def newest_delivered(spec: TableSpec, rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The table's columns of the last row delivered for each key, overall or ``per`` group."""
-    # Files of one delivery that do not number their lines can tie; the values then decide.
-    version = [*DELIVERY_ORDER, *spec.value_columns]
-    return keep_newest(rows, [spec.key, *per], version).select(*spec.columns, *per)
+    inspection = Inspection(spark, spec, list_deliveries(spark, source, spec.name), typed, gated)
+    inspection.require_loadable()
+    files = inspection.files(inspection.accepted)
+    offered = addable_columns({name for file in files for name in file.header}, spec.columns)
+    added = [name for name in offered if evolve or name in table.version().schema.names]
+    if revocable:
+        states = inspection.batch(inspection.accepted, per=["delivery_id"], added=added)
+        merge_revocably(table, spec, states, evolve)
+    else:
+        batch = inspection.batch(inspection.accepted, added=added)
+        upsert(table, batch, [spec.key], evolve=evolve, deduplicated=True)
+    require_unchanged(files)
+    return DeliveryLoad(table, inspection.report(), inspection)
 
 
 def typed_batch(spec: TableSpec, delivered: DataFrame) -> DataFrame:
     """The newest typed row of each key. Rows without a key are skipped; nothing is refused."""
-    return newest_delivered(spec, cast_to_schema(delivered, spec.schema).dropna(subset=spec.key))
-
-
-def _prepare(
-    spark: SparkSession, spec: TableSpec, source: str, typed: bool
-) -> tuple[DataFrame, Screening]:
-    listing = list_deliveries(spark, source, default_table=spec.name)
-    files, foreign = data_files(listing, spec), listing.where(F.col("table_name") != spec.name)
-    if files.objects.isEmpty() and not foreign.objects.isEmpty():
-        raise FileNotFoundError(f"{source} holds only files of tables other than {spec.name}")
-    rows, screening = screen_deliveries(files, spec, typed)
-    screening.report(fail_on_missing_columns=True)
-    return newest_delivered(spec, rows), screening
+    typed = cast_to_schema(delivered, spec.schema).dropna(subset=spec.key)
+    return keep_newest(typed, [spec.key], DELIVERY_ORDER).select(spec.columns)
+
+
+def _overwrite_and_confirm(table: Table, spec: TableSpec, batch: DataFrame) -> None:
+    totals = F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*spec.columns)).alias("checksum")
+    written = Observation()
+    table.overwrite(batch.observe(written, *totals), spec.partition_by)
+    if table.read().agg(*totals).first().asDict() != written.get:
+        upsert(table, batch, [spec.key], deduplicated=True)

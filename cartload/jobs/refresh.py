@@ -1,22 +1,28 @@
 """The whole workflow for head office deliveries: load, catalog, validate, and archive last."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cartload.errors import InputRefusedError
 from cartload.jobs.archive import Archive, run_stamp
-from cartload.jobs.intake import SUCCEEDED, Intake, Zones
-from cartload.jobs.load import newest_delivered
+from cartload.jobs.inspection import Inspection
+from cartload.jobs.intake import FAILED, SUCCEEDED, Intake, Zones
 from cartload.jobs.reports import register_tables, run_query
-from cartload.operators.joins import lookup
+from cartload.runtime.frames import literal_frame
 from cartload.runtime.lock import exclusive_run
-from cartload.runtime.scratch import materialize
 from cartload.runtime.threads import map_concurrently
 from cartload.sources.catalog import Database
+from cartload.sources.deliveries import list_deliveries, require_unchanged, uploads
 from cartload.sources.object_store import ObjectStore
 from cartload.sources.table import Table
-from cartload.specs import SHOP_TABLES, TableSpec
+from cartload.specs import SHOP_TABLES
+
+_SUMMARY_COLUMNS = """
+    table_name string, row_count bigint, duplicates_dropped bigint, partition_count bigint,
+    orphan_rows bigint, deliveries_archived bigint
+"""
 
 # Both joins are between plain scans, so adaptive execution splits a hot order or product.
 TABLE_HEALTH_SQL = """
@@ -53,13 +59,16 @@ def refresh(
     run_time: datetime | None = None,
     *,
     typed: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the three tables with all acceptable deliveries, and summarise each table.
 
-    A delivery is accepted if it has rows for every table, with all columns and no null key. The
-    others stay in the raw zone, and if none is accepted the tables stay as they are. The tables
-    are then registered and validated by name, and only after that are the loaded files archived.
-    Values are stored as sent, or with ``typed``, cleaned and given the tables' types.
+    A delivery is accepted if it has rows for every table, in files that can all be read, with all
+    columns and no null key. The others stay in the raw zone, and their faults are kept in
+    ``zones.refusals``. The tables are then registered and validated by name, and only after that
+    are the loaded files archived. If nothing is accepted, the tables stay as they are, and so does
+    the summary. Values are stored as sent, or with ``typed``, cleaned and given the tables' types.
+    With ``strict``, a failed delivery raises InputRefusedError once all this is done.
 
     A run that was stopped can be started again at any point. Once archiving has begun, the next
     start only completes it and returns that run's summary.
@@ -67,49 +76,41 @@ def refresh(
     with exclusive_run(spark, zones.tables):
         archive = Archive("refresh", ObjectStore(spark, zones.raw), zones.archive)
         database = Database(spark, database_name, zones.tables)
-        run = archive.unfinished_run() or run_stamp(run_time)
-        summary = Table(spark, f"{zones.results}/summaries/{run}")
-        if archive.is_planned(run):
-            register_tables(database, zones.tables)
-        else:
-            intake = Intake(spark, zones.raw, typed)
-            accepted = intake.outcomes().where(F.col("status") == SUCCEEDED)
-            accepted = materialize(accepted.select("delivery_id"))
-            _replace_tables(spark, zones, intake, accepted)
-            register_tables(database, zones.tables)
+        summaries = Table(spark, f"{zones.results}/summary")
+        files = [] if archive.finish_interrupted_run() else list_deliveries(spark, zones.raw)
+        intake = Intake(spark, files, typed)
+        intake.record_refusals(zones.refusals(spark), run_time)
+        outcomes = intake.outcomes()
+        accepted = {outcome.delivery_id for outcome in outcomes if outcome.status == SUCCEEDED}
+
+        def replace(inspection: Inspection) -> None:
+            table = zones.table(spark, inspection.spec)
+            if accepted:
+                table.overwrite(inspection.batch(accepted), inspection.spec.partition_by)
+
+        map_concurrently(spark, replace, intake.inspections)
+        require_unchanged(intake.files(accepted))
+        register_tables(database, zones.tables)
+        if accepted:
             health = run_query(database, TABLE_HEALTH_SQL, f"{zones.results}/table_health")
-            summary.overwrite(_summarise(health, _only(intake.verdicts, accepted)))
-            archive.plan(run, _only(intake.files, accepted))
-        archive.finish(run)
-        return summary.read()
-
-
-def _only(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return lookup(rows, deliveries, "delivery_id", "left_semi")
+            summaries.overwrite(_summarise(health, intake, accepted))
+            archive.move(run_stamp(run_time), uploads(spark, intake.files(accepted)))
 
+        zeros = [(spec.name, 0, 0, 0, 0, 0) for spec in SHOP_TABLES]
+        summary = summaries.read() if summaries.exists() else _summary(spark, zeros)
+    if strict and (failed := [each.delivery_id for each in outcomes if each.status == FAILED]):
+        raise InputRefusedError(f"Deliveries refused: {failed}", summary)
+    return summary
 
-def _replace_tables(spark: SparkSession, zones: Zones, intake: Intake, accepted: DataFrame) -> None:
-    anything_accepted = not accepted.isEmpty()
 
-    def replace(spec: TableSpec) -> None:
-        table = zones.table(spark, spec)
-        if anything_accepted:
-            rows = _only(intake.rows[spec.name], accepted)
-            table.overwrite(newest_delivered(spec, rows), spec.partition_by)
+def _summarise(health: DataFrame, intake: Intake, accepted: Collection[int]) -> DataFrame:
+    delivered = {each.spec.name: each.row_count(accepted) for each in intake.inspections}
+    rows = [
+        (name, stored, delivered[name] - stored, partitions, orphans, len(accepted))
+        for name, stored, partitions, orphans in health.collect()
+    ]
+    return _summary(health.sparkSession, rows)
 
-    map_concurrently(spark, replace, SHOP_TABLES)
 
-
-def _summarise(health: DataFrame, accepted: DataFrame) -> DataFrame:
-    intake = accepted.groupBy("table_name").agg(
-        F.sum("row_count").alias("accepted_rows"), F.count("*").alias("deliveries_archived")
-    )
-    summary = health.join(intake, "table_name", "left").select(
-        "table_name",
-        "row_count",
-        (F.col("accepted_rows") - F.col("row_count")).alias("duplicates_dropped"),
-        "partition_count",
-        "orphan_rows",
-        "deliveries_archived",
-    )
-    return summary.fillna(0)
+def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return literal_frame(spark, rows, _SUMMARY_COLUMNS).coalesce(1)

@@ -1,26 +1,27 @@
 """The workflow run once per delivery, with a stored log of the runs."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.jobs.archive import Archive, run_stamp
+from cartload.jobs.inspection import Inspection, fingerprint
 from cartload.jobs.intake import SUCCEEDED, Intake, Zones
-from cartload.jobs.load import newest_delivered
 from cartload.runtime.frames import literal_frame
 from cartload.runtime.lock import exclusive_run
 from cartload.runtime.scratch import scratch_location
 from cartload.runtime.threads import map_concurrently
+from cartload.sources.deliveries import list_deliveries, require_unchanged, uploads
 from cartload.sources.object_store import ObjectStore
 from cartload.sources.table import Table
-from cartload.specs import SHOP_TABLES, TableSpec
 
 _LOG_COLUMNS = """
     delivery_id bigint, status string, error string,
-    product_rows bigint, order_rows bigint, item_rows bigint
+    product_rows bigint, order_rows bigint, item_rows bigint, _uploads string
 """
 
 
@@ -29,56 +30,71 @@ def refresh_each_delivery(
 ) -> DataFrame:
     """Run once per delivery in ascending order, each load replacing its table; return the log.
 
-    A delivery that lacks rows for a table is 'waiting'. Otherwise its first missing column or null
-    key, going through the tables in load order, makes it 'failed': the tables before that one are
-    replaced and the others kept. Only a delivery that 'succeeded' is archived.
+    A delivery that lacks rows for a table is 'waiting'. Otherwise its first unreadable file,
+    missing column or null key, going through the tables in load order, makes it 'failed': the
+    tables before that one are replaced and the others kept. Only a delivery that 'succeeded' is
+    archived.
 
-    A delivery in the stored log runs again only if its files now lead to another outcome, so a
-    restart continues where the last run stopped.
+    The log has the last run of each delivery and knows which uploads that was for. So a restart
+    continues where the last run stopped, and a delivery runs again if any of its files is new.
     """
     with exclusive_run(spark, zones.tables):
         archive = Archive("run_log", ObjectStore(spark, zones.raw), zones.archive)
         archive.finish_interrupted_run()
         log = Table(spark, f"{zones.results}/run_log")
-        log.create_if_missing(StructType.fromDDL(_LOG_COLUMNS), partition_by="delivery_id")
-        logged = {(run.delivery_id, run.status, run.error) for run in log.read().collect()}
-
-        intake = Intake(spark, zones.raw)
-        runs = intake.outcomes().orderBy("delivery_id").collect()
-        due = {run.delivery_id for run in runs if tuple(run[:3]) not in logged}
-        loaders = map_concurrently(spark, partial(_Loader, zones, intake, due), SHOP_TABLES)
-
-        for delivery_id, status, error, sound_tables in runs:
-            if delivery_id in due:
-                load = partial(_Loader.load, delivery_id=delivery_id)
-                map_concurrently(spark, load, loaders[:sound_tables])
-                entry = delivery_id, status, error, *(loader.table_size for loader in loaders)
-                rows = literal_frame(spark, [entry], _LOG_COLUMNS)
-                log.replace_partitions(log.version(), {str(delivery_id)}, rows)
+        logged = log.create_if_missing(StructType.fromDDL(_LOG_COLUMNS), partition_by="delivery_id")
+        due = defaultdict(list)
+        for file in list_deliveries(spark, zones.raw):
+            due[file.delivery_id].append(file)
+
+        def finish(number: int, status: str) -> None:
+            files = due.pop(number)
             if status == SUCCEEDED:
-                files = intake.files.where(F.col("delivery_id") == delivery_id)
-                archive.move(f"{run_stamp(run_time)}_delivery-{delivery_id:010d}", files)
+                archive.move(f"{run_stamp(run_time)}_delivery-{number:010d}", uploads(spark, files))
+
+        for run in log.read_whole(logged, set(map(str, due))).collect():
+            if run["_uploads"] == fingerprint(due[run.delivery_id]):
+                finish(run.delivery_id, run.status)
+
+        intake = Intake(spark, [file for files in due.values() for file in files])
+        intake.record_refusals(zones.refusals(spark), run_time)
+        runs = intake.outcomes()
+
+        def loader(step: int) -> _Loader:
+            reached = [run.delivery_id for run in runs if run.sound_tables > step]
+            return _Loader(spark, zones, intake.inspections[step], reached)
+
+        loaders = map_concurrently(spark, loader, range(len(intake.inspections)))
+        for number, status, error, sound_tables in runs:
+            map_concurrently(spark, partial(_Loader.load, number=number), loaders[:sound_tables])
+            sizes = (each.table_size for each in loaders)
+            entry = number, status, error, *sizes, fingerprint(due[number])
+            rows = literal_frame(spark, [entry], _LOG_COLUMNS)
+            log.replace_partitions(log.version(), {str(number)}, rows)
+            finish(number, status)
         return log.read()
 
 
 class _Loader:
     """Replaces one table with one delivery after another.
 
-    All due deliveries are parsed and deduplicated in a single job, which uses the cluster better
-    than one small job each. A load then only lays out its delivery's rows.
+    All of them are parsed and deduplicated in a single job, which uses the cluster better than one
+    small job each. A load then only lays out its delivery's rows.
     """
 
-    def __init__(self, zones: Zones, intake: Intake, due: set[int], spec: TableSpec):
-        spark = intake.files.sparkSession
-        self._spec = spec
-        self._table = zones.table(spark, spec)
+    def __init__(
+        self, spark: SparkSession, zones: Zones, inspection: Inspection, deliveries: Sequence[int]
+    ):
+        self._partition_by = inspection.spec.partition_by
+        self._table = zones.table(spark, inspection.spec)
         self.table_size = self._table.read().count()
-        rows = intake.rows[spec.name].where(F.col("delivery_id").isin(due))
         self._batches = Table(spark, scratch_location(spark))
-        self._batches.overwrite(newest_delivered(spec, rows, per=["delivery_id"]), "delivery_id")
+        batches = inspection.batch(deliveries, per=["delivery_id"])
+        self._parsed = self._batches.overwrite(batches, "delivery_id")
+        require_unchanged(inspection.files(deliveries))
         self._batch_sizes = dict(self._batches.read().groupBy("delivery_id").count().collect())
 
-    def load(self, delivery_id: int) -> None:
-        batch = self._batches.read(partitions={str(delivery_id)}).select(self._spec.columns)
-        self._table.overwrite(batch, self._spec.partition_by)
-        self.table_size = self._batch_sizes[delivery_id]
+    def load(self, number: int) -> None:
+        batch = self._batches.read_whole(self._parsed, {str(number)}).drop("delivery_id")
+        self._table.overwrite(batch, self._partition_by)
+        self.table_size = self._batch_sizes[number]

@@ -1,13 +1,27 @@
-"""Merging a batch into a stored table, rewriting only the partitions that it concerns."""
+"""Merging a batch into a stored table, rewriting only the partitions that it concerns.
 
-from collections.abc import Sequence
+Rows can move between partitions, so the stored ones must be found first. That takes one probe: a
+scan of the key column within the batch's range of keys, which tells both where each key lies and
+how new its row is.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Sequence
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartload.errors import TooManyPartitionsError
 from cartload.operators.gates import enforce_schema, require_unique
-from cartload.operators.merge import merge, newer_rows
+from cartload.operators.merge import merge
+from cartload.operators.origin import CHANNELS
 from cartload.runtime.scratch import cached
-from cartload.sources.table import Partition, Table, Version
+from cartload.runtime.sizing import fits_one_task
+from cartload.sources.table import Notes, Partition, Table, Version
+
+# What ``locate`` adds to a batch: the ``partitions`` that hold the key and further columns of its
+# stored row, or null if there is none.
+STORED = "_stored"
+MAX_PARTITIONS = 100_000
 
 
 def upsert(
@@ -15,50 +29,107 @@ def upsert(
     batch: DataFrame,
     keys: Sequence[str],
     *,
+    newer_by: Sequence[str] = (),
     evolve: bool = False,
     unique_target: bool = True,
     deduplicated: bool = False,
+    notes: Notes | None = None,
 ) -> Version:
     """Replace the stored rows that the batch has a key for, and insert its other rows.
 
     The partitions that rows enter or leave are rewritten, and the others keep their files. The
-    table must exist. It changes in one step at the end, or not at all.
+    table must exist. It changes in one step at the end, or not at all. It gains the origin columns
+    that the batch has (see ``operators.origin``), and a replaced row keeps its other ones.
 
     Args:
+        newer_by: Columns in which a row must be greater than the stored one to replace it. The
+            outcome then depends on neither arrival order nor replays.
         evolve: Add the batch's unknown columns to the table instead of failing on them.
         unique_target: Whether the table holds each key at most once.
         deduplicated: Whether the batch is known to, which saves checking it.
     """
     base = table.version()
-    with cached(enforce_schema(batch, base.schema, evolve)) as batch:
+    known = base.schema.names
+    enforce_schema(batch.drop(*CHANNELS), base.schema, evolve)
+    carried = [name for name in CHANNELS if name in known and name not in batch.columns]
+    compared = list(newer_by) if set(newer_by) <= set(known) else []
+
+    with cached(enforce_schema(batch, base.schema, evolve=True), eager=bool(base.folders)) as batch:
         if not deduplicated:
             require_unique(batch, keys)
-        touched = partitions_of(base, batch)
-        if not touched:
-            return table.add_columns(batch.schema)
-        if others := set(base.folders.values()) - touched:
-            # Only the keys of the other partitions are read, to find those that a row leaves.
-            stored = table.read(base, others).select(*{*keys, base.partition_by})
-            stored = stored if unique_target else stored.distinct()
-            touched |= partitions_of(base, stored.join(batch, list(keys), "left_semi"))
-        merged = merge(table.read(base, touched), batch, keys, unique_target)
-        return table.replace_partitions(base, touched, merged)
-
-
-def upsert_newer(
-    table: Table, batch: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> Version:
-    """Upsert the rows that are newer than the stored ones, from a batch with one row per key.
+        if not base.folders:
+            return merge_located(table, base, batch, keys, notes=notes)
+        located = locate(table, base, batch, keys, carried, compared, unique_target)
+        located = located.withColumns({name: F.col(STORED)[name] for name in carried})
+        return merge_located(table, base, located, keys, unique_target, notes)
+
 
-    The table keeps the ``version`` columns, so a late or repeated batch never undoes a newer one.
+def probe(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that have one of the wanted keys, in one scan.
+
+    The range of the keys reaches the scan, where it skips the files that hold only other ones.
     """
-    if not table.version().folders:
-        return upsert(table, batch, keys, deduplicated=True)
-    with cached(batch):
-        newer = newer_rows(batch, table.read(), keys, version)
-        return upsert(table, newer, keys, deduplicated=True)
+    if not fits_one_task(stored):
+        lowest, highest = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
+        stored = stored.where(F.col(keys[0]).between(lowest, highest))
+    return stored.join(wanted.select(*keys), list(keys), "left_semi")
+
+
+def locate(
+    table: Table,
+    base: Version,
+    batch: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str] = (),
+    newer_by: Sequence[str] = (),
+    unique_target: bool = True,
+) -> DataFrame:
+    """Add ``STORED`` to a cached batch with one probe, and drop the rows that are not newer."""
+    stored = probe(table.read_whole(base), batch, keys)
+    place, values = F.array(base.partition()), [F.col(name) for name in (*columns, *newer_by)]
+    if not unique_target:
+        # A key is in at most all partitions, however many rows have it.
+        place, values = F.flatten(F.collect_set(place)), list(map(F.max, values))
+    fields = (value.alias(name) for name, value in zip((*columns, *newer_by), values))
+    found = F.struct(place.alias("partitions"), *fields).alias(STORED)
+    matches = stored.select(*keys, found) if unique_target else stored.groupBy(*keys).agg(found)
+    located = batch.join(matches, list(keys), "left").select(*batch.columns, STORED)
+    if not newer_by:
+        return located
+    stored_version = F.struct(*(F.col(STORED)[name].alias(name) for name in newer_by))
+    newer = located.where(F.isnull(STORED) | (F.struct(*newer_by) > stored_version))
+    return newer.withColumn(STORED, F.col(STORED).dropFields(*newer_by))
+
+
+def stored_in(partition: Column) -> Column:
+    """``STORED`` for a row whose present partition the caller knows without a probe."""
+    return F.struct(F.array(partition.cast("string")).alias("partitions"))
+
+
+def merge_located(
+    table: Table,
+    base: Version,
+    located: DataFrame,
+    keys: Sequence[str],
+    unique_target: bool = True,
+    notes: Notes | None = None,
+) -> Version:
+    """Merge a batch that knows where its keys are stored, reading no other partitions."""
+    with cached(located, eager=False):
+        touched, batch = partitions_of(base, located), located.drop(STORED)
+        if not touched:
+            return table.add_columns(batch.schema, notes)
+        merged = merge(table.read_whole(base, touched), batch, keys, unique_target)
+        return table.replace_partitions(base, touched, merged, notes)
 
 
 def partitions_of(version: Version, rows: DataFrame) -> set[Partition]:
-    """The partitions of a table that the rows belong to."""
-    return {value for (value,) in rows.select(version.partition()).distinct().collect()}
+    """The partitions of a table that the rows belong to, and if located, those that they leave."""
+    places = F.array(version.partition())
+    if STORED in rows.columns:
+        places = F.concat(places, F.coalesce(f"{STORED}.partitions", F.array()))
+    # Sorting makes the limit one job, where a plain one would scan ever more tasks in turn.
+    values = rows.select(F.explode(places)).distinct().sort("col").take(MAX_PARTITIONS + 1)
+    if len(values) > MAX_PARTITIONS:
+        raise TooManyPartitionsError(f"Over {MAX_PARTITIONS} values of {version.partition_by}")
+    return {value for (value,) in values}

@@ -49,6 +49,13 @@ def cast_to_schema(
     return parsed.withColumns(results).drop(*typed.values())
 
 
+def in_types_of(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give the text columns that a table stores in another type that type; the others stay exact."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    typed = [schema[name] for name in typed_columns(schema) if name in texts]
+    return cast_to_schema(rows, StructType(typed)) if typed else rows
+
+
 def typed_columns(schema: StructType) -> list[str]:
     """The columns that are not text, and so can have misfits."""
     return [field.name for field in schema if field.dataType != StringType()]

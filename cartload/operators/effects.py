@@ -1,4 +1,4 @@
-"""What a write did to each partition, from the table before and after it."""
+"""What a write did, from the table before and after it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,5 +37,26 @@ def overwrite_effects(
     return _count_flags([earlier, later], partition_by, ["rows_before", "rows_after", "rows_lost"])
 
 
+def deletion_effects(before: DataFrame, after: DataFrame, partition_by: str) -> DataFrame:
+    """Per partition: its rows before a deletion, those deleted, and those left."""
+    sides = {"rows_before": before, "rows_after": after}
+    slices = [rows.select(partition_by, F.lit(True).alias(name)) for name, rows in sides.items()]
+    deleted = (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted")
+    counts = _count_flags(slices, partition_by, list(sides))
+    return counts.select(partition_by, "rows_before", deleted, "rows_after")
+
+
+def withdrawal_effects(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Each earlier key with its values now, and the ``effect``: removed, reverted or unchanged."""
+    earlier = before.select(key, F.struct(*after.columns).alias("_before"))
+    joined = earlier.join(after.withColumn("_after", F.struct(*after.columns)), key, "left")
+    effect = (
+        F.when(F.isnull("_after"), "removed")
+        .when(F.col("_after") == F.col("_before"), "unchanged")
+        .otherwise("reverted")
+    )
+    return joined.select(*after.columns, effect.alias("effect"))
+
+
 def _count_flags(slices: list[DataFrame], partition_by: str, flags: list[str]) -> DataFrame:
     return stack(slices).groupBy(partition_by).agg(*(F.count_if(f).alias(f) for f in flags))

@@ -5,7 +5,9 @@ The ``require_`` and ``enforce_`` gates pass a frame through or raise, so they c
 their failures the same way.
 """
 
-from collections.abc import Sequence
+import logging
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,14 @@ from cartload.errors import (
 )
 from cartload.functions.values import all_filled, is_missing
 
+_ADDABLE_NAME = re.compile("[a-z][a-z0-9_]*")
+# What the readers call a row's place and file.
+_READER_COLUMNS = """
+    delivery_id header line_no modified_at object_key record_no size_bytes written_us
+""".split()
+
+_log = logging.getLogger(__name__)
+
 
 def require_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Fail, naming them all, if required columns are absent. Names are case-sensitive."""
@@ -60,6 +70,17 @@ def enforce_schema(rows: DataFrame, schema: StructType, evolve: bool = False) ->
     return rows.withColumns(absent).select(*expected, *unknown)
 
 
+def addable_columns(offered: Iterable[str], known: Sequence[str]) -> list[str]:
+    """The new ones among some header names that a table can gain, sorted.
+
+    Those are lower-case identifiers. Spark ignores case, so 'Date' would collide with 'date'.
+    """
+    new = sorted(set(offered) - {*known, *_READER_COLUMNS})
+    if unfit := [name for name in new if not _ADDABLE_NAME.fullmatch(name)]:
+        _log.warning("Columns that no table can take: %s", unfit)
+    return [name for name in new if name not in unfit]
+
+
 def missing_columns(header: Column | str, required: Sequence[str]) -> Column:
     """The required names that an array of header names lacks, in required order."""
     return F.array_except(F.lit(list(required)), header)

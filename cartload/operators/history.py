@@ -15,15 +15,18 @@ from cartload.functions.values import cleaned
 from cartload.operators.cleaning import cast_to_schema
 from cartload.operators.dedup import keep_newest
 from cartload.operators.joins import lookup
+from cartload.operators.origin import delivery_origin
+from cartload.runtime.clock import utc_literal
 from cartload.runtime.frames import stack
 from cartload.specs import TableSpec
 
 
-def delivery_states(spec: TableSpec, delivered: DataFrame) -> DataFrame:
+def delivery_states(spec: TableSpec, delivered: DataFrame, with_origin: bool = False) -> DataFrame:
     """The last typed row of each key in each delivery. Rows without a key are left out."""
     typed = cast_to_schema(delivered, spec.schema).dropna(subset=spec.key)
     last_lines = keep_newest(typed, [spec.key, "delivery_id"], ["line_no"])
-    return last_lines.select(*spec.columns, "delivery_id")
+    origin = [delivery_origin(delivered)] if with_origin else []
+    return last_lines.select(*spec.columns, "delivery_id", *origin)
 
 
 def table_states(spec: TableSpec, stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -76,12 +79,18 @@ def versions(spec: TableSpec, states: DataFrame) -> DataFrame:
     )
 
 
-def join_as_of(facts: DataFrame, at: str, spec: TableSpec, timed_states: DataFrame) -> DataFrame:
+def join_as_of(
+    facts: DataFrame,
+    at: str,
+    spec: TableSpec,
+    timed_states: DataFrame,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Give each fact the values that its parent in ``spec``'s table had at the time in ``at``.
 
     ``origin`` says where they come from: 'delivery', 'stored' or 'none'. A fact without a time
     sees only the stored row. States are first turned into periods that do not overlap, so each
-    fact matches at most once and needs no ranking afterwards.
+    fact matches at most once and needs no ranking afterwards. ``keys_like`` is as for ``lookup``.
     """
     higher_deliveries = _key_history(spec).rowsBetween(1, Window.unboundedFollowing)
     periods = timed_states.select(
@@ -92,7 +101,7 @@ def join_as_of(facts: DataFrame, at: str, spec: TableSpec, timed_states: DataFra
     )
     begun = F.col("_from").isNull() | (F.col("_from") <= F.col(at))
     ended = F.coalesce(F.col("_until") <= F.col(at), F.lit(False))
-    joined = lookup(facts, periods, spec.key, where=begun & ~ended)
+    joined = lookup(facts, periods, spec.key, where=begun & ~ended, keys_like=keys_like)
     return joined.drop("_from", "_until").fillna({"origin": "none"})
 
 
@@ -146,6 +155,4 @@ def _key_history(spec: TableSpec) -> WindowSpec:
 
 
 def _visible_at(moment: datetime) -> Column:
-    # Passed as text, since a datetime literal would be shifted by the machine's time zone.
-    landed = F.col("landed_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz")
-    return F.col("landed_at").isNull() | landed
+    return F.col("landed_at").isNull() | (F.col("landed_at") <= utc_literal(moment))

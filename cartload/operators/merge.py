@@ -33,19 +33,6 @@ def merge(
     return stack([updated, inserted, source.where(~all_filled(keys))])
 
 
-def newer_rows(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """The source rows whose key the target lacks or holds in a lower ``version``.
-
-    Merging only these makes the outcome independent of arrival order and of replays.
-    """
-    offered = source.select(*keys, F.struct(*version).alias("_offered"))
-    # Probing the target with the batch lets a small batch be broadcast past a large table.
-    outdated = target.join(offered, list(keys)).where(F.struct(*version) >= F.col("_offered"))
-    return source.join(outdated.select(*keys), list(keys), "left_anti").select(source.columns)
-
-
 def unseen_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """The source rows that no target row equals in every column, null being equal to null."""
     twins = {name: f"_target_{name}" for name in source.columns}

@@ -45,24 +45,24 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return joined.select(*rows.columns, (F.col("_offset") + in_slice).alias(name))
 
 
-def with_stored_position(stored: DataFrame, partition_by: str, sort_by: str) -> DataFrame:
-    """Add each row's ``position`` from 1 in its partition's Parquet files.
+def with_stored_position(
+    located: DataFrame, partition: Column | str, sort_by: str = "_file", name: str = "position"
+) -> DataFrame:
+    """Replace ``_file`` and ``_index`` by each row's position from 1 in its partition's files.
 
     Files count in the order of their first ``sort_by`` value. The position comes from the files
     themselves and no row is sorted, so it shows whether a sorted write kept its order.
     """
-    if not stored.inputFiles():
-        return stored.withColumn("position", F.lit(None).cast("bigint"))
-    located = stored.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
-    )
-    files = located.groupBy(partition_by, "_file").agg(
-        F.min_by(sort_by, "_index").alias("first"), F.count("*").alias("rows")
+    files = located.groupBy("_file").agg(
+        F.first(partition).alias("partition"),
+        F.min_by(sort_by, "_index").alias("first"),
+        F.count("*").alias("rows"),
     )
-    before = F.sum("rows").over(Window.partitionBy(partition_by).orderBy("first", "_file"))
+    before = F.sum("rows").over(Window.partitionBy("partition").orderBy("first", "_file"))
     offsets = files.select("_file", (before - F.col("rows")).alias("_offset"))
-    position = (F.col("_offset") + F.col("_index") + 1).alias("position")
-    return lookup(located, materialize(offsets), "_file", "inner").select(*stored.columns, position)
+    placed = lookup(located, materialize(offsets), "_file", "inner")
+    position = F.col("_offset") + F.col("_index") + 1
+    return placed.withColumn(name, position).drop("_file", "_index", "_offset")
 
 
 def last_rows(rows: DataFrame, group: str, order: Sequence[str], limit: int) -> DataFrame:

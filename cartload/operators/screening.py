@@ -1,4 +1,4 @@
-"""Checking many files or deliveries at once, to refuse a bad one without stopping the rest."""
+"""Checking many files or workbooks at once, to refuse a bad one without stopping the rest."""
 
 import logging
 from collections.abc import Mapping
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.errors import MissingColumnsError, NullsFoundError
+from cartload.errors import NullsFoundError
 from cartload.operators.gates import missing_columns, missing_columns_message
 from cartload.operators.joins import lookup
 from cartload.runtime.scratch import materialize
@@ -21,7 +21,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Screening:
-    """The verdicts on the units (files, deliveries or workbooks) that some rows came in.
+    """The verdicts on the units (files or workbooks) that some rows came in.
 
     Attributes:
         unit: The column that names a row's unit.
@@ -46,16 +46,12 @@ class Screening:
     def without_refused(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.refused.select(self.unit), self.unit, "left_anti")
 
-    def report(self, fail_on_missing_columns: bool = False) -> None:
+    def report(self) -> None:
         """Log the totals of the accepted units, and a warning for each reason for refusal."""
         totals = F.struct(*(F.sum(name).alias(name) for name in self.measures)).alias("totals")
-        outcomes = self.verdicts.groupBy("message", "missing_columns")
-        outcomes = outcomes.agg(F.count("*"), F.min(self.unit), totals).collect()
-        missing = {name for outcome in outcomes for name in outcome.missing_columns}
-        if missing and fail_on_missing_columns:
-            raise MissingColumnsError([name for name in self.spec.columns if name in missing])
+        outcomes = self.verdicts.groupBy("message").agg(F.count("*"), F.min(self.unit), totals)
         table = self.spec.name
-        for message, _, units, first, totals in outcomes:
+        for message, units, first, totals in outcomes.collect():
             if message is None:
                 _log.info("%s: %d accepted, with %s", table, units, totals.asDict())
             else:

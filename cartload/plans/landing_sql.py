@@ -55,6 +55,25 @@ FROM ({FOLDER_READINESS}) LEFT JOIN ({_FILE_CHECKS}) USING (folder)
 GROUP BY folder, ready
 """
 
+_FAULTS = "\nUNION ALL\n".join(
+    f"""
+    SELECT object_key, 0::BIGINT AS record_no,
+           unnest([name FOR name IN {spec.columns} IF NOT list_contains(header, name)])
+               AS column_name,
+           'missing_column' AS fault
+    FROM {csv_files("raw-data/", "/" + spec.file_name)}
+    UNION ALL
+    SELECT object_key, record_no, '{spec.key}', 'null_key' FROM {csv_rows("raw-data/", spec)}
+    WHERE {spec.key} IS NULL AND list_contains(header, '{spec.key}')
+    """
+    for spec in SHOP_TABLES
+)
+
+FAULT_LEDGER = f"""
+SELECT *, TIMESTAMP '2025-05-02 03:04:05' AS run_at FROM ({_FAULTS})
+WHERE regexp_extract(object_key, '(?s).*/') IN (SELECT folder FROM ({FOLDER_READINESS}) WHERE ready)
+"""
+
 ARCHIVE_MANIFEST = """
 SELECT object_key AS source_key,
        regexp_replace(object_key, '^raw-data/', 'archive/2025-05-02_03-04-05/') AS destination_key,

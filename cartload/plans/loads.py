@@ -1,15 +1,24 @@
 """Loads of the head office deliveries, and the workflows around them."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cartload.errors import InputRefusedError
+from cartload.jobs import gated
+from cartload.jobs.fixed_names import FixedNameRefresh
+from cartload.jobs.intake import SUCCEEDED
 from cartload.jobs.load import full_load, incremental_load
 from cartload.jobs.quarantine import quarantine_bad_rows
 from cartload.jobs.refresh import refresh
 from cartload.jobs.run_log import refresh_each_delivery
-from cartload.plans.sandbox import Sandbox
+from cartload.plans.sandbox import ARCHIVE_PREFIX, Sandbox
+from cartload.runtime.frames import literal_frame
 from cartload.runtime.threads import map_concurrently
 from cartload.specs import DELIVERY_ORDER, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, TableSpec
 
+GATES = {"orders": ["order_timestamp"], "order_items": ["user_id"]}
+
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products table, as text, after a full load of the deliveries without a null key."""
@@ -63,6 +72,38 @@ def refresh_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_each_delivery(spark, sandbox.zones)
 
 
+def fixed_name_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table after each upload of the three fixed file names, and the run that follows it."""
+    sandbox = Sandbox(spark, data_dir)
+    job, sender, rows = FixedNameRefresh(spark, sandbox.zones), {}, []
+    for delivery_id, landed_at in sandbox.upload_in_turn():
+        run = job.run(landed_at)
+        sender = dict.fromkeys(run.found.items(), delivery_id) | sender
+        for spec in SHOP_TABLES:
+            held = sender.get((spec.file_name, run.held.get(spec.name)))
+            moved = f"{ARCHIVE_PREFIX}{run.name}/{spec.file_name}" if run.status == SUCCEEDED else None
+            size = run.row_counts.get(spec.name, 0)
+            rows.append((delivery_id, spec.name, run.status, held, size, moved))
+    columns = """
+        delivery_id bigint, table_name string, status string,
+        loaded_delivery bigint, row_count bigint, archive_key string
+    """
+    return literal_frame(spark, rows, columns)
+
+
+def gated_upsert(
+    spark: SparkSession, data_dir: str, gates: Mapping[str, Sequence[str]] = GATES
+) -> DataFrame:
+    """The verdict on each table of each delivery, merged behind null gates on more than the key."""
+    sandbox = Sandbox(spark, data_dir)
+    for step in (sandbox.deliver, sandbox.store):
+        map_concurrently(spark, step, SHOP_TABLES)
+    try:
+        return gated.gated_upsert(spark, sandbox.zones.raw, sandbox.zones.tables, gates)
+    except InputRefusedError as refusal:
+        return refusal.report
+
+
 def _full_load(sandbox: Sandbox, spec: TableSpec) -> DataFrame:
     source, target = sandbox.deliver(spec), sandbox.target(spec.name)
     return full_load(sandbox.spark, spec, source, target.location, confirm=True).table.read()

@@ -1,5 +1,7 @@
 """The results of the queries in ``loads``, stated in DuckDB's SQL."""
 
+from collections.abc import Sequence
+
 from cartload.plans.shared_sql import (
     as_sent,
     columns,
@@ -31,6 +33,32 @@ def _refreshed(spec: TableSpec) -> str:
     return newest(f"{as_sent(spec)} SEMI JOIN accepted USING (delivery_id)", spec.key)
 
 
+def _gate_verdicts(spec: TableSpec, gated: Sequence[str]) -> str:
+    blank = {name: f"{trimmed(name)} IS NULL" for name in (spec.key, *gated)}
+    blamed = " ".join(f"WHEN bool_or({test}) THEN '{name}'" for name, test in blank.items())
+    return f"""(
+        WITH judged AS (
+            SELECT delivery_id, count(*) FILTER ({" OR ".join(blank.values())}) AS null_rows,
+                   'Nulls found in column ' || CASE {blamed} END AS error
+            FROM raw_{spec.name} GROUP BY delivery_id
+        ), offered AS (
+            SELECT DISTINCT delivery_id, {trimmed(spec.key)} AS key
+            FROM raw_{spec.name} JOIN judged USING (delivery_id) WHERE error IS NULL
+        ), steps AS (
+            SELECT delivery_id, delivery_id = min(delivery_id) OVER (PARTITION BY key)
+                   AND key NOT IN (SELECT {spec.key} FROM curated_{spec.name}) AS is_new
+            FROM offered
+        )
+        SELECT '{spec.name}' AS table_name, delivery_id,
+               if(error IS NULL, 'loaded', 'refused') AS status, error, null_rows,
+               count(*) FILTER (is_new) AS inserted, count(*) FILTER (NOT is_new) AS replaced,
+               (SELECT count(*) FROM curated_{spec.name})
+                   + (sum(count(*) FILTER (is_new)) OVER (ORDER BY delivery_id))::BIGINT AS table_rows
+        FROM judged LEFT JOIN steps USING (delivery_id)
+        GROUP BY delivery_id, error, null_rows
+    )"""
+
+
 LOADED_PRODUCTS = _loaded(PRODUCTS)
 LOADED_ORDERS = _loaded(ORDERS)
 LOADED_ORDER_ITEMS = _loaded(ORDER_ITEMS)
@@ -116,3 +144,40 @@ SELECT delivery_id,
 FROM runs
 WINDOW past AS (ORDER BY delivery_id)
 """
+
+TABLES_AFTER_EACH_UPLOAD = f"""
+WITH intake AS ({_INTAKE}),
+lying AS (
+    SELECT delivery_id AS run, landed_at, table_name, step,
+           last(if(keys IS NOT NULL, delivery_id, NULL) IGNORE NULLS) OVER (
+               PARTITION BY table_name ORDER BY landed_at, delivery_id) AS sender
+    FROM (
+        SELECT *, unnest(['products', 'orders', 'order_items']) AS table_name,
+               unnest([1, 2, 3]) AS step
+        FROM deliveries
+    ) LEFT JOIN intake USING (delivery_id, table_name)
+),
+runs AS (
+    SELECT run, landed_at, lying.table_name, sender, keys,
+           count(sender) OVER (PARTITION BY run) = 3 AS complete,
+           bool_and(sound) OVER (PARTITION BY run) AS all_sound,
+           bool_and(sound) OVER (PARTITION BY run ORDER BY step) AS reached
+    FROM lying LEFT JOIN intake ON sender = delivery_id AND lying.table_name = intake.table_name
+)
+SELECT run AS delivery_id, table_name,
+       CASE WHEN NOT complete THEN 'waiting' WHEN all_sound THEN 'succeeded' ELSE 'failed' END
+           AS status,
+       last(if(complete AND reached, sender, NULL) IGNORE NULLS) OVER past AS loaded_delivery,
+       coalesce(last(if(complete AND reached, keys, NULL) IGNORE NULLS) OVER past, 0) AS row_count,
+       if(complete AND all_sound,
+          strftime(landed_at, 'archive/%Y-%m-%d_%H-%M-%S/') || table_name || '.csv', NULL)
+           AS archive_key
+FROM runs
+WINDOW past AS (PARTITION BY table_name ORDER BY landed_at, run)
+"""
+
+GATE_VERDICTS = f"""
+SELECT * FROM {_gate_verdicts(PRODUCTS, [])}
+UNION ALL SELECT * FROM {_gate_verdicts(ORDERS, ["order_timestamp"])}
+UNION ALL SELECT * FROM {_gate_verdicts(ORDER_ITEMS, ["user_id"])}
+"""

@@ -1,15 +1,21 @@
 """A fresh working area in which a recorded dataset is laid out the way the jobs meet it."""
 
+import shutil
 import uuid
+from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.jobs.intake import Zones
 from cartload.jobs.reports import register_tables
+from cartload.runtime.frames import literal_frame
 from cartload.runtime.scratch import scratch_location
+from cartload.runtime.tasks import for_each_row
 from cartload.runtime.threads import map_concurrently
 from cartload.sources.catalog import Database
+from cartload.sources.csv_export import write_csv
 from cartload.sources.dataset import Dataset
 from cartload.sources.deliveries import write_deliveries
 from cartload.sources.object_store import Listing, ObjectStore
@@ -43,6 +49,35 @@ class Sandbox(Dataset):
         write_deliveries(self.raw(spec), location)
         return location
 
+    def upload_in_turn(self) -> Iterator[tuple[int, datetime]]:
+        """Upload one delivery after another as three files of fixed names, and yield it and its time.
+
+        A table for which a delivery has no rows gets no file. Others replace what lay there.
+        """
+        parts, raw = (ObjectStore(self.spark, at) for at in (self.location("parts"), self.zones.raw))
+        source, target = parts.client, raw.client
+
+        def write_parts(spec: TableSpec) -> None:
+            write_csv(self.raw(spec), f"{parts.uri}/{spec.name}", ["delivery_id"], header=False)
+
+        def upload(file_name: str, header: str, folder: str) -> None:
+            if pieces := list(source.children(f"{folder}/part-")):
+                with target.create(file_name) as file:
+                    file.write(f"{header}\n".encode())
+                    for key, size, _ in pieces:
+                        with source.open(key, size) as piece:
+                            shutil.copyfileobj(piece, file)
+
+        map_concurrently(self.spark, write_parts, SHOP_TABLES)
+        for landed_at, number in sorted(self.table("deliveries")["landed_at", "delivery_id"].collect()):
+            files = [
+                (s.file_name, ",".join([*s.columns, "line_no"]), f"{s.name}/delivery_id={number}")
+                for s in SHOP_TABLES
+            ]
+            columns = "file_name string, header string, folder string"
+            for_each_row(literal_frame(self.spark, files, columns), upload)
+            yield number, landed_at
+
     def store(self, spec: TableSpec) -> Table:
         """Store a table, partitioned, as it stood before the first delivery."""
         table = self.target(spec.name)

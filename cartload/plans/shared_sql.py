@@ -124,10 +124,10 @@ def csv_rows(prefix: str, spec: TableSpec, extra: Sequence[str] = ()) -> str:
     return f"(SELECT *, {values} FROM {csv_records(prefix, '/' + spec.file_name)})"
 
 
-def sound_csv_rows(prefix: str, spec: TableSpec) -> str:
+def sound_csv_rows(prefix: str, spec: TableSpec, extra: Sequence[str] = ()) -> str:
     """The records of those files that have all columns and no null key."""
     return f"""(
-        SELECT * FROM {csv_rows(prefix, spec)}
+        SELECT * FROM {csv_rows(prefix, spec, extra)}
         WHERE list_has_all(header, {spec.columns})
         QUALIFY bool_and({spec.key} IS NOT NULL) OVER (PARTITION BY object_key)
     )"""

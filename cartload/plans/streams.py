@@ -1,15 +1,16 @@
 """The streaming jobs, each run until its input is used up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartload.operators.origin import UPLOAD
 from cartload.plans.sandbox import ARCHIVE_PREFIX, RAW_PREFIX, Sandbox
-from cartload.session import temporary_settings
-from cartload.specs import ORDER_ITEMS, ORDERS, PRODUCTS
+from cartload.runtime.frames import stack_tables
+from cartload.specs import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, TableSpec
 from cartload.streaming import drain, ingest, monitors, totals
 from cartload.streaming.files import FileIngest
 from cartload.streaming.matching import match_items_to_orders
-
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+from cartload.streaming.notices import refresh_on_notices
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +29,29 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table, refusals = sandbox.target(ORDER_ITEMS.name), sandbox.target("refused_files")
     archive = f"{store.uri}/{ARCHIVE_PREFIX}"
     files = FileIngest(store, RAW_PREFIX, ORDER_ITEMS, table, refusals, archive)
-    # Left alone, Spark would start one task for every drop folder that it lists.
-    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
-    with temporary_settings(spark, {_LISTING_TASKS: listing_tasks}):
-        drain(files.stream(), sandbox.location("checkpoint"))
-    files.sweep()
+    drain(files.stream(), sandbox.location("checkpoint"))
     return table.read().select(ORDER_ITEMS.columns)
 
 
+def upload_triggered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all three tables, each with its file, once the upload notices are dealt with."""
+    sandbox = Sandbox(spark, data_dir)
+    store, notices = sandbox.object_store(), sandbox.stream("upload_events")
+    archive, tables = f"{store.uri}/{ARCHIVE_PREFIX}", sandbox.zones.tables
+    job = refresh_on_notices(notices, store, tables, archive, sandbox.database_name, RAW_PREFIX)
+    drain(job, sandbox.location("checkpoint"))
+
+    def stored(spec: TableSpec) -> DataFrame:
+        table = sandbox.target(spec.name)
+        return table.read_whole(table.version()).select(
+            F.col(spec.key).alias("row_key"),
+            F.col(UPLOAD)["object_key"].alias("object_key"),
+            F.array(*spec.columns).alias("row_values"),
+        )
+
+    return stack_tables({spec.name: stored(spec) for spec in SHOP_TABLES})
+
+
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record of the stream of delivered order items, once."""
     sandbox = Sandbox(spark, data_dir)
@@ -79,7 +95,7 @@ def stream_landing_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     table = sandbox.target("drop_folders")
     job = monitors.track_drop_folders(sandbox.stream("upload_events"), RAW_PREFIX, table)
     drain(job, sandbox.location("checkpoint"))
-    return table.read()
+    return table.read().drop("last_day")
 
 
 def stream_match_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """The final results of the queries in ``streams``, stated as batch queries in DuckDB's SQL."""
 
+from cartload.plans.landing_sql import FOLDER_OUTCOMES
 from cartload.plans.shared_sql import (
     as_sent,
     columns,
+    csv_rows,
     newest,
     sound_csv_rows,
     trimmed,
     typed,
     upserted,
 )
-from cartload.specs import ORDER_ITEMS, ORDERS
+from cartload.specs import ORDER_ITEMS, ORDERS, SHOP_TABLES
 
 CURRENT_ORDERS = f"SELECT * FROM {upserted(ORDERS, typed(ORDERS))}"
 
@@ -19,6 +21,28 @@ QUALIFY row_number() OVER (
     PARTITION BY id ORDER BY modified_at DESC, object_key DESC, record_no DESC) = 1
 """
 
+_ROWS_OF_LOADED_FOLDERS = "\nUNION ALL\n".join(
+    f"""
+    SELECT '{spec.name}' AS table_name, {spec.key} AS row_key, object_key,
+           [{columns(spec)}] AS row_values
+    FROM {csv_rows("raw-data/", spec)}
+    WHERE regexp_extract(object_key, '(?s).*/') IN (FROM loaded)
+    QUALIFY row_number() OVER (
+        PARTITION BY {spec.key} ORDER BY modified_at DESC, object_key DESC, record_no DESC) = 1
+    """
+    for spec in SHOP_TABLES
+)
+
+ROWS_OF_ANNOUNCED_FOLDERS = f"""
+WITH loaded AS MATERIALIZED (
+    SELECT folder FROM ({FOLDER_OUTCOMES}) WHERE status = 'loaded'
+    INTERSECT
+    SELECT regexp_extract(object_key, '(?s).*/') FROM upload_events
+    WHERE event_name = 'created' AND ends_with(object_key, '.csv')
+)
+{_ROWS_OF_LOADED_FOLDERS}
+"""
+
 DISTINCT_ITEM_RECORDS = f"SELECT DISTINCT {columns(ORDER_ITEMS)} FROM {as_sent(ORDER_ITEMS)}"
 
 CORRECTED_DAILY_REVENUE = f"""

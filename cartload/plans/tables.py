@@ -1,15 +1,20 @@
-"""Writing, reading and exporting stored tables."""
+"""Writing, reading, exporting and maintaining stored tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cartload.jobs import compaction, retention
 from cartload.jobs.load import typed_batch
+from cartload.operators.cleaning import cast_to_schema
 from cartload.operators.effects import overwrite_effects
 from cartload.operators.ordering import with_stored_position
 from cartload.plans.sandbox import Sandbox
+from cartload.runtime.threads import map_concurrently
 from cartload.sources.csv_export import CsvExports, text_schema
-from cartload.specs import ORDER_ITEMS, PRODUCTS
+from cartload.specs import ORDER_ITEMS, ORDERS, PRODUCTS
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +49,8 @@ def sorted_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products written in order of their id, each with its stored position in its partition."""
     sandbox = Sandbox(spark, data_dir)
     table = sandbox.target(PRODUCTS.name)
-    table.overwrite(sandbox.curated(PRODUCTS), PRODUCTS.partition_by, sort_by=PRODUCTS.key)
-    return with_stored_position(table.read(), PRODUCTS.partition_by, PRODUCTS.key)
+    written = table.overwrite(sandbox.curated(PRODUCTS), PRODUCTS.partition_by, PRODUCTS.key)
+    return with_stored_position(table.read_located(written), PRODUCTS.partition_by, PRODUCTS.key)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +59,30 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = CsvExports(spark, f"{sandbox.zones.raw}/{ORDER_ITEMS.name}")
     exports.write(sandbox.curated(ORDER_ITEMS))
     return exports.read(text_schema(ORDER_ITEMS.columns))
+
+
+def delete_inactive_users(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 18)
+) -> DataFrame:
+    """The orders and items that each date loses with the users who last ordered before a day."""
+    sandbox = Sandbox(spark, data_dir)
+    map_concurrently(spark, sandbox.store, (ORDERS, ORDER_ITEMS))
+    return retention.delete_inactive_users(spark, sandbox.zones.tables, cutoff)
+
+
+def compact_table(
+    spark: SparkSession, data_dir: str, rows_per_file: int = compaction.ROWS_PER_FILE
+) -> DataFrame:
+    """Each date's rows and files, before and after compacting the appended item deliveries."""
+    sandbox = Sandbox(spark, data_dir)
+    table = sandbox.target("delivered_order_items")
+    items = cast_to_schema(sandbox.raw(ORDER_ITEMS), StructType([ORDER_ITEMS.schema["date"]]))
+    table.create_if_missing(items.schema, "date")
+    for (delivery_id,) in sorted(items.select("delivery_id").distinct().collect()):
+        table.append(items.where(F.col("delivery_id") == delivery_id), tidy=False)
+    files = compaction.compact(table, rows_per_file)
+    deliveries = F.count_distinct("delivery_id").alias("delivery_count")
+    days = table.read().groupBy("date").agg(deliveries)
+    return days.join(files, table.version().partition().eqNullSafe(F.col("partition"))).select(
+        "date", "row_count", "delivery_count", "files_before", "files_after"
+    )

@@ -1,17 +1,26 @@
 """The tables as they stood at earlier moments. All moments are UTC, without a zone."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartload.jobs.history import read_as_of, record_deliveries, start_history
+from cartload.jobs.landing import load_new_uploads
+from cartload.jobs.rollback import merge_revocably, withdraw_delivery
 from cartload.operators import history
 from cartload.operators.cleaning import cast_to_schema
 from cartload.operators.dedup import keep_newest
+from cartload.operators.effects import withdrawal_effects
 from cartload.plans.sandbox import Sandbox
+from cartload.runtime.frames import empty_frame, stack
+from cartload.sources.csv_export import text_schema
 from cartload.sources.dataset import Dataset
 from cartload.specs import DELIVERY_ORDER, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 
+WEEKLY_RUNS = tuple(datetime(2025, 4, day) for day in (8, 15, 22))
+
 
 def snapshot_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 4, 19, 12)
@@ -24,6 +33,35 @@ def snapshot_as_of(
     return read_as_of(table, ORDERS, moment)
 
 
+def versioned_load(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[datetime] = WEEKLY_RUNS,
+    moment: datetime = datetime(2025, 4, 19, 12),
+) -> DataFrame:
+    """The orders from the shops' files, which add a channel, at a past moment and after all runs."""
+    sandbox = Sandbox(spark, data_dir)
+    files, table = sandbox.landed_files(), sandbox.target(ORDERS.name)
+    (last_upload,) = files.objects.agg(F.max("modified_at")).first()
+    final_run = max(*runs, moment, last_upload or moment) + timedelta(days=1)
+    for run_time in (*runs, final_run):
+        load_new_uploads(files, ORDERS, table.location, run_time, evolve=True)
+    versions = {"past": table.version_at(moment), "current": table.version()}
+    snapshots = [table.read(v).withColumn("snapshot", F.lit(name)) for name, v in versions.items()]
+    columns = ["snapshot", *ORDERS.columns, "channel"]
+    return stack([empty_frame(spark, text_schema(columns)), *snapshots]).select(columns)
+
+
+def rollback_delivery(spark: SparkSession, data_dir: str, delivery_id: int = 5) -> DataFrame:
+    """What becomes of each order when one delivery is withdrawn after all have been loaded."""
+    sandbox = Sandbox(spark, data_dir)
+    table = sandbox.store(ORDERS)
+    states = history.delivery_states(ORDERS, sandbox.raw(ORDERS), with_origin=True)
+    loaded = table.read(merge_revocably(table, ORDERS, states))
+    corrected = table.read(withdraw_delivery(table, ORDERS, delivery_id))
+    return withdrawal_effects(loaded, corrected.select(ORDERS.columns), ORDERS.key)
+
+
 def snapshot_diff(
     spark: SparkSession,
     data_dir: str,
@@ -50,7 +88,7 @@ def items_with_product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = cast_to_schema(data.raw(ORDER_ITEMS), ORDER_ITEMS.schema).dropna(subset="id")
     items = keep_newest(typed, ["id"], DELIVERY_ORDER).select("id", "product_id", "order_timestamp")
     products = _timed_states(data, PRODUCTS)
-    described = history.join_as_of(items, "order_timestamp", PRODUCTS, products)
+    described = history.join_as_of(items, "order_timestamp", PRODUCTS, products, keys_like=typed)
     return described.select(*items.columns, "origin", "department", "product_name")
 
 

@@ -1,6 +1,6 @@
 """The results of the queries in ``time_travel``, stated in DuckDB's SQL."""
 
-from cartload.plans.shared_sql import newest, typed, upserted
+from cartload.plans.shared_sql import newest, sound_csv_rows, typed, upserted
 from cartload.specs import ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 
 
@@ -9,6 +9,17 @@ def _table_at(spec: TableSpec, moment: str) -> str:
     return upserted(spec, f"{typed(spec)} SEMI JOIN {landed} USING (delivery_id)")
 
 
+def _orders_from_files(snapshot: str, condition: str) -> str:
+    order = "ORDER BY modified_at, object_key, record_no"
+    values = ", ".join(f"last({name} {order}) AS {name}" for name in ORDERS.columns)
+    return f"""
+        SELECT '{snapshot}' AS snapshot, {values},
+               last(channel {order}) FILTER (list_contains(header, 'channel')) AS channel
+        FROM {sound_csv_rows("raw-data/", ORDERS, ["channel"])} AS sent
+        WHERE {condition} GROUP BY sent.order_id
+    """
+
+
 ORDERS_AT_MOMENT = f"SELECT * FROM {_table_at(ORDERS, '2025-04-19 12:00:00')}"
 
 PRODUCT_CHANGES = f"""
@@ -70,3 +81,20 @@ SELECT delivery_id, (landed_at::DATE - date)::INTEGER AS days_late,
        count(*) FILTER (is_new) AS new_orders, count(*) FILTER (NOT is_new) AS known_orders
 FROM judged GROUP BY ALL
 """
+
+PAST_AND_CURRENT_ORDERS = f"""
+{_orders_from_files("past", "modified_at <= TIMESTAMP '2025-04-15 00:00:00'")}
+UNION ALL
+{_orders_from_files("current", "true")}
+"""
+
+_UNCHANGED = " AND ".join(f"earlier.{n} IS NOT DISTINCT FROM later.{n}" for n in ORDERS.value_columns)
+
+WITHDRAWAL_EFFECTS = f"""
+SELECT later.* REPLACE (earlier.order_id AS order_id),
+       CASE WHEN later.order_id IS NULL THEN 'removed'
+            WHEN {_UNCHANGED} THEN 'unchanged' ELSE 'reverted' END AS effect
+FROM {upserted(ORDERS, typed(ORDERS))} AS earlier
+LEFT JOIN {upserted(ORDERS, f"(FROM {typed(ORDERS)} WHERE delivery_id <> 5)")} AS later
+    ON earlier.order_id = later.order_id
+"""

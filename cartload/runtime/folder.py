@@ -20,6 +20,10 @@ class Folder:
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the location is a file after all."""
+        return self.exists() and self._filesystem.getFileStatus(self._path).isFile()
+
     def create(self) -> None:
         self._filesystem.mkdirs(self._path)
 
@@ -44,6 +48,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._filesystem.exists(self._child(name))
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._filesystem.globStatus(self._child(pattern)))
+
     def read(self, name: str) -> str:
         stream = self._filesystem.open(self._child(name))
         try:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Unique to this process, so everything in it is this run's own.
 _OWN_FOLDER = f"cartload-{uuid.uuid4().hex}"
+# A property of the thread, which the threads that it starts for its Spark jobs inherit.
+_SCOPE = "cartload.scratch.scope"
 
 
 def scratch_location(spark: SparkSession) -> str:
@@ -22,14 +24,25 @@ def scratch_location(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="cartload-")).as_uri())
-    return f"{_shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}/{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark).rstrip('/')}/{_new_name(spark)}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch that a block makes when the block ends, for jobs that never do."""
+    context, own = spark.sparkContext, _new_name(spark)
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, own)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        _remove(spark, own)
 
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made, once its results are no longer needed."""
-    if shared := _shared_folder(spark):
-        own = spark._jvm.org.apache.hadoop.fs.Path(shared, _OWN_FOLDER)
-        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+    _remove(spark, _OWN_FOLDER)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -45,20 +58,33 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(frame: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block that reads them several times.
 
-    They are computed at once, so that joins in the block are planned with their true size.
+    They are computed at once, so that joins in the block are planned with their true size. A
+    block whose first step computes all of them anyway can do without that.
     """
     if frame.is_cached:
         yield frame
         return
     try:
-        frame.persist().count()
+        frame.persist()
+        if eager:
+            frame.count()
         yield frame
     finally:
         frame.unpersist()
 
 
+def _new_name(spark: SparkSession) -> str:
+    return f"{spark.sparkContext.getLocalProperty(_SCOPE) or _OWN_FOLDER}/{uuid.uuid4().hex}"
+
+
+def _remove(spark: SparkSession, own_name: str) -> None:
+    if shared := _shared_folder(spark):
+        own = spark._jvm.org.apache.hadoop.fs.Path(shared, own_name)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 def _shared_folder(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -1,19 +1,36 @@
 """Making stored tables queryable by name, and running SQL against them."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartload.functions.values import quoted
 from cartload.runtime.folder import Folder
 from cartload.runtime.frames import literal_frame
 from cartload.sources.table import NULL_PARTITION_NAME, Table, Version
 
 # Metastores slow down or refuse when one statement adds very many partitions.
 _PARTITIONS_PER_STATEMENT = 500
+# Properties of an entry: the stored table behind it, and the versions whose partitions it may have.
+_SOURCE, _VERSIONS = "cartload.source", "cartload.versions"
+
+
+class _Layout(NamedTuple):
+    """An external table. ``partitions`` has the location for each partition's SQL."""
+
+    schema: StructType
+    location: str
+    partition_by: Sequence[str] = ()
+    partitions: Mapping[str, str] = {}
+
+    def extends(self, earlier: "_Layout") -> bool:
+        same_columns = self.schema.fields[: len(earlier.schema)] == earlier.schema.fields
+        return same_columns and self.partition_by == earlier.partition_by
 
 
 class Database:
@@ -23,26 +40,31 @@ class Database:
         self.spark = spark
         self.name = name
         # A folder of its own, since dropping a database deletes everything in its folder.
-        place = self._absolute(f"{location}/_database")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(name)} LOCATION {place}")
+        place = _text(Folder(spark, f"{location}/_database").uri)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {place}")
 
     def register(self, name: str, table: Table) -> None:
-        """Point ``name`` at the table's current version: its columns and exactly its partitions."""
-        version = table.version()
-        partitions = set(version.folders.values())
-        if NULL_PARTITION_NAME in partitions:
-            # A catalog would take this partition for the null one, so it gets a flat copy.
-            rows, table = table.read(version), Table(self.spark, f"{table.location}/_flat")
-            version = table.overwrite(rows)
-        elif len(partitions) < len(version.folders):
-            # A catalog knows one folder per partition, and appends have left several.
-            version = table.replace_partitions(version, partitions, table.read(version))
-        self._replace_entry(name, _registration(self._qualified(name), table, version))
+        """Point ``name`` at the table's current version: its columns and exactly its partitions.
+
+        No data is written, and an existing entry stays queryable while its changed partitions are
+        altered. A catalog knows one folder per partition and reserves one value for null. A table
+        that does not fit that is, from then on, a view of an entry with a partition per folder.
+        """
+        version, inner = table.version(), f"{name}__folders"
+        values = list(version.folders.values())
+        is_view = self._kind(name) == "VIEW" and self._kind(inner)
+        if len(set(values)) == len(values) and NULL_PARTITION_NAME not in values and not is_view:
+            self._synchronise(name, table, version, _by_partition)
+            return
+        self._synchronise(inner, table, version, _by_folder)
+        if not is_view and self._is_external(name):
+            self.spark.sql(f"DROP TABLE {self._qualified(name)}")
+        view = f"SELECT {_view_columns(version)} FROM {self._qualified(inner)}"
+        self._run(name, [f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {view}"])
 
     def register_parquet(self, name: str, location: str, schema: StructType) -> None:
         """Point ``name`` at unpartitioned Parquet data that is kept by someone else."""
-        create = _create(self._qualified(name), schema)
-        self._replace_entry(name, [f"{create} LOCATION {self._absolute(location)}"])
+        self._replace_entry(name, _Layout(schema, Folder(self.spark, location).uri), {_SOURCE: ""})
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
@@ -73,17 +95,54 @@ class Database:
             "row_count",
         )
 
-    def _replace_entry(self, name: str, statements: list[str]) -> None:
-        """Replace a catalog entry, but never a managed table's: its data would go with it."""
-        qualified = self._qualified(name)
-        if self.spark.catalog.tableExists(qualified):
-            if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name}.{name} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {qualified}")
+    def _synchronise(
+        self, name: str, table: Table, version: Version, lay_out: Callable[[Table, Version], _Layout]
+    ) -> None:
+        entry, wanted = self._qualified(name), lay_out(table, version)
+        source = f"{table.location} of {table.version(1).written_at}"
+        done = {_SOURCE: source, _VERSIONS: str(version.number)}
+        shown = self.spark.sql(f"SHOW TBLPROPERTIES {entry}") if self._is_external(name) else None
+        known = dict(shown.collect()) if shown else {}
+        if done.items() <= known.items():
+            return
+        numbers = known[_VERSIONS].split() if known.get(_SOURCE) == source else []
+        present = [lay_out(table, table.version(int(number))) for number in numbers]
+        if not present or not all(map(wanted.extends, present)):
+            self._replace_entry(name, wanted, done)
+            return
+        # Noted first, so that the next registration can clear up after one that stops halfway.
+        begun = {_VERSIONS: f"{known[_VERSIONS]} {version.number}"}
+        changes = _changes(self.table(name).columns, present, wanted)
+        steps = [f"SET {_properties(begun)}", *changes, f"SET {_properties(done)}"]
+        self._run(name, [f"ALTER TABLE {entry} {step}" for step in steps])
+
+    def _replace_entry(self, name: str, layout: _Layout, properties: Mapping[str, str]) -> None:
+        """Build an entry under another name, so that nobody sees a part of it, and swap it in."""
+        entry, draft = self._qualified(name), self._qualified(f"draft_{uuid.uuid4().hex}")
+        create = f"CREATE TABLE {draft} ({layout.schema.toDDL()}) USING parquet"
+        if layout.partition_by:
+            create += f" PARTITIONED BY ({', '.join(map(quoted, layout.partition_by))})"
+        statements = [f"{create} LOCATION {_text(layout.location)} {_properties(properties)}"]
+        statements += (f"ALTER TABLE {draft} {step}" for step in _additions(layout.partitions))
+        if self._is_external(name):
+            statements.append(f"DROP TABLE {entry}")
+        self._run(name, [*statements, f"ALTER TABLE {draft} RENAME TO {entry}"])
+
+    def _run(self, name: str, statements: Sequence[str]) -> None:
         for statement in statements:
             self.spark.sql(statement)
         if "_sql_session" in vars(self):
-            self._sql_session.catalog.refreshTable(qualified)
+            self._sql_session.catalog.refreshTable(self._qualified(name))
+
+    def _kind(self, name: str) -> str | None:
+        catalog, entry = self.spark.catalog, self._qualified(name)
+        return catalog.getTable(entry).tableType if catalog.tableExists(entry) else None
+
+    def _is_external(self, name: str) -> bool:
+        """Whether there is an entry to replace. A managed table's data would go with its entry."""
+        if (kind := self._kind(name)) not in (None, "EXTERNAL"):
+            raise ValueError(f"{self.name}.{name} exists and is not an external table")
+        return kind is not None
 
     @cached_property
     def _sql_session(self) -> SparkSession:
@@ -91,40 +150,74 @@ class Database:
         for key, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
             if session.conf.isModifiable(key):
                 session.conf.set(key, value)
-        session.catalog.setCurrentDatabase(_name(self.name))
+        session.catalog.setCurrentDatabase(quoted(self.name))
         return session
 
-    def _absolute(self, location: str) -> str:
-        """A location as a literal. The catalog would look for a relative one in its warehouse."""
-        return _text(Folder(self.spark, location).uri)
-
     def _qualified(self, name: str) -> str:
-        return f"{_name(self.name)}.{_name(name)}"
-
-
-def _create(qualified: str, schema: StructType) -> str:
-    return f"CREATE TABLE {qualified} ({schema.toDDL()}) USING parquet"
+        return f"{quoted(self.name)}.{quoted(name)}"
 
 
-def _registration(qualified: str, table: Table, version: Version) -> list[str]:
-    create = _create(qualified, version.schema)
+def _by_partition(table: Table, version: Version) -> _Layout:
     places = {value: f"{table.data_location}/{folder}" for folder, value in version.folders.items()}
     if version.partition_by is None:
-        return [f"{create} LOCATION {_text(places.get(None, f'{table.location}/_empty'))}"]
-    column = _name(version.partition_by)
-    statements = [f"{create} PARTITIONED BY ({column}) LOCATION {_text(table.location)}"]
-    partitions = [
-        f"PARTITION ({column} = {_text(value)}) LOCATION {_text(place)}"
-        for value, place in places.items()
-    ]
-    for start in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
-        some = partitions[start : start + _PARTITIONS_PER_STATEMENT]
-        statements.append(f"ALTER TABLE {qualified} ADD {' '.join(some)}")
-    return statements
-
-
-def _name(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+        return _Layout(version.visible_schema, places.get(None, f"{table.location}/_empty"))
+    column = quoted(version.partition_by)
+    partitions = {f"{column} = {_text(value)}": place for value, place in places.items()}
+    return _Layout(version.visible_schema, table.location, [version.partition_by], partitions)
+
+
+def _by_folder(table: Table, version: Version) -> _Layout:
+    """``_reserved`` marks the partition whose value the catalog would take for null."""
+    names = ["_folder", "_reserved", *filter(None, [version.partition_by])]
+    partitions = {}
+    for folder, value in version.folders.items():
+        values = folder.partition("/")[0], str(value == NULL_PARTITION_NAME).lower(), value
+        spec = ", ".join(f"{quoted(name)} = {_text(text)}" for name, text in zip(names, values))
+        partitions[spec] = f"{table.data_location}/{folder}"
+    own = StructType().add("_folder", "string").add("_reserved", "boolean")
+    return _Layout(StructType([*own, *version.visible_schema]), table.location, names, partitions)
+
+
+def _view_columns(version: Version) -> str:
+    columns = {name: quoted(name) for name in version.visible_schema.names}
+    if NULL_PARTITION_NAME in version.folders.values():
+        name = columns[version.partition_by]
+        columns[version.partition_by] = f"if(_reserved, {_text(NULL_PARTITION_NAME)}, {name}) {name}"
+    return ", ".join(columns.values())
+
+
+def _changes(columns: Sequence[str], present: Sequence[_Layout], wanted: _Layout) -> Iterator[str]:
+    """The steps to the wanted layout, for an entry that may have partitions of several others."""
+    if added := [column for column in wanted.schema if column.name not in columns]:
+        yield f"ADD COLUMNS ({StructType(added).toDDL()})"
+    if any(layout.location != wanted.location for layout in present):
+        yield f"SET LOCATION {_text(wanted.location)}"
+    possible = {spec for layout in present for spec in layout.partitions}
+    changed = {
+        spec: place
+        for spec, place in wanted.partitions.items()
+        if any(layout.partitions.get(spec) != place for layout in present)
+    }
+    yield from _additions(changed)
+    for spec in changed.keys() & possible:
+        yield f"PARTITION ({spec}) SET LOCATION {_text(changed[spec])}"
+    gone = [f"PARTITION ({spec})" for spec in possible - wanted.partitions.keys()]
+    yield from (f"DROP IF EXISTS {', '.join(some)}" for some in _groups(gone))
+
+
+def _additions(partitions: Mapping[str, str]) -> Iterator[str]:
+    clauses = [f"PARTITION ({spec}) LOCATION {_text(place)}" for spec, place in partitions.items()]
+    return (f"ADD IF NOT EXISTS {' '.join(some)}" for some in _groups(clauses))
+
+
+def _groups(clauses: Sequence[str]) -> Iterator[Sequence[str]]:
+    starts = range(0, len(clauses), _PARTITIONS_PER_STATEMENT)
+    return (clauses[start : start + _PARTITIONS_PER_STATEMENT] for start in starts)
+
+
+def _properties(properties: Mapping[str, str]) -> str:
+    pairs = (f"{_text(name)} = {_text(value)}" for name, value in properties.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
 
 
 def _text(value: str | None) -> str:

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from cartload.functions.values import quoted
 from cartload.runtime.folder import Folder
 
 # By default Spark escapes with backslashes, trims what it writes and quotes empty strings.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -19,10 +20,16 @@ _DIALECT = {
 }
 # Most readers cannot split a file that may have quoted line breaks, so files stay moderate.
 _RECORDS_PER_FILE = 1_000_000
+_COMPLETE = "_COMPLETE"
+_EXPORT_FOLDER = r"(?s)\A(.*/)?export-[0-9]{8}/"
 
 
 def write_csv(
-    rows: DataFrame, location: str, partition_by: Sequence[str] = (), lossless: bool = False
+    rows: DataFrame,
+    location: str,
+    partition_by: Sequence[str] = (),
+    lossless: bool = False,
+    header: bool = True,
 ) -> None:
     """Write the rows to a new folder, in the formats that the loads read.
 
@@ -32,12 +39,12 @@ def write_csv(
     (
         rows.select([_as_written(field) for field in rows.schema])
         .write.partitionBy(*partition_by)
-        .options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+        .options(**DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
         .option("emptyValue", '""' if lossless else "")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss" + (".SSSSSS" if lossless else ""))
         # A record that is one empty field would be an empty line, which readers skip.
         .option("quoteAll", len(rows.columns) - len(partition_by) == 1)
-        .csv(location)
+        .csv(location, header=header)
     )
 
 
@@ -46,7 +53,7 @@ def read_csv(spark: SparkSession, location: str, schema: StructType | None = Non
 
     Fails on a header or a value that does not fit, where Spark would misalign or null it.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     if schema is not None and len(schema) > 1:
         # Spark tells quoted empty text from null only if null goes by another name.
         reader = reader.option("nullValue", uuid.uuid4().hex)
@@ -75,13 +82,13 @@ class CsvExports:
         numbers = (int(name.removeprefix(self._PREFIX)) for name in self._names())
         name = f"{self._PREFIX}{max(numbers, default=0) + 1:08d}"
         write_csv(rows, f"{self._folder.uri}/{name}", lossless=lossless)
-        self._folder.write(f"{name}/_COMPLETE")
+        self._folder.write(f"{name}/{_COMPLETE}")
         return f"{self._folder.uri}/{name}"
 
     def current(self) -> str:
         """The folder of the newest complete export."""
         for name in reversed(self._names()):
-            if self._folder.has(f"{name}/_COMPLETE"):
+            if self._folder.has(f"{name}/{_COMPLETE}"):
                 return f"{self._folder.uri}/{name}"
         raise FileNotFoundError(f"No complete export under {self._folder.uri}")
 
@@ -93,8 +100,16 @@ class CsvExports:
         return [name for name in self._folder.names() if name.startswith(self._PREFIX)]
 
 
+def is_current(objects: DataFrame) -> Column:
+    """Whether a listed object lies in no export, or in the newest complete one of its location."""
+    export, location = (F.regexp_extract("object_key", _EXPORT_FOLDER, part) for part in (0, 1))
+    complete = objects.where(F.col("object_key") == F.concat(export, F.lit(_COMPLETE)))
+    newest = dict(sorted(complete.select(location, export).collect()))
+    return export.isin("", *newest.values())
+
+
 def _as_written(field: StructField) -> Column:
-    value = F.col("`" + field.name.replace("`", "``") + "`")
+    value = F.col(quoted(field.name))
     if field.dataType == BooleanType():
         return F.when(value, "True").when(~value, "False").alias(field.name)
     return value

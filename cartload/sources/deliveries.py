@@ -2,64 +2,159 @@
 
 A file belongs to the delivery named by a ``delivery_id=<n>`` folder on its path, or to delivery 0
 without one. It belongs to the table whose name it has (``orders.csv``) or lies under (``orders/``).
+
+Every such file is either read or reported with its ``problem``. Only what is no delivered data is
+passed over: checksums, hidden and unfinished output, and exports that are incomplete or superseded.
+As with any of Spark's file sources, the list of files is held by the application.
 """
 
-from dataclasses import replace
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.values import empty_to_null
 from cartload.runtime.folder import Folder
-from cartload.sources.csv_export import write_csv
-from cartload.sources.csv_files import read_rows
-from cartload.sources.object_store import Listing, ObjectStore
-from cartload.specs import SHOP_TABLES, TableSpec
+from cartload.runtime.frames import empty_frame, literal_frame, stack
+from cartload.sources.compressed import CODECS, unpacked
+from cartload.sources.csv_export import is_current, text_schema, write_csv
+from cartload.sources.csv_files import read_headers, read_rows
+from cartload.sources.numbered_csv import LINE_NUMBER, read_numbered
+from cartload.sources.object_store import ENTRY_COLUMNS, Listing, ObjectStore
+from cartload.sources.store_client import Entry
+from cartload.specs import SHOP_TABLES
+
+_PLAIN = r"(?i:\.csv)\z"
+_COMPRESSED = rf"(?i:\.csv\.(?:{'|'.join(CODECS)}))\z"
+_TABLE_NAME = rf"(?s).*(?:^|/)({'|'.join(spec.name for spec in SHOP_TABLES)})(?:/|\.[^/]*\z)"
+# Hidden names, as Hadoop and Spark understand them, and the suffixes of checksums and partial files.
+_NO_DATA = r"(?:^|/)[._]|\.(?:crc|md5|sha1|sha256|tmp|part|_COPYING_)\z|/\z"
+
+
+@dataclass(frozen=True)
+class DeliveredFile:
+    """One upload of a data file.
 
-_DELIVERY_FOLDER = "(?:^|/)delivery_id=(-?[0-9]+)/"
-_TABLE_NAME = rf"(?s).*(?:^|/)({'|'.join(spec.name for spec in SHOP_TABLES)})(?:/|\.csv\z)"
+    Attributes:
+        upload: The file as it was listed in the store ``source``.
+        text: The same in the store ``plain``, where a compressed file has been unpacked to.
+        problem: Why it cannot be read, if it cannot.
+    """
+
+    source: ObjectStore
+    upload: Entry
+    plain: ObjectStore
+    text: Entry
+    table_name: str
+    delivery_id: int
+    header: tuple[str, ...]
+    problem: str | None
 
 
 def list_deliveries(
-    spark: SparkSession, location: str, default_table: str | None = None
-) -> Listing:
-    """List a folder of deliveries, or one CSV file, with ``delivery_id`` and ``table_name``.
+    spark: SparkSession, location: str, only_table: str | None = None
+) -> list[DeliveredFile]:
+    """The data files in a folder of deliveries, or the one file at ``location``.
 
-    A file whose path below ``location`` names no table belongs to ``default_table``.
+    With ``only_table``, files whose path names no table belong to that one. Finding none for it
+    among other CSV files is then an error, lest a wrong folder pass for an empty delivery.
     """
     source = Folder(spark, location)
-    parent, _, name = source.uri.rpartition("/")
-    if name.endswith(".csv") and source.exists():
-        files = ObjectStore(spark, f"{parent}/").list(name)
-        files = files.where(F.substring_index("object_key", "/", 1) == name)
+    if source.is_file():
+        parent, _, name = source.uri.rpartition("/")
+        files = ObjectStore(spark, f"{parent}/").list(name).where(F.col("object_key") == name)
     else:
         files = ObjectStore(spark, location).list()
-    number = F.regexp_extract("object_key", _DELIVERY_FOLDER, 1).try_cast("bigint")
-    table = empty_to_null(F.regexp_extract("object_key", _TABLE_NAME, 1))
-    objects = files.objects.where(~F.col("object_key").endswith("/")).withColumns(
-        {
-            "delivery_id": F.coalesce(number, F.lit(0)),
-            "table_name": F.coalesce(table, F.lit(default_table)),
-        }
+    key = F.col("object_key")
+    found = inspect(files.where(~key.rlike(_NO_DATA) & is_current(files.objects)), only_table)
+    if only_table and not found:
+        if others := files.objects.where(key.rlike(f"{_PLAIN}|{_COMPRESSED}")).take(1):
+            raise FileNotFoundError(
+                f"{location} holds only unfinished files or those of tables other than "
+                f"{only_table}, such as {others[0].object_key}"
+            )
+    return found
+
+
+def inspect(files: Listing, only_table: str | None = None) -> list[DeliveredFile]:
+    """Read the header of each listed file that belongs to a table, unpacking it if need be."""
+    key = F.col("object_key")
+    table = F.coalesce(empty_to_null(F.regexp_extract(key, _TABLE_NAME, 1)), F.lit(only_table))
+    objects = files.objects.where(table == only_table if only_table else table.isNotNull())
+    objects = objects.withColumns(
+        {"table_name": table, "delivery_id": _delivery_id(), "sent_bytes": F.col("size_bytes")}
     )
-    return replace(files, objects=objects)
+    plain, compressed = (Listing(files.store, objects.where(key.rlike(s))) for s in (_PLAIN, _COMPRESSED))
+    unknown = objects.where(~key.rlike(f"{_PLAIN}|{_COMPRESSED}"))
+    inspected = [(files.store, unknown.withColumn("problem", F.lit("not a CSV file")))]
+    if not plain.objects.isEmpty():
+        inspected.append((files.store, read_headers(plain)))
+    if not compressed.objects.isEmpty():
+        copies = unpacked(compressed)
+        inspected.append((copies.store, read_headers(copies)))
 
+    def described(store: ObjectStore, row: dict) -> DeliveredFile:
+        text = Entry(row["object_key"], row["size_bytes"], row["written_us"])
+        return DeliveredFile(
+            source=files.store,
+            upload=text._replace(size=row["sent_bytes"]),
+            plain=store,
+            text=text,
+            table_name=row["table_name"],
+            delivery_id=row["delivery_id"],
+            header=tuple(row.get("header", ())),
+            problem=row.get("problem"),
+        )
 
-def data_files(files: Listing, spec: TableSpec) -> Listing:
-    """A table's CSV files, without the checksums and markers that may come with them."""
-    return files.where((F.col("table_name") == spec.name) & F.col("object_key").endswith(".csv"))
+    found = [described(store, row.asDict()) for store, rows in inspected for row in rows.collect()]
+    return sorted(found, key=lambda file: file.upload)
 
 
-def read_deliveries(files: Listing, spec: TableSpec) -> DataFrame:
-    """The delivered rows as strings, with ``delivery_id`` and ``line_no``.
+def read_deliveries(
+    spark: SparkSession, files: Iterable[DeliveredFile], columns: Sequence[str]
+) -> DataFrame:
+    """The files' ``columns`` as strings, with ``line_no``, ``object_key`` and ``delivery_id``.
 
-    ``line_no`` is the sender's column of that name, or else the record's place in its file.
+    The head office ends each record with its ``line_no``, which is null where it is missing. In
+    files of any other layout it is the column of that name, or else the record's place.
     """
-    rows = read_rows(files, [*spec.columns, "line_no"])
-    line_no = F.coalesce(F.col("line_no").try_cast("bigint"), "record_no")
-    return rows.select(*spec.columns, "delivery_id", line_no.alias("line_no"))
+    layouts = defaultdict(list)
+    for file in files:
+        is_numbered = len(file.header) > 1 and file.header[-1] == LINE_NUMBER
+        layouts[file.plain, file.header if is_numbered else None].append(file.text)
+    scans = [
+        read_numbered(store, texts, header, columns) if header else _read_counted(store, texts, columns)
+        for (store, header), texts in layouts.items()
+    ]
+    schema = text_schema(columns).add(LINE_NUMBER, "long").add("object_key", "string")
+    return stack(scans or [empty_frame(spark, schema)]).withColumn("delivery_id", _delivery_id())
+
+
+def require_unchanged(files: Sequence[DeliveredFile]) -> None:
+    """Fail if a file was replaced since it was listed, as what was read may be of either upload."""
+    if files and (changed := files[0].source.client.changed([file.upload for file in files])):
+        raise RuntimeError(f"{files[0].source.uri}/{changed[0]} has changed since it was listed")
+
+
+def uploads(spark: SparkSession, files: Iterable[DeliveredFile]) -> DataFrame:
+    """The files as rows of a listing, in which form an archive takes them."""
+    return literal_frame(spark, (file.upload for file in files), ENTRY_COLUMNS)
 
 
 def write_deliveries(rows: DataFrame, location: str) -> None:
     """Send rows that carry a ``delivery_id`` as CSV files, one folder per delivery."""
     write_csv(rows, location, partition_by=["delivery_id"])
+
+
+def _read_counted(store: ObjectStore, texts: list[Entry], columns: Sequence[str]) -> DataFrame:
+    listing = Listing(store, literal_frame(store.spark, texts, ENTRY_COLUMNS))
+    number = F.coalesce(F.col(LINE_NUMBER).try_cast("bigint"), "record_no").alias(LINE_NUMBER)
+    return read_rows(listing, [*columns, LINE_NUMBER]).select(*columns, number, "object_key")
+
+
+def _delivery_id() -> Column:
+    # Runs for every row, so it does without a regular expression.
+    behind = F.substring_index(F.concat(F.lit("/"), "object_key"), "/delivery_id=", -1)
+    return F.coalesce(empty_to_null(F.substring_index(behind, "/", 1)).try_cast("bigint"), F.lit(0))

@@ -15,7 +15,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.functions.object_keys import without_prefix
 from cartload.runtime.folder import Folder
 from cartload.runtime.frames import literal_frame
 from cartload.runtime.scratch import materialize
@@ -30,7 +29,7 @@ _GLANCE_SECONDS = 1
 _SPREAD_LEVELS = 2
 
 _Lister = Callable[[StoreClient, str], Iterable[Entry]]
-_ENTRY_COLUMNS = "object_key string, size_bytes bigint, written_us bigint"
+ENTRY_COLUMNS = "object_key string, size_bytes bigint, written_us bigint"
 _TASK_BYTES = 128 * 2**20
 # What opening a file costs, in bytes that could be read meanwhile.
 _OPEN_COST_BYTES = 128 * 2**10
@@ -107,7 +106,7 @@ class ObjectStore:
         """
         if not self._root.exists():
             raise FileNotFoundError(self.uri)
-        found = literal_frame(self.spark, [Entry(prefix)], _ENTRY_COLUMNS)
+        found = literal_frame(self.spark, [Entry(prefix)], ENTRY_COLUMNS)
         glance = self._with_times(self._open_folders(found, _glance))
         few = glance.toArrow()
         if not few["size_bytes"].null_count:
@@ -117,11 +116,10 @@ class ObjectStore:
         found = self._open_folders(found, StoreClient.descendants)
         return Listing(self, materialize(self._with_times(found)))
 
-    def look_up(self, paths: DataFrame) -> Listing:
-        """List the files that a Spark source names in ``path``, as far as they still exist."""
-        relative = self.spread(paths.select(without_prefix("path", f"{self.uri}/").alias("path")))
-        found = expand_rows(relative, self.client.entry_at, ["path"], _ENTRY_COLUMNS)
-        return Listing(self, materialize(self._with_times(found.drop("path"))))
+    def look_up(self, keys: DataFrame) -> Listing:
+        """List the objects that a column of keys names, as far as they exist."""
+        found = expand_rows(self.spread(keys.toDF("key")), self.client.entry, ["key"], ENTRY_COLUMNS)
+        return Listing(self, materialize(self._with_times(found.drop("key"))))
 
     def put(self, objects: DataFrame) -> None:
         """Write each row's ``content``, text as UTF-8, to the object named by ``object_key``."""
@@ -158,7 +156,7 @@ class ObjectStore:
             found = contents(client, entry.key) if entry.size is None else [entry]
             return ((each,) for each in found)
 
-        output = f"entry struct<{_ENTRY_COLUMNS}>"
+        output = f"entry struct<{ENTRY_COLUMNS}>"
         return expand_rows(entries, open_folder, entries.columns, output).select("entry.*")
 
     def _with_times(self, found: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,13 +54,12 @@ class StoreClient:
             if info.type == fs.FileType.Directory:
                 yield Entry.of(folder, info)
         for info in found:
-            key = folder + _key_of(info.base_name)
+            key = folder + _unescape(info.base_name)
             if key.startswith(prefix):
                 yield Entry.of(key, info) if info.is_file else Entry(f"{key}/")
 
-    def entry_at(self, relative_path: str) -> Iterator[Entry]:
-        """The object stored at a path below the root, if there is one."""
-        key = _key_of(relative_path)
+    def entry(self, key: str) -> Iterator[Entry]:
+        """The object with this key, if there is one."""
         info = self._filesystem.get_file_info(self._path(key))
         if info.is_file:
             yield Entry.of(key, info)
@@ -78,6 +78,15 @@ class StoreClient:
         with self.create(key) as file:
             file.write(content)
 
+    def shares_file_system(self, other: StoreClient) -> bool:
+        """Whether objects can be moved between the two stores."""
+        return _file_system_of(self.uri) == _file_system_of(other.uri)
+
+    def changed(self, listed: Sequence[Entry]) -> list[str]:
+        """The keys of the objects that were replaced or removed since they were listed."""
+        found = self._filesystem.get_file_info([self._path(entry.key) for entry in listed])
+        return [entry.key for entry, now in zip(listed, found) if Entry.of(entry.key, now) != entry]
+
     def move(self, listed: Entry, target: StoreClient, target_key: str) -> None:
         """Move an object, unless that was done before or it has been replaced since its listing."""
         source, destination = self._path(listed.key), target._prepare(target_key)
@@ -112,6 +121,15 @@ class StoreClient:
         return self._connection
 
 
+def _file_system_of(uri: str) -> tuple:
+    scheme, authority, path = _URI.fullmatch(uri).group("scheme", "authority", "path")
+    if scheme != "file":
+        return _ARROW_SCHEMES.get(scheme, scheme), authority
+    while not os.path.exists(path):
+        path = os.path.dirname(path)
+    return scheme, os.stat(path).st_dev
+
+
 def _escape(segment: str) -> str:
     return f"%{segment}" if _RESERVED_SEGMENT.fullmatch(segment) else segment
 
@@ -120,7 +138,3 @@ def _unescape(name: str) -> str:
     if name == _MARKER:
         return ""
     return name[1:] if _RESERVED_SEGMENT.fullmatch(name) else name
-
-
-def _key_of(relative_path: str) -> str:
-    return "/".join(map(_unescape, relative_path.split("/")))

@@ -8,16 +8,18 @@ folders that make up the table::
     <location>/_versions/00000001.json
 
 Nothing is deleted, so earlier versions stay readable. A table is meant for one writer at a time.
+Columns whose name starts with '_' are the writers' bookkeeping, and hidden from readers.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,14 +28,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cartload.errors import SchemaMismatchError, TableNotFoundError, WriteConflictError
 from cartload.functions.values import empty_to_null
+from cartload.operators.gates import require_columns
+from cartload.runtime.clock import utc
 from cartload.runtime.folder import Folder
-from cartload.runtime.frames import empty_frame
+from cartload.runtime.frames import empty_frame, stack
 from cartload.runtime.sizing import fits_one_task
 
 # A partition is named by its value as text. Null and the empty string share the partition None,
 # which is also the only one of an unpartitioned table.
 Partition = str | None
-Notes = Mapping[str, int]
+Notes = Mapping[str, int | str]
 
 NULL_PARTITION_NAME = "__HIVE_DEFAULT_PARTITION__"
 # Appends leave one folder each in a partition; at this many they are merged into one.
@@ -44,6 +48,10 @@ _MAX_FOLDERS_PER_PARTITION = 32
 _FOLDER_SAFE = r"\A(?!__)[ -~]{1,64}\z"
 _HASHED = "__hashed_"
 _UNHASHED_COLUMN = "_partition_value"
+_UNHASHED = StructType().add(_UNHASHED_COLUMN, "string")
+_FILE_METADATA = StructType().add(
+    "_metadata", StructType().add("file_path", "string").add("row_index", "long")
+)
 
 
 @dataclass(frozen=True)
@@ -54,6 +62,7 @@ class Version:
         folders: Each data folder, relative to ``data``, with the partition that it holds.
         notes: What a writer wants to find again, such as the last stream batch it applied.
             They are published in the same step as the rows.
+        written_at: When it was published, in UTC.
     """
 
     number: int
@@ -61,6 +70,11 @@ class Version:
     partition_by: str | None
     folders: Mapping[str, Partition] = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
+    written_at: datetime = datetime.min
+
+    @property
+    def visible_schema(self) -> StructType:
+        return StructType([column for column in self.schema if not column.name.startswith("_")])
 
     def partition(self) -> Column:
         """The partition that a row belongs to."""
@@ -79,10 +93,14 @@ class Version:
 
 
 class Table:
-    """The table stored at ``location``, whether or not it exists yet."""
+    """The table stored at ``location``, whether or not it exists yet.
+
+    Versions written through this object are dated ``run_time``, by default the present.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, run_time: datetime | None = None):
         self.spark = spark
+        self._run_time = run_time
         self._versions = Folder(spark, f"{location}/_versions")
         self.location = self._versions.uri.removesuffix("/_versions")
         self.data_location = f"{self.location}/data"
@@ -97,7 +115,16 @@ class Table:
             wanted = f"version {number} of a table" if number else "table"
             raise TableNotFoundError(f"There is no {wanted} at {self.location}")
         stored = json.loads(self._versions.read(_version_file(number)))
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        stored["schema"] = StructType.fromJson(stored["schema"])
+        stored["written_at"] = datetime.fromisoformat(stored.get("written_at", "0001-01-01"))
+        return Version(**stored)
+
+    def version_at(self, moment: datetime) -> Version:
+        """The version that was the current one at a moment. A moment without zone is UTC."""
+        numbers = range(1, self._last_number() + 1)
+        if number := bisect_right(numbers, utc(moment), key=lambda n: self.version(n).written_at):
+            return self.version(number)
+        raise TableNotFoundError(f"There was no table at {self.location} on {moment}")
 
     def read(
         self, version: Version | None = None, partitions: Collection[Partition] | None = None
@@ -108,19 +135,21 @@ class Table:
         also saves listing them.
         """
         version = version or self.version()
-        folders = [
-            folder
-            for folder, partition in version.folders.items()
-            if partitions is None or partition in partitions
-        ]
-        if not folders:
-            return empty_frame(self.spark, version.schema)
-        if not any(_is_hashed(folder) for folder in folders):
-            return self._scan(folders, version.schema).select(version.schema.names)
-        schema = StructType([*version.schema, StructField(_UNHASHED_COLUMN, StringType())])
-        value = F.coalesce(_UNHASHED_COLUMN, version.partition_by)
-        restored = self._scan(folders, schema).withColumn(version.partition_by, value)
-        return restored.select(version.schema.names)
+        return self._read(version, partitions, version.visible_schema.names)
+
+    def read_whole(
+        self, version: Version, partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """``read`` with the hidden columns, for rows that are to be written back."""
+        return self._read(version, partitions, version.schema.names)
+
+    def read_located(
+        self, version: Version, partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """``read_whole`` with each row's ``_file`` and its ``_index`` in that, from 0."""
+        file, index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        located = [*version.schema.names, file.alias("_file"), index.alias("_index")]
+        return self._read(version, partitions, located)
 
     def read_dates(self, first: date, last: date) -> DataFrame:
         """The rows of a range of date partitions. Those outside it are not even listed."""
@@ -150,13 +179,11 @@ class Table:
             return self.version()
         return self._publish(Version(1, _widen(StructType(), schema), partition_by))
 
-    def add_columns(self, schema: StructType) -> Version:
+    def add_columns(self, schema: StructType, notes: Notes | None = None) -> Version:
         """Add the columns of ``schema`` that the table lacks. Stored rows read them as null."""
         base = self.version()
-        widened = _widen(base.schema, schema)
-        if widened == base.schema:
-            return base
-        return self._publish(replace(base, number=base.number + 1, schema=widened))
+        amended = replace(base, schema=_widen(base.schema, schema), notes=base.notes | (notes or {}))
+        return base if amended == base else self._publish(replace(amended, number=base.number + 1))
 
     def replace_partitions(
         self,
@@ -164,15 +191,19 @@ class Table:
         partitions: Collection[Partition],
         rows: DataFrame,
         notes: Notes | None = None,
+        rows_per_file: int = 0,
     ) -> Version:
         """Publish ``base`` without the named partitions and with ``rows`` added.
 
         Other partitions keep their files. Columns of ``rows`` beyond the table's are added to it,
         and read as null from older files. Fails if ``base`` is no longer the current version.
+
+        With ``rows_per_file``, each task writes the rows that the caller dealt it, in files of
+        that many.
         """
         offered = dict(rows.dtypes)
-        misfits = [c.name for c in base.schema if offered.get(c.name) != c.dataType.simpleString()]
-        if misfits:
+        wanted = {column.name: column.dataType.simpleString() for column in base.visible_schema}
+        if misfits := [name for name, kind in wanted.items() if offered.get(name) != kind]:
             raise SchemaMismatchError(f"Columns absent or of another type: {misfits}")
         kept = {folder: value for folder, value in base.folders.items() if value not in partitions}
         return self._publish(
@@ -180,19 +211,19 @@ class Table:
                 number=base.number + 1,
                 schema=_widen(base.schema, rows.schema),
                 partition_by=base.partition_by,
-                folders=kept | self._write(rows, base.partition_by),
+                folders=kept | self._write(rows, base.partition_by, rows_per_file=rows_per_file),
                 notes={**base.notes, **(notes or {})},
             )
         )
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Add rows. Partitions that have gathered many small folders are compacted on the way."""
+    def append(self, rows: DataFrame, notes: Notes | None = None, tidy: bool = True) -> Version:
+        """Add rows. With ``tidy``, partitions that have gathered many folders get one instead."""
         base = self.version()
-        folder_counts = Counter(base.folders.values())
+        folder_counts = Counter(base.folders.values() if tidy else ())
         crowded = {value for value, n in folder_counts.items() if n >= _MAX_FOLDERS_PER_PARTITION}
-        return self.replace_partitions(
-            base, crowded, self.read(base, crowded).unionByName(rows), notes
-        )
+        require_columns(rows, base.visible_schema.names)
+        both = stack([self.read_whole(base, crowded), rows])
+        return self.replace_partitions(base, crowded, both, notes)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The data folders that only versions before the newest ``keep_versions`` refer to.
@@ -208,22 +239,47 @@ class Table:
     def _last_number(self) -> int:
         return self._versions.last_number(_version_file)
 
+    def _read(
+        self, version: Version, partitions: Collection[Partition] | None, columns: list[Column | str]
+    ) -> DataFrame:
+        folders = [
+            folder
+            for folder, partition in version.folders.items()
+            if partitions is None or partition in partitions
+        ]
+        # Scanned apart, as restoring the hashed values would keep filters from skipping folders.
+        scans = []
+        if plain := [folder for folder in folders if not _is_hashed(folder)]:
+            scans.append(self._scan(plain, version.schema))
+        if hashed := [folder for folder in folders if _is_hashed(folder)]:
+            scan = self._scan(hashed, _widen(version.schema, _UNHASHED))
+            scans.append(scan.withColumn(version.partition_by, F.col(_UNHASHED_COLUMN)))
+        scans = scans or [empty_frame(self.spark, _widen(version.schema, _FILE_METADATA))]
+        return stack(scan.select(columns) for scan in scans)
+
     def _scan(self, folders: Collection[str], schema: StructType | str) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.data_location)
         return reader.parquet(*(f"{self.data_location}/{folder}" for folder in folders))
 
     def _write(
-        self, rows: DataFrame, partition_by: str | None, sort_by: str | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | None,
+        sort_by: str | None = None,
+        rows_per_file: int = 0,
     ) -> dict[str, Partition]:
         """Write the rows to a new folder and return the data folders that this made."""
         top = f"write_id=w{uuid.uuid4().hex}"
         location = f"{self.data_location}/{top}"
+        if partition_by and rows.schema[partition_by].dataType == StringType():
+            rows = _with_safe_folder_names(rows, partition_by)
+        if rows_per_file:
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        else:
+            writer = _arrange(rows, partition_by, sort_by).write
+        writer.parquet(location, partitionBy=partition_by)
         if partition_by is None:
-            _arrange(rows, None, sort_by).write.parquet(location)
             return {top: None}
-        if rows.schema[partition_by].dataType == StringType():
-            rows = _with_safe_folder_names(rows, partition_by)
-        _arrange(rows, partition_by, sort_by).write.partitionBy(partition_by).parquet(location)
         folders = {
             f"{top}/{name}": unquote(name.partition("=")[2])
             for name in Folder(self.spark, location).names()
@@ -236,7 +292,11 @@ class Table:
         return {folder: true_values.get(value, value) for folder, value in folders.items()}
 
     def _publish(self, version: Version) -> Version:
-        stored = {**vars(version), "schema": version.schema.jsonValue()}
+        version = replace(version, written_at=utc(self._run_time))
+        stored = vars(version) | {
+            "schema": version.schema.jsonValue(),
+            "written_at": version.written_at.isoformat(),
+        }
         try:
             self._versions.publish(_version_file(version.number), json.dumps(stored, indent=1))
         except FileExistsError as taken:
@@ -250,8 +310,8 @@ def _version_file(number: int) -> str:
 
 def _widen(schema: StructType, offered: StructType) -> StructType:
     """``schema`` followed by the offered columns that it lacks, which may hold null."""
-    added = [StructField(c.name, c.dataType) for c in offered if c.name not in schema.names]
-    return StructType([*schema, *added])
+    added = [column for column in offered.toNullable() if column.name not in schema.names]
+    return StructType([*schema, *(StructField(column.name, column.dataType) for column in added)])
 
 
 def _is_hashed(folder: str) -> bool:

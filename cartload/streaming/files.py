@@ -1,21 +1,25 @@
-"""Loading a table's files as they land."""
+"""Loading a table's files as they land.
+
+Spark's file source remembers every path for good, so it would miss a corrected file that is sent
+under its old name. Here loaded files leave the landing zone, so whatever lies there and has not been
+refused is new, and each trigger takes exactly that.
+"""
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cartload.jobs.archive import Archive, run_stamp
-from cartload.jobs.landing import create_upload_table, merge_uploaded_rows, screen_files
-from cartload.jobs.upsert import upsert
+from cartload.jobs.intake import create_text_table
+from cartload.jobs.landing import merge_uploaded_rows, screen_files
 from cartload.runtime.folder import Folder
 from cartload.runtime.scratch import materialize
 from cartload.sources.object_store import Listing, ObjectStore
 from cartload.sources.table import Table
 from cartload.specs import TableSpec
+from cartload.streaming.running import on_every_trigger
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _REFUSAL_COLUMNS = "object_key string, written_us bigint, fault string, message string"
 # What tells one upload from another.
 _UPLOAD = ["object_key", "written_us"]
@@ -40,46 +44,26 @@ class FileIngest:
         self._store, self._prefix, self._spec = store, prefix, spec
         self._table, self._refusals = table, refusals
         self._archive = Archive(f"stream_{spec.name}", store, archive_location, prefix)
-        self._zone = Folder(store.spark, f"{store.uri}/{prefix}")
-        self._zone.create()
-        create_upload_table(table, spec)
+        Folder(store.spark, store.uri).create()
+        create_text_table(table, spec)
         refusals.create_if_missing(StructType.fromDDL(_REFUSAL_COLUMNS))
 
-    def stream(self, files_per_batch: int = 100_000) -> DataStreamWriter:
-        """Load the files as Spark's file source discovers them."""
-        arrivals = (
-            self._store.spark.readStream.format("binaryFile")
-            .schema(_FILE_COLUMNS)
-            .options(recursiveFileLookup=True, pathGlobFilter=self._spec.file_name)
-            .option("maxFilesPerTrigger", files_per_batch)
-            # By default, a file that is a week older than the newest would be ignored.
-            .option("maxFileAge", "36500d")
-            .load(self._zone.uri)
-        )
-
-        def apply(paths: DataFrame, _batch_id: int) -> None:
-            self._archive.finish_interrupted_run()
-            self._load(self._store.look_up(paths))
-
-        # Spark only reports the paths; the files are then read in pieces, like any other listing.
-        return arrivals.select("path").writeStream.foreachBatch(apply)
+    def stream(self) -> DataStreamWriter:
+        """Load, on every trigger, the uploads that have come since the last one."""
+        return on_every_trigger(self._store.spark, self.sweep)
 
     def sweep(self) -> None:
-        """Load the files that the stream cannot see. Run it while the stream is stopped.
-
-        Spark's source ignores a path that it has seen before, and folders whose name starts with
-        '_' or '.'.
-        """
+        """Load every upload that lies there and has not been refused."""
         self._archive.finish_interrupted_run()
         waiting = self._store.list(self._prefix).named(self._spec.file_name)
-        missed = materialize(waiting.objects.join(self._refusals.read(), _UPLOAD, "left_anti"))
-        if not missed.isEmpty():
-            self._load(replace(waiting, objects=missed))
+        new = materialize(waiting.objects.join(self._refusals.read(), _UPLOAD, "left_anti"))
+        if not new.isEmpty():
+            self._load(replace(waiting, objects=new))
 
     def _load(self, files: Listing) -> None:
         rows, screening = screen_files(files, self._spec)
-        refused = files.objects.join(screening.refused, "object_key")
-        refused = refused.select(*_UPLOAD, "fault", "message")
-        upsert(self._refusals, refused, _UPLOAD, deduplicated=True)
+        if not screening.refused.isEmpty():
+            refused = files.objects.join(screening.refused, "object_key")
+            self._refusals.append(refused.select(*_UPLOAD, "fault", "message"))
         merge_uploaded_rows(self._table, self._spec, rows)
         self._archive.move(run_stamp(), screening.without_refused(files.objects))

@@ -8,25 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartload.functions.values import cleaned
-from cartload.jobs.upsert import partitions_of, upsert_newer
-from cartload.operators.cleaning import cast_to_schema, null_empty_strings
+from cartload.jobs.upsert import partitions_of, upsert
+from cartload.operators.cleaning import clean_strings, in_types_of, null_empty_strings
 from cartload.operators.dedup import keep_newest
 from cartload.operators.merge import unseen_rows
+from cartload.operators.origin import DELIVERY, delivery_origin
 from cartload.runtime.scratch import cached
 from cartload.sources.table import Table
 from cartload.specs import DELIVERY_ORDER, TableSpec
-from cartload.streaming.running import BatchMark
+from cartload.streaming.running import BatchMark, for_each_batch
 
 
 def upsert_rows(
     delivered: DataFrame, spec: TableSpec, table: Table, keyless: Table
 ) -> DataStreamWriter:
-    """Type a stream of delivered rows and merge it into an existing table, the newest row winning.
+    """Clean a stream of delivered rows and merge it into an existing table, in that table's types.
 
-    The table gains ``delivery_id`` and ``line_no``, so that a late row cannot replace a newer one.
-    Rows without a key are appended to ``keyless`` as they were sent.
+    A row that comes late never replaces one of a newer delivery or line. Rows without a key are
+    appended to ``keyless`` as they were sent.
     """
-    table.add_columns(delivered.select(*DELIVERY_ORDER).schema)
+    types = table.version().visible_schema
     keyless.create_if_missing(delivered.schema)
     has_key = cleaned(spec.key).isNotNull()
 
@@ -34,11 +35,12 @@ def upsert_rows(
         mark, set_aside = BatchMark(batch, batch_id), batch.where(~has_key)
         if not mark.is_in(keyless.version()) and not set_aside.isEmpty():
             keyless.append(set_aside, mark.notes)
-        typed = cast_to_schema(batch.where(has_key), spec.schema)
-        newest = keep_newest(typed, [spec.key], DELIVERY_ORDER)
-        upsert_newer(table, newest, [spec.key], DELIVERY_ORDER)
+        keyed = clean_strings(batch.where(has_key), spec.columns)
+        newest = in_types_of(keep_newest(keyed, [spec.key], DELIVERY_ORDER), types)
+        rows = newest.select(*spec.columns, delivery_origin(batch))
+        upsert(table, rows, [spec.key], newer_by=[DELIVERY], deduplicated=True)
 
-    return delivered.writeStream.foreachBatch(apply)
+    return for_each_batch(delivered, apply)
 
 
 def append_distinct_rows(delivered: DataFrame, spec: TableSpec, table: Table) -> DataStreamWriter:
@@ -56,4 +58,4 @@ def append_distinct_rows(delivered: DataFrame, spec: TableSpec, table: Table) ->
             known = table.read(current, partitions_of(current, distinct))
             table.append(unseen_rows(distinct, known))
 
-    return records.writeStream.foreachBatch(apply)
+    return for_each_batch(records, apply)

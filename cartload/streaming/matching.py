@@ -1,25 +1,27 @@
 """Holding streamed order items back until their order is known."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cartload.jobs.upsert import upsert
+from cartload.jobs.upsert import STORED, locate, merge_located, partitions_of, probe, stored_in
 from cartload.operators.cleaning import clean_strings
 from cartload.operators.dedup import keep_newest
 from cartload.operators.joins import lookup
-from cartload.operators.merge import merge, newer_rows
+from cartload.operators.merge import merge
 from cartload.runtime.frames import stack
-from cartload.runtime.scratch import cached
-from cartload.sources.table import Table
+from cartload.runtime.scratch import cached, materialize
+from cartload.sources.table import Table, Version
 from cartload.specs import DELIVERY_ORDER
+from cartload.streaming.running import for_each_batch
 
 _ARRIVAL_COLUMNS = "order_id string, order_delivery_id bigint"
 _STATUS_COLUMNS = """
     id string, order_id string, status string, order_delivery_id bigint,
-    delivery_id bigint, line_no bigint
+    delivery_id bigint, line_no bigint, shelf string
 """
+_ITEM = ["id", "order_id", *DELIVERY_ORDER]
 
 
 def match_items_to_orders(
@@ -31,44 +33,56 @@ def match_items_to_orders(
     streamed, and 'waiting' until then, however long that takes. Without an order id it is
     'no_reference'. A join of the two streams could report the waiting items only by giving up on
     them, so both sides are kept as tables instead. ``arrivals`` has each order's first delivery.
-    Both are partitioned by delivery, so a batch rewrites only the few recent partitions.
+
+    A batch probes each table once by key. Statuses are partitioned by ``shelf``, so that the items
+    which an order concerns are found without a search: they are all waiting, or all with the
+    delivery that brought the order before.
     """
     arrivals.create_if_missing(StructType.fromDDL(_ARRIVAL_COLUMNS), "order_delivery_id")
-    statuses.create_if_missing(StructType.fromDDL(_STATUS_COLUMNS), "delivery_id")
-    item_rows = clean_strings(items.select("id", "order_id", *DELIVERY_ORDER), ["id", "order_id"])
+    statuses.create_if_missing(StructType.fromDDL(_STATUS_COLUMNS), "shelf")
+    item_rows = clean_strings(items.select(_ITEM), ["id", "order_id"])
     order_rows = clean_strings(orders.select("order_id", "delivery_id"), ["order_id"])
     # In the combined stream, orders are the rows without an item id.
     both = stack([item_rows.dropna(subset="id"), order_rows.dropna(subset="order_id")])
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        arrived = batch.where(F.isnull("id")).groupBy("order_id")
-        arrived = arrived.agg(F.min("delivery_id").alias("order_delivery_id"))
-        newest = keep_newest(batch.dropna(subset="id"), ["id"], DELIVERY_ORDER)
-        with cached(arrived), cached(newest):
-            _record_arrivals(arrivals, arrived)
-            known = statuses.read().select(newest.columns)
-            released = lookup(known, arrived.select("order_id"), "order_id", "left_semi")
-            due = merge(released, newer_rows(newest, known, ["id"], DELIVERY_ORDER), ["id"])
-            with cached(due):
-                updated = _with_status(due, stored_orders, arrivals.read())
-                upsert(statuses, updated, ["id"], deduplicated=True)
+        base = statuses.version()
+        known = materialize(_what_is_known(batch, stored_orders, arrivals.read()))
+        news = known.where(~F.col("order_delivery_id").eqNullSafe(F.col("recorded")))
+        with cached(keep_newest(batch.dropna(subset="id"), ["id"], DELIVERY_ORDER)) as newest:
+            newer = locate(statuses, base, newest, ["id"], newer_by=DELIVERY_ORDER)
+            due = materialize(merge(_concerned_items(statuses, base, news), newer, ["id"]))
+        merge_located(statuses, base, _with_status(due, known), ["id"])
+        # The arrivals come last, so that a replay still takes these orders for news.
+        recorded = F.when(F.isnotnull("recorded"), stored_in(F.col("recorded")))
+        moved = news.select("order_id", "order_delivery_id", recorded.alias(STORED))
+        merge_located(arrivals, arrivals.version(), moved, ["order_id"])
 
-    return both.writeStream.foreachBatch(apply)
+    return for_each_batch(both, apply)
 
 
-def _record_arrivals(arrivals: Table, arrived: DataFrame) -> None:
-    recorded = arrivals.read().withColumnRenamed("order_delivery_id", "recorded")
-    no_earlier = recorded.join(arrived, "order_id").where("recorded <= order_delivery_id")
-    earlier = arrived.join(no_earlier.select("order_id"), "order_id", "left_anti")
-    upsert(arrivals, earlier, ["order_id"], deduplicated=True)
+def _what_is_known(batch: DataFrame, stored_orders: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per order that the batch names: if it is stored, and its first delivery before and now."""
+    arrived = F.min(F.when(F.isnull("id"), F.col("delivery_id"))).alias("arrived")
+    named = materialize(batch.dropna(subset="order_id").groupBy("order_id").agg(arrived))
+    stored = stored_orders.select("order_id", F.lit(True).alias("is_stored"))
+    recorded = arrivals.withColumnRenamed("order_delivery_id", "recorded")
+    sightings = stack([named, *(probe(table, named, ["order_id"]) for table in (stored, recorded))])
+    return sightings.groupBy("order_id").agg(
+        F.max("is_stored").alias("is_stored"),
+        F.min("recorded").alias("recorded"),
+        F.least(F.min("recorded"), F.min("arrived")).alias("order_delivery_id"),
+    )
 
 
-def _with_status(items: DataFrame, stored_orders: DataFrame, arrivals: DataFrame) -> DataFrame:
-    stored = stored_orders.select("order_id", F.lit(True).alias("is_stored"))
-    wanted = items.select("order_id").distinct()
-    sightings = stack([stored, arrivals]).join(wanted, "order_id", "left_semi").groupBy("order_id")
-    known = sightings.agg(*(F.max(name).alias(name) for name in ("is_stored", "order_delivery_id")))
-    found = lookup(items, known, "order_id")
+def _concerned_items(statuses: Table, base: Version, news: DataFrame) -> DataFrame:
+    """The stored items, located, of the orders that are new or turn out to have come earlier."""
+    shelves = partitions_of(base, news.select(_shelf_by_order(F.col("recorded")).alias("shelf")))
+    items = lookup(statuses.read(base, shelves), news.select("order_id"), "order_id", "left_semi")
+    return items.select(*_ITEM, stored_in(F.col("shelf")).alias(STORED))
+
+
+def _with_status(items: DataFrame, known: DataFrame) -> DataFrame:
     status = (
         F.when(F.isnull("order_id"), "no_reference")
         .when(F.col("is_stored"), "stored")
@@ -76,5 +90,15 @@ def _with_status(items: DataFrame, stored_orders: DataFrame, arrivals: DataFrame
         .otherwise("waiting")
     )
     first_delivery = F.when(status == "matched", F.col("order_delivery_id"))
-    outcome = status.alias("status"), first_delivery.alias("order_delivery_id")
-    return found.select(*items.columns, *outcome)
+    settled = F.concat(F.lit("settled-"), "delivery_id")
+    shelf = F.when(status.isin("matched", "waiting"), _shelf_by_order(first_delivery))
+    return lookup(items, known, "order_id").select(
+        *items.columns,
+        status.alias("status"),
+        first_delivery.alias("order_delivery_id"),
+        shelf.otherwise(settled).alias("shelf"),
+    )
+
+
+def _shelf_by_order(first_delivery: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("matched-"), first_delivery), F.lit("waiting"))

@@ -1,21 +1,27 @@
-"""Watching deliveries and uploads while they arrive.
-
-These are streaming aggregations: Spark keeps their small state, and each batch upserts the rows
-that changed into a status table.
-"""
+"""Watching deliveries and uploads while they arrive, in status tables that each batch updates."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from cartload.functions.object_keys import folder_of, name_of
 from cartload.functions.parsing import parse_timestamp
 from cartload.functions.values import cleaned
-from cartload.jobs.upsert import upsert
+from cartload.jobs.upsert import STORED, locate, merge_located, partitions_of, upsert
 from cartload.operators.integrity import declared_counts
 from cartload.operators.landing import REQUIRED_FILES
+from cartload.operators.merge import unseen_rows
+from cartload.runtime.scratch import cached, materialize
 from cartload.sources.table import Table
 from cartload.specs import TableSpec
+from cartload.streaming.running import BatchMark, for_each_batch
+
+_FOLDER_COLUMNS = """
+    folder string, event_count bigint, files_present int, ready boolean, ready_at timestamp_ntz,
+    last_day date,
+    _last_notices array<struct<event_time: timestamp_ntz, event_id: bigint, event_name: string>>
+"""
 
 
 def monitor_deliveries(
@@ -41,14 +47,16 @@ def monitor_deliveries(
         upsert(measures, with_outstanding(batch), ["delivery_id"], deduplicated=True)
 
     measures.create_if_missing(with_outstanding(progress).schema)
-    return progress.writeStream.outputMode("update").foreachBatch(apply)
+    return for_each_batch(progress, apply).outputMode("update")
 
 
 def track_drop_folders(notices: DataFrame, prefix: str, folders: Table) -> DataStreamWriter:
     """Keep per folder under ``prefix`` whether the store's notices say it has all required files.
 
-    ``notices`` is a file stream, delivered at least once and in any order. A file is present if
-    its last notice, by time and then by id, is 'created'.
+    Notices come at least once and in any order. A file is present if its last notice, by time and
+    then by id, is 'created'. The notices seen are kept beside the table, by day. A repeat has the
+    day of its original, so a batch is compared with its own days only, and rewrites only the days
+    on which its folders were last heard of.
     """
     name = name_of("object_key")
     relevant = notices.where(
@@ -56,27 +64,49 @@ def track_drop_folders(notices: DataFrame, prefix: str, folders: Table) -> DataS
         & F.col("object_key").startswith(prefix)
         & name.isin(*REQUIRED_FILES)
     )
-    # A streaming deduplication does not combine before its shuffle. Doing it per input split first
-    # keeps a notice that is repeated without end from all landing in one task.
-    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    distinct = (
-        relevant.withColumn("split", split)
-        .dropDuplicates(["event_id", "split"])
-        .dropDuplicates(["event_id"])
+    relevant = relevant.withColumn("day", F.col("event_time").cast("date"))
+    seen = Table(folders.spark, f"{folders.location}/_notices")
+    seen.create_if_missing(relevant.select("event_id", "day").schema, "day")
+    folders.create_if_missing(StructType.fromDDL(_FOLDER_COLUMNS), "last_day")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct(), eager=False) as distinct:
+            known = seen.read(partitions=partitions_of(seen.version(), distinct))
+            new_ids = unseen_rows(distinct.select(known.columns), known)
+            new = materialize(distinct.join(new_ids, "event_id", "left_semi"))
+        # The notices count as seen last, so a replay finds the same ones new.
+        base, mark = folders.version(), BatchMark(batch, batch_id)
+        if not mark.is_in(base):
+            with cached(_summed_up(new)) as news:
+                located = locate(folders, base, news, ["folder"], ["event_count", "_last_notices"])
+                merge_located(folders, base, _folder_status(located), ["folder"], notes=mark.notes)
+        seen.append(new.select(known.columns))
+
+    return for_each_batch(relevant, apply)
+
+
+def _summed_up(notices: DataFrame) -> DataFrame:
+    name, notice = name_of("object_key"), F.struct("event_time", "event_id", "event_name")
+    last_notices = F.array(*(F.max(F.when(name == file, notice)) for file in REQUIRED_FILES))
+    return notices.groupBy(folder_of("object_key").alias("folder")).agg(
+        F.count("*").alias("event_count"), last_notices.alias("_last_notices")
     )
-    notice = F.struct("event_time", "event_id", "event_name")
-    last_notices = [F.max(F.when(name == file, notice)) for file in REQUIRED_FILES]
-    present = sum(last["event_name"].eqNullSafe("created").cast("int") for last in last_notices)
-    ready = present == len(REQUIRED_FILES)
-    status = distinct.groupBy(folder_of("object_key").alias("folder")).agg(
-        F.count("*").alias("event_count"),
+
+
+def _folder_status(located: DataFrame) -> DataFrame:
+    """Each folder's row, from what a batch says about it and what was stored."""
+    sides = F.col("_last_notices"), F.col(STORED)["_last_notices"]
+    last = [F.greatest(*(side[file] for side in sides)) for file in range(len(REQUIRED_FILES))]
+    present = sum(notice["event_name"].eqNullSafe("created").cast("int") for notice in last)
+    ready, last_time = present == len(REQUIRED_FILES), F.greatest(*last)["event_time"]
+    events = F.col("event_count") + F.coalesce(F.col(STORED)["event_count"], F.lit(0))
+    return located.select(
+        "folder",
+        events.alias("event_count"),
         present.alias("files_present"),
         ready.alias("ready"),
-        F.when(ready, F.max("event_time")).alias("ready_at"),
+        F.when(ready, last_time).alias("ready_at"),
+        last_time.cast("date").alias("last_day"),
+        F.array(*last).alias("_last_notices"),
+        STORED,
     )
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        upsert(folders, batch, ["folder"], deduplicated=True)
-
-    folders.create_if_missing(status.schema)
-    return status.writeStream.outputMode("update").foreachBatch(apply)

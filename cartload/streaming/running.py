@@ -1,11 +1,30 @@
 """Starting streaming jobs, and keeping a replayed batch from being applied twice."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartload.runtime.scratch import scratch_scope
 from cartload.sources.table import Version
 
 
+def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """Apply a function to each batch and its number, and then remove the scratch that it made."""
+
+    def scoped(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(scoped)
+
+
+def on_every_trigger(spark: SparkSession, action: Callable[[], object]) -> DataStreamWriter:
+    """A stream whose batches ``action`` fetches itself, from storage that knows what is new."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks.load(), lambda _tick, _batch_id: action())
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cartload.jobs.upsert import partitions_of, upsert_newer
+from cartload.jobs.upsert import STORED, merge_located, partitions_of
 from cartload.operators.cleaning import cast_to_schema
-from cartload.operators.dedup import keep_newest
 from cartload.operators.joins import lookup
 from cartload.runtime.frames import stack
 from cartload.runtime.scratch import cached
 from cartload.sources.table import Table
 from cartload.specs import DELIVERY_ORDER, ORDERS
-from cartload.streaming.running import BatchMark
+from cartload.streaming.running import BatchMark, for_each_batch
 
 _DAILY_COLUMNS = "date date, order_count bigint, revenue double"
 _HOURLY_COLUMNS = """
@@ -26,19 +25,24 @@ _COUNTED_VERSION = "counted version of the ledger"
 def daily_revenue(delivered: DataFrame, ledger: Table, totals: Table) -> DataStreamWriter:
     """Keep each date's order count and revenue current while corrections change and move orders.
 
-    ``ledger`` holds the newest date and amount of every order. After a batch, the dates whose
-    partition changed are summed again, which withdraws what a correction replaces without the
-    drift of repeated subtraction. ``totals`` notes the ledger version that it has counted, so a
-    stop between the two steps loses nothing.
+    Spark's state has each order's newest row and the dates that it has had, so a batch knows which
+    partitions of ``ledger`` to rewrite and reads no others. Those dates are then summed again,
+    which withdraws what a correction replaces without the drift of repeated subtraction. ``totals``
+    notes the ledger version that it has counted, so a stop between the two steps loses nothing.
     """
-    orders = cast_to_schema(delivered, ORDERS.schema).dropna(subset="order_id")
-    orders = orders.select("order_id", "total_amount", "date", *DELIVERY_ORDER)
-    ledger.create_if_missing(orders.schema, partition_by="date")
+    typed = cast_to_schema(delivered, ORDERS.schema).dropna(subset="order_id")
+    newest = F.max(F.struct(*DELIVERY_ORDER, "total_amount", "date"))
+    dates = F.flatten(F.collect_set(F.array(F.col("date").cast("string"))))
+    orders = typed.groupBy("order_id").agg(
+        newest["total_amount"].alias("total_amount"),
+        newest["date"].alias("date"),
+        F.struct(dates.alias("partitions")).alias(STORED),
+    )
+    ledger.create_if_missing(orders.drop(STORED).schema, partition_by="date")
     totals.create_if_missing(StructType.fromDDL(_DAILY_COLUMNS))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        newest = keep_newest(batch, ["order_id"], DELIVERY_ORDER)
-        current = upsert_newer(ledger, newest, ["order_id"], DELIVERY_ORDER)
+        current = merge_located(ledger, ledger.version(), batch, ["order_id"])
         base = totals.version()
         counted = ledger.version(base.notes.get(_COUNTED_VERSION, 1))
         changed = current.partitions_changed_since(counted)
@@ -52,7 +56,7 @@ def daily_revenue(delivered: DataFrame, ledger: Table, totals: Table) -> DataStr
         kept = totals.read(base).where(~current.holds(changed))
         totals.overwrite(stack([kept, recounted]), notes={_COUNTED_VERSION: current.number})
 
-    return orders.writeStream.foreachBatch(apply)
+    return for_each_batch(orders, apply).outputMode("update")
 
 
 def department_hourly(items: DataFrame, products: DataFrame, counts: Table) -> DataStreamWriter:
@@ -88,4 +92,4 @@ def department_hourly(items: DataFrame, products: DataFrame, counts: Table) -> D
             summed = both.groupBy(group).agg(*(F.sum(name).alias(name) for name in measures))
             counts.replace_partitions(base, months, summed, mark.notes)
 
-    return timed.writeStream.foreachBatch(apply)
+    return for_each_batch(timed, apply)

@@ -113,7 +113,8 @@ def test_drop_folders(spark, tmp_path):
     feed = Feed(spark, tmp_path, "upload_events")
     table = feed.target("folders")
     feed.run(lambda: monitors.track_drop_folders(feed.stream("upload_events"), "raw-data/", table))
-    assert_matches_sql(table.read(), streams_sql.FOLDER_STATUS_FROM_NOTICES, tmp_path)
+    statuses = table.read().drop("last_day")
+    assert_matches_sql(statuses, streams_sql.FOLDER_STATUS_FROM_NOTICES, tmp_path)
 
 
 @pytest.mark.parametrize("stop_after_write", [1, 2])

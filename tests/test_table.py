@@ -12,7 +12,7 @@ from cartload.errors import (
     TableNotFoundError,
     WriteConflictError,
 )
-from cartload.jobs.upsert import upsert, upsert_newer
+from cartload.jobs.upsert import upsert
 from cartload.operators.ordering import with_stored_position
 from cartload.plans.tables import table_scan
 from cartload.runtime.frames import literal_frame
@@ -99,7 +99,7 @@ def test_a_sorted_write_splits_a_large_partition_into_ordered_files(spark, table
     hot = sorted(row for row in rows if row[1])
     rest = sorted((key, None, value) for key, part, value in rows if not part)
     expected = [(*row, position) for part in (hot, rest) for position, row in enumerate(part, 1)]
-    assert_rows(with_stored_position(table.read(), "part", "key"), expected)
+    assert_rows(with_stored_position(table.read_located(table.version()), "part", "key"), expected)
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_rows_enter_or_leave(spark, table):
@@ -125,9 +125,9 @@ def test_columns_are_added_only_when_evolution_is_on(spark, table):
 
 def test_an_older_row_does_not_replace_a_newer_one(spark, table):
     batch = frame(spark, [("a", "2", 5), ("b", "2", 2), ("c", "2", 0)])
-    version = upsert_newer(table, batch, ["key"], ["value"])
+    version = upsert(table, batch, ["key"], newer_by=["value"])
     assert_rows(table.read(), [("a", "2", 5), *STORED[1:]])
-    assert upsert_newer(table, batch, ["key"], ["value"]) == version
+    assert upsert(table, batch, ["key"], newer_by=["value"]) == version
 
 
 BATCHES = st.dictionaries(

@@ -11,8 +11,9 @@ import pytest
 from cartload.errors import RunInProgressError
 from cartload.jobs import refresh as refresh_module
 from cartload.jobs.archive import Archive
+from cartload.jobs.drops import refresh_landing_zone
 from cartload.jobs.intake import Zones
-from cartload.jobs.landing import append_conforming_files, patch_table, refresh_landing_zone
+from cartload.jobs.landing import append_conforming_files, patch_table
 from cartload.jobs.refresh import refresh
 from cartload.jobs.run_log import refresh_each_delivery
 from cartload.runtime.lock import exclusive_run
@@ -66,12 +67,11 @@ def test_refresh(spark, zones, stop):
     assert_only_the_sound_files_were_archived(zones)
 
 
-def test_a_refresh_with_nothing_to_load_keeps_the_tables(spark, zones):
+def test_a_refresh_with_nothing_to_load_keeps_the_tables_and_the_summary(spark, zones):
     database = f"test_{uuid.uuid4().hex}"
     first = refresh(spark, zones, database, FIRST, typed=True).collect()
     assert_rows(refresh(spark, zones, database, FIRST), first)
-    later = refresh(spark, zones, database, SECOND)
-    assert_rows(later.where("table_name = 'products'"), [("products", 1, 0, 1, 0, 0)])
+    assert_rows(refresh(spark, zones, database, SECOND), first)
     assert spark.table(f"{database}.orders").schema == ORDERS.schema
 
 
