@@ -4,11 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cartload.operators import joins
-from cartload.runtime import sizing
-from cartload.session import build_session, temporary_settings
-from cartload.sources import object_store
+from cartload.session import build_session
 from tests.datasets import awkward_tables, write_dataset
+from tests.helpers import nothing_is_small
 
 
 @pytest.fixture(scope="session")
@@ -50,15 +48,6 @@ def empty_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make every size check fail, so that small inputs take the paths meant for large ones."""
-    monkeypatch.setattr(sizing, "ONE_TASK_BYTES", -1)
-    monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
-    monkeypatch.setattr(joins, "NARROW_BROADCAST_ROWS", -1)
-    monkeypatch.setattr(object_store, "GLANCE_OBJECTS", 0)
-    no_shortcuts = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with temporary_settings(spark, no_shortcuts):
+def as_if_large(spark) -> Iterator[None]:
+    with nothing_is_small(spark):
         yield

@@ -6,9 +6,13 @@ from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cartload.specs import TableSpec
+from cartload.operators import joins
+from cartload.runtime import sizing
+from cartload.session import temporary_settings
+from cartload.sources import numbered_csv, object_store
+from cartload.specs import SHOP_TABLES, TableSpec
 
 
 class Stopped(Exception):
@@ -53,7 +57,32 @@ def stopped_at(owner: object, name: str, call: int = 1, after: bool = False) ->
             yield
 
 
+@contextlib.contextmanager
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    """Make every size check fail, so that small inputs take the paths meant for large ones."""
+    no_shortcuts = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch, temporary_settings(spark, no_shortcuts):
+        patch.setattr(sizing, "ONE_TASK_BYTES", -1)
+        patch.setattr(joins, "PROBED_SHARE", 1.0)
+        patch.setattr(joins, "NARROW_BROADCAST_ROWS", -1)
+        patch.setattr(numbered_csv, "ONE_TASK_FILE_BYTES", -1)
+        patch.setattr(object_store, "GLANCE_OBJECTS", 0)
+        yield
+
+
 def csv_with_keys(spec: TableSpec, keys: Iterable[str], filler: str = "v") -> str:
     """A table's file with one record per key, and the same text in all other fields."""
     records = [[key if name == spec.key else filler for name in spec.columns] for key in keys]
     return "".join(",".join(record) + "\n" for record in [spec.columns, *records])
+
+
+def drop(folder: str = "", filler: str = "v", **keys: Iterable[str]) -> dict[str, str]:
+    """The files of one delivery or drop folder, by the keys of each table's rows."""
+    return {
+        f"{folder}/{spec.file_name}".lstrip("/"): csv_with_keys(spec, keys[spec.name], filler)
+        for spec in SHOP_TABLES
+        if spec.name in keys
+    }

@@ -3,11 +3,12 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from cartload.jobs.archive import archive_files, run_stamp
+from cartload.jobs.archive import Archive, archive_files, run_stamp
 from cartload.operators.landing import notice_discrepancies, readiness
 from cartload.sources import object_store
 from cartload.sources.dataset import SCHEMAS
 from cartload.sources.object_store import ObjectStore
+from cartload.sources.store_client import StoreClient
 from tests.comparison import assert_rows
 from tests.helpers import read_files, stopped_at, write_files
 
@@ -68,6 +69,13 @@ def test_an_archive_inside_its_source_is_refused(store):
         archive_files(store, "raw/", "raw/archive/")
 
 
+def test_an_archive_on_another_file_system_is_refused_before_anything_is_done(store):
+    assert not store.client.shares_file_system(StoreClient("s3a://bucket/archive"))
+    assert not StoreClient("s3a://one/raw").shares_file_system(StoreClient("s3a://other/archive"))
+    with pytest.raises(ValueError, match="file system"):
+        Archive("test", store, "/proc/archive")
+
+
 def test_runs_are_named_in_utc():
     local = datetime(2025, 5, 2, 5, 4, 5, tzinfo=timezone(timedelta(hours=2)))
     assert run_stamp(local) == run_stamp(RUN_TIME) == "2025-05-02_03-04-05"

@@ -1,8 +1,10 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartload.jobs.reports import preview_tables, run_query
+from cartload.jobs.upsert import upsert
 from cartload.operators.integrity import validation_report
 from cartload.plans.catalog import catalog_preview
 from cartload.plans.sandbox import Sandbox
@@ -12,6 +14,7 @@ from cartload.sources.table import NULL_PARTITION_NAME, Table
 from cartload.specs import ORDERS, PRODUCTS, SHOP_TABLES
 from tests.comparison import assert_rows
 from tests.datasets import write_dataset
+from tests.helpers import stopped_at
 
 
 def frame(spark, *rows):
@@ -42,6 +45,36 @@ def test_registering_again_picks_up_added_and_removed_partitions(spark, database
     assert table.read(table.version(1)).count() == 3
 
 
+def test_a_live_entry_is_altered_only_where_the_table_changed(spark, database, table, monkeypatch):
+    database.register("things", table)
+    changed = frame(spark, ("b", None), ("d", "2")).withColumns({"new": F.lit(1), "_own": F.lit(1)})
+    upsert(table, changed, ["key"], evolve=True)
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    database.register("things", table)
+    assert not any("DROP TABLE" in text or "= '1')" in text for text in statements)
+    expected = [("a", None, "1"), ("b", 1, None), ("c", None, None), ("d", 1, "2")]
+    assert_rows(database.table("things"), expected)
+
+
+def test_a_registration_that_stopped_halfway_is_cleared_up_by_the_next(spark, database, table):
+    database.register("things", table)
+    table.overwrite(frame(spark, ("x", "1"), ("y", "7")), "part")
+    with stopped_at(spark, "sql", 4, after=True):
+        database.register("things", table)
+    table.overwrite(frame(spark, ("z", "8")), "part")
+    database.register("things", table)
+    assert_rows(database.table("things"), [("z", "8")])
+
+
+def test_registering_writes_nothing_whatever_the_layout(spark, database, table, tmp_path):
+    table.append(frame(spark, ("d", "1"), ("z", NULL_PARTITION_NAME)))
+    files = set((tmp_path / "a table").rglob("*"))
+    database.register("things", table)
+    assert set((tmp_path / "a table").rglob("*")) == files
+    assert_rows(database.sql("SELECT key FROM things WHERE part = '1'"), [("a",), ("d",)])
+
+
 def test_an_unpartitioned_table_can_be_registered(spark, database, table):
     table.overwrite(frame(spark, ("a", "")))
     table.append(frame(spark, ("b", None)))

@@ -1,6 +1,7 @@
 """Each command runs its job on real files."""
 
 import uuid
+from datetime import datetime
 
 import pytest
 
@@ -77,3 +78,35 @@ def test_streamed_files(run, spark, tmp_path):
 def test_a_named_query_can_be_saved(run, spark, tmp_path, small_data):
     run("--save @/profile query null_profile", small_data)
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 19
+
+
+def test_refusals_are_shown_and_set_the_exit_status(run, tmp_path):
+    write_files(tmp_path / "raw-data/shop1", DROP | {"orders.csv": csv_with_keys(ORDERS, "v", "")})
+    gate = "--gate orders.user_id"
+    assert "column user_id" in run(f"load orders @/raw-data @/orders {gate}", status=3)
+    assert "column user_id" in run(f"upsert-all @/raw-data @/tables {gate}", status=3)
+    write_files(tmp_path / "raw-data/shop1", {"orders.csv": "order_id\n"})
+    assert "missing_column" in run("load-drops @ @/tables @/ledger", status=3)
+
+
+def test_a_table_is_loaded_corrected_read_as_it_was_and_maintained(run, spark, tmp_path):
+    write_files(tmp_path / "raw", DROP)
+    assert "succeeded" in run("watch @/raw @/tables @/results @/archive @/checkpoint")
+    loaded_at = Table(spark, f"{tmp_path}/tables/orders").version().written_at.isoformat()
+    write_files(tmp_path, {"new/delivery_id=7/orders.csv": csv_with_keys(ORDERS, ["wrong"])})
+    run("upsert orders @/new @/tables/orders --revocable")
+    assert "wrong" not in run(f"read @/tables/orders --as-of {loaded_at}")
+    assert "removed" in run("withdraw orders @/tables/orders 7")
+    assert "files_after" in run("compact @/tables/orders --rows-per-file 1")
+    assert "rows_deleted" in run("delete-inactive @/tables 2025-03-18")
+    assert_rows(order_ids(spark, tmp_path / "tables/orders"), [("v",), ("w",)])
+
+
+def test_uploads_are_loaded_by_time_or_by_notice(run, spark, tmp_path):
+    write_files(tmp_path / "raw-data/shop1", DROP)
+    run("load-uploads orders @ @/by_time --evolve")
+    notice = (1, datetime(2025, 4, 1), "created", "raw-data/shop1/orders.csv")
+    write_rows(tmp_path / "notices/1.parquet", "upload_events", [notice])
+    run(f"stream-notices @/notices @ @/tables @/archive @/checkpoint --database t{uuid.uuid4().hex}")
+    for table in ("by_time", "tables/orders"):
+        assert_rows(order_ids(spark, tmp_path / table), [("v",), ("w",)])

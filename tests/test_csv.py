@@ -9,12 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cartload.sources import csv_blocks, numbered_csv
 from cartload.sources.csv_blocks import BLOCK_BYTES, read_blocks
 from cartload.sources.csv_export import CsvExports
 from cartload.sources.csv_files import ragged_records, read_headers, read_rows
+from cartload.sources.deliveries import list_deliveries, read_deliveries
 from cartload.sources.object_store import ObjectStore
 from tests.comparison import assert_rows
-from tests.helpers import write_files
+from tests.helpers import plan_of, write_files
 
 COLUMNS = ["a", "b", "c"]
 PIECES = [*'x ,"\n\\é\t#\U0001f33f', '""', "\r\n", "\n\n", "NULL"]
@@ -101,6 +103,48 @@ def test_very_long_fields_and_stray_quotes(spark, tmp_path):
     assert_rows(read_rows(listing, ["a", "b"]).select("a", "b"), [('12" wide', "1"), (long, "2")])
 
 
+def test_broken_quoting_gives_the_same_records_wherever_a_file_is_cut(spark, tmp_path):
+    chance, pieces = random.Random(11), [*'x,"\n', '"', ',"', '"\n', '12" pizza', "\r\n", '"' * 9]
+    texts = {f"{n}.csv": "a,b,c\n" + "".join(chance.choices(pieces, k=n % 40)) for n in range(200)}
+    listing = ObjectStore(spark, write_files(tmp_path, texts)).list()
+    whole = read_rows(listing, COLUMNS).collect()
+    for block_bytes in (1, 5, 32):
+        assert_rows(read_rows(listing, COLUMNS, block_bytes), whole)
+
+
+@pytest.mark.parametrize("stray", ['12" pizza', '"never closed'])
+def test_a_stray_quote_does_not_make_the_rest_of_a_file_one_block(spark, tmp_path, stray):
+    text = f"a,b\n1,{stray}\n" + "2,x\n" * 5000
+    listing = ObjectStore(spark, write_files(tmp_path, {"big.csv": text})).list()
+    sizes = [len(block.text) for block in read_blocks(listing, block_bytes=1000).collect()]
+    assert sum(sizes) == len(text) - len("a,b\n") and max(sizes) <= 1004
+
+
+def test_numbered_files_are_read_without_python_and_alike_when_cut(spark, tmp_path, monkeypatch):
+    chance, texts, expected = random.Random(5), {}, []
+    for number in range(12):
+        records = [[*(random_value(chance) for _ in COLUMNS), line] for line in range(40)]
+        text, line_end = io.StringIO(newline=""), chance.choice(["\n", "\r\n"])
+        quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        lines = [*[[]] * (number % 2), [*COLUMNS, "line_no"], *records[:9], [], *records[9:]]
+        csv.writer(text, quoting=quoting, lineterminator=line_end).writerows(lines)
+        texts[f"{number}.csv"] = "\ufeff" * (number % 3 == 0) + text.getvalue()
+        expected += [(*(v or None for v in values), line) for *values, line in records]
+    texts["stray.csv"] = 'a,b,c,line_no\n12" pizza,"two\nlines",x"",50\n"a"b,"c" ,"d"e",51\nshort\n'
+
+    def read():
+        files = list_deliveries(spark, write_files(tmp_path, texts), "orders")
+        return read_deliveries(spark, files, COLUMNS).select(*COLUMNS, "line_no")
+
+    whole = read()
+    assert "MapInArrow" not in plan_of(whole) and "Scan csv" in plan_of(whole)
+    assert_rows(whole.where("line_no <= 50"), [*expected, ('12" pizza', "two\nlines", 'x""', 50)])
+    rows = whole.collect()
+    monkeypatch.setattr(numbered_csv, "ONE_TASK_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 16)
+    assert_rows(read(), rows)
+
+
 def test_a_file_that_changed_since_the_listing_is_not_read(spark, tmp_path):
     listing = ObjectStore(spark, write_files(tmp_path, {"f.csv": "a\n1\n"})).list()
     write_files(tmp_path, {"f.csv": "a\n1\n2\n"})

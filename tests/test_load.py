@@ -1,8 +1,12 @@
+import bz2
+import gzip
 from datetime import date
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cartload.errors import MissingColumnsError, TableNotFoundError
+from cartload.errors import MissingColumnsError, TableNotFoundError, UnreadableFileError
 from cartload.jobs.load import full_load, incremental_load
 from cartload.jobs.quarantine import quarantine_bad_rows
 from cartload.plans.sandbox import Sandbox
@@ -84,3 +88,59 @@ def test_every_row_is_either_accepted_or_quarantined(spark, awkward_data):
     for row in accepted.read().collect():
         texts = sent[row.delivery_id, row.line_no]
         assert all((row[n] is None) == (not (texts[n] or "").strip(" ")) for n in ORDERS.columns)
+
+
+def test_every_data_file_is_loaded_or_refused_and_unfinished_output_is_neither(spark, tmp_path):
+    def product(key: int) -> bytes:
+        return f"{HEADER}{key},1,x,y\n1,1,x,from {key}\n".encode()
+
+    # The damaged files are made up for the test.
+    files = {
+        "delivery_id=1/a.csv.gz": gzip.compress(product(2)[:60]) + gzip.compress(product(2)[60:]),
+        "delivery_id=1/b.CSV.bz2": bz2.compress(product(3)),
+        "delivery_id=2/products.csv.zst": pa.compress(product(4), "zstd", asbytes=True),
+        "delivery_id=2/_temporary/0/c.csv": product(5),
+        "delivery_id=2/d.csv._COPYING_": product(6),
+        "delivery_id=3/cut.csv.gz": gzip.compress(product(7))[:-9],
+        "delivery_id=3/whole.csv": product(8),
+        "delivery_id=4/products.zip": b"PK",
+        "delivery_id=5/torn.csv": f'{HEADER.strip()},line_no\n9,1,"x,y,1\n10,1,x,y,2\n',
+    }
+    result = full_load(spark, PRODUCTS, write_files(tmp_path / "raw", files), f"{tmp_path}/table")
+    stored = [("1", "from 4"), ("2", "y"), ("3", "y"), ("4", "y")]
+    assert_rows(result.table.read().select("product_id", "product_name"), stored)
+    assert_rows(
+        result.file_report().select("delivery_id", "status", "stored_rows"),
+        [(1, "loaded", 1), (1, "loaded", 1), (2, "loaded", 2)]
+        + [(number, "refused", 0) for number in (3, 3, 4, 5)],
+    )
+    with pytest.raises(UnreadableFileError, match="cut.csv.gz"):
+        full_load(spark, PRODUCTS, f"{tmp_path}/raw/delivery_id=3", result.table.location)
+    unfinished = write_files(tmp_path / "busy", {"_temporary/a.csv": product(5)})
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        full_load(spark, PRODUCTS, unfinished, result.table.location)
+    assert result.table.version().number == 1
+
+
+def test_a_load_reads_only_the_newest_complete_export(spark, tmp_path):
+    exports = CsvExports(spark, f"{tmp_path}/raw/products")
+    first = spark.createDataFrame([("1", "1", "x", "old"), ("2", "1", "x", "gone")], PRODUCTS.schema)
+    exports.write(first)
+    exports.write(first.where("product_id = '1'").withColumn("product_name", F.lit("new")))
+    write_files(tmp_path / "raw/products/export-00000003", {"part-0.csv": f"{HEADER}3,1,x,half\n"})
+    table = full_load(spark, PRODUCTS, f"{tmp_path}/raw", f"{tmp_path}/table").table
+    assert_rows(table.read(), [("1", "1", "x", "new")])
+
+
+def test_a_merge_can_gate_on_further_columns_and_add_new_ones(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/table")
+    table.overwrite(spark.createDataFrame([("0", "1", "x", "old")], PRODUCTS.schema), "department_id")
+    files = {
+        "delivery_id=1/a.csv": f"brand,Brand,{HEADER}Acme,no,1,2,x,hose\n",
+        "delivery_id=2/a.csv": f"colour,{HEADER}red,2,2,x,\n",
+    }
+    source, options = write_files(tmp_path / "raw", files), {"gated": ["product_name"]}
+    result = incremental_load(spark, PRODUCTS, source, table.location, evolve=True, **options)
+    assert_rows(result.verdicts.select("message"), [(None,), ("Nulls found in column product_name",)])
+    incremental_load(spark, PRODUCTS, source, table.location, **options)
+    assert_rows(table.read(), [("0", "1", "x", "old", None), ("1", "2", "x", "hose", "Acme")])

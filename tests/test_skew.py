@@ -8,22 +8,21 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from cartload.analytics import itemsets, tastes
 from cartload.analytics.itemsets import frequent_itemsets
 from cartload.analytics.pairs import product_pairs
 from cartload.operators.components import connected_components
 from cartload.operators.dedup import deduplicate, keep_newest
 from cartload.operators.joins import lookup
 from cartload.operators.ordering import with_previous, with_rank
-from cartload.plans import insights, landing, merges, quality, streams, time_travel
 from cartload.runtime.frames import literal_frame
 from cartload.runtime.sizing import fits_broadcast, fits_one_task
 from cartload.session import temporary_settings
 from cartload.sources.csv_files import read_rows
 from cartload.sources.object_store import ObjectStore
 from cartload.sources.table import Table
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_rows
 from tests.helpers import plan_of, write_files
-from tests.test_queries import EXPECTED
 
 
 def rows_per_task(frame) -> list[int]:
@@ -149,20 +148,24 @@ def test_frequent_itemsets_of_every_size(spark, baskets):
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        insights.linked_user_ids,
-        insights.order_details,
-        landing.landing_refresh,
-        landing.redelivered_files,
-        merges.merge_upsert_composite,
-        quality.foreign_key_check,
-        quality.prior_order_gap_check,
-        streams.stream_match_orders,
-        time_travel.items_with_product_as_of,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_queries_give_the_same_result_on_the_large_paths(spark, awkward_data, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_data), EXPECTED[query], awkward_data)
+def test_the_expansion_of_a_few_large_baskets_is_shared_by_all_tasks(spark, monkeypatch):
+    shares, spread = [], itemsets._spread
+
+    def measured(branches):
+        work = spread(branches).groupBy(F.spark_partition_id()).agg(F.sum(F.size("tail")))
+        shares.append([products for _, products in work.collect()])
+        return spread(branches)
+
+    monkeypatch.setattr(itemsets, "_spread", measured)
+    chance = random.Random(4)
+    baskets = {str(n): set(map(str, chance.sample(range(30), 20))) for n in range(40)}
+    frequent_itemsets(items_of(spark, baskets), max_size=3)
+    assert shares and all(max(work) < 2 * sum(work) / 8 for work in shares)
+
+
+def test_the_guest_and_the_best_seller_are_cut_into_parts_for_factorising(spark, monkeypatch):
+    monkeypatch.setattr(tastes, "PURCHASES_PER_PART", 100)
+    rows = [("guest", f"p{n}") for n in range(1000)] + [(f"u{n}", "best") for n in range(1000)]
+    ratings = tastes._ratings(literal_frame(spark, rows, "user_id string, product_id string"))
+    users, items, _ = zip(*ratings.collect())
+    assert len(users) == 2000 and max((Counter(users) + Counter(items)).values()) < 150

@@ -1,22 +1,27 @@
 """Streams reach their batch result in any arrival order, over several batches and a restart."""
 
 import os
+import time
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartload.plans import streams_sql
 from cartload.plans.sandbox import Sandbox
+from cartload.runtime.scratch import scratch_location
 from cartload.sources.object_store import ObjectStore
 from cartload.sources.table import Table
 from cartload.specs import ORDER_ITEMS, ORDERS, PRODUCTS
 from cartload.streaming import drain, files, follow, ingest, monitors, totals
 from cartload.streaming.matching import match_items_to_orders
+from cartload.streaming.notices import refresh_on_notices
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.datasets import awkward_tables, write_rows
-from tests.helpers import csv_with_keys, read_files, stopped_at, write_files
+from tests.helpers import csv_with_keys, drop, read_files, stopped_at, write_files
 
 PARTS = 3
 
@@ -163,16 +168,81 @@ def test_landed_files(spark, tmp_path, stop):
     assert sorted(read_files(root / "archive").values()) == sorted((newer | older).values())
 
 
-def test_a_sweep_loads_what_the_file_source_cannot_see(spark, tmp_path):
-    store = ObjectStore(spark, write_files(tmp_path / "store", {"raw/a/orders.csv": "unusable"}))
+def test_a_running_stream_loads_what_is_sent_again_and_leaves_no_scratch(spark, tmp_path):
+    raw = tmp_path / "store/raw"
+    store = ObjectStore(spark, write_files(raw.parent, {"raw/a/orders.csv": "unusable"}))
     table, refusals = Table(spark, f"{tmp_path}/orders"), Table(spark, f"{tmp_path}/refusals")
     job = files.FileIngest(store, "raw/", ORDERS, table, refusals, f"{tmp_path}/archive")
+    scratch = Path(scratch_location(spark)).parent
+    before = set(scratch.glob("*"))
     drain(job.stream(), f"{tmp_path}/checkpoint")
-    unseen = {
-        "a/orders.csv": csv_with_keys(ORDERS, ["sent again"]),
-        "_b/orders.csv": csv_with_keys(ORDERS, ["hidden"]),
-    }
-    write_files(tmp_path / "store/raw", unseen)
-    job.sweep()
-    assert_rows(table.read().select("order_id"), [("sent again",), ("hidden",)])
-    assert read_files(tmp_path / "store/raw") == {}
+    assert set(scratch.glob("*")) == before and refusals.read().count() == 1
+
+    query = follow(job.stream(), f"{tmp_path}/checkpoint", "100 milliseconds")
+    try:
+        for folder, key in (("a", "mended"), ("a", "sent again"), ("_b", "hidden")):
+            write_files(raw, {f"{folder}/draft": csv_with_keys(ORDERS, [key])})
+            upload = (raw / folder / "draft").rename(raw / folder / "orders.csv")
+            deadline = time.monotonic() + 120
+            while upload.exists() and query.isActive and time.monotonic() < deadline:
+                time.sleep(0.1)
+    finally:
+        query.stop()
+    assert_rows(table.read().select("order_id"), [("mended",), ("sent again",), ("hidden",)])
+
+
+@pytest.mark.parametrize(
+    "stop", [(Table, "replace_partitions", 2), (ObjectStore, "move")], ids=["merging", "moving"]
+)
+def test_notices_load_a_folder_once_it_is_complete(spark, tmp_path, stop):
+    sandbox, root = Sandbox(spark, tmp_path), tmp_path / "store"
+    unannounced = drop("raw/quiet", products="q", orders="q", order_items="q")
+    refused = drop("raw/bad", products="b", orders=[""], order_items="b")
+    store = ObjectStore(spark, write_files(root, unannounced | refused))
+
+    def announce(batch: int, uploads: dict[str, str], *keys: str) -> None:
+        write_files(root, uploads)
+        notices = [(batch, datetime(2025, 4, 1), "created", key) for key in (*uploads, *keys)]
+        write_rows(tmp_path / f"upload_events.parquet/{batch}.parquet", "upload_events", notices)
+        places = store, sandbox.zones.tables, f"{root}/archive", sandbox.database_name, "raw/"
+        drain(refresh_on_notices(sandbox.stream("upload_events"), *places), f"{tmp_path}/checkpoint")
+
+    announce(0, drop("raw/a", products="p", orders="o"), "raw/bad/orders.csv")
+    with stopped_at(*stop):
+        announce(1, drop("raw/a", order_items="ij"))
+    announce(2, {}, "raw/a/orders.csv", "raw/none/stray.csv")
+    assert_rows(spark.table(f"{sandbox.database_name}.order_items").select("id"), ["i", "j"])
+    assert_rows(
+        sandbox.target("_folders").read().select("folder", "status"),
+        [("raw/a/", "loaded"), ("raw/bad/", "null_key"), ("raw/none/", "waiting")],
+    )
+    assert {f"raw/{key}" for key in read_files(root / "raw")} == {*unannounced, *refused}
+
+
+@pytest.mark.parametrize(
+    ("job", "corrected", "table_scans"), [("rows", 1, 1), ("rows", 19_999, 0), ("revenue", 1, 0)]
+)
+def test_rows_read_for_a_small_batch(
+    spark, tmp_path, monkeypatch, as_if_large, job, corrected, table_scans
+):
+    """Besides the partitions that it changes, a batch reads at most its range of keys, once."""
+    sandbox, rows_read, scan = Sandbox(spark, tmp_path), spark.sparkContext.accumulator(0), Table._scan
+    table, other = sandbox.target("orders"), sandbox.target("other")
+    if job == "rows":
+        table.create_if_missing(ORDERS.schema, "date")
+
+    def send(delivery_id: int, numbers) -> None:
+        days = {n: f"2025-04-{n // 1000 + delivery_id:02d}" for n in numbers}
+        orders = [(None, f"{n:05d}", None, None, "1", day, delivery_id, n) for n, day in days.items()]
+        write_rows(tmp_path / f"raw_orders.parquet/{delivery_id}.parquet", "raw_orders", orders)
+        stream = sandbox.stream("raw_orders")
+        if job == "rows":
+            drain(ingest.upsert_rows(stream, ORDERS, table, other), f"{tmp_path}/checkpoint")
+        else:
+            drain(totals.daily_revenue(stream, table, other), f"{tmp_path}/checkpoint")
+
+    send(1, range(20_000))
+    counted = F.udf(lambda _: rows_read.add(1) or True, "boolean")
+    monkeypatch.setattr(Table, "_scan", lambda *args: scan(*args).where(counted("_metadata.row_index")))
+    send(2, [corrected, 20_000])
+    assert 1000 <= rows_read.value <= 20_000 * table_scans + 4100

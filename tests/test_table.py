@@ -92,6 +92,13 @@ def test_a_date_filter_reaches_the_partitions(spark, small_data):
     }
 
 
+def test_one_odd_partition_value_does_not_keep_filters_from_the_others(spark, table):
+    table.append(frame(spark, [("e", "é", 5)]))
+    plan = plan_of(table.read().where("part = '01'"))
+    assert any("PartitionFilters" in line and "= 01" in line for line in plan.splitlines())
+    assert_rows(table.read().where("part = 'é'"), [("e", "é", 5)])
+
+
 def test_a_sorted_write_splits_a_large_partition_into_ordered_files(spark, table, as_if_large):
     rows = [(str(n), "hot" if n % 10 else ["", None][n % 20 // 10], n) for n in range(600)]
     table.overwrite(frame(spark, rows), "part", sort_by="key")

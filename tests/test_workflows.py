@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pytest
 
-from cartload.errors import RunInProgressError
+from cartload.errors import InputRefusedError, RunInProgressError
+from cartload.jobs import gated
 from cartload.jobs import refresh as refresh_module
 from cartload.jobs.archive import Archive
-from cartload.jobs.drops import refresh_landing_zone
+from cartload.jobs.drops import load_with_ledger, refresh_landing_zone
+from cartload.jobs.fixed_names import FixedNameRefresh
 from cartload.jobs.intake import Zones
 from cartload.jobs.landing import append_conforming_files, patch_table
 from cartload.jobs.refresh import refresh
@@ -19,19 +21,12 @@ from cartload.jobs.run_log import refresh_each_delivery
 from cartload.runtime.lock import exclusive_run
 from cartload.sources.object_store import ObjectStore
 from cartload.sources.table import Table
-from cartload.specs import ORDERS, PRODUCTS, SHOP_TABLES
+from cartload.specs import ORDERS, PRODUCTS
+from cartload.streaming import drain
 from tests.comparison import assert_rows
-from tests.helpers import csv_with_keys, read_files, stopped_at, write_files
+from tests.helpers import drop, read_files, stopped_at, write_files
 
 FIRST, SECOND = datetime(2025, 5, 1), datetime(2025, 5, 2)
-
-
-def drop(folder: str, **keys: list[str]) -> dict[str, str]:
-    """The files of one delivery or drop folder, by the keys of each table's rows."""
-    specs = [spec for spec in SHOP_TABLES if spec.name in keys]
-    return {f"{folder}/{spec.file_name}": csv_with_keys(spec, keys[spec.name]) for spec in specs}
-
-
 SOUND = drop("delivery_id=1", products=["p", "p"], orders=["o"], order_items=["i", "j", "k"])
 FAILING = drop("delivery_id=2", products=["p", "q"], orders=["o", ""], order_items=["i"])
 WAITING = drop("delivery_id=3", products=[], orders=["x"], order_items=["x"])
@@ -52,8 +47,13 @@ def assert_only_the_sound_files_were_archived(zones: Zones) -> None:
 
 @pytest.mark.parametrize(
     "stop",
-    [(refresh_module, "run_query"), (ObjectStore, "move"), (ObjectStore, "move", 1, True)],
-    ids=["before validating", "before moving", "after moving"],
+    [
+        (refresh_module, "run_query"),
+        (ObjectStore, "move"),
+        (ObjectStore, "move", 1, True),
+        (Archive, "finish", 1, True),
+    ],
+    ids=["before validating", "before moving", "after moving", "at the very end"],
 )
 def test_refresh(spark, zones, stop):
     database = f"test_{uuid.uuid4().hex}"
@@ -95,6 +95,99 @@ def test_run_log(spark, zones, stop):
     assert_only_the_sound_files_were_archived(zones)
 
 
+def test_a_refresh_archives_only_what_it_loaded_and_keeps_its_refusals(spark, zones):
+    unread = {"delivery_id=1/orders/_temporary/a.csv": "x", "delivery_id=4/orders/b.rar": "x"}
+    unread |= drop("delivery_id=4", products="a", orders="b", order_items="c")
+    write_files(Path(zones.raw), unread)
+    database = f"test_{uuid.uuid4().hex}"
+    for run_time in (FIRST, SECOND):
+        with pytest.raises(InputRefusedError, match=r"\[2, 4\]"):
+            refresh(spark, zones, database, run_time, strict=True)
+    assert read_files(zones.raw) == FAILING | WAITING | unread
+    assert_rows(
+        zones.refusals(spark).read().select("delivery_id", "table_name", "fault", "run_at"),
+        [(2, "orders", "null_key", FIRST), (4, "orders", "unreadable", FIRST)],
+    )
+
+
+def test_the_same_three_names_are_loaded_again_the_next_day(spark, tmp_path):
+    zones = Zones(*(str(tmp_path / name) for name in ("raw", "tables", "results", "archive")))
+    for day, run_time in (("1", FIRST), ("2", SECOND)):
+        write_files(tmp_path / "raw", drop(products=day, orders=day, order_items=day))
+        refresh_each_delivery(spark, zones, run_time)
+    assert_rows(zones.table(spark, ORDERS).read().select("order_id"), [("2",)])
+    assert len(read_files(zones.archive)) == 6
+
+
+@pytest.mark.parametrize(
+    "stop",
+    [(Table, "append"), (Archive, "plan"), (ObjectStore, "move")],
+    ids=["before logging", "before archiving", "before moving"],
+)
+def test_fixed_names_lose_no_upload_that_comes_during_a_stop(spark, zones, stop):
+    first = drop(products="a", orders="bb", order_items="")
+    write_files(Path(zones.raw), first)
+    with stopped_at(*stop):
+        FixedNameRefresh(spark, zones).run(FIRST)
+    FixedNameRefresh(spark, zones).run(FIRST)
+    assert read_files(f"{zones.archive}/2025-05-01_00-00-00") == first
+
+    failing = drop(products="xy", orders=["z", ""], order_items="z")
+    write_files(Path(zones.raw), failing)
+    job = FixedNameRefresh(spark, zones)
+    run = job.run(SECOND)
+    assert (run.status, list(run.row_counts.values())) == ("failed", [2, 1, 0])
+    assert job.run() == run and job.log.read().count() == 6
+    assert failing.items() <= read_files(zones.raw).items()
+
+
+def test_a_watcher_waits_for_all_three_names(spark, zones):
+    job = FixedNameRefresh(spark, zones)
+    for files in (drop(products="a", orders="b"), drop(order_items="c")):
+        write_files(Path(zones.raw), files)
+        drain(job.watch(), f"{zones.results}/checkpoint")
+    runs = job.log.read().where("table_name = 'orders'").select("status", "row_count")
+    assert_rows(runs, [("waiting", 0), ("succeeded", 1)])
+
+
+@pytest.mark.parametrize("after", [False, True], ids=["before merging", "after merging"])
+def test_gated_upsert(spark, zones, after):
+    gates = {"products": ["department"]}
+    write_files(Path(zones.raw), drop("delivery_id=4", filler=" ", products="r"))
+    with stopped_at(gated, "upsert", after=after):
+        gated.gated_upsert(spark, zones.raw, zones.tables, gates)
+    with pytest.raises(InputRefusedError) as refusal:
+        gated.gated_upsert(spark, zones.raw, zones.tables, gates)
+    assert_rows(
+        refusal.value.report.where("table_name = 'products'").drop("table_name"),
+        [
+            (1, "loaded", None, 0, 1, 0, 1),
+            (2, "loaded", None, 0, 1, 1, 2),
+            (3, "loaded", None, 0, 0, 0, 2),
+            (4, "refused", "Nulls found in column department", 1, 0, 0, 2),
+        ],
+    )
+    orders = zones.table(spark, ORDERS)
+    assert_rows(orders.read().select("order_id", "date"), [("o", None), ("x", None)])
+    assert orders.version().number == 2, "created, then merged only once"
+
+
+def test_the_ledger_has_every_fault_once_and_keeps_those_that_were_mended(spark, tmp_path):
+    files = drop("good", products="p", orders="o", order_items="i") | drop("open", orders=[""])
+    files |= drop("bad", products="q", orders=["", "x", ""]) | {"bad/order_items.csv": "date,id\n,\n"}
+    store = ObjectStore(spark, write_files(tmp_path / "store", files))
+    places = store, f"{tmp_path}/tables", f"{tmp_path}/ledger"
+    for run_time in (FIRST, SECOND):
+        with pytest.raises(InputRefusedError):
+            load_with_ledger(*places, run_time=run_time)
+    assert_rows(Table(spark, f"{tmp_path}/tables/products").read().select("product_id"), [("p",)])
+    write_files(tmp_path / "store", drop("bad", orders="x", order_items="y"))
+    assert_rows(
+        load_with_ledger(*places).groupBy("fault", "record_no", "run_at").count(),
+        [("missing_column", 0, FIRST, 7), ("null_key", 1, FIRST, 2), ("null_key", 3, FIRST, 1)],
+    )
+
+
 def test_a_waiting_delivery_runs_once_it_is_complete(spark, zones):
     refresh_each_delivery(spark, zones, FIRST)
     write_files(Path(zones.raw), drop("delivery_id=3", products=["a", "b", "c"]))
