@@ -77,8 +77,8 @@ def test_a_refresh_with_nothing_to_load_keeps_the_tables_and_the_summary(spark,
 
 @pytest.mark.parametrize(
     "stop",
-    [(Table, "replace_partitions", 2), (Archive, "plan"), (ObjectStore, "move", 1, True)],
-    ids=["before logging", "before archiving", "after moving"],
+    [(Table, "replace_partitions", 3), (Archive, "plan"), (ObjectStore, "move", 1, True)],
+    ids=["before logging the second run", "before archiving", "after moving"],
 )
 def test_run_log(spark, zones, stop):
     with stopped_at(*stop):
