@@ -90,9 +90,10 @@ class Decontaminator:
             raise ValueError(f"Settings out of range: {self}")
 
     def with_leaks(self, docs: DataFrame, benchmark: DataFrame, name: str = "leaks") -> DataFrame:
-        """Add the closest ``Leak`` of each item found. ``benchmark`` has ``item_id`` and ``text``."""
+        """Add the closest ``Leak`` of each item found. An item is an ``item_id`` and a ``text``."""
         id_type = benchmark.schema["item_id"].dataType.simpleString()
-        returns = f"array<struct<item_id: {id_type}, first_word: int, words: int, similarity: double>>"
+        fields = f"item_id: {id_type}, first_word: int, words: int, similarity: double"
+        returns = f"array<struct<{fields}>>"
         found = docs.withColumn(name, F.array().cast(returns))
         for number, items in enumerate(self._passes(benchmark)):
             more = per_batch(_Scanner(self, items).scan, returns, utf8(self.text_column))
@@ -143,7 +144,9 @@ class _Scanner:
             closest = [{} for _ in docs]
             for doc, item, start in sorted(self._candidates(docs)):
                 so_far = closest[doc][item].similarity if item in closest[doc] else 0
-                if so_far < 1 and (leak := self._measured(docs[doc], item, start)).similarity > so_far:
+                if so_far == 1:
+                    continue
+                if (leak := self._measured(docs[doc], item, start)).similarity > so_far:
                     closest[doc][item] = leak
             for leaks in closest:
                 yield [x for x in leaks.values() if x.similarity >= self._settings.min_similarity]
@@ -175,7 +178,8 @@ class _Scanner:
         wanted, first = plain_words(text), max(start, 0)
         passage = doc[first : start + len(wanted)]
         shingle_words = min(self._settings.shingle_words, len(wanted))
-        return Leak(item_id, first, len(passage), weighted_similarity(wanted, passage, shingle_words))
+        similarity = weighted_similarity(wanted, passage, shingle_words)
+        return Leak(item_id, first, len(passage), similarity)
 
     @cached_property
     def _shelves(self) -> dict[int, list[_Shelf]]:

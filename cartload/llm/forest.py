@@ -27,7 +27,7 @@ class Forest:
 
     @classmethod
     def train(cls, examples: DataFrame, location: str, trees: int, depth: int, seed: int) -> Forest:
-        """Fit ``features`` (an array) to ``label`` (0 or 1), and store the model at a new location."""
+        """Fit ``features`` (an array) to ``label`` (0 or 1); store the model at a new location."""
         vectors = examples.select(array_to_vector(F.col("features")).alias("features"), "label")
         learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
         learner.fit(vectors).save(location)

@@ -143,7 +143,8 @@ def _alphabet(character: str) -> str:
         if character in alphabet:
             return alphabet
     first, kind = ord(character) & ~127, unicodedata.category(character)
-    return "".join(c for c in map(chr, range(first, first + 128)) if unicodedata.category(c) == kind)
+    neighbours = map(chr, range(first, first + 128))
+    return "".join(other for other in neighbours if unicodedata.category(other) == kind)
 
 
 def _luhn_check(number: str) -> str:

@@ -47,7 +47,8 @@ def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's loss under a model of the good, harmless ones and under one of them all."""
     labels = corpus_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
     wanted = materialize(labels.select("doc_id", F.lit(True).alias("in_target")).distinct())
-    docs = lookup_narrow(corpus_table(spark, folder, "documents")["doc_id", "text"], wanted, "doc_id")
+    texts = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    docs = lookup_narrow(texts, wanted, "doc_id")
     models = MatchedModels.fit(target=docs.where("in_target"), background=docs)
     return models.score(docs, in_target=F.col("in_target"), in_background=True)
 
@@ -57,12 +58,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = corpus_table(spark, folder, "pages")
     files = WarcWriter(min_revisit_bytes=0).write(pages, scratch_location(spark))
     index = page_index(read_warc(files, max_payload_bytes=0))
-    return index.withColumns({name: F.col(name).cast("bigint") for name in ("page_id", "refers_to")})
+    return index.withColumns({n: F.col(n).cast("bigint") for n in ("page_id", "refers_to")})
 
 
 def redacted_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets, and its text without them."""
-    scanned = stages.secret_scanner(spark).scan(corpus_table(spark, folder, "documents"), path="source")
+    docs = corpus_table(spark, folder, "documents")
+    scanned = stages.secret_scanner(spark).scan(docs, path="source")
     return scanned.select("doc_id", F.size("secrets").alias("n_secrets"), "secrets", "text")
 
 

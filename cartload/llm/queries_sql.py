@@ -2,7 +2,8 @@
 
 URL_VERDICTS = """
 WITH rules (verdict, host, path) AS (
-    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+    VALUES ('allow', 'org', '/'),
+           ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
            ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
 ), addresses AS (
     SELECT page_id,

@@ -68,7 +68,7 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
     matches = [found for pattern in patterns for found in pattern.finditer(text)]
     if _DIGIT.search(text):
         tokens = _LONG_TOKEN.finditer(text)
-        matches += (found for found in tokens if _DIGIT.search(found[0]) and _LETTER.search(found[0]))
+        matches += (run for run in tokens if _DIGIT.search(run[0]) and _LETTER.search(run[0]))
     return sorted({found.span(found.lastindex) for found in matches})
 
 

@@ -63,7 +63,8 @@ class _Inventor(random.Random):
         if self.random() < 0.45:
             value = self._token()
             return value, self.choice([value, self._named(HARMLESS_WORDS, value)])
-        value = self.choice([self._identifier, self._identifier, self._placeholder, self._setting])()
+        (make,) = self.choices([self._identifier, self._placeholder, self._setting], [2, 1, 1])
+        value = make()
         names = self.choice([CREDENTIAL_WORDS, CREDENTIAL_WORDS, HARMLESS_WORDS, DICTIONARY])
         return value, value if self.random() < 0.2 else self._named(names, value)
 

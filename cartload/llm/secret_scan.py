@@ -32,7 +32,7 @@ _SCANNED = (
 
 
 def findings_to_label(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
-    """Each candidate in the documents as a ``Finding``. With ``is_secret``, they train a scanner."""
+    """Each candidate in the documents as a ``Finding``. Labelled, they can train a scanner."""
 
     def listed(*document: str | None) -> list[Finding]:
         return [finding for _, finding in findings(*document)]
@@ -85,7 +85,7 @@ class SecretScanner:
         return cls(Forest.load(spark, location))
 
     def scan(self, docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
-        """Redact ``text``, and add the ``secrets`` found and the number of candidates ``dismissed``.
+        """Redact ``text``; add the ``secrets`` found and the number of candidates ``dismissed``.
 
         Each secret has its ``start`` and ``end`` in the original text, in characters from 0, and
         its ``probability``. ``path`` names a column that says where a document is from. A null

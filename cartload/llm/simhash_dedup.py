@@ -94,7 +94,8 @@ class SimHashDedup:
 
     def _classified(self, docs: DataFrame) -> DataFrame:
         fingerprint = per_batch(self._fingerprints, "bigint", utf8(self.text_column))
-        hashed = materialize(docs.select(self._identity.alias("document"), fingerprint.alias("node")))
+        document = self._identity.alias("document")
+        hashed = materialize(docs.select(document, fingerprint.alias("node")))
         nodes = materialize(hashed.groupBy("node").agg(F.min("document").alias("first")))
         ring = Pigeonring(self.max_distance, self.segments)
         links = spanning_links(nodes.select("node"), ring, self.slice_size)

@@ -66,5 +66,5 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or thin out each source, null included, to its weight. ``copy`` numbers the repeats."""
+    """Repeat or thin out each source, null included, to its weight. ``copy`` numbers repeats."""
     return MIXER.mix(docs)

@@ -83,7 +83,8 @@ def corpus_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for corpus, texts in corpus_chunks(batches):
         found, counts = np.unique(_word_hashes(texts)[0], return_counts=True)
-        yield pa.record_batch({"corpus": np.full_like(found, corpus), "word": found, "count": counts})
+        corpora = np.full_like(found, corpus)
+        yield pa.record_batch({"corpus": corpora, "word": found, "count": counts})
 
 
 def _word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

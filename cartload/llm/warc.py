@@ -30,7 +30,9 @@ PAGE_ID_HEADER = "Page-ID"
 
 _MANIFEST = "manifest"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNFIT_FOR_HEADER = re.compile("[\x00-\x20\x7f]")
 _RECORD_COLUMNS = (
     "offset bigint, length bigint, error string, headers map<string, string>, "
@@ -68,7 +70,8 @@ class WarcWriter:
 
     def _with_responses(self, pages: DataFrame) -> DataFrame:
         """Add ``response_id`` to the pages that share their payload. Only digests are grouped."""
-        payloads = pages.select("page_id", valid_text("url").alias("url"), utf8("html").alias("html"))
+        url, html = valid_text("url").alias("url"), utf8("html").alias("html")
+        payloads = pages.select("page_id", url, html)
         # Not the SHA-1 of the records: different pages can be made to have the same one.
         hashed = payloads.withColumn("sha256", F.unhex(F.sha2("html", 256)))
         groups = hashed.where(F.length("html") >= self.min_revisit_bytes).groupBy("sha256")
@@ -143,7 +146,7 @@ def page_index(records: DataFrame) -> DataFrame:
     header = F.col("headers").getItem
     is_revisit = F.col("record_type") == "revisit"
     pages = materialize(
-        records.where(F.col("record_type").isin("response", "revisit") | F.isnotnull("error")).select(
+        records.where("record_type IN ('response', 'revisit') OR error IS NOT NULL").select(
             header(PAGE_ID_HEADER.lower()).alias("page_id"),
             header("warc-record-id").alias("record_id"),
             F.when(is_revisit, header("warc-refers-to")).alias("target"),

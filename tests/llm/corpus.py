@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from cartload.runtime.frames import literal_frame
 
 DOCUMENT_COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-ODD_TEXTS = [None, "", " \t\n", "one", "Two\x0bWords", "É é\u00a0青 \U0001f33f\x00", "again " * 70_000]
+ODD_TEXTS = [None, "", " \t\n", "one", "Two\x0bWords", "É é\u00a0青 \U0001f33f\x00"]
+ODD_TEXTS.append("again " * 70_000)
 # Names that the operators use for helper columns, and names that need quoting.
-CLASHING = ["_key", "_result", "_salt", "_best", "_rate", "_leaks", "node", "first", "count", "a.`b"]
+CLASHING = "_key _result _salt _best _rate _leaks node first count a.`b".split()
 
 _SYLLABLES = [onset + vowel for onset in "bdgklmnrst" for vowel in "aeiou"]
 

@@ -69,7 +69,8 @@ def test_url_verdicts_match_their_sql(results, medium_data):
 def test_quality_and_cross_entropy_tell_held_out_junk_from_good_text(results, medium_data):
     quality = column_by_id(medium_data, "labels", "quality")
     held_out = [r for r in results[queries.quality_scores] if r.held_out and r.doc_id in quality]
-    assert sum(row.predicted == quality[row.doc_id] for row in held_out) >= 0.97 * len(held_out) > 50
+    right = sum(row.predicted == quality[row.doc_id] for row in held_out)
+    assert right >= 0.97 * len(held_out) > 50
 
     predicted = {row.doc_id: row.predicted for row in results[queries.quality_scores]}
     unlabelled = [row for row in results[queries.cross_entropy_scores] if row.doc_id not in quality]

@@ -79,7 +79,8 @@ def test_edited_items_against_brute_force(spark):
     items = [prose(chance, chance.randint(50, 120)) for _ in range(120)]
     texts = [edited(chance, item, 1 + number % 3) for number, item in enumerate(items)]
     best = []
-    for item, text in zip(*([plain_words(each.encode()) for each in side] for side in (items, texts))):
+    for pair in zip(items, texts):
+        item, text = (plain_words(each.encode()) for each in pair)
         best.append(max(weighted_similarity(item, text[n : n + len(item)], 5) for n in range(61)))
     wanted = {number for number, similarity in enumerate(best) if similarity >= 0.8}
     found = leaks_by_document(spark, Decontaminator(), texts, items)

@@ -18,8 +18,9 @@ def cosine(one, other) -> float:
     return one @ other / math.sqrt((one @ one) * (other @ other))
 
 
-@pytest.mark.parametrize("tile_values", [2**19, 40 * 30])
-def test_links_and_classes_match_brute_force(spark, tile_values):
+@pytest.mark.parametrize(("tile_values", "paths"), [(2**19, "spark"), (40 * 30, "as_if_large")])
+def test_links_and_classes_match_brute_force(spark, request, tile_values, paths):
+    request.getfixturevalue(paths)
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(30, 40)) * np.r_[6, np.ones(39)]
     crowd_and_others = np.r_[np.zeros(70, int), chance.integers(30, size=130)]

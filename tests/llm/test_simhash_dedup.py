@@ -83,9 +83,12 @@ def test_classes_match_brute_force(spark, as_if_large):
     assert_rows(SimHashDedup().classes(documents(spark, texts, ids)), expected)
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("paths", ["spark", "as_if_large"])
+def test_exactly_one_row_of_each_class_stays(spark, request, paths):
+    request.getfixturevalue(paths)
     a, b, c, d = (prose(random.Random(seed), 50) for seed in range(4))
-    rows = [(3, a), (2, a), (2, a), (None, a), (2, b), (None, c), (None, c), (9, d), (8, ""), (7, None)]
+    rows = [(3, a), (2, a), (2, a), (None, a), (2, b), (None, c), (None, c)]
+    rows += [(9, d), (8, ""), (7, None)]
     docs = with_clashing_columns(documents(spark, *reversed(list(zip(*rows)))))
     kept = SimHashDedup().keep_one(docs)
     assert kept.columns == docs.columns
