@@ -63,7 +63,7 @@ class Recommender:
     def recommend(self, limit: int = 10) -> DataFrame:
         """For each user, the ``limit`` best products that are new to them.
 
-        A user gets fewer only if the catalog has no more. ``rank`` counts from 1 by falling ``score``.
+        A user gets fewer only if the catalog has no more. ``rank`` counts from 1 by falling score.
         """
         offers = lookup(_top_places(self.users, limit), self.charts, ["taste", "place"], "inner")
         unbought = offers.join(self.purchases, ["user_id", "product_id"], "left_anti")
@@ -77,7 +77,8 @@ def _with_shares(cells: DataFrame, buyers: Column) -> DataFrame:
     groups = counted.groupBy("taste").agg(F.sum("counted"), F.count("*")).collect()
     totals, products = [total for _, total, _ in sorted(groups)], groups[0][2] if groups else 1
     # One more buyer for every product leaves none of them impossible.
-    overall = (F.sum("counted").over(Window.partitionBy("product_id")) + 1) / (sum(totals) + products)
+    of_product = F.sum("counted").over(Window.partitionBy("product_id")) + 1
+    overall = of_product / (sum(totals) + products)
     in_group = F.try_divide("counted", F.get(F.lit([*totals, 0]), "taste"))
     return counted.withColumns({"overall": overall, "in_group": F.coalesce(in_group, overall)})
 
@@ -87,7 +88,8 @@ def _score(blend: float) -> Column:
 
 
 def _best_blend(shares: DataFrame) -> float:
-    likelihoods = shares.agg(*(F.sum(F.col("held_out") * F.log(_score(b))) for b in _BLENDS)).first()
+    sums = (F.sum(F.col("held_out") * F.log(_score(blend))) for blend in _BLENDS)
+    likelihoods = shares.agg(*sums).first()
     return max(zip(_BLENDS, likelihoods), key=lambda tried: tried[1] or 0)[0]
 
 
@@ -96,7 +98,8 @@ def _charts(shares: DataFrame, blend: float) -> DataFrame:
     ranked = with_rank(scored, ["taste", F.desc("score"), "product_id"], "place")
     # The charts follow each other in the ranking, and each is as long as the catalog.
     length = scored.where(F.col("taste") == 0).count()
-    return materialize(ranked.withColumn("place", F.col("place") - F.col("taste").cast("long") * length))
+    place = F.col("place") - F.col("taste").cast("bigint") * length
+    return materialize(ranked.withColumn("place", place))
 
 
 def _top_places(users: DataFrame, limit: int) -> DataFrame:

@@ -28,7 +28,8 @@ def taste_groups(purchases: DataFrame, groups: int, seed: int = 0) -> DataFrame:
     if not (count := purchases.count()):
         return users.withColumn("taste", F.lit(0))
     tasks = count // _PURCHASES_PER_TASK + 1
-    learner = ALS(implicitPrefs=True, rank=_RANK, maxIter=_ITERATIONS, seed=seed).setNumBlocks(tasks)
+    learner = ALS(implicitPrefs=True, rank=_RANK, maxIter=_ITERATIONS, seed=seed)
+    learner.setNumBlocks(tasks)
     factors = learner.fit(_ratings(purchases)).userFactors
     vectors = factors.select("id", array_to_vector(F.col("features")).alias("factors"))
     with cached(Normalizer(inputCol="factors", outputCol="features").transform(vectors)) as points:

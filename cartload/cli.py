@@ -79,7 +79,7 @@ _ARGUMENTS = {
     "--evolve": {"action": "store_true", "help": "add the files' new columns to the table"},
     "--revocable": {"action": "store_true", "help": "keep what it takes to withdraw a delivery"},
     "--as-of": {"type": datetime.fromisoformat, "help": "a past moment, in UTC"},
-    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the most that a file holds"},
+    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the most in one file"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
 
@@ -90,14 +90,16 @@ Job = Callable[[SparkSession, Arguments], DataFrame | None]
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace a table with the newest row per key of some deliveries."""
     spec, gated = _SPECS[args.table], _gates(args)[args.table]
-    return _verdicts(full_load(spark, spec, args.source, args.target, typed=args.typed, gated=gated))
+    result = full_load(spark, spec, args.source, args.target, typed=args.typed, gated=gated)
+    return _verdicts(result)
 
 
 def _upsert(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge deliveries into an existing table."""
     options = {name: getattr(args, name) for name in ("typed", "evolve", "revocable")}
     spec, gated = _SPECS[args.table], _gates(args)[args.table]
-    return _verdicts(incremental_load(spark, spec, args.source, args.target, gated=gated, **options))
+    result = incremental_load(spark, spec, args.source, args.target, gated=gated, **options)
+    return _verdicts(result)
 
 
 def _upsert_all(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -138,7 +140,8 @@ def _readiness(spark: SparkSession, args: Arguments) -> DataFrame:
 def _land(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check, merge and archive the complete drop folders."""
     store, ledger = ObjectStore(spark, args.store), f"{args.tables}/_faults"
-    done = refresh_landing_zone(store, args.tables, args.archive, args.prefix, args.run_time, ledger)
+    places = store, args.tables, args.archive, args.prefix
+    done = refresh_landing_zone(*places, args.run_time, ledger)
     return require_none_refused(done, done)
 
 

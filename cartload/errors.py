@@ -33,6 +33,15 @@ class UnreadableFileError(CartloadError):
     """A delivered file is damaged, or of a kind that cannot be read."""
 
 
+class FileChangedError(CartloadError):
+    """A file was replaced while a job read it. Nothing of it was stored; run the job again."""
+
+    SUFFIX = " has changed since it was listed"
+
+    def __init__(self, location: str):
+        super().__init__(f"{location}{self.SUFFIX}")
+
+
 class InputRefusedError(CartloadError):
     """A job finished, but refused some of its input. ``report`` is what it would have returned."""
 

@@ -26,7 +26,8 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     if due := dict(before.where(is_due).select("partition", fewest).collect()):
         # Rows are numbered by where they lie, without sorting, and dealt out a file at a time. So
         # a huge partition has many writers, and all its files but one are full.
-        numbered = with_stored_position(table.read_located(base, due), base.partition(), name="_row")
+        located = table.read_located(base, due)
+        numbered = with_stored_position(located, base.partition(), name="_row")
         file_number = F.floor((F.col("_row") - 1) / rows_per_file)
         tasks = min(sum(due.values()), int(table.spark.conf.get("spark.sql.shuffle.partitions")))
         dealt = numbered.repartition(tasks, base.partition(), file_number).drop("_row")

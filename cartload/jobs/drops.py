@@ -160,7 +160,9 @@ def _by_folder(verdicts: DataFrame) -> DataFrame:
 
 def _required_files(files: Listing, folders: DataFrame) -> Listing:
     """The three table files of the given folders."""
-    return _in_folders(files.where(name_of("object_key").isin(*REQUIRED_FILES)), folders, "left_semi")
+    required = files.where(name_of("object_key").isin(*REQUIRED_FILES))
+    chosen = _in_folders(required, folders, "left_semi")
+    return replace(chosen, objects=materialize(chosen.objects))
 
 
 def _without_emptied(files: Listing, archive: Archive) -> Listing:

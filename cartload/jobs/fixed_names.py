@@ -16,7 +16,7 @@ from cartload.jobs.intake import FAILED, SUCCEEDED, WAITING, Intake, Zones
 from cartload.runtime.frames import literal_frame
 from cartload.runtime.lock import exclusive_run
 from cartload.runtime.threads import map_concurrently
-from cartload.sources.deliveries import inspect, require_unchanged
+from cartload.sources.deliveries import inspect
 from cartload.sources.object_store import ENTRY_COLUMNS, Listing, ObjectStore
 from cartload.sources.store_client import Entry
 from cartload.sources.table import Table
@@ -69,7 +69,7 @@ class FixedNameRefresh:
         return on_every_trigger(self._spark, self.run)
 
     def run(self, run_time: datetime | None = None) -> Run:
-        """Deal with what lies there now. Uploads that the last run dealt with are not read again."""
+        """Deal with what lies there now, unless the last run dealt with the very same uploads."""
         with exclusive_run(self._spark, self._zones.tables):
             self._archive.finish_interrupted_run()
             notes = self.log.create_if_missing(StructType.fromDDL(_LOG_COLUMNS)).notes
@@ -78,7 +78,7 @@ class FixedNameRefresh:
             entries = [entry for spec in SHOP_TABLES for entry in client.entry(spec.file_name)]
             found = {entry.key: f"{entry.size} bytes at {entry.written_us}" for entry in entries}
             if found != run.found:
-                run = replace(run, name=run_stamp(run_time), status=WAITING, error=None, found=found)
+                run = Run(run_stamp(run_time), WAITING, None, found, run.held, run.row_counts)
                 if len(entries) == len(SHOP_TABLES):
                     run = self._load(run, entries, run_time)
                 if entries:
@@ -93,7 +93,6 @@ class FixedNameRefresh:
         intake.record_refusals(self._zones.refusals(self._spark), run_time)
         sound = list(takewhile(lambda inspection: not inspection.refused, intake.inspections))
         sizes = map_concurrently(self._spark, self._replace_table, sound)
-        require_unchanged(files)
         error = next((v.message for each in intake.inspections for v in each.refused), None)
         specs = [inspection.spec for inspection in sound]
         return replace(
@@ -105,7 +104,7 @@ class FixedNameRefresh:
         )
 
     def _replace_table(self, inspection: Inspection) -> int:
-        table = self._zones.table(self._spark, inspection.spec)
+        table = inspection.guard(self._zones.table(self._spark, inspection.spec))
         table.overwrite(inspection.batch(inspection.accepted), inspection.spec.partition_by)
         return table.read().count()
 

@@ -1,4 +1,4 @@
-"""An incremental load of all three tables behind null gates, with a stored verdict on everything."""
+"""An incremental load of all three tables behind null gates, which keeps every verdict."""
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -69,7 +69,7 @@ def gated_upsert(
 def _load(
     table: Table, spec: TableSpec, files: Sequence[DeliveredFile], gated: Sequence[str]
 ) -> tuple[DataFrame, int]:
-    """Load what has no verdict yet; return all verdicts, and how many of these files' are refusals."""
+    """Load what has no verdict yet. Return all verdicts, and how many of these files' refuse."""
     spark, log = table.spark, Table(table.spark, f"{table.location}/_verdicts")
     number = table.create_if_missing(spec.schema, spec.partition_by).notes.get(_VERDICTS)
     stored = log.read_whole(log.version(number)).collect() if number else []

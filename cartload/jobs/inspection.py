@@ -15,7 +15,8 @@ from cartload.operators.dedup import keep_newest
 from cartload.operators.origin import delivery_origin
 from cartload.operators.screening import MISSING_COLUMNS, NULL_KEY
 from cartload.runtime.frames import literal_frame
-from cartload.sources.deliveries import DeliveredFile, read_deliveries
+from cartload.sources.deliveries import DeliveredFile, read_deliveries, require_unchanged
+from cartload.sources.table import Table
 from cartload.specs import DELIVERY_ORDER, TableSpec
 
 UNREADABLE = "unreadable"
@@ -100,6 +101,10 @@ class Inspection:
         newest = keep_newest(rows, [self.spec.key, *per], version)
         return newest.select(*self.spec.columns, *added, delivery_origin(rows), *per)
 
+    def guard(self, table: Table) -> Table:
+        """The table, closed to writes once an accepted file is replaced by one not inspected."""
+        return table.guarded(lambda: require_unchanged(self.files(self.accepted)))
+
     def report(self) -> DataFrame:
         """One row per delivery: its counts, ``missing_columns``, ``fault`` and ``message``."""
         names = ["row_count", "null_rows", *(f"misfit_{name}" for name in self._misfits)]
@@ -156,7 +161,7 @@ class Inspection:
         if fault:
             _log.warning("%s: delivery %d refused: %s", self.spec.name, delivery_id, message)
         else:
-            _log.info("%s: delivery %d accepted, with %s", self.spec.name, delivery_id, dict(counts))
+            _log.info("%s: delivery %d accepted: %s", self.spec.name, delivery_id, dict(counts))
         return Verdict(delivery_id, files, counts, missing, fault, message)
 
     def _problem(self, file: DeliveredFile) -> str | None:

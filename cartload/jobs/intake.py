@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from cartload.jobs.inspection import Inspection, fingerprint
+from cartload.jobs.inspection import UNREADABLE, Inspection, fingerprint
 from cartload.runtime.clock import utc
 from cartload.runtime.frames import literal_frame
 from cartload.runtime.threads import map_concurrently
@@ -75,7 +75,7 @@ class Intake:
         return [file for file in self._files if file.delivery_id in deliveries]
 
     def outcomes(self) -> list[Outcome]:
-        """In ascending order. A delivery that lacks rows for a table is waiting and loads nothing."""
+        """In ascending order. A delivery that lacks rows for a table waits, and loads nothing."""
         return [self._outcome(number) for number in sorted({f.delivery_id for f in self._files})]
 
     def record_refusals(self, refusals: Table, run_time: datetime | None) -> None:
@@ -97,7 +97,9 @@ class Intake:
     def _outcome(self, number: int) -> Outcome:
         verdicts = [each.verdicts.get(number) for each in self.inspections]
         # A file that cannot be read has arrived, so there is no point in waiting for its rows.
-        if not all(v and (v.counts["row_count"] or any(f.problem for f in v.files)) for v in verdicts):
+        present = filter(None, verdicts)
+        arrived = [v for v in present if v.counts["row_count"] or v.fault == UNREADABLE]
+        if len(arrived) < len(verdicts):
             return Outcome(number, WAITING, None, 0)
         for step, verdict in enumerate(verdicts):
             if verdict.fault:

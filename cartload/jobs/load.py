@@ -15,7 +15,7 @@ from cartload.operators.dedup import keep_newest
 from cartload.operators.gates import addable_columns
 from cartload.operators.origin import DELIVERY
 from cartload.runtime.frames import literal_frame
-from cartload.sources.deliveries import list_deliveries, require_unchanged
+from cartload.sources.deliveries import list_deliveries
 from cartload.sources.table import Table
 from cartload.specs import DELIVERY_ORDER, TableSpec
 
@@ -41,7 +41,8 @@ class DeliveryLoad(LoadResult):
             for file in verdict.files:
                 counts = self.inspection.file_counts[file.upload.key]
                 status = REFUSED if verdict.fault else LOADED
-                rows.append((file.upload.key, number, status, counts["row_count"], counts[f"null_{key}"]))
+                records = counts["row_count"], counts[f"null_{key}"]
+                rows.append((file.upload.key, number, status, *records))
         files = literal_frame(
             self.table.spark,
             rows,
@@ -79,10 +80,9 @@ def full_load(
     inspection.require_loadable()
     batch = inspection.batch(inspection.accepted)
     if confirm and inspection.row_count(inspection.accepted):
-        _overwrite_and_confirm(table, spec, batch)
+        _overwrite_and_confirm(inspection.guard(table), spec, batch)
     else:
-        table.overwrite(batch, spec.partition_by)
-    require_unchanged(inspection.files(inspection.accepted))
+        inspection.guard(table).overwrite(batch, spec.partition_by)
     return DeliveryLoad(table, inspection.report(), inspection)
 
 
@@ -115,11 +115,10 @@ def incremental_load(
     added = [name for name in offered if evolve or name in table.version().schema.names]
     if revocable:
         states = inspection.batch(inspection.accepted, per=["delivery_id"], added=added)
-        merge_revocably(table, spec, states, evolve)
+        merge_revocably(inspection.guard(table), spec, states, evolve)
     else:
         batch = inspection.batch(inspection.accepted, added=added)
-        upsert(table, batch, [spec.key], evolve=evolve, deduplicated=True)
-    require_unchanged(files)
+        upsert(inspection.guard(table), batch, [spec.key], evolve=evolve, deduplicated=True)
     return DeliveryLoad(table, inspection.report(), inspection)
 
 

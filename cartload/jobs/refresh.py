@@ -14,7 +14,7 @@ from cartload.runtime.frames import literal_frame
 from cartload.runtime.lock import exclusive_run
 from cartload.runtime.threads import map_concurrently
 from cartload.sources.catalog import Database
-from cartload.sources.deliveries import list_deliveries, require_unchanged, uploads
+from cartload.sources.deliveries import list_deliveries, uploads
 from cartload.sources.object_store import ObjectStore
 from cartload.sources.table import Table
 from cartload.specs import SHOP_TABLES
@@ -84,12 +84,11 @@ def refresh(
         accepted = {outcome.delivery_id for outcome in outcomes if outcome.status == SUCCEEDED}
 
         def replace(inspection: Inspection) -> None:
-            table = zones.table(spark, inspection.spec)
+            table = inspection.guard(zones.table(spark, inspection.spec))
             if accepted:
                 table.overwrite(inspection.batch(accepted), inspection.spec.partition_by)
 
         map_concurrently(spark, replace, intake.inspections)
-        require_unchanged(intake.files(accepted))
         register_tables(database, zones.tables)
         if accepted:
             health = run_query(database, TABLE_HEALTH_SQL, f"{zones.results}/table_health")

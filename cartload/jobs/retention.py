@@ -16,7 +16,7 @@ from cartload.specs import ORDER_ITEMS, ORDERS
 
 
 def delete_inactive_users(spark: SparkSession, tables: str, cutoff: date) -> DataFrame:
-    """Delete from the tables under ``tables`` the users whose last dated order is before ``cutoff``.
+    """Delete the users whose last dated order is before ``cutoff`` from the tables in ``tables``.
 
     An item goes if it is such a user's, or if its order is. Only the partitions that lose rows are
     rewritten. Returns each table's and date's ``rows_before``, ``rows_deleted`` and ``rows_after``.
@@ -26,9 +26,11 @@ def delete_inactive_users(spark: SparkSession, tables: str, cutoff: date) -> Dat
     still hold the rows until their ``unused_folders`` are cleared.
     """
     with exclusive_run(spark, tables):
-        order_table, item_table = (Table(spark, f"{tables}/{s.name}") for s in (ORDERS, ORDER_ITEMS))
+        order_table = Table(spark, f"{tables}/{ORDERS.name}")
+        item_table = Table(spark, f"{tables}/{ORDER_ITEMS.name}")
         orders, items = order_table.read(), item_table.read()
-        last_days = orders.groupBy("user_id").agg(F.max(F.col("date").try_cast("date")).alias("last"))
+        last_day = F.max(F.col("date").try_cast("date")).alias("last")
+        last_days = orders.groupBy("user_id").agg(last_day)
         inactive = materialize(last_days.where(F.col("last") < cutoff).select("user_id"))
 
         their_orders = lookup(orders, inactive, "user_id", "left_semi")

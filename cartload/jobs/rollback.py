@@ -26,7 +26,9 @@ _LOAD, _WITHDRAWN = "revocable load", "withdrawn delivery"
 _log = logging.getLogger(__name__)
 
 
-def merge_revocably(table: Table, spec: TableSpec, states: DataFrame, evolve: bool = False) -> Version:
+def merge_revocably(
+    table: Table, spec: TableSpec, states: DataFrame, evolve: bool = False
+) -> Version:
     """Upsert deliveries in ascending order. One that was withdrawn stays out.
 
     ``states`` has one row per key and ``delivery_id``, with the table's columns and their origin.
@@ -40,7 +42,8 @@ def merge_revocably(table: Table, spec: TableSpec, states: DataFrame, evolve: bo
         # The replaced rows have no delivery_id here, and so come first within their load.
         replaced = probe(table.read_whole(base), states, [spec.key])
         kept = stack([replaced, states]).withColumn("load", F.lit(load))
-        history.replace_partitions(history.create_if_missing(kept.schema, "load"), {str(load)}, kept)
+        recorded = history.create_if_missing(kept.schema, "load")
+        history.replace_partitions(recorded, {str(load)}, kept)
         batch = keep_newest(states, [spec.key], ["delivery_id"]).drop("delivery_id")
         notes = {f"{_LOAD} {load}": load}
         return upsert(table, batch, [spec.key], evolve=evolve, deduplicated=True, notes=notes)

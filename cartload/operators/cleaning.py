@@ -50,7 +50,7 @@ def cast_to_schema(
 
 
 def in_types_of(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give the text columns that a table stores in another type that type; the others stay exact."""
+    """Type the text columns that a table does not store as text. The others stay exact."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     typed = [schema[name] for name in typed_columns(schema) if name in texts]
     return cast_to_schema(rows, StructType(typed)) if typed else rows

@@ -87,7 +87,8 @@ def _salted(
 def _hot_key_test(rows: DataFrame, keys: list[str], hot_share: float) -> Column | None:
     """Whether a row's key holds ``hot_share`` of the rows; None if no key does."""
     # Hashed in these rows' types, so that keys which compare equal are hot on both sides.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    schema = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in keys))
     counts = rows.select(key_hash.alias("hash")).sample(PROBED_SHARE, 0).rollup("hash").count()
     # The rollup's total comes first, and no more than 1 / hot_share keys can be hot.
     top = counts.orderBy(F.desc("count"), "hash").take(int(1 / hot_share) + 1)

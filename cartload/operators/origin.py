@@ -16,7 +16,7 @@ CHANNELS = (DELIVERY, UPLOAD)
 
 
 def delivery_origin(rows: DataFrame) -> Column:
-    """The origin of delivered rows: ``delivery_id``, ``line_no`` and, if they have one, the file."""
+    """The origin of delivered rows: ``delivery_id``, ``line_no`` and their file, if any."""
     file = F.col("object_key") if "object_key" in rows.columns else F.lit(None).cast("string")
     return F.struct("delivery_id", "line_no", file.alias("object_key")).alias(DELIVERY)
 

@@ -81,7 +81,8 @@ def fixed_name_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         sender = dict.fromkeys(run.found.items(), delivery_id) | sender
         for spec in SHOP_TABLES:
             held = sender.get((spec.file_name, run.held.get(spec.name)))
-            moved = f"{ARCHIVE_PREFIX}{run.name}/{spec.file_name}" if run.status == SUCCEEDED else None
+            archived = f"{ARCHIVE_PREFIX}{run.name}/{spec.file_name}"
+            moved = archived if run.status == SUCCEEDED else None
             size = run.row_counts.get(spec.name, 0)
             rows.append((delivery_id, spec.name, run.status, held, size, moved))
     columns = """

@@ -53,7 +53,8 @@ def _gate_verdicts(spec: TableSpec, gated: Sequence[str]) -> str:
                if(error IS NULL, 'loaded', 'refused') AS status, error, null_rows,
                count(*) FILTER (is_new) AS inserted, count(*) FILTER (NOT is_new) AS replaced,
                (SELECT count(*) FROM curated_{spec.name})
-                   + (sum(count(*) FILTER (is_new)) OVER (ORDER BY delivery_id))::BIGINT AS table_rows
+                   + (sum(count(*) FILTER (is_new)) OVER (ORDER BY delivery_id))::BIGINT
+                   AS table_rows
         FROM judged LEFT JOIN steps USING (delivery_id)
         GROUP BY delivery_id, error, null_rows
     )"""

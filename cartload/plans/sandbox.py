@@ -50,11 +50,12 @@ class Sandbox(Dataset):
         return location
 
     def upload_in_turn(self) -> Iterator[tuple[int, datetime]]:
-        """Upload one delivery after another as three files of fixed names, and yield it and its time.
+        """Upload one delivery after another under three fixed names, and yield it and its time.
 
         A table for which a delivery has no rows gets no file. Others replace what lay there.
         """
-        parts, raw = (ObjectStore(self.spark, at) for at in (self.location("parts"), self.zones.raw))
+        parts = ObjectStore(self.spark, self.location("parts"))
+        raw = ObjectStore(self.spark, self.zones.raw)
         source, target = parts.client, raw.client
 
         def write_parts(spec: TableSpec) -> None:
@@ -69,7 +70,8 @@ class Sandbox(Dataset):
                             shutil.copyfileobj(piece, file)
 
         map_concurrently(self.spark, write_parts, SHOP_TABLES)
-        for landed_at, number in sorted(self.table("deliveries")["landed_at", "delivery_id"].collect()):
+        arrivals = self.table("deliveries").select("landed_at", "delivery_id").collect()
+        for landed_at, number in sorted(arrivals):
             files = [
                 (s.file_name, ",".join([*s.columns, "line_no"]), f"{s.name}/delivery_id={number}")
                 for s in SHOP_TABLES

@@ -44,12 +44,14 @@ WITH inactive AS (
     SELECT user_id FROM curated_orders WHERE user_id IS NOT NULL
     GROUP BY user_id HAVING max(date) < DATE '2025-03-18'
 ), judged_orders AS (
-    SELECT order_id, date, coalesce(user_id IN (FROM inactive), false) AS deleted FROM curated_orders
+    SELECT order_id, date, coalesce(user_id IN (FROM inactive), false) AS deleted
+    FROM curated_orders
 ), judged AS (
     SELECT 'orders' AS table_name, date, deleted FROM judged_orders
     UNION ALL
     SELECT 'order_items', date, coalesce(
-        user_id IN (FROM inactive) OR order_id IN (SELECT order_id FROM judged_orders WHERE deleted),
+        user_id IN (FROM inactive)
+            OR order_id IN (SELECT order_id FROM judged_orders WHERE deleted),
         false)
     FROM curated_order_items
 )

@@ -39,7 +39,7 @@ def versioned_load(
     runs: Sequence[datetime] = WEEKLY_RUNS,
     moment: datetime = datetime(2025, 4, 19, 12),
 ) -> DataFrame:
-    """The orders from the shops' files, which add a channel, at a past moment and after all runs."""
+    """The orders from the shops' files, which add a channel, at a past moment and at the end."""
     sandbox = Sandbox(spark, data_dir)
     files, table = sandbox.landed_files(), sandbox.target(ORDERS.name)
     (last_upload,) = files.objects.agg(F.max("modified_at")).first()

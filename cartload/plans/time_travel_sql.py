@@ -88,7 +88,9 @@ UNION ALL
 {_orders_from_files("current", "true")}
 """
 
-_UNCHANGED = " AND ".join(f"earlier.{n} IS NOT DISTINCT FROM later.{n}" for n in ORDERS.value_columns)
+_UNCHANGED = " AND ".join(
+    f"earlier.{name} IS NOT DISTINCT FROM later.{name}" for name in ORDERS.value_columns
+)
 
 WITHDRAWAL_EFFECTS = f"""
 SELECT later.* REPLACE (earlier.order_id AS order_id),

@@ -1 +1,8 @@
 """Small helpers for running Spark work: scratch storage, size checks, threads and file tasks."""
+
+from pyspark import cloudpickle
+
+import cartload
+
+# Task code travels with the task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(cartload)

@@ -3,16 +3,10 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import cartload
-
-# Task code travels with the task, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(cartload)
-
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 8 * 2**20
 

@@ -96,7 +96,7 @@ class Database:
         )
 
     def _synchronise(
-        self, name: str, table: Table, version: Version, lay_out: Callable[[Table, Version], _Layout]
+        self, name: str, table: Table, version: Version, lay_out: Callable[..., _Layout]
     ) -> None:
         entry, wanted = self._qualified(name), lay_out(table, version)
         source = f"{table.location} of {table.version(1).written_at}"
@@ -182,7 +182,8 @@ def _view_columns(version: Version) -> str:
     columns = {name: quoted(name) for name in version.visible_schema.names}
     if NULL_PARTITION_NAME in version.folders.values():
         name = columns[version.partition_by]
-        columns[version.partition_by] = f"if(_reserved, {_text(NULL_PARTITION_NAME)}, {name}) {name}"
+        restored = f"if(_reserved, {_text(NULL_PARTITION_NAME)}, {name})"
+        columns[version.partition_by] = f"{restored} AS {name}"
     return ", ".join(columns.values())
 
 

@@ -7,7 +7,6 @@ of a large one, and a damaged one would fail the whole job instead of being refu
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from cartload.runtime.scratch import materialize, scratch_location
 from cartload.runtime.tasks import expand_rows
@@ -42,5 +41,6 @@ def unpacked(files: Listing) -> Listing:
         yield written, problem
 
     spread = files.store.spread(files.objects)
-    done = expand_rows(spread, unpack, ["object_key", "size_bytes"], "written bigint, problem string")
-    return Listing(store, materialize(done.withColumn("size_bytes", F.col("written")).drop("written")))
+    outputs = "written bigint, problem string"
+    done = expand_rows(spread, unpack, ["object_key", "size_bytes"], outputs).drop("size_bytes")
+    return Listing(store, materialize(done.withColumnRenamed("written", "size_bytes")))

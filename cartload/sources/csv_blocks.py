@@ -133,7 +133,8 @@ def _measure_piece(
     runs = runs[(runs > 0) & (runs <= length)]
     # A run at a field's start flips the state. After any other, the state is 'outside'.
     at_field_start = np.isin(text[runs - 1], [_COMMA, _LF])
-    last_reset = np.maximum.accumulate(np.r_[0, np.where(at_field_start, 0, np.arange(len(runs)) + 1)])
+    resets = np.where(at_field_start, 0, np.arange(len(runs)) + 1)
+    last_reset = np.maximum.accumulate(np.r_[0, resets])
     flipped = (np.arange(len(runs) + 1) - last_reset) % 2 == 1
 
     lines = np.flatnonzero(text[1 : length + 1] == _LF) + 2

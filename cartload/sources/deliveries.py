@@ -8,6 +8,7 @@ passed over: checksums, hidden and unfinished output, and exports that are incom
 As with any of Spark's file sources, the list of files is held by the application.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.errors import FileChangedError
 from cartload.functions.values import empty_to_null
 from cartload.runtime.folder import Folder
 from cartload.runtime.frames import empty_frame, literal_frame, stack
@@ -28,9 +30,12 @@ from cartload.specs import SHOP_TABLES
 
 _PLAIN = r"(?i:\.csv)\z"
 _COMPRESSED = rf"(?i:\.csv\.(?:{'|'.join(CODECS)}))\z"
-_TABLE_NAME = rf"(?s).*(?:^|/)({'|'.join(spec.name for spec in SHOP_TABLES)})(?:/|\.[^/]*\z)"
-# Hidden names, as Hadoop and Spark understand them, and the suffixes of checksums and partial files.
-_NO_DATA = r"(?:^|/)[._]|\.(?:crc|md5|sha1|sha256|tmp|part|_COPYING_)\z|/\z"
+_ANY_TABLE = "|".join(spec.name for spec in SHOP_TABLES)
+_TABLE_NAME = rf"(?s).*(?:^|/)({_ANY_TABLE})(?:/|(?i:\.csv)?\.[^./]*\z)"
+# Folder markers, names that Spark hides, and the suffixes of checksums, backups and partial files.
+_NO_DATA = r"(?:^|/)[._]|\.(?:crc|md5|sha1|sha256|bak|tmp|part|_COPYING_)\z|/\z"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -82,11 +87,14 @@ def inspect(files: Listing, only_table: str | None = None) -> list[DeliveredFile
     """Read the header of each listed file that belongs to a table, unpacking it if need be."""
     key = F.col("object_key")
     table = F.coalesce(empty_to_null(F.regexp_extract(key, _TABLE_NAME, 1)), F.lit(only_table))
+    for stray in files.objects.where(table.isNull()).take(1):
+        _log.warning("Files that name no table stay where they are, such as %s", stray.object_key)
     objects = files.objects.where(table == only_table if only_table else table.isNotNull())
     objects = objects.withColumns(
         {"table_name": table, "delivery_id": _delivery_id(), "sent_bytes": F.col("size_bytes")}
     )
-    plain, compressed = (Listing(files.store, objects.where(key.rlike(s))) for s in (_PLAIN, _COMPRESSED))
+    plain = Listing(files.store, objects.where(key.rlike(_PLAIN)))
+    compressed = Listing(files.store, objects.where(key.rlike(_COMPRESSED)))
     unknown = objects.where(~key.rlike(f"{_PLAIN}|{_COMPRESSED}"))
     inspected = [(files.store, unknown.withColumn("problem", F.lit("not a CSV file")))]
     if not plain.objects.isEmpty():
@@ -125,7 +133,9 @@ def read_deliveries(
         is_numbered = len(file.header) > 1 and file.header[-1] == LINE_NUMBER
         layouts[file.plain, file.header if is_numbered else None].append(file.text)
     scans = [
-        read_numbered(store, texts, header, columns) if header else _read_counted(store, texts, columns)
+        read_numbered(store, texts, header, columns)
+        if header
+        else _read_counted(store, texts, columns)
         for (store, header), texts in layouts.items()
     ]
     schema = text_schema(columns).add(LINE_NUMBER, "long").add("object_key", "string")
@@ -135,7 +145,7 @@ def read_deliveries(
 def require_unchanged(files: Sequence[DeliveredFile]) -> None:
     """Fail if a file was replaced since it was listed, as what was read may be of either upload."""
     if files and (changed := files[0].source.client.changed([file.upload for file in files])):
-        raise RuntimeError(f"{files[0].source.uri}/{changed[0]} has changed since it was listed")
+        raise FileChangedError(f"{files[0].source.uri}/{changed[0]}")
 
 
 def uploads(spark: SparkSession, files: Iterable[DeliveredFile]) -> DataFrame:

@@ -70,4 +70,5 @@ def _read_cut(store: ObjectStore, files: list[Entry], fields: StructType) -> Dat
     records = blocks.select("object_key", F.explode(split_records(F.col("text").cast("string"))))
     options = {name: value for name, value in _PARSER.items() if name != "lineSep"}
     # As a generator, so that a filter on the fields does not parse each record a second time.
-    return records.select(F.inline(F.array(F.from_csv("col", fields.toDDL(), options))), "object_key")
+    parsed = F.inline(F.array(F.from_csv("col", fields.toDDL(), options)))
+    return records.select(parsed, "object_key")

@@ -118,7 +118,8 @@ class ObjectStore:
 
     def look_up(self, keys: DataFrame) -> Listing:
         """List the objects that a column of keys names, as far as they exist."""
-        found = expand_rows(self.spread(keys.toDF("key")), self.client.entry, ["key"], ENTRY_COLUMNS)
+        wanted = self.spread(keys.toDF("key"))
+        found = expand_rows(wanted, self.client.entry, ["key"], ENTRY_COLUMNS)
         return Listing(self, materialize(self._with_times(found.drop("key"))))
 
     def put(self, objects: DataFrame) -> None:

@@ -11,6 +11,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyarrow import fs
 
+from cartload.errors import FileChangedError
+
 # A folder marker is stored as a file of this name. Key segments that a file system cannot hold
 # ('', '.' and '..') are stored behind a '%', so that no key can point outside its store.
 _MARKER = "%marker"
@@ -68,7 +70,7 @@ class StoreClient:
         file = self._filesystem.open_input_file(self._path(key))
         if file.size() != listed_size:
             file.close()
-            raise RuntimeError(f"{self.uri}/{key} has changed since it was listed")
+            raise FileChangedError(f"{self.uri}/{key}")
         return file
 
     def create(self, key: str) -> pa.NativeFile:

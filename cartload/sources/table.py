@@ -13,11 +13,12 @@ Columns whose name starts with '_' are the writers' bookkeeping, and hidden from
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from urllib.parse import unquote
@@ -101,10 +102,17 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, run_time: datetime | None = None):
         self.spark = spark
         self._run_time = run_time
+        self._checks: tuple[Callable[[], None], ...] = ()
         self._versions = Folder(spark, f"{location}/_versions")
         self.location = self._versions.uri.removesuffix("/_versions")
         self.data_location = f"{self.location}/data"
 
+    def guarded(self, check: Callable[[], None]) -> Table:
+        """The same table, whose writes are only published if ``check`` then raises nothing."""
+        twin = copy.copy(self)
+        twin._checks = (*self._checks, check)
+        return twin
+
     def exists(self) -> bool:
         return self._last_number() > 0
 
@@ -182,7 +190,8 @@ class Table:
     def add_columns(self, schema: StructType, notes: Notes | None = None) -> Version:
         """Add the columns of ``schema`` that the table lacks. Stored rows read them as null."""
         base = self.version()
-        amended = replace(base, schema=_widen(base.schema, schema), notes=base.notes | (notes or {}))
+        notes = {**base.notes, **(notes or {})}
+        amended = replace(base, schema=_widen(base.schema, schema), notes=notes)
         return base if amended == base else self._publish(replace(amended, number=base.number + 1))
 
     def replace_partitions(
@@ -240,7 +249,7 @@ class Table:
         return self._versions.last_number(_version_file)
 
     def _read(
-        self, version: Version, partitions: Collection[Partition] | None, columns: list[Column | str]
+        self, version: Version, partitions: Collection[Partition] | None, columns: list
     ) -> DataFrame:
         folders = [
             folder
@@ -292,6 +301,8 @@ class Table:
         return {folder: true_values.get(value, value) for folder, value in folders.items()}
 
     def _publish(self, version: Version) -> Version:
+        for check in self._checks:
+            check()
         version = replace(version, written_at=utc(self._run_time))
         stored = vars(version) | {
             "schema": version.schema.jsonValue(),

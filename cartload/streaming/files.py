@@ -1,8 +1,8 @@
 """Loading a table's files as they land.
 
 Spark's file source remembers every path for good, so it would miss a corrected file that is sent
-under its old name. Here loaded files leave the landing zone, so whatever lies there and has not been
-refused is new, and each trigger takes exactly that.
+under its old name. Here loaded files leave the landing zone, so whatever lies there and has not
+been refused is new, and each trigger takes exactly that.
 """
 
 from dataclasses import replace

@@ -5,11 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartload.errors import FileChangedError
 from cartload.runtime.scratch import scratch_scope
 from cartload.sources.table import Version
 
+_ATTEMPTS = 5
 
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
     """Apply a function to each batch and its number, and then remove the scratch that it made."""
 
     def scoped(batch: DataFrame, batch_id: int) -> None:
@@ -20,9 +25,23 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], object])
 
 
 def on_every_trigger(spark: SparkSession, action: Callable[[], object]) -> DataStreamWriter:
-    """A stream whose batches ``action`` fetches itself, from storage that knows what is new."""
+    """A stream whose batches ``action`` fetches itself, from storage that knows what is new.
+
+    A file may be sent again while it is read. That is no reason to stop, so the batch starts over.
+    """
+
+    def attempt(_tick: DataFrame, _batch_id: int) -> None:
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                action()
+                return
+            except Exception as failure:
+                # From a task, only the error's text arrives.
+                if not attempts_left or FileChangedError.SUFFIX not in str(failure):
+                    raise
+
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-    return for_each_batch(ticks.load(), lambda _tick, _batch_id: action())
+    return for_each_batch(ticks.load(), attempt)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -107,6 +107,7 @@ def test_uploads_are_loaded_by_time_or_by_notice(run, spark, tmp_path):
     run("load-uploads orders @ @/by_time --evolve")
     notice = (1, datetime(2025, 4, 1), "created", "raw-data/shop1/orders.csv")
     write_rows(tmp_path / "notices/1.parquet", "upload_events", [notice])
-    run(f"stream-notices @/notices @ @/tables @/archive @/checkpoint --database t{uuid.uuid4().hex}")
+    database = f"--database t{uuid.uuid4().hex}"
+    run(f"stream-notices @/notices @ @/tables @/archive @/checkpoint {database}")
     for table in ("by_time", "tables/orders"):
         assert_rows(order_ids(spark, tmp_path / table), [("v",), ("w",)])

@@ -124,7 +124,8 @@ def test_every_data_file_is_loaded_or_refused_and_unfinished_output_is_neither(s
 
 def test_a_load_reads_only_the_newest_complete_export(spark, tmp_path):
     exports = CsvExports(spark, f"{tmp_path}/raw/products")
-    first = spark.createDataFrame([("1", "1", "x", "old"), ("2", "1", "x", "gone")], PRODUCTS.schema)
+    rows = [("1", "1", "x", "old"), ("2", "1", "x", "gone")]
+    first = spark.createDataFrame(rows, PRODUCTS.schema)
     exports.write(first)
     exports.write(first.where("product_id = '1'").withColumn("product_name", F.lit("new")))
     write_files(tmp_path / "raw/products/export-00000003", {"part-0.csv": f"{HEADER}3,1,x,half\n"})
@@ -134,13 +135,15 @@ def test_a_load_reads_only_the_newest_complete_export(spark, tmp_path):
 
 def test_a_merge_can_gate_on_further_columns_and_add_new_ones(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/table")
-    table.overwrite(spark.createDataFrame([("0", "1", "x", "old")], PRODUCTS.schema), "department_id")
+    stored = spark.createDataFrame([("0", "1", "x", "old")], PRODUCTS.schema)
+    table.overwrite(stored, PRODUCTS.partition_by)
     files = {
         "delivery_id=1/a.csv": f"brand,Brand,{HEADER}Acme,no,1,2,x,hose\n",
         "delivery_id=2/a.csv": f"colour,{HEADER}red,2,2,x,\n",
     }
     source, options = write_files(tmp_path / "raw", files), {"gated": ["product_name"]}
     result = incremental_load(spark, PRODUCTS, source, table.location, evolve=True, **options)
-    assert_rows(result.verdicts.select("message"), [(None,), ("Nulls found in column product_name",)])
+    messages = [(None,), ("Nulls found in column product_name",)]
+    assert_rows(result.verdicts.select("message"), messages)
     incremental_load(spark, PRODUCTS, source, table.location, **options)
     assert_rows(table.read(), [("0", "1", "x", "old", None), ("1", "2", "x", "hose", "Acme")])

@@ -205,7 +205,8 @@ def test_notices_load_a_folder_once_it_is_complete(spark, tmp_path, stop):
         notices = [(batch, datetime(2025, 4, 1), "created", key) for key in (*uploads, *keys)]
         write_rows(tmp_path / f"upload_events.parquet/{batch}.parquet", "upload_events", notices)
         places = store, sandbox.zones.tables, f"{root}/archive", sandbox.database_name, "raw/"
-        drain(refresh_on_notices(sandbox.stream("upload_events"), *places), f"{tmp_path}/checkpoint")
+        job = refresh_on_notices(sandbox.stream("upload_events"), *places)
+        drain(job, f"{tmp_path}/checkpoint")
 
     announce(0, drop("raw/a", products="p", orders="o"), "raw/bad/orders.csv")
     with stopped_at(*stop):
@@ -226,14 +227,14 @@ def test_rows_read_for_a_small_batch(
     spark, tmp_path, monkeypatch, as_if_large, job, corrected, table_scans
 ):
     """Besides the partitions that it changes, a batch reads at most its range of keys, once."""
-    sandbox, rows_read, scan = Sandbox(spark, tmp_path), spark.sparkContext.accumulator(0), Table._scan
+    sandbox, rows_read = Sandbox(spark, tmp_path), spark.sparkContext.accumulator(0)
     table, other = sandbox.target("orders"), sandbox.target("other")
     if job == "rows":
         table.create_if_missing(ORDERS.schema, "date")
 
     def send(delivery_id: int, numbers) -> None:
         days = {n: f"2025-04-{n // 1000 + delivery_id:02d}" for n in numbers}
-        orders = [(None, f"{n:05d}", None, None, "1", day, delivery_id, n) for n, day in days.items()]
+        orders = [(None, f"{n:05d}", None, None, "1", days[n], delivery_id, n) for n in days]
         write_rows(tmp_path / f"raw_orders.parquet/{delivery_id}.parquet", "raw_orders", orders)
         stream = sandbox.stream("raw_orders")
         if job == "rows":
@@ -243,6 +244,7 @@ def test_rows_read_for_a_small_batch(
 
     send(1, range(20_000))
     counted = F.udf(lambda _: rows_read.add(1) or True, "boolean")
-    monkeypatch.setattr(Table, "_scan", lambda *args: scan(*args).where(counted("_metadata.row_index")))
+    scan, is_counted = Table._scan, counted("_metadata.row_index")
+    monkeypatch.setattr(Table, "_scan", lambda *args: scan(*args).where(is_counted))
     send(2, [corrected, 20_000])
     assert 1000 <= rows_read.value <= 20_000 * table_scans + 4100

@@ -47,7 +47,8 @@ def test_all_jobs_share_one_table(spark, tmp_path):
     table, model = Table(spark, f"{tables}/orders"), {}
 
     def land(shop: str, keys: str, day: int) -> None:
-        upload(tmp_path / "store", drop(shop, shop, products="p", orders=keys, order_items="i"), day)
+        files = drop(shop, shop, products="p", orders=keys, order_items="i")
+        upload(tmp_path / "store", files, day)
         outcomes = refresh_landing_zone(store, tables, f"{tmp_path}/archive")
         assert_rows(outcomes.select("folder", "status"), [(f"{shop}/", "loaded")])
 
@@ -89,6 +90,10 @@ def test_each_run_is_a_dated_version_with_the_columns_it_had(spark, tmp_path):
     with pytest.raises(TableNotFoundError):
         table.version_at(datetime(2025, 4, 7))
 
+    upload(tmp_path / "in", drop("d", "overlooked", orders="xz"), day=2)
+    load_new_uploads(files.store.list(), ORDERS, table.location)
+    assert users_by_order(table) == {"x": "later", "y": "early", "z": "overlooked"}
+
 
 def test_deliveries_are_withdrawn_between_other_loads(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/orders")
@@ -159,5 +164,5 @@ def test_appended_deliveries_end_in_the_fewest_files(spark, request, dataset):
                (count(*) + 49) // 50 AS files_after
         FROM {typed(ORDER_ITEMS)} GROUP BY date
     """
-    report = compact_table(spark, data_dir, rows_per_file=50).where("files_before >= delivery_count")
+    report = compact_table(spark, data_dir, 50).where("files_before >= delivery_count")
     assert_matches_sql(report.drop("files_before"), expected, data_dir)

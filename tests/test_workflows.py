@@ -14,7 +14,7 @@ from cartload.jobs import refresh as refresh_module
 from cartload.jobs.archive import Archive
 from cartload.jobs.drops import load_with_ledger, refresh_landing_zone
 from cartload.jobs.fixed_names import FixedNameRefresh
-from cartload.jobs.intake import Zones
+from cartload.jobs.intake import Intake, Zones
 from cartload.jobs.landing import append_conforming_files, patch_table
 from cartload.jobs.refresh import refresh
 from cartload.jobs.run_log import refresh_each_delivery
@@ -141,6 +141,22 @@ def test_fixed_names_lose_no_upload_that_comes_during_a_stop(spark, zones, stop)
     assert failing.items() <= read_files(zones.raw).items()
 
 
+def test_a_file_that_is_replaced_after_its_inspection_is_inspected_again(spark, zones, monkeypatch):
+    header = ",".join([*ORDERS.columns, "line_no"])
+    files = drop(products="a", order_items="c") | {"orders.csv": f"{header}\n,b,,,,,1\n"}
+    write_files(Path(zones.raw), files)
+    replacements = [{"orders.csv": f"{header}\nno key,,,,,,1\n"}]
+
+    def replace_orders(*_) -> None:
+        write_files(Path(zones.raw), replacements.pop() if replacements else {})
+
+    monkeypatch.setattr(Intake, "record_refusals", replace_orders)
+    job = FixedNameRefresh(spark, zones)
+    drain(job.watch(), f"{zones.results}/checkpoint")
+    assert_rows(job.log.read().select("status").distinct(), [("failed",)])
+    assert zones.table(spark, ORDERS).read().isEmpty()
+
+
 def test_a_watcher_waits_for_all_three_names(spark, zones):
     job = FixedNameRefresh(spark, zones)
     for files in (drop(products="a", orders="b"), drop(order_items="c")):
@@ -174,7 +190,8 @@ def test_gated_upsert(spark, zones, after):
 
 def test_the_ledger_has_every_fault_once_and_keeps_those_that_were_mended(spark, tmp_path):
     files = drop("good", products="p", orders="o", order_items="i") | drop("open", orders=[""])
-    files |= drop("bad", products="q", orders=["", "x", ""]) | {"bad/order_items.csv": "date,id\n,\n"}
+    files |= drop("bad", products="q", orders=["", "x", ""])
+    files["bad/order_items.csv"] = "date,id\n,\n"
     store = ObjectStore(spark, write_files(tmp_path / "store", files))
     places = store, f"{tmp_path}/tables", f"{tmp_path}/ledger"
     for run_time in (FIRST, SECOND):
