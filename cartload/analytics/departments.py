@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +12,8 @@ from cartload.specs import DELIVERY_ORDER, PRODUCTS
 
 # Hashing the words fixes the model's size per department, whatever the size of the catalog.
 _WORD_BUCKETS = 2**16
+# Departments are free text, so the model must not grow with every misspelling either.
+MAX_DEPARTMENTS = 256
 
 
 def suggest_departments(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -24,22 +26,26 @@ def suggest_departments(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return predict_departments(stored, new.select("product_id", "product_name", "department"))
 
 
-def predict_departments(known: DataFrame, products: DataFrame) -> DataFrame:
+def predict_departments(
+    known: DataFrame, products: DataFrame, max_departments: int = MAX_DEPARTMENTS
+) -> DataFrame:
     """Add to ``products`` what a naive Bayes model of the ``known`` ones makes of their names.
 
-    The prediction is null only for a product without a name, or if there is nothing to learn from.
+    The prediction is one of the ``max_departments`` most common ones. It is null only for a product
+    without a name, or if there is nothing to learn from.
     """
     training = known.select(F.col("product_name").alias("text"), "department").dropna()
-    if training.isEmpty():
+    sizes = training.groupBy("department").count().orderBy(F.desc("count"), "department")
+    if not (common := [department for department, _ in sizes.take(max_departments)]):
         return products.withColumn("predicted_department", F.lit(None).cast("string"))
-    labels = StringIndexer(inputCol="department", outputCol="label").fit(training)
+    label = (F.array_position(F.lit(common), F.col("department")) - 1).cast("double")
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
         NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="best", labels=labels.labels),
+        IndexToString(inputCol="prediction", outputCol="best", labels=common),
     ]
-    model = Pipeline(stages=stages).fit(labels.transform(training))
+    model = Pipeline(stages=stages).fit(training.withColumn("label", label).where("label >= 0"))
     predicted = model.transform(products.withColumn("text", F.coalesce("product_name", F.lit(""))))
     prediction = F.when(F.isnotnull("product_name"), F.col("best"))
     return predicted.select(*products.columns, prediction.alias("predicted_department"))

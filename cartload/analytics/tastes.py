@@ -34,7 +34,8 @@ def taste_groups(purchases: DataFrame, groups: int, seed: int = 0) -> DataFrame:
     vectors = factors.select("id", array_to_vector(F.col("features")).alias("factors"))
     with cached(Normalizer(inputCol="factors", outputCol="features").transform(vectors)) as points:
         clusters = KMeans(k=groups, maxIter=2 * _ITERATIONS, seed=seed, predictionCol="taste")
-        tastes = clusters.fit(points).transform(points).select("id", "taste")
+        # Spark's other solver fails if there are fewer different users than groups.
+        tastes = clusters.setSolver("row").fit(points).transform(points).select("id", "taste")
         # A user who was cut into parts has the taste of the first.
         numbered = users.withColumn("id", _number("user_id", F.lit(0)))
         return materialize(numbered.join(tastes, "id").drop("id"))
