@@ -60,7 +60,8 @@ class Database:
         if not is_view and self._is_external(name):
             self.spark.sql(f"DROP TABLE {self._qualified(name)}")
         view = f"SELECT {_view_columns(version)} FROM {self._qualified(inner)}"
-        self._run(name, [f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {view}"])
+        verb = "ALTER" if is_view else "CREATE"
+        self._run(name, [f"{verb} VIEW {self._qualified(name)} AS {view}"])
 
     def register_parquet(self, name: str, location: str, schema: StructType) -> None:
         """Point ``name`` at unpartitioned Parquet data that is kept by someone else."""

@@ -11,13 +11,15 @@ from cartload.functions.values import quoted
 from cartload.runtime.folder import Folder
 
 # By default Spark escapes with backslashes, trims what it writes and quotes empty strings.
-DIALECT = {
+_DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left unset, the escape's own escape is NUL, and the parser drops that from quoted values.
+PARSER_OPTIONS = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
 # Most readers cannot split a file that may have quoted line breaks, so files stay moderate.
 _RECORDS_PER_FILE = 1_000_000
 _COMPLETE = "_COMPLETE"
@@ -39,7 +41,7 @@ def write_csv(
     (
         rows.select([_as_written(field) for field in rows.schema])
         .write.partitionBy(*partition_by)
-        .options(**DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+        .options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
         .option("emptyValue", '""' if lossless else "")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss" + (".SSSSSS" if lossless else ""))
         # A record that is one empty field would be an empty line, which readers skip.
@@ -53,7 +55,8 @@ def read_csv(spark: SparkSession, location: str, schema: StructType | None = Non
 
     Fails on a header or a value that does not fit, where Spark would misalign or null it.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**PARSER_OPTIONS)
+    reader = reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST")
     if schema is not None and len(schema) > 1:
         # Spark tells quoted empty text from null only if null goes by another name.
         reader = reader.option("nullValue", uuid.uuid4().hex)

@@ -6,6 +6,7 @@ unclosed quote shows by its missing number.
 """
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from cartload.functions.csv_text import split_records
 from cartload.runtime.frames import literal_frame, stack
 from cartload.sources import csv_blocks
-from cartload.sources.csv_export import DIALECT, text_schema
+from cartload.sources.csv_export import PARSER_OPTIONS, text_schema
 from cartload.sources.object_store import ENTRY_COLUMNS, Listing, ObjectStore
 from cartload.sources.store_client import Entry
 
@@ -25,7 +26,7 @@ LINE_NUMBER = "line_no"
 # first, which the same parser then gets one by one.
 ONE_TASK_FILE_BYTES = 256 * 2**20
 
-_PARSER = {**DIALECT, "header": False}
+_PARSER = {**PARSER_OPTIONS, "header": False}
 # Keys that Spark opens and reports as they are, and does not take for compressed.
 _PLAIN_KEY = re.compile(r"(?:[A-Za-z0-9][A-Za-z0-9=_.-]*/)*[A-Za-z0-9][A-Za-z0-9=_.-]*\.csv")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -69,6 +70,9 @@ def _read_cut(store: ObjectStore, files: list[Entry], fields: StructType) -> Dat
     blocks = csv_blocks.read_blocks(listing, csv_blocks.BLOCK_BYTES)
     records = blocks.select("object_key", F.explode(split_records(F.col("text").cast("string"))))
     options = {name: value for name, value in _PARSER.items() if name != "lineSep"}
+    # from_csv ends a record at U+FFFF, so that goes by another name while it parses.
+    line_end, stand_in = F.lit("\uffff"), F.lit(f"<{uuid.uuid4().hex}>")
+    record = F.from_csv(F.replace("col", line_end, stand_in), fields.toDDL(), options)
     # As a generator, so that a filter on the fields does not parse each record a second time.
-    parsed = F.inline(F.array(F.from_csv("col", fields.toDDL(), options)))
-    return records.select(parsed, "object_key")
+    parsed = records.select(F.inline(F.array(record)), "object_key")
+    return parsed.withColumns({name: F.replace(name, stand_in, line_end) for name in fields.names})

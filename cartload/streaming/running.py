@@ -15,33 +15,29 @@ _ATTEMPTS = 5
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """Apply a function to each batch and its number, and then remove the scratch that it made."""
-
-    def scoped(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            apply(batch, batch_id)
-
-    return stream.writeStream.foreachBatch(scoped)
-
-
-def on_every_trigger(spark: SparkSession, action: Callable[[], object]) -> DataStreamWriter:
-    """A stream whose batches ``action`` fetches itself, from storage that knows what is new.
+    """Apply a function to each batch and its number, and then remove the scratch that it made.
 
     A file may be sent again while it is read. That is no reason to stop, so the batch starts over.
     """
 
-    def attempt(_tick: DataFrame, _batch_id: int) -> None:
+    def attempt(batch: DataFrame, batch_id: int) -> None:
         for attempts_left in reversed(range(_ATTEMPTS)):
             try:
-                action()
+                with scratch_scope(batch.sparkSession):
+                    apply(batch, batch_id)
                 return
             except Exception as failure:
                 # From a task, only the error's text arrives.
                 if not attempts_left or FileChangedError.SUFFIX not in str(failure):
                     raise
 
+    return stream.writeStream.foreachBatch(attempt)
+
+
+def on_every_trigger(spark: SparkSession, action: Callable[[], object]) -> DataStreamWriter:
+    """A stream whose batches ``action`` fetches itself, from storage that knows what is new."""
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-    return for_each_batch(ticks.load(), attempt)
+    return for_each_batch(ticks.load(), lambda _tick, _batch_id: action())
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -73,6 +73,9 @@ def test_registering_writes_nothing_whatever_the_layout(spark, database, table,
     database.register("things", table)
     assert set((tmp_path / "a table").rglob("*")) == files
     assert_rows(database.sql("SELECT key FROM things WHERE part = '1'"), [("a",), ("d",)])
+    table.overwrite(frame(spark, ("y", "2")).withColumn("new", F.lit(1)), "part")
+    database.register("things", table)
+    assert_rows(database.sql("SELECT * FROM things"), [("y", "2", 1)])
 
 
 def test_an_unpartitioned_table_can_be_registered(spark, database, table):

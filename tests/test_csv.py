@@ -13,7 +13,7 @@ from cartload.sources import csv_blocks, numbered_csv
 from cartload.sources.csv_blocks import BLOCK_BYTES, read_blocks
 from cartload.sources.csv_export import CsvExports
 from cartload.sources.csv_files import ragged_records, read_headers, read_rows
-from cartload.sources.deliveries import list_deliveries, read_deliveries
+from cartload.sources.deliveries import list_deliveries, read_deliveries, write_deliveries
 from cartload.sources.object_store import ObjectStore
 from tests.comparison import assert_rows
 from tests.helpers import plan_of, write_files
@@ -164,6 +164,20 @@ def test_exported_text_comes_back_exactly_through_either_reader(spark, tmp_path)
     assert_rows(read_rows(written, COLUMNS).select(COLUMNS), expected)
 
 
+@pytest.mark.parametrize("one_task_bytes", [2**20, 0], ids=["whole", "cut"])
+def test_control_characters_survive_a_delivery(spark, tmp_path, monkeypatch, one_task_bytes):
+    monkeypatch.setattr(numbered_csv, "ONE_TASK_FILE_BYTES", one_task_bytes)
+    chance, pieces = random.Random(9), [*PIECES, *"\r\x00\x1a\x85\u2028\ufeff\uffff", "line_no"]
+    rows = [
+        (*("".join(chance.choices(pieces, k=chance.randint(1, 3))) for _ in COLUMNS), line, 7)
+        for line in range(1500)
+    ]
+    columns = [*COLUMNS, "line_no", "delivery_id"]
+    write_deliveries(spark.createDataFrame(rows, columns), f"{tmp_path}/orders")
+    delivered = read_deliveries(spark, list_deliveries(spark, str(tmp_path)), COLUMNS)
+    assert_rows(delivered.select(columns), rows)
+
+
 def test_typed_values_are_exported_in_the_delivered_formats(spark, tmp_path):
     row = (True, -5, datetime(2025, 3, 9, 2, 30, 1, 999999), date(2025, 3, 9), None)
     typed = spark.createDataFrame([row], "a boolean, b int, c timestamp_ntz, d date, e boolean")
