@@ -1,6 +1,6 @@
 """Adding columns to tables whose other columns are unknown."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,9 @@ from pyspark.sql.types import DataType
 from cartload.operators.joins import lookup
 from cartload.runtime.frames import unused_name
 
+# An Arrow batch has ten thousand rows. Only so many bytes of it become Python objects at a time.
+_SLICE_BYTES = 2**20
+
 
 def per_batch(function: Callable[..., Iterable], returns: str, *inputs: Column | str) -> Column:
     """A column from a function that takes a list per input and gives one value per row."""
@@ -18,12 +21,21 @@ def per_batch(function: Callable[..., Iterable], returns: str, *inputs: Column |
     arrow_type = to_arrow_type(data_type)
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.array(list(function(*(array.to_pylist() for array in arrays))), arrow_type)
+        results = [pa.array(list(function(*lists)), arrow_type) for lists in slices(*arrays)]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
 
     # The mark keeps Spark from running the function again for a filter on its result.
     return F.arrow_udf(apply, data_type).asNondeterministic()(*inputs)
 
 
+def slices(*arrays: pa.Array) -> Iterator[list[list]]:
+    """The columns of a batch as lists, some rows at a time."""
+    rows, size = len(arrays[0]), sum(array.nbytes for array in arrays)
+    step = rows * _SLICE_BYTES // max(size, 1) + 1
+    for start in range(0, rows, step):
+        yield [array[start : start + step].to_pylist() for array in arrays]
+
+
 def with_fields(rows: DataFrame, result: Column, **names: str) -> DataFrame:
     """Compute a struct once, and add each field that is a keyword here under the name given."""
     held = unused_name("result", rows)

@@ -86,8 +86,11 @@ class EmbeddingDedup:
         return stack([empty_frame(nodes.sparkSession, StructType.fromDDL(_FOUND)), *searches])
 
     def _search_space(self, nodes: DataFrame, width: int) -> DataFrame:
+        def units(batch: pa.RecordBatch) -> np.ndarray:
+            return unit_rows(as_matrix(batch["vector"], width))
+
         vectors = nodes.select(F.lit(0).alias("group"), "vector")
-        covariance = moments_by_group(vectors, width, unit_rows)[0].covariance
+        covariance = moments_by_group(vectors, units, width)[0].covariance
         axes = np.ascontiguousarray(np.linalg.eigh(covariance).eigenvectors[:, ::-1])
 
         def compare(pair: pa.Table) -> pa.Table:

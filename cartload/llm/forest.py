@@ -3,8 +3,6 @@
 Applying it inside the task that finds the cases saves joining its verdicts back to the documents.
 """
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,33 +23,6 @@ class Forest:
     right: np.ndarray
     positive_share: np.ndarray
 
-    @classmethod
-    def train(cls, examples: DataFrame, location: str, trees: int, depth: int, seed: int) -> Forest:
-        """Fit ``features`` (an array) to ``label`` (0 or 1); store the model at a new location."""
-        vectors = examples.select(array_to_vector(F.col("features")).alias("features"), "label")
-        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
-        learner.fit(vectors).save(location)
-        return cls.load(examples.sparkSession, location)
-
-    @classmethod
-    def load(cls, spark: SparkSession, location: str) -> Forest:
-        """Read a stored model, whose trees and depth bound its number of nodes."""
-        stored = spark.read.parquet(f"{location}/data").select("treeID", "nodeData.*").collect()
-        nodes = sorted(stored, key=lambda node: (node.treeID, node.id))
-        place = {(node.treeID, node.id): number for number, node in enumerate(nodes)}
-
-        def fields(number: int, node) -> tuple:
-            return (
-                max(node.split.featureIndex, 0),
-                next(iter(node.split.leftCategoriesOrThreshold), 0.0),
-                place.get((node.treeID, node.leftChild), number),
-                place.get((node.treeID, node.rightChild), number),
-                sum(node.impurityStats[1:]) / (sum(node.impurityStats) or 1),
-            )
-
-        roots = np.array([number for number, node in enumerate(nodes) if node.id == 0])
-        return cls(roots, *map(np.array, zip(*(fields(*each) for each in enumerate(nodes)))))
-
     def probabilities(self, points: np.ndarray) -> np.ndarray:
         """Per row, the mean over the trees of the positive share in the leaf that it reaches."""
         at = np.tile(self.roots, (len(points), 1))
@@ -59,3 +30,30 @@ class Forest:
             goes_left = np.take_along_axis(points, self.feature[at], axis=1) <= self.threshold[at]
             at = np.where(goes_left, self.left[at], self.right[at])
         return self.positive_share[at].mean(axis=1)
+
+
+def train_forest(examples: DataFrame, location: str, trees: int, depth: int, seed: int) -> Forest:
+    """Fit ``features`` (an array) to ``label`` (0 or 1); store the model at a new location."""
+    vectors = examples.select(array_to_vector(F.col("features")).alias("features"), "label")
+    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
+    learner.fit(vectors).save(location)
+    return load_forest(examples.sparkSession, location)
+
+
+def load_forest(spark: SparkSession, location: str) -> Forest:
+    """Read a stored model, whose trees and depth bound its number of nodes."""
+    stored = spark.read.parquet(f"{location}/data").select("treeID", "nodeData.*").collect()
+    nodes = sorted(stored, key=lambda node: (node.treeID, node.id))
+    place = {(node.treeID, node.id): number for number, node in enumerate(nodes)}
+
+    def fields(number: int, node) -> tuple:
+        return (
+            max(node.split.featureIndex, 0),
+            next(iter(node.split.leftCategoriesOrThreshold), 0.0),
+            place.get((node.treeID, node.leftChild), number),
+            place.get((node.treeID, node.rightChild), number),
+            sum(node.impurityStats[1:]) / (sum(node.impurityStats) or 1),
+        )
+
+    roots = np.array([number for number, node in enumerate(nodes) if node.id == 0])
+    return Forest(roots, *map(np.array, zip(*(fields(*each) for each in enumerate(nodes)))))

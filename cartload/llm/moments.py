@@ -26,11 +26,11 @@ def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def moments_by_group(
-    vectors: DataFrame, width: int, prepare: Callable[[np.ndarray], np.ndarray] = np.asarray
+    rows: DataFrame, vectors_of: Callable[[pa.RecordBatch], np.ndarray], width: int
 ) -> dict[int, Moments]:
-    """The moments of ``vector`` for each of the few values of the integer column ``group``.
+    """The moments of the rows' vectors, for each of the few values of the integer column ``group``.
 
-    ``prepare`` transforms each batch's matrix first. One matrix per group leaves the cluster.
+    ``vectors_of`` gives a batch's vectors as a matrix. One matrix per group leaves the cluster.
     """
     side = width + 1
 
@@ -38,7 +38,7 @@ def moments_by_group(
         products = defaultdict(lambda: np.zeros((side, side)))
         for batch in batches:
             # With a column of ones, one product holds the count, the sums and the cross products.
-            matrix = np.insert(prepare(as_matrix(batch["vector"], width)), 0, 1, axis=1)
+            matrix = np.insert(vectors_of(batch), 0, 1, axis=1)
             groups = batch["group"].to_numpy()
             for group in np.unique(groups).tolist():
                 members = matrix[groups == group]
@@ -48,7 +48,7 @@ def moments_by_group(
             labels = np.full_like(cells, group)
             yield pa.record_batch({"group": labels, "cell": cells, "total": product.ravel()})
 
-    partial = vectors.mapInArrow(add_up, "group bigint, cell bigint, total double")
+    partial = rows.mapInArrow(add_up, "group bigint, cell bigint, total double")
     summed = partial.groupBy("group", "cell").agg(F.sum("total").alias("total")).toArrow()
     summed = summed.sort_by([("group", "ascending"), ("cell", "ascending")])
     products = summed["total"].to_numpy().reshape(-1, side, side)

@@ -18,10 +18,11 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.llm.columns import per_batch
+from cartload.llm.columns import per_batch, slices
 from cartload.llm.moments import Moments, moments_by_group
 from cartload.llm.text import utf8, words
 from cartload.operators.joins import lookup_narrow
@@ -58,6 +59,10 @@ def statistics(texts: Sequence[bytes]) -> np.ndarray:
     return np.hstack([even[:, :1], even[:, 1:] * trust, trust])
 
 
+def _batch_statistics(batch: pa.RecordBatch) -> np.ndarray:
+    return np.vstack([statistics(texts) for (texts,) in slices(batch["text"])])
+
+
 def _measure(text: bytes) -> list[float]:
     parts, lines = words(text), text.splitlines()
     counts, total = Counter(parts), max(len(parts), 1)
@@ -127,10 +132,10 @@ class QualityModel:
         usable = labels.where(F.isnotnull(key) & F.col(label).cast("int").isin(0, 1))
         once = usable.groupBy(F.col(key).alias("id")).agg(F.min(label).cast("int").alias("group"))
         chosen = materialize(once.orderBy(F.xxhash64("id"), "id").limit(max_examples))
-        texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-        vector = per_batch(statistics, "array<double>", utf8("text")).alias("vector")
-        examples = lookup_narrow(texts, chosen, "id", "inner").select("group", vector)
-        return cls.from_moments(moments_by_group(examples, _STATISTICS + 1), pooling, shrinkage)
+        texts = docs.select(F.col(key).alias("id"), utf8(text).alias("text"))
+        examples = lookup_narrow(texts, chosen, "id", "inner").select("group", "text")
+        classes = moments_by_group(examples, _batch_statistics, _STATISTICS + 1)
+        return cls.from_moments(classes, pooling, shrinkage)
 
     @classmethod
     def from_moments(

@@ -7,7 +7,7 @@ in one pass, without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.llm.columns import per_batch, with_fields
-from cartload.llm.forest import Forest
+from cartload.llm.forest import Forest, load_forest, train_forest
 from cartload.llm.secret_candidates import Finding, features, findings
 from cartload.llm.text import valid_text
 from cartload.runtime.scratch import cached, scratch_location
@@ -78,11 +78,11 @@ class SecretScanner:
         label = F.col("is_secret").cast("double")
         location = location or scratch_location(labelled.sparkSession)
         with cached(dealt.select(described.alias("features"), label.alias("label"))) as examples:
-            return cls(Forest.train(examples, location, trees, depth, seed))
+            return cls(train_forest(examples, location, trees, depth, seed))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> SecretScanner:
-        return cls(Forest.load(spark, location))
+        return cls(load_forest(spark, location))
 
     def scan(self, docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
         """Redact ``text``; add the ``secrets`` found and the number of candidates ``dismissed``.
@@ -99,20 +99,20 @@ class SecretScanner:
         return with_fields(docs, self._scanned(text, path), text=text)
 
     def _scanned(self, text: str, path: str | None) -> Column:
-        return per_batch(self._scan_batch, _SCANNED, *_text_and_path(text, path))
-
-    def _scan_batch(self, texts: Sequence[str], paths: Sequence[str]) -> Iterator[tuple]:
-        for text, path in zip(texts, paths):
-            found, secrets = list(findings(text, path)), []
-            if found:
-                points = np.float64([features(finding) for _, finding in found])
-                judged = zip(found, self.forest.probabilities(points).tolist())
-                secrets = [
-                    (start, start + len(finding.candidate), probability)
-                    for (start, finding), probability in judged
-                    if probability >= self.threshold
-                ]
-            yield _redacted(text, secrets) if secrets else text, len(found) - len(secrets), secrets
+        scan = partial(map, partial(_scan_text, self.forest, self.threshold))
+        return per_batch(scan, _SCANNED, *_text_and_path(text, path))
+
+
+def _scan_text(forest: Forest, threshold: float, text: str | None, path: str | None) -> tuple:
+    if not (found := list(findings(text, path))):
+        return text, 0, []
+    probabilities = forest.probabilities(np.float64([features(finding) for _, finding in found]))
+    secrets = [
+        (start, start + len(finding.candidate), probability)
+        for (start, finding), probability in zip(found, probabilities.tolist())
+        if probability >= threshold
+    ]
+    return _redacted(text, secrets), len(found) - len(secrets), secrets
 
 
 def _text_and_path(text: str, path: str | None) -> tuple[Column, Column]:
