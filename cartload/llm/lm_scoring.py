@@ -7,23 +7,25 @@ scaled down to the size of the smaller.
 
 Every bigram of both corpora is counted, and the counts stay in a table of any size. The most
 frequent ones are sent to all tasks and scored there, which takes the hot keys out of the shuffle.
-All other occurrences travel, in parcels, to the task that holds their share of the table.
+All other occurrences travel, in parcels, to the task that holds their share of the table, and
+their losses travel on to the task that sums up their document.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.llm.parcels import deal, pack, sum_by_key, unpack
+from cartload.llm.parcels import Batches, deal, gathered, pack, summed_by_key, unpack
 from cartload.llm.text import chunks, utf8
 from cartload.llm.vocabulary import BACKGROUND, CHUNK_BYTES, TARGET, Vocabulary, corpus_chunks
 from cartload.runtime.frames import stack
@@ -33,7 +35,7 @@ from cartload.runtime.scratch import materialize
 _UNITS_PER_BIT = 2**24
 # What a parcel holds. A task sorts its parcels, so that it has all counts before it needs any.
 _COUNTS, _OCCURRENCES, _SUMS = range(3)
-_SUM_NAMES = ["tokens", "target", "background"]
+_PARCELS = "shard int, kind int, parcel binary, documents array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -45,14 +47,14 @@ class ModelSettings:
         max_words: The size of the vocabulary, which every task holds.
         prior: The weight, in tokens, of the unigram model in each context's estimate.
         shared_bigrams: The most bigrams that are sent to all tasks.
-        bigrams_per_task: About how many of the others one task holds.
+        records_per_task: About how many of the others, or how many documents, one task holds.
     """
 
     min_count: int = 2
     max_words: int = 500_000
     prior: float = 100.0
     shared_bigrams: int = 2**20
-    bigrams_per_task: int = 2**20
+    records_per_task: int = 2**20
 
 
 @dataclass(frozen=True)
@@ -79,14 +81,9 @@ class MatchedModels:
         vocabulary = Vocabulary.fit(texts, settings.min_count, settings.max_words)
         most_bigrams = min(int(vocabulary.counts.sum()), vocabulary.size**2)
         shards = _shards(texts, most_bigrams, settings)
-        counts = (
-            texts.mapInArrow(partial(_count_bigrams, vocabulary, shards), "shard int, parcel binary")
-            .repartitionById(shards, "shard")
-            .mapInArrow(
-                partial(_merge_counts, settings.bigrams_per_task),
-                "bigram bigint, target bigint, background bigint",
-            )
-        )
+        names = ["bigram", "target", "background"]
+        count = partial(_count_bigrams, vocabulary)
+        counts = summed_by_key(texts, count, names, shards, settings.records_per_task)
         return cls(vocabulary, materialize(counts), settings)
 
     def score(
@@ -111,31 +108,25 @@ class MatchedModels:
         is_shared = F.col("target") + F.col("background") > total / self.settings.shared_bigrams
         shared = [column.to_numpy() for column in self.counts.where(is_shared).toArrow().columns]
         rest = self.counts.where(~is_shared)
-        shards = _shards(docs, rest.count(), self.settings)
-        scorer = _Scorer(self.vocabulary, self.settings.prior, shards)
+        shards = _shards(docs, max(rest.count(), docs.count()), self.settings)
+        scorer = _Scorer(self.vocabulary, self.settings, shards)
 
         seen = sum(
             F.when(F.lit(fitted_on), 1 << corpus).otherwise(0)
             for corpus, fitted_on in ((TARGET, in_target), (BACKGROUND, in_background))
         )
-        texts = docs.select(F.col(id_column).alias("id"), seen.alias("seen"), utf8(text).alias("text"))
-        id_type = texts.schema["id"].dataType.simpleString()
-        parcel = "shard int, kind int, parcel binary"
-        counts = rest.mapInArrow(scorer.send_counts, parcel)
-        occurrences = texts.mapInArrow(
-            partial(scorer.send_occurrences, _CountTable(np.stack(shared))),
-            f"{parcel}, ids array<{id_type}>",
-        )
-        sums = (
-            stack([counts, occurrences])
-            .repartitionById(shards, "shard")
-            .sortWithinPartitions("kind")
-            .mapInArrow(scorer.sum_up, f"id {id_type}, tokens long, target long, background long")
-            .groupBy("id")
-            .agg(*(F.sum(name).alias(name) for name in _SUM_NAMES))
-        )
+        document = F.xxhash64(id_column).alias("document")
+        texts = docs.select(document, seen.alias("seen"), utf8(text).alias("text"))
+        send_occurrences = partial(scorer.send_occurrences, _CountTable(np.stack(shared)))
+        counts = rest.mapInArrow(scorer.send_counts, _PARCELS)
+        sent = counts, texts.mapInArrow(send_occurrences, _PARCELS)
+        parcels = stack(sent).repartitionById(shards, "shard").sortWithinPartitions("kind")
+        names = ["document", "tokens", "target", "background"]
+        sums = summed_by_key(parcels, scorer.losses, names, shards, self.settings.records_per_task)
+
+        ids = docs.select(document, F.col(id_column).alias("id")).dropDuplicates(["document"])
         units = F.col("tokens") * _UNITS_PER_BIT
-        return sums.select(
+        return sums.join(ids.hint("merge"), "document").select(
             F.col("id").alias(id_column),
             "tokens",
             (F.col("target") / units).alias("target_loss"),
@@ -165,70 +156,65 @@ class _Scorer:
     """The steps of scoring that run in tasks, before and after the shuffle."""
 
     vocabulary: Vocabulary
-    prior: float
+    settings: ModelSettings
     shards: int
 
-    def send_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = np.stack([column.to_numpy() for column in batch.sort_by("bigram").columns])
+    def send_counts(self, batches: Batches) -> Batches:
+        matrices = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+        for unsorted in gathered(matrices, self.settings.records_per_task):
+            records = unsorted[:, np.argsort(unsorted[0], kind="stable")]
             dealt = deal(records[0], self.shards)
-            shards, parcels = zip(*((shard, pack(*records[:, part])) for shard, part in dealt))
-            yield _parcel_batch(shards, [_COUNTS] * len(shards), parcels)
+            yield _batch((shard, _COUNTS, pack(*records[:, part]), None) for shard, part in dealt)
 
-    def send_occurrences(
-        self, shared: _CountTable, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
+    def send_occurrences(self, shared: _CountTable, batches: Batches) -> Batches:
         for batch in batches:
             texts = batch["text"].to_pylist()
+            documents, seen = batch["document"].to_numpy(), batch["seen"].to_numpy()
             for part in chunks(texts, CHUNK_BYTES):
-                sent = self._parcels(shared, texts[part], batch["seen"][part].to_numpy())
-                shards, kinds, parcels, members = zip(*sent)
-                offsets = np.cumsum([0, *map(len, members)], dtype=np.int32)
-                ids = batch["id"][part].take(np.concatenate(members))
-                addressed = _parcel_batch(shards, kinds, parcels)
-                yield addressed.append_column("ids", pa.ListArray.from_arrays(offsets, ids))
-
-    def sum_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                yield _batch(self._parcels(shared, texts[part], documents[part], seen[part]))
+
+    def losses(self, batches: Batches) -> Iterator[np.ndarray]:
+        """For each document in each of a shard's parcels: its tokens there, and their losses."""
         received, table = [np.empty((3, 0), np.int64)], None
         for batch in batches:
-            for kind, parcel, ids in zip(batch["kind"].to_pylist(), batch["parcel"], batch["ids"]):
+            for kind, parcel, listed in zip(batch["kind"].to_pylist(), *batch.columns[2:]):
                 records = unpack(parcel.as_py())
                 if kind == _COUNTS:
                     received.append(records)
-                    continue
-                if kind == _OCCURRENCES:
+                elif kind == _SUMS:
+                    yield np.vstack([listed.values.to_numpy(), records[1:]])
+                else:
                     if table is None:
                         table, received = _CountTable(np.hstack(received)), []
-                    bigrams, members, seen = records
-                    counts = table.counts_of(bigrams)
-                    sums = self._sums(bigrams, counts, seen, members, len(ids))
-                else:
-                    sums = records[1:]
-                yield pa.record_batch([ids.values, *sums], ["id", *_SUM_NAMES])
+                    bigrams, owners, seen = records
+                    sums = self._sums(bigrams, table.counts_of(bigrams), seen, owners, len(listed))
+                    yield np.vstack([listed.values.to_numpy(), *sums])
 
     def _parcels(
-        self, shared: _CountTable, texts: list[bytes], seen: np.ndarray
-    ) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
-        """Shard, kind, parcel, and the texts that its records are numbered by."""
+        self, shared: _CountTable, texts: list[bytes], documents: np.ndarray, seen: np.ndarray
+    ) -> Iterator[tuple]:
+        """Shard, kind, parcel, and the documents that its records are numbered by."""
         bigrams, lengths = self.vocabulary.bigrams(texts)
         everyone = np.arange(len(texts))
         owners, counts = np.repeat(everyone, lengths), shared.counts_of(bigrams)
-        here = counts.any(axis=0)
-        sums = self._sums(bigrams[here], counts[:, here], seen[owners[here]], owners[here], len(texts))
-        yield len(bigrams) % self.shards, _SUMS, pack(everyone, *sums), everyone
+        here, seen = counts.any(axis=0), seen[owners]
+        sums = self._sums(bigrams[here], counts[:, here], seen[here], owners[here], len(texts))
+        # Any shard can pass these on, as long as a retried task picks the same one.
+        own_shard = TaskContext.get().partitionId() % self.shards
+        yield own_shard, _SUMS, pack(everyone, *sums), documents
 
         order = np.flatnonzero(~here)[np.argsort(bigrams[~here])]
-        bigrams, owners = bigrams[order], owners[order]
+        bigrams, owners, seen = bigrams[order], owners[order], seen[order]
         for shard, part in deal(bigrams, self.shards):
             numbers, members = pd.factorize(owners[part])
-            yield shard, _OCCURRENCES, pack(bigrams[part], numbers, seen[owners[part]]), members
+            yield shard, _OCCURRENCES, pack(bigrams[part], numbers, seen[part]), documents[members]
 
     def _sums(
         self, bigrams: np.ndarray, counts: np.ndarray, seen: np.ndarray, owners: np.ndarray, n: int
     ) -> list[np.ndarray]:
         """For each of ``n`` owners, the number of its bigrams and their loss under each model."""
         previous, token = np.divmod(bigrams, self.vocabulary.size)
-        sums = [np.bincount(owners, minlength=n)]
+        sums, prior = [np.bincount(owners, minlength=n)], self.settings.prior
         for corpus, total in enumerate(self._totals):
             unigrams, own = self.vocabulary.counts[corpus], seen >> corpus & 1
             scale = min(self._totals) / max(total, 1)
@@ -237,7 +223,7 @@ class _Scorer:
                 for count in (counts[corpus], unigrams[previous], unigrams[token], total)
             )
             alone = (of_token + 1) / (of_all + self.vocabulary.size)
-            bits = -np.log2((of_bigram + self.prior * alone) / (of_previous + self.prior))
+            bits = -np.log2((of_bigram + prior * alone) / (of_previous + prior))
             sums.append(np.bincount(owners, np.rint(bits * _UNITS_PER_BIT), n).astype(np.int64))
         return sums
 
@@ -246,35 +232,18 @@ class _Scorer:
         return self.vocabulary.counts.sum(axis=1).tolist()
 
 
-def _shards(frame: DataFrame, bigrams: int, settings: ModelSettings) -> int:
+def _shards(frame: DataFrame, records: int, settings: ModelSettings) -> int:
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(bigrams / settings.bigrams_per_task))
+    return max(cores, math.ceil(records / settings.records_per_task))
 
 
-def _count_bigrams(
-    vocabulary: Vocabulary, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _count_bigrams(vocabulary: Vocabulary, batches: Batches) -> Iterator[np.ndarray]:
     for corpus, texts in corpus_chunks(batches):
         bigrams, times = np.unique(vocabulary.bigrams(texts)[0], return_counts=True)
-        records = np.stack([bigrams, times * (corpus == TARGET), times * (corpus == BACKGROUND)])
-        to, parcels = zip(*((shard, pack(*records[:, part])) for shard, part in deal(bigrams, shards)))
-        yield pa.record_batch({"shard": pa.array(to, pa.int32()), "parcel": pa.array(parcels)})
-
-
-def _merge_counts(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up one shard's parcels, whenever ``limit`` more records have come."""
-    held, unmerged = [], 0
-    for batch in batches:
-        for parcel in batch["parcel"]:
-            held.append(unpack(parcel.as_py()))
-            unmerged += held[-1].shape[1]
-            if unmerged > limit:
-                held, unmerged = [sum_by_key(np.hstack(held))], 0
-    if held:
-        counts = pa.table(list(sum_by_key(np.hstack(held))), ["bigram", "target", "background"])
-        yield from counts.to_batches(max_chunksize=2**16)
-
-
-def _parcel_batch(shards, kinds, parcels) -> pa.RecordBatch:
-    columns = [pa.array(shards, pa.int32()), pa.array(kinds, pa.int32()), pa.array(parcels)]
-    return pa.record_batch(columns, ["shard", "kind", "parcel"])
+        yield np.stack([bigrams, times * (corpus == TARGET), times * (corpus == BACKGROUND)])
+
+
+def _batch(parcels: Iterable[tuple]) -> pa.RecordBatch:
+    types = pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())
+    columns = list(map(pa.array, zip(*parcels), types))
+    return pa.record_batch(columns, ["shard", "kind", "parcel", "documents"])

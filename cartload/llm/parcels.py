@@ -4,15 +4,48 @@ A shuffled row costs some twenty bytes and a microsecond. Records that go to the
 therefore sorted by key and packed together, which leaves a few bytes of each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 # 2**64 divided by the golden ratio, which spreads consecutive keys evenly.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SHAPE_BYTES = 16
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def summed_by_key(
+    frame: DataFrame,
+    records_of: Callable[[Batches], Iterable[np.ndarray]],
+    names: Sequence[str],
+    shards: int,
+    limit: int,
+) -> DataFrame:
+    """Group and sum the records that each task makes of its batches.
+
+    Records come as matrices with one row for the keys and one per value, all of which ``names``
+    names. A task adds up ``limit`` of them at a time, and holds one shard's keys at the end.
+    """
+
+    def send(batches: Batches) -> Batches:
+        for records in map(_sum_by_key, gathered(records_of(batches), limit)):
+            dealt = deal(records[0], shards)
+            to, parcels = zip(*((shard, pack(*records[:, part])) for shard, part in dealt))
+            yield pa.record_batch({"shard": pa.array(to, pa.int32()), "parcel": pa.array(parcels)})
+
+    def merge(batches: Batches) -> Batches:
+        received = (unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
+        totals = np.empty((len(names), 0), np.int64)
+        for records in gathered(received, limit):
+            totals = _sum_by_key(np.hstack([totals, records]))
+        yield from pa.table(list(totals), list(names)).to_batches(max_chunksize=2**16)
+
+    parcels = frame.mapInArrow(send, "shard int, parcel binary").repartitionById(shards, "shard")
+    return parcels.mapInArrow(merge, ", ".join(f"{name} bigint" for name in names))
+
 
 def deal(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that gets any of the keys, with their positions in ascending order."""
@@ -33,14 +66,28 @@ def pack(sorted_keys: np.ndarray, *values: np.ndarray) -> bytes:
 def unpack(parcel: bytes) -> np.ndarray:
     """The keys and values that were packed, as the rows of a matrix."""
     rows, length = np.frombuffer(parcel[:_SHAPE_BYTES], np.int64).tolist()
-    planes = np.frombuffer(pa.decompress(parcel[_SHAPE_BYTES:], 8 * rows * length, "zstd"), np.uint8)
+    content = pa.decompress(parcel[_SHAPE_BYTES:], 8 * rows * length, "zstd")
+    planes = np.frombuffer(content, np.uint8)
     records = planes.reshape(8, -1).T.copy().view(np.int64).reshape(rows, length)
     np.cumsum(records[0], out=records[0])
     return records
 
 
-def sum_by_key(records: np.ndarray) -> np.ndarray:
+def gathered(matrices: Iterable[np.ndarray], limit: int) -> Iterator[np.ndarray]:
+    """The same records in matrices of about ``limit``, none of them empty."""
+    held, size = [], 0
+    for records in matrices:
+        held.append(records)
+        size += records.shape[1]
+        if size >= limit:
+            yield np.hstack(held)
+            held, size = [], 0
+    if size:
+        yield np.hstack(held)
+
+
+def _sum_by_key(records: np.ndarray) -> np.ndarray:
     """One record per key, in the keys' order, with the sums of its values."""
     records = records[:, np.argsort(records[0], kind="stable")]
-    firsts = np.flatnonzero(np.diff(records[0], prepend=records[0, 0] - 1))
+    firsts = np.flatnonzero(np.r_[True, records[0, 1:] != records[0, :-1]])
     return np.vstack([records[0, firsts], np.add.reduceat(records[1:], firsts, axis=1)])

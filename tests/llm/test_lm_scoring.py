@@ -47,7 +47,7 @@ def walk(chance: random.Random, step: int) -> str:
 
 @pytest.mark.parametrize(
     "settings",
-    [ModelSettings(), ModelSettings(shared_bigrams=5000, bigrams_per_task=50)],
+    [ModelSettings(), ModelSettings(shared_bigrams=5000, records_per_task=50)],
     ids=["all bigrams shared", "rare bigrams shuffled"],
 )
 def test_scores_match_the_definition(spark, settings):
