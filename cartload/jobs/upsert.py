@@ -14,6 +14,7 @@ from cartload.errors import TooManyPartitionsError
 from cartload.operators.gates import enforce_schema, require_unique
 from cartload.operators.merge import merge
 from cartload.operators.origin import CHANNELS
+from cartload.runtime.frames import stack
 from cartload.runtime.scratch import cached
 from cartload.runtime.sizing import fits_one_task
 from cartload.sources.table import Notes, Partition, Table, Version
@@ -45,9 +46,12 @@ def upsert(
         newer_by: Columns in which a row must be greater than the stored one to replace it. The
             outcome then depends on neither arrival order nor replays.
         evolve: Add the batch's unknown columns to the table instead of failing on them.
-        unique_target: Whether the table holds each key at most once.
-        deduplicated: Whether the batch is known to, which saves checking it.
+        unique_target: Whether the table holds each key at most once. If it may not, there is no
+            one stored row to compare with or to take an origin from.
+        deduplicated: Whether the batch is known to hold each key once, which saves checking it.
     """
+    if newer_by and not unique_target:
+        raise ValueError("Rows can only be compared with a table that holds each key once")
     base = table.version()
     known = base.schema.names
     enforce_schema(batch.drop(*CHANNELS), base.schema, evolve)
@@ -57,11 +61,16 @@ def upsert(
     with cached(enforce_schema(batch, base.schema, evolve=True), eager=bool(base.folders)) as batch:
         if not deduplicated:
             require_unique(batch, keys)
-        if not base.folders:
-            return merge_located(table, base, batch, keys, notes=notes)
-        located = locate(table, base, batch, keys, carried, compared, unique_target)
-        located = located.withColumns({name: F.col(STORED)[name] for name in carried})
-        return merge_located(table, base, located, keys, unique_target, notes)
+        if base.folders and unique_target and (carried or compared):
+            located = locate(table, base, batch, keys, carried, compared)
+            origins = {name: F.col(STORED)[name] for name in carried}
+            return merge_located(table, base, located.withColumns(origins), keys, notes)
+        concerned = [batch]
+        if base.folders and base.partition_by:
+            stored = table.read(base).select(*{*keys, base.partition_by})
+            concerned.append(probe(stored if unique_target else stored.distinct(), batch, keys))
+        touched = partitions_of(base, stack(concerned))
+        return _rewrite(table, base, touched, batch, keys, notes, unique_target)
 
 
 def probe(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,17 +91,10 @@ def locate(
     keys: Sequence[str],
     columns: Sequence[str] = (),
     newer_by: Sequence[str] = (),
-    unique_target: bool = True,
 ) -> DataFrame:
     """Add ``STORED`` to a cached batch with one probe, and drop the rows that are not newer."""
-    stored = probe(table.read_whole(base), batch, keys)
-    place, values = F.array(base.partition()), [F.col(name) for name in (*columns, *newer_by)]
-    if not unique_target:
-        # A key is in at most all partitions, however many rows have it.
-        place, values = F.flatten(F.collect_set(place)), list(map(F.max, values))
-    fields = (value.alias(name) for name, value in zip((*columns, *newer_by), values))
-    found = F.struct(place.alias("partitions"), *fields).alias(STORED)
-    matches = stored.select(*keys, found) if unique_target else stored.groupBy(*keys).agg(found)
+    found = F.struct(F.array(base.partition()).alias("partitions"), *columns, *newer_by)
+    matches = probe(table.read_whole(base), batch, keys).select(*keys, found.alias(STORED))
     located = batch.join(matches, list(keys), "left").select(*batch.columns, STORED)
     if not newer_by:
         return located
@@ -107,20 +109,12 @@ def stored_in(partition: Column) -> Column:
 
 
 def merge_located(
-    table: Table,
-    base: Version,
-    located: DataFrame,
-    keys: Sequence[str],
-    unique_target: bool = True,
-    notes: Notes | None = None,
+    table: Table, base: Version, located: DataFrame, keys: Sequence[str], notes: Notes | None = None
 ) -> Version:
     """Merge a batch that knows where its keys are stored, reading no other partitions."""
     with cached(located, eager=False):
-        touched, batch = partitions_of(base, located), located.drop(STORED)
-        if not touched:
-            return table.add_columns(batch.schema, notes)
-        merged = merge(table.read_whole(base, touched), batch, keys, unique_target)
-        return table.replace_partitions(base, touched, merged, notes)
+        touched = partitions_of(base, located)
+        return _rewrite(table, base, touched, located.drop(STORED), keys, notes)
 
 
 def partitions_of(version: Version, rows: DataFrame) -> set[Partition]:
@@ -133,3 +127,18 @@ def partitions_of(version: Version, rows: DataFrame) -> set[Partition]:
     if len(values) > MAX_PARTITIONS:
         raise TooManyPartitionsError(f"Over {MAX_PARTITIONS} values of {version.partition_by}")
     return {value for (value,) in values}
+
+
+def _rewrite(
+    table: Table,
+    base: Version,
+    touched: set[Partition],
+    batch: DataFrame,
+    keys: Sequence[str],
+    notes: Notes | None,
+    unique_target: bool = True,
+) -> Version:
+    if not touched:
+        return table.add_columns(batch.schema, notes)
+    merged = merge(table.read_whole(base, touched), batch, keys, unique_target)
+    return table.replace_partitions(base, touched, merged, notes)
