@@ -26,8 +26,7 @@ def weights_by_name(weights: Mapping[str | None, float], default: float = 0.0) -
 
     def weigh(sources: DataFrame) -> DataFrame:
         given = literal_frame(sources.sparkSession, weights.items(), "source string, weight double")
-        weighed = join_on(sources, F.struct("source"), given.select(F.struct("source"), "weight"))
-        return weighed.fillna(default, "weight")
+        return _by_source(sources, "source", given, "weight").fillna(default, "weight")
 
     return weigh
 
@@ -63,36 +62,48 @@ class Mixer:
 
     def plan(self, docs: DataFrame) -> DataFrame:
         """Per ``source``: its ``source_size`` and ``target`` in words, ``weight`` and ``rate``."""
-        sizes = docs.groupBy(F.col(self.source_column).alias("source")).agg(
-            F.sum(word_count(self.text_column)).alias("source_size")
-        )
-        sources = materialize(self.weigh(materialize(sizes)))
-        size, asked = F.col("source_size"), self._words_per_weight(sources) * F.col("weight")
-        rate = F.when(size > 0, F.least(asked / size, F.lit(self.max_repeats))).otherwise(0.0)
-        return sources.withColumns({"target": F.least(asked, self._supply), "rate": rate})
+        return self._plan(self._sized(docs))
+
+    def quotas(self, docs: DataFrame) -> DataFrame:
+        """Per row: its id, ``source`` and ``size``, its source's ``plan``, and its ``copies``.
 
-    def with_copies(self, docs: DataFrame) -> DataFrame:
-        """Add ``size``, the source's ``source_size``, ``target`` and ``rate``, and ``copies``."""
-        planned = self._with_plan(docs, "source_size", "target", "rate")
-        return planned.withColumns(
-            {"size": word_count(self.text_column), "copies": self._copies(F.col("rate"))}
-        )
+        The texts are read once, and are not part of the result.
+        """
+        sized = materialize(self._sized(docs))
+        plan = self._plan(sized)
+        planned = _by_source(sized, "source", plan, *plan.columns[1:])
+        counted = planned.withColumn("copies", _copies(F.col("rate"), F.col("draw"))).drop("draw")
+        return counted.withColumnRenamed("id", self.id_column)
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """Each document as often as the mix takes it, numbered from 1 in ``copy``."""
         rate = unused_name("rate", docs)
-        copies = self._copies(F.col(rate))
+        copies = _copies(F.col(rate), self._draw)
         numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
-        planned = self._with_plan(docs, F.col("rate").alias(rate))
+        planned = _by_source(docs, self.source_column, self.plan(docs), F.col("rate").alias(rate))
         return planned.withColumn("copy", F.explode(numbers)).drop(rate)
 
     @property
     def _supply(self) -> Column:
         return F.col("source_size") * float(self.max_repeats)
 
-    def _with_plan(self, docs: DataFrame, *columns: Column | str) -> DataFrame:
-        source = F.struct(F.col(self.source_column).alias("source"))
-        return join_on(docs, source, self.plan(docs).select(F.struct("source"), *columns))
+    @property
+    def _draw(self) -> Column:
+        """A number from 0 up to 1 for each document, from the 53 bits that a double holds."""
+        stand_in = F.when(F.isnull(self.id_column), F.col(self.text_column))
+        hashed = F.xxhash64(F.lit(self.seed), self.id_column, stand_in)
+        return F.shiftrightunsigned(hashed, 11) / 2**53
+
+    def _sized(self, docs: DataFrame) -> DataFrame:
+        columns = self.id_column, self.source_column, word_count(self.text_column), self._draw
+        return docs.select(*columns).toDF("id", "source", "size", "draw")
+
+    def _plan(self, sized: DataFrame) -> DataFrame:
+        sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sources = materialize(self.weigh(materialize(sizes)))
+        size, asked = F.col("source_size"), self._words_per_weight(sources) * F.col("weight")
+        rate = F.when(size > 0, F.least(asked / size, F.lit(self.max_repeats))).otherwise(0.0)
+        return sources.withColumns({"target": F.least(asked, self._supply), "rate": rate})
 
     def _words_per_weight(self, sources: DataFrame) -> float:
         """Raise the words per unit of weight until no further source runs out."""
@@ -112,9 +123,12 @@ class Mixer:
                 return level
             level = raised
 
-    def _copies(self, rate: Column) -> Column:
-        stand_in = F.when(F.isnull(self.id_column), F.col(self.text_column))
-        hashed = F.xxhash64(F.lit(self.seed), self.id_column, stand_in)
-        # The 53 bits that a double holds, as a number from 0 up to 1.
-        draw = F.shiftrightunsigned(hashed, 11) / 2**53
-        return F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")
+
+def _by_source(rows: DataFrame, source: str, notes: DataFrame, *columns: Column | str) -> DataFrame:
+    """Add columns from the one of ``notes`` that has a row's source, also if that is null."""
+    key = F.struct(F.col(source).alias("source"))
+    return join_on(rows, key, notes.select(F.struct("source"), *columns))
+
+
+def _copies(rate: Column, draw: Column) -> Column:
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")

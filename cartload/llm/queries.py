@@ -89,7 +89,7 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words, its source's size and target, and the words that the mix takes."""
-    planned = stages.MIXER.with_copies(corpus_table(spark, folder, "documents"))
+    planned = stages.MIXER.quotas(corpus_table(spark, folder, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
 

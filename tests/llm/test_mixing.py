@@ -37,7 +37,7 @@ def test_what_exhausted_sources_cannot_supply_is_shared_by_weight(spark):
 def test_copies_are_the_whole_rate_and_a_repeatable_draw(spark, as_if_large):
     docs = with_clashing_columns(corpus(spark, {"hot": 6000, "rare": 1500, None: 900, "off": 50}))
     mixer = Mixer(weights_by_name({"hot": 2, "rare": 2, None: 1}))
-    planned = mixer.with_copies(docs).collect()
+    planned = mixer.quotas(docs).collect()
     assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) for row in planned)
     for source, target in {(row.source, row.target) for row in planned}:
         taken = sum(row.size * row.copies for row in planned if row.source == source)
