@@ -26,6 +26,7 @@ from cartload.runtime.scratch import materialize
 
 # The first axis, from -1 to 1, is cut into so many bins to lay out the tiles.
 _BINS = 1024
+_PAIRS_PER_CORE = 2
 _FOUND = "node bigint, root bigint, partners bigint"
 
 
@@ -33,11 +34,11 @@ _FOUND = "node bigint, root bigint, partners bigint"
 class EmbeddingDedup:
     """Links vectors whose cosine, in double precision, is at least ``threshold``.
 
-    A tile holds about ``tile_values`` numbers; that steers the work and never changes the result.
+    A tile holds up to about ``tile_values`` numbers. That bounds memory and changes no result.
     """
 
     threshold: float = 0.95
-    tile_values: int = 2**19
+    tile_values: int = 2**21
     id_column: str = "vec_id"
     vector_column: str = "embedding"
 
@@ -90,13 +91,16 @@ class EmbeddingDedup:
             return unit_rows(as_matrix(batch["vector"], width))
 
         vectors = nodes.select(F.lit(0).alias("group"), "vector")
-        covariance = moments_by_group(vectors, units, width)[0].covariance
-        axes = np.ascontiguousarray(np.linalg.eigh(covariance).eigenvectors[:, ::-1])
+        moments = moments_by_group(vectors, units, width)[0]
+        axes = np.ascontiguousarray(np.linalg.eigh(moments.covariance).eigenvectors[:, ::-1])
 
         def compare(pair: pa.Table) -> pa.Table:
             return _compare_tiles(pair.sort_by("tile"), axes, self.threshold)
 
-        placed = self._placed(nodes, axes[:, 0], max(self.tile_values // width, 1))
+        # A vector is sent once per tile, so tiles are as large as leaves every core some pairs.
+        cores = nodes.sparkSession.sparkContext.defaultParallelism
+        busy_rows = math.ceil(moments.rows / math.isqrt(2 * _PAIRS_PER_CORE * cores))
+        placed = self._placed(nodes, axes[:, 0], min(busy_rows, self.tile_values // width + 1))
         return placed.groupBy("low", "high").applyInArrow(compare, _FOUND)
 
     def _placed(self, nodes: DataFrame, axis: np.ndarray, tile_rows: int) -> DataFrame:
