@@ -1,8 +1,11 @@
 """Adding columns to tables whose other columns are unknown."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -16,7 +19,7 @@ _SLICE_BYTES = 2**20
 
 
 def per_batch(function: Callable[..., Iterable], returns: str, *inputs: Column | str) -> Column:
-    """A column from a function that takes a list per input and gives one value per row."""
+    """A column from a function that takes a list per text input and gives one value per row."""
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -28,12 +31,12 @@ def per_batch(function: Callable[..., Iterable], returns: str, *inputs: Column |
     return F.arrow_udf(apply, data_type).asNondeterministic()(*inputs)
 
 
-def slices(*arrays: pa.Array) -> Iterator[list[list]]:
-    """The columns of a batch as lists, some rows at a time."""
-    rows, size = len(arrays[0]), sum(array.nbytes for array in arrays)
-    step = rows * _SLICE_BYTES // max(size, 1) + 1
-    for start in range(0, rows, step):
-        yield [array[start : start + step].to_pylist() for array in arrays]
+def slices(*arrays: pa.Array, size: int = _SLICE_BYTES) -> Iterator[list[list]]:
+    """The columns of a batch as lists, about ``size`` bytes of the first, a text, at a time."""
+    ends = np.cumsum(pc.binary_length(arrays[0]).fill_null(0).to_numpy())
+    _, starts = np.unique(ends // size, return_index=True)
+    for start, stop in pairwise([*starts, len(ends)]):
+        yield [array[start:stop].to_pylist() for array in arrays]
 
 
 def with_fields(rows: DataFrame, result: Column, **names: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cartload.llm.columns import per_batch
 from cartload.llm.hamming_index import HammingIndex
-from cartload.llm.text import chunks, hashes, utf8
+from cartload.llm.text import hashes, utf8
 from cartload.llm.windows import RunningVotes, shingle_hashes
 from cartload.runtime.frames import unused_name
 from cartload.runtime.scratch import materialize
@@ -34,7 +34,6 @@ from cartload.runtime.scratch import materialize
 # Latin-1, general and CJK punctuation and spaces.
 _WIDE_MARKS = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 _MARKS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
-_CHUNK_BYTES = 2**20
 # The votes of so many windows stay in the processor's cache.
 _WINDOWS_AT_ONCE = 2**14
 
@@ -139,17 +138,16 @@ class _Scanner:
         self._settings, self._items = settings, items
 
     def scan(self, texts: Sequence[bytes]) -> Iterator[list[Leak]]:
-        for part in chunks(texts, _CHUNK_BYTES):
-            docs = [plain_words(text) for text in texts[part]]
-            closest = [{} for _ in docs]
-            for doc, item, start in sorted(self._candidates(docs)):
-                so_far = closest[doc][item].similarity if item in closest[doc] else 0
-                if so_far == 1:
-                    continue
-                if (leak := self._measured(docs[doc], item, start)).similarity > so_far:
-                    closest[doc][item] = leak
-            for leaks in closest:
-                yield [x for x in leaks.values() if x.similarity >= self._settings.min_similarity]
+        docs = [plain_words(text) for text in texts]
+        closest = [{} for _ in docs]
+        for doc, item, start in sorted(self._candidates(docs)):
+            so_far = closest[doc][item].similarity if item in closest[doc] else 0
+            if so_far == 1:
+                continue
+            if (leak := self._measured(docs[doc], item, start)).similarity > so_far:
+                closest[doc][item] = leak
+        for leaks in closest:
+            yield [x for x in leaks.values() if x.similarity >= self._settings.min_similarity]
 
     def _candidates(self, docs: Sequence[list[bytes]]) -> set[tuple[int, int, int]]:
         """Document, item, and the word at which the item would start there."""

@@ -25,9 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.llm.parcels import Batches, deal, gathered, pack, summed_by_key, unpack
-from cartload.llm.text import chunks, utf8
-from cartload.llm.vocabulary import BACKGROUND, CHUNK_BYTES, TARGET, Vocabulary, corpus_chunks
+from cartload.llm.columns import slices
+from cartload.llm.parcels import Batches, deal, pack, partly_summed, summed_by_key, unpack
+from cartload.llm.text import utf8
+from cartload.llm.vocabulary import BACKGROUND, CHUNK_BYTES, TARGET, Vocabulary, counts_by_corpus
 from cartload.runtime.frames import stack
 from cartload.runtime.scratch import materialize
 
@@ -82,8 +83,8 @@ class MatchedModels:
         most_bigrams = min(int(vocabulary.counts.sum()), vocabulary.size**2)
         shards = _shards(texts, most_bigrams, settings)
         names = ["bigram", "target", "background"]
-        count = partial(_count_bigrams, vocabulary)
-        counts = summed_by_key(texts, count, names, shards, settings.records_per_task)
+        count = partial(counts_by_corpus, lambda chunk: vocabulary.bigrams(chunk)[0])
+        counts = summed_by_key(texts, count, names, shards)
         return cls(vocabulary, materialize(counts), settings)
 
     def score(
@@ -122,7 +123,7 @@ class MatchedModels:
         sent = counts, texts.mapInArrow(send_occurrences, _PARCELS)
         parcels = stack(sent).repartitionById(shards, "shard").sortWithinPartitions("kind")
         names = ["document", "tokens", "target", "background"]
-        sums = summed_by_key(parcels, scorer.losses, names, shards, self.settings.records_per_task)
+        sums = summed_by_key(parcels, scorer.losses, names, shards)
 
         ids = docs.select(document, F.col(id_column).alias("id")).dropDuplicates(["document"])
         units = F.col("tokens") * _UNITS_PER_BIT
@@ -161,17 +162,15 @@ class _Scorer:
 
     def send_counts(self, batches: Batches) -> Batches:
         matrices = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
-        for unsorted in gathered(matrices, self.settings.records_per_task):
-            records = unsorted[:, np.argsort(unsorted[0], kind="stable")]
+        for records in partly_summed(matrices):
             dealt = deal(records[0], self.shards)
             yield _batch((shard, _COUNTS, pack(*records[:, part]), None) for shard, part in dealt)
 
     def send_occurrences(self, shared: _CountTable, batches: Batches) -> Batches:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            documents, seen = batch["document"].to_numpy(), batch["seen"].to_numpy()
-            for part in chunks(texts, CHUNK_BYTES):
-                yield _batch(self._parcels(shared, texts[part], documents[part], seen[part]))
+            columns = (batch[name] for name in ("text", "document", "seen"))
+            for texts, documents, seen in slices(*columns, size=CHUNK_BYTES):
+                yield _batch(self._parcels(shared, texts, np.int64(documents), np.int8(seen)))
 
     def losses(self, batches: Batches) -> Iterator[np.ndarray]:
         """For each document in each of a shard's parcels: its tokens there, and their losses."""
@@ -216,7 +215,7 @@ class _Scorer:
         previous, token = np.divmod(bigrams, self.vocabulary.size)
         sums, prior = [np.bincount(owners, minlength=n)], self.settings.prior
         for corpus, total in enumerate(self._totals):
-            unigrams, own = self.vocabulary.counts[corpus], seen >> corpus & 1
+            unigrams, own = self.vocabulary.counts[corpus], np.int64(seen) >> corpus & 1
             scale = min(self._totals) / max(total, 1)
             of_bigram, of_previous, of_token, of_all = (
                 np.maximum(count - own, 0) * scale
@@ -237,12 +236,6 @@ def _shards(frame: DataFrame, records: int, settings: ModelSettings) -> int:
     return max(cores, math.ceil(records / settings.records_per_task))
 
 
-def _count_bigrams(vocabulary: Vocabulary, batches: Batches) -> Iterator[np.ndarray]:
-    for corpus, texts in corpus_chunks(batches):
-        bigrams, times = np.unique(vocabulary.bigrams(texts)[0], return_counts=True)
-        yield np.stack([bigrams, times * (corpus == TARGET), times * (corpus == BACKGROUND)])
-
-
 def _batch(parcels: Iterable[tuple]) -> pa.RecordBatch:
     types = pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())
     columns = list(map(pa.array, zip(*parcels), types))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 # 2**64 divided by the golden ratio, which spreads consecutive keys evenly.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SHAPE_BYTES = 16
+_RECORDS_AT_ONCE = 2**19
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -22,16 +23,15 @@ def summed_by_key(
     records_of: Callable[[Batches], Iterable[np.ndarray]],
     names: Sequence[str],
     shards: int,
-    limit: int,
 ) -> DataFrame:
     """Group and sum the records that each task makes of its batches.
 
     Records come as matrices with one row for the keys and one per value, all of which ``names``
-    names. A task adds up ``limit`` of them at a time, and holds one shard's keys at the end.
+    names. After the shuffle, a task holds the distinct keys of one of the ``shards``.
     """
 
     def send(batches: Batches) -> Batches:
-        for records in map(_sum_by_key, gathered(records_of(batches), limit)):
+        for records in partly_summed(records_of(batches)):
             dealt = deal(records[0], shards)
             to, parcels = zip(*((shard, pack(*records[:, part])) for shard, part in dealt))
             yield pa.record_batch({"shard": pa.array(to, pa.int32()), "parcel": pa.array(parcels)})
@@ -39,8 +39,8 @@ def summed_by_key(
     def merge(batches: Batches) -> Batches:
         received = (unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
         totals = np.empty((len(names), 0), np.int64)
-        for records in gathered(received, limit):
-            totals = _sum_by_key(np.hstack([totals, records]))
+        for records in partly_summed(received):
+            totals = _sum_by_key([totals, records])
         yield from pa.table(list(totals), list(names)).to_batches(max_chunksize=2**16)
 
     parcels = frame.mapInArrow(send, "shard int, parcel binary").repartitionById(shards, "shard")
@@ -73,21 +73,28 @@ def unpack(parcel: bytes) -> np.ndarray:
     return records
 
 
-def gathered(matrices: Iterable[np.ndarray], limit: int) -> Iterator[np.ndarray]:
-    """The same records in matrices of about ``limit``, none of them empty."""
+def partly_summed(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The records summed and sorted by key, a bounded number at a time. No result is empty."""
     held, size = [], 0
     for records in matrices:
         held.append(records)
         size += records.shape[1]
-        if size >= limit:
-            yield np.hstack(held)
-            held, size = [], 0
+        if size >= _RECORDS_AT_ONCE:
+            summed, held, size = _sum_by_key(held), [], 0
+            yield summed
     if size:
-        yield np.hstack(held)
-
-
-def _sum_by_key(records: np.ndarray) -> np.ndarray:
-    """One record per key, in the keys' order, with the sums of its values."""
-    records = records[:, np.argsort(records[0], kind="stable")]
-    firsts = np.flatnonzero(np.r_[True, records[0, 1:] != records[0, :-1]])
-    return np.vstack([records[0, firsts], np.add.reduceat(records[1:], firsts, axis=1)])
+        yield _sum_by_key(held)
+
+
+def _sum_by_key(matrices: Sequence[np.ndarray]) -> np.ndarray:
+    """Goes through the values one after the other, so that no copy of them all is needed."""
+    fields = map(np.concatenate, zip(*matrices))
+    keys = next(fields)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    summed = np.empty((len(matrices[0]), len(firsts)), np.int64)
+    summed[0] = keys[firsts]
+    for totals, values in zip(summed[1:], fields):
+        np.add.reduceat(values[order], firsts, out=totals)
+    return summed

@@ -1,6 +1,6 @@
 """Cutting texts into words and hashing them. Tasks get texts as UTF-8, which saves decoding."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
 from itertools import repeat
 
 import numpy as np
@@ -36,13 +36,3 @@ def words(text: bytes) -> list[bytes]:
 def hashes(pieces: Iterable[bytes]) -> np.ndarray:
     """The unsigned XXH64 of each piece."""
     return np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(_SEED)), np.uint64)
-
-
-def chunks(texts: Sequence[bytes], chunk_bytes: int) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts, each ending with the one that fills ``chunk_bytes``."""
-    start = size = 0
-    for end, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= chunk_bytes or end == len(texts):
-            yield slice(start, end)
-            start, size = end, 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.llm.text import chunks, hashes, words
+from cartload.llm.columns import slices
+from cartload.llm.parcels import Batches, partly_summed
+from cartload.llm.text import hashes, words
 from cartload.runtime.scratch import materialize
 
 TARGET, BACKGROUND = 0, 1
 UNKNOWN, BOUNDARY = 0, 1
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**21
 
 # Ends every text. It is white space, so no word can be mistaken for it.
 _END = b"\n"
@@ -39,12 +41,9 @@ class Vocabulary:
 
         ``texts`` has ``corpus`` and ``text``. Words that are left out still count, as unknown.
         """
-        partial = texts.mapInArrow(_count_words, "corpus bigint, word bigint, count bigint")
-        per_corpus = [
-            F.sum(F.when(F.col("corpus") == corpus, F.col("count")).otherwise(0)).alias(name)
-            for corpus, name in ((TARGET, "target"), (BACKGROUND, "background"))
-        ]
-        counted = materialize(partial.groupBy("word").agg(*per_corpus))
+        partial = texts.mapInArrow(_count_words, "word bigint, target bigint, background bigint")
+        sums = (F.sum(name).alias(name) for name in ("target", "background"))
+        counted = materialize(partial.groupBy("word").agg(*sums))
         end = _word_hashes([b""])[0].item()
         totals = counted.agg(F.sum("target"), F.sum("background")).first()
         ends = counted.where(F.col("word") == end).first() or (end, 0, 0)
@@ -71,20 +70,21 @@ class Vocabulary:
         return pd.Index(self.word_hashes)
 
 
-def corpus_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
-    """Regroup batches of ``corpus`` and ``text`` into a few megabytes of one corpus at a time."""
+def counts_by_corpus(
+    keys_of: Callable[[Sequence[bytes]], np.ndarray], batches: Batches
+) -> Iterator[np.ndarray]:
+    """Per chunk of ``corpus`` and ``text``: its keys, and their counts in target and background."""
     for batch in batches:
-        corpora = batch["corpus"].to_numpy()
-        for corpus in np.unique(corpora).tolist():
-            texts = batch["text"].filter(corpora == corpus).to_pylist()
-            yield from ((corpus, texts[part]) for part in chunks(texts, CHUNK_BYTES))
+        for texts, corpora in slices(batch["text"], batch["corpus"], size=CHUNK_BYTES):
+            for corpus in set(corpora):
+                own = [text for text, of in zip(texts, corpora) if of == corpus]
+                keys, times = np.unique(keys_of(own), return_counts=True)
+                yield np.stack([keys, times * (corpus == TARGET), times * (corpus == BACKGROUND)])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for corpus, texts in corpus_chunks(batches):
-        found, counts = np.unique(_word_hashes(texts)[0], return_counts=True)
-        corpora = np.full_like(found, corpus)
-        yield pa.record_batch({"corpus": corpora, "word": found, "count": counts})
+def _count_words(batches: Batches) -> Batches:
+    for counts in partly_summed(counts_by_corpus(lambda texts: _word_hashes(texts)[0], batches)):
+        yield pa.record_batch(list(counts), ["word", "target", "background"])
 
 
 def _word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
