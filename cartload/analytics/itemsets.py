@@ -60,10 +60,14 @@ def frequent_itemsets(
 
 
 def _spread(branches: DataFrame) -> DataFrame:
-    """Deal branches out evenly. Spark would go by their size, which is tiny before they expand."""
+    """Deal branches out evenly. Spark would go by their size, which is tiny before they expand.
+
+    Equal prefixes stay together unless they are too many, so most counting precedes the shuffle.
+    """
     spark = branches.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return branches.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_tasks)
+    return branches.repartitionByRange(tasks, F.xxhash64("prefix"), F.xxhash64("tail"))
 
 
 def _branch_out(branches: DataFrame) -> DataFrame:

@@ -17,3 +17,9 @@ def folder_of(key: Column | str) -> Column:
 def without_prefix(key: Column | str, prefix: str) -> Column:
     """A key that starts with ``prefix``, less that start. Later repeats of the prefix stay."""
     return F.substr(key, F.lit(len(prefix) + 1))
+
+
+def delivery_of(key: Column | str) -> Column:
+    """The number of the last ``delivery_id=<n>`` folder in the key, or 0 if there is none."""
+    number = F.regexp_extract(key, "(?s).*(?:^|/)delivery_id=(-?[0-9]{1,19})/", 1)
+    return F.coalesce(F.nullif(number, F.lit("")).try_cast("bigint"), F.lit(0))

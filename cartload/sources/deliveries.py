@@ -13,17 +13,19 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartload.errors import FileChangedError
+from cartload.functions.object_keys import delivery_of
 from cartload.functions.values import empty_to_null
 from cartload.runtime.folder import Folder
 from cartload.runtime.frames import empty_frame, literal_frame, stack
 from cartload.sources.compressed import CODECS, unpacked
 from cartload.sources.csv_export import is_current, text_schema, write_csv
 from cartload.sources.csv_files import read_headers, read_rows
-from cartload.sources.numbered_csv import LINE_NUMBER, read_numbered
+from cartload.sources.numbered_csv import LINE_NUMBER, delivery_listing, read_numbered
 from cartload.sources.object_store import ENTRY_COLUMNS, Listing, ObjectStore
 from cartload.sources.store_client import Entry
 from cartload.specs import SHOP_TABLES
@@ -91,7 +93,7 @@ def inspect(files: Listing, only_table: str | None = None) -> list[DeliveredFile
         _log.warning("Files that name no table stay where they are, such as %s", stray.object_key)
     objects = files.objects.where(table == only_table if only_table else table.isNotNull())
     objects = objects.withColumns(
-        {"table_name": table, "delivery_id": _delivery_id(), "sent_bytes": F.col("size_bytes")}
+        {"table_name": table, "delivery_id": delivery_of(key), "sent_bytes": F.col("size_bytes")}
     )
     plain = Listing(files.store, objects.where(key.rlike(_PLAIN)))
     compressed = Listing(files.store, objects.where(key.rlike(_COMPRESSED)))
@@ -138,8 +140,9 @@ def read_deliveries(
         else _read_counted(store, texts, columns)
         for (store, header), texts in layouts.items()
     ]
-    schema = text_schema(columns).add(LINE_NUMBER, "long").add("object_key", "string")
-    return stack(scans or [empty_frame(spark, schema)]).withColumn("delivery_id", _delivery_id())
+    place = StructType().add(LINE_NUMBER, "long").add("object_key", "string")
+    schema = StructType([*text_schema(columns), *place.add("delivery_id", "long")])
+    return stack(scans or [empty_frame(spark, schema)])
 
 
 def require_unchanged(files: Sequence[DeliveredFile]) -> None:
@@ -159,12 +162,6 @@ def write_deliveries(rows: DataFrame, location: str) -> None:
 
 
 def _read_counted(store: ObjectStore, texts: list[Entry], columns: Sequence[str]) -> DataFrame:
-    listing = Listing(store, literal_frame(store.spark, texts, ENTRY_COLUMNS))
+    rows = read_rows(delivery_listing(store, texts), [*columns, LINE_NUMBER])
     number = F.coalesce(F.col(LINE_NUMBER).try_cast("bigint"), "record_no").alias(LINE_NUMBER)
-    return read_rows(listing, [*columns, LINE_NUMBER]).select(*columns, number, "object_key")
-
-
-def _delivery_id() -> Column:
-    # Runs for every row, so it does without a regular expression.
-    behind = F.substring_index(F.concat(F.lit("/"), "object_key"), "/delivery_id=", -1)
-    return F.coalesce(empty_to_null(F.substring_index(behind, "/", 1)).try_cast("bigint"), F.lit(0))
+    return rows.select(*columns, number, "object_key", "delivery_id")

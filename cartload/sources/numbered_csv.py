@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.functions.csv_text import split_records
+from cartload.functions.object_keys import delivery_of
 from cartload.runtime.frames import literal_frame, stack
 from cartload.sources import csv_blocks
 from cartload.sources.csv_export import PARSER_OPTIONS, text_schema
@@ -29,6 +30,7 @@ ONE_TASK_FILE_BYTES = 256 * 2**20
 _PARSER = {**PARSER_OPTIONS, "header": False}
 # Keys that Spark opens and reports as they are, and does not take for compressed.
 _PLAIN_KEY = re.compile(r"(?:[A-Za-z0-9][A-Za-z0-9=_.-]*/)*[A-Za-z0-9][A-Za-z0-9=_.-]*\.csv")
+_AROUND_DELIVERY = re.compile(r"((?:[^=]*/)?)delivery_id=-?[0-9]{1,18}/([^=]*)")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 # What the parser leaves of an empty line that ends in CRLF or follows a byte order mark.
 _EMPTY_LINES = ("\r", "\ufeff", "\ufeff\r")
@@ -37,15 +39,17 @@ _EMPTY_LINES = ("\r", "\ufeff", "\ufeff\r")
 def read_numbered(
     store: ObjectStore, files: Sequence[Entry], header: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """The ``columns``, ``line_no`` and ``object_key`` of files that all have this ``header``."""
+    """``columns``, ``line_no``, ``object_key`` and ``delivery_id`` of files with one header."""
     fields = text_schema([f"field_{number}" for number in range(len(header))])
-    by_depth, to_cut = defaultdict(list), []
+    by_place, to_cut = defaultdict(list), []
     for file in files:
         if file.size <= ONE_TASK_FILE_BYTES and _PLAIN_KEY.fullmatch(file.key):
-            by_depth[file.key.count("/") + 1].append(file.key)
+            folder = file.key[: file.key.rfind("/") + 1]
+            around = _AROUND_DELIVERY.fullmatch(folder)
+            by_place[around.groups() if around else (folder, None)].append(file.key)
         else:
             to_cut.append(file)
-    scans = [_read_whole(store, keys, depth, fields) for depth, keys in by_depth.items()]
+    scans = [_read_whole(store, keys, fields, *place) for place, keys in by_place.items()]
     if to_cut:
         scans.append(_read_cut(store, to_cut, fields))
 
@@ -55,24 +59,39 @@ def read_numbered(
     field_of = {name: F.col(field) for name, field in reversed(list(zip(header, fields.names)))}
     values = [field_of.get(name, F.lit(None).cast("string")).alias(name) for name in columns]
     number = last.try_cast("bigint").alias(LINE_NUMBER)
-    return stack(scans).where(is_record).select(*values, number, "object_key")
+    return stack(scans).where(is_record).select(*values, number, "object_key", "delivery_id")
 
 
-def _read_whole(store: ObjectStore, keys: list[str], depth: int, fields: StructType) -> DataFrame:
+def delivery_listing(store: ObjectStore, files: Sequence[Entry]) -> Listing:
+    objects = literal_frame(store.spark, files, ENTRY_COLUMNS)
+    return Listing(store, objects.withColumn("delivery_id", delivery_of("object_key")))
+
+
+def _read_whole(
+    store: ObjectStore, keys: list[str], fields: StructType, above: str, below: str | None
+) -> DataFrame:
+    """One scan of files in the folder ``above``, or in ``<above>delivery_id=<n>/<below>``."""
     root = _GLOB_CHARACTER.sub(r"\\\g<0>", store.uri)
-    reader = store.spark.read.options(**_PARSER, multiLine=True).schema(fields)
-    key = F.substring_index("_metadata.file_path", "/", -depth)
-    return reader.csv([f"{root}/{key}" for key in keys]).withColumn("object_key", key)
+    paths, name = [f"{root}/{key}" for key in keys], F.col("_metadata.file_name")
+    reader = store.spark.read.options(**_PARSER, multiLine=True)
+    if below is None:
+        folder = F.lit(above)
+        place = {"object_key": F.concat(folder, name), "delivery_id": delivery_of(folder)}
+        return reader.csv(paths, fields).withColumns(place)
+    # As a partition column, the number is not parsed out of every row's path.
+    reader = reader.option("basePath", f"{store.uri}/{above}")
+    rows = reader.csv(paths, text_schema([*fields.names, "delivery_id"]))
+    key = F.concat(F.lit(f"{above}delivery_id="), "delivery_id", F.lit(f"/{below}"), name)
+    return rows.withColumns({"object_key": key, "delivery_id": F.col("delivery_id").cast("bigint")})
 
 
 def _read_cut(store: ObjectStore, files: list[Entry], fields: StructType) -> DataFrame:
-    listing = Listing(store, literal_frame(store.spark, files, ENTRY_COLUMNS))
-    blocks = csv_blocks.read_blocks(listing, csv_blocks.BLOCK_BYTES)
-    records = blocks.select("object_key", F.explode(split_records(F.col("text").cast("string"))))
+    blocks = csv_blocks.read_blocks(delivery_listing(store, files), csv_blocks.BLOCK_BYTES)
+    records = blocks.withColumn("record", F.explode(split_records(F.col("text").cast("string"))))
     options = {name: value for name, value in _PARSER.items() if name != "lineSep"}
     # from_csv ends a record at U+FFFF, so that goes by another name while it parses.
     line_end, stand_in = F.lit("\uffff"), F.lit(f"<{uuid.uuid4().hex}>")
-    record = F.from_csv(F.replace("col", line_end, stand_in), fields.toDDL(), options)
+    record = F.from_csv(F.replace("record", line_end, stand_in), fields.toDDL(), options)
     # As a generator, so that a filter on the fields does not parse each record a second time.
-    parsed = records.select(F.inline(F.array(record)), "object_key")
+    parsed = records.select(F.inline(F.array(record)), "object_key", "delivery_id")
     return parsed.withColumns({name: F.replace(name, stand_in, line_end) for name in fields.names})

@@ -145,6 +145,24 @@ def test_numbered_files_are_read_without_python_and_alike_when_cut(spark, tmp_pa
     assert_rows(read(), rows)
 
 
+def test_rows_know_their_file_and_delivery_in_any_folder_layout(spark, tmp_path):
+    deliveries = {
+        "a.csv": 0,
+        "x/y/a.csv": 0,
+        "delivery_id=007/a.csv": 7,
+        "delivery_id=-2/a.csv": -2,
+        "delivery_id=3/orders/a.csv": 3,
+        "delivery_id=4/orders/a.csv": 4,
+        "orders/delivery_id=5/a.csv": 5,
+        "year=2025/delivery_id=6/a.csv": 6,
+        "delivery_id=8/a b.csv": 8,
+    }
+    files = {key: f"a,line_no\n{key},1\n" for key in deliveries}
+    listed = list_deliveries(spark, write_files(tmp_path / "the [raw] zone", files), "orders")
+    expected = [(key, 1, key, number) for key, number in deliveries.items()]
+    assert_rows(read_deliveries(spark, listed, ["a"]), expected)
+
+
 def test_a_file_that_changed_since_the_listing_is_not_read(spark, tmp_path):
     listing = ObjectStore(spark, write_files(tmp_path, {"f.csv": "a\n1\n"})).list()
     write_files(tmp_path, {"f.csv": "a\n1\n2\n"})
