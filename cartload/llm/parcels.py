@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 # 2**64 divided by the golden ratio, which spreads consecutive keys evenly.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_SHAPE_BYTES = 16
 _RECORDS_AT_ONCE = 2**19
 
 Batches = Iterator[pa.RecordBatch]
@@ -57,18 +56,24 @@ def deal(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray
 
 
 def pack(sorted_keys: np.ndarray, *values: np.ndarray) -> bytes:
-    """Keys as their gaps, and all numbers byte plane by byte plane, most of which are zero."""
-    records = np.stack([np.diff(sorted_keys, prepend=0), *values], dtype=np.int64)
-    planes = records.view(np.uint8).reshape(-1, 8).T.tobytes()
-    return np.int64(records.shape).tobytes() + pa.compress(planes, "zstd", asbytes=True)
+    """Keys as their gaps, and all numbers byte plane by byte plane, without the planes of zeros."""
+    records = np.stack([np.diff(sorted_keys, prepend=0), *values], dtype="<i8")
+    widths = [(int(most).bit_length() + 7) // 8 for most in records.view(np.uint64).max(axis=1)]
+    digits = records.view(np.uint8).reshape(*records.shape, 8)
+    planes = b"".join(field[:, :width].T.tobytes() for field, width in zip(digits, widths))
+    head = len(sorted_keys).to_bytes(8) + bytes([len(widths), *widths])
+    return head + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(parcel: bytes) -> np.ndarray:
     """The keys and values that were packed, as the rows of a matrix."""
-    rows, length = np.frombuffer(parcel[:_SHAPE_BYTES], np.int64).tolist()
-    content = pa.decompress(parcel[_SHAPE_BYTES:], 8 * rows * length, "zstd")
-    planes = np.frombuffer(content, np.uint8)
-    records = planes.reshape(8, -1).T.copy().view(np.int64).reshape(rows, length)
+    length, widths = int.from_bytes(parcel[:8]), parcel[9 : 9 + parcel[8]]
+    content = pa.decompress(parcel[9 + len(widths) :], sum(widths) * length, "zstd", asbytes=True)
+    planes = iter(np.frombuffer(content, np.uint8).reshape(-1, length))
+    records = np.zeros((len(widths), length), "<i8")
+    for field, width in zip(records.view(np.uint8), widths):
+        for digit in range(width):
+            field[digit::8] = next(planes)
     np.cumsum(records[0], out=records[0])
     return records
 

@@ -1,6 +1,6 @@
 """Cutting texts into words and hashing them. Tasks get texts as UTF-8, which saves decoding."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 # The seed of Spark's xxhash64, so that both give the same hashes.
 _SEED = 42
+# An odd multiplier and a shift, from the SplitMix64 generator, which stir all bits of a hash.
+_STIR, _SHIFT = np.uint64(0xBF58476D1CE4E5B9), np.uint64(31)
+_LONG_WORD_BYTES = 32
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def utf8(text: str) -> Column:
@@ -36,3 +40,36 @@ def words(text: bytes) -> list[bytes]:
 def hashes(pieces: Iterable[bytes]) -> np.ndarray:
     """The unsigned XXH64 of each piece."""
     return np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(_SEED)), np.uint64)
+
+
+def stir(hashed: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """Hashes that also depend on 64 more bits each."""
+    mixed = (hashed ^ more) * _STIR
+    mixed ^= mixed >> _SHIFT
+    return mixed
+
+
+def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of all the texts in turn, and how many words each text has.
+
+    All words are hashed together, eight bytes at a time, without becoming Python objects.
+    """
+    content = b" ".join([b"", *texts, b" " * 8])
+    codes = np.frombuffer(content, np.uint8)
+    in_word = (codes != ord(" ")) & (codes - ord("\t") > ord("\r") - ord("\t"))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eight_bytes_at = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+
+    hashed, unfinished = lengths.astype(np.uint64) * _STIR, slice(None)
+    for offset in range(0, _LONG_WORD_BYTES, 8):
+        own = _FIRST_BYTES[np.minimum(lengths[unfinished] - offset, 8)]
+        piece = eight_bytes_at[starts[unfinished] + offset] & own
+        # Twice, so that the next eight bytes cannot undo what these did.
+        hashed[unfinished] = stir(stir(hashed[unfinished], piece), own)
+        unfinished = np.flatnonzero(lengths > offset + 8)
+    long_words = zip(starts[unfinished], lengths[unfinished])
+    hashed[unfinished] = hashes(content[start : start + length] for start, length in long_words)
+
+    borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return hashed, np.diff(np.searchsorted(starts, borders))

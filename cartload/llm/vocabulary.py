@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from cartload.llm.columns import slices
 from cartload.llm.parcels import Batches, partly_summed
-from cartload.llm.text import hashes, words
+from cartload.llm.text import word_hashes
 from cartload.runtime.scratch import materialize
 
 TARGET, BACKGROUND = 0, 1
 UNKNOWN, BOUNDARY = 0, 1
 CHUNK_BYTES = 2**21
 
-# Ends every text. It is white space, so no word can be mistaken for it.
-_END = b"\n"
+# Follows every text, in place of a word's hash.
+_END = 0
 
 
 @dataclass(frozen=True)
@@ -44,10 +44,9 @@ class Vocabulary:
         partial = texts.mapInArrow(_count_words, "word bigint, target bigint, background bigint")
         sums = (F.sum(name).alias(name) for name in ("target", "background"))
         counted = materialize(partial.groupBy("word").agg(*sums))
-        end = _word_hashes([b""])[0].item()
         totals = counted.agg(F.sum("target"), F.sum("background")).first()
-        ends = counted.where(F.col("word") == end).first() or (end, 0, 0)
-        frequent = counted.where((F.col("word") != end) & (F.col("target") >= min_count))
+        ends = counted.where(F.col("word") == _END).first() or (_END, 0, 0)
+        frequent = counted.where((F.col("word") != _END) & (F.col("target") >= min_count))
         chosen = frequent.orderBy(F.desc("target"), "word").limit(max_words).toArrow()
 
         known = np.column_stack([tuple(ends), [column.to_numpy() for column in chosen.columns]])
@@ -60,7 +59,7 @@ class Vocabulary:
 
     def bigrams(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each token of the texts as ``previous * size + token``, and how many each text has."""
-        hashed, lengths = _word_hashes(texts)
+        hashed, lengths = _tokens(texts)
         tokens = self._positions.get_indexer(hashed) + 1
         # The last token is a boundary, so rolling puts one before the first text too.
         return np.roll(tokens, 1) * self.size + tokens, lengths
@@ -83,10 +82,10 @@ def counts_by_corpus(
 
 
 def _count_words(batches: Batches) -> Batches:
-    for counts in partly_summed(counts_by_corpus(lambda texts: _word_hashes(texts)[0], batches)):
+    for counts in partly_summed(counts_by_corpus(lambda texts: _tokens(texts)[0], batches)):
         yield pa.record_batch(list(counts), ["word", "target", "background"])
 
 
-def _word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    hashed = [hashes([*words(text), _END]) for text in texts]
-    return np.concatenate(hashed).view(np.int64), np.array([len(each) for each in hashed])
+def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    hashed, lengths = word_hashes([text.lower() for text in texts])
+    return np.insert(hashed.view(np.int64), np.cumsum(lengths), _END), lengths + 1

@@ -2,8 +2,7 @@
 
 import numpy as np
 
-# An odd multiplier and a shift, from the SplitMix64 generator, which stir all bits of a hash.
-_STIR, _SHIFT = np.uint64(0xBF58476D1CE4E5B9), np.uint64(31)
+from cartload.llm.text import stir
 
 
 def shingle_hashes(word_hashes: np.ndarray, shingle_words: int) -> np.ndarray:
@@ -11,9 +10,7 @@ def shingle_hashes(word_hashes: np.ndarray, shingle_words: int) -> np.ndarray:
     count = max(len(word_hashes) - shingle_words + 1, 0)
     hashed = np.zeros(count, np.uint64)
     for offset in range(shingle_words):
-        hashed ^= word_hashes[offset : offset + count]
-        hashed *= _STIR
-        hashed ^= hashed >> _SHIFT
+        hashed = stir(hashed, word_hashes[offset : offset + count])
     return hashed
 
 

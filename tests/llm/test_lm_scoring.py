@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartload.llm.lm_scoring import MatchedModels, ModelSettings
 from cartload.llm.parcels import pack, unpack
+from cartload.llm.text import word_hashes
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 
 
@@ -76,3 +77,15 @@ def test_parcels_come_back_exactly_and_are_small():
     parcel = pack(keys, keys % 3, -keys % 2)
     assert (unpack(parcel) == [keys, keys % 3, -keys % 2]).all()
     assert len(parcel) < 4 * len(keys)
+    for records in ([[0], [0]], [[-(2**63), 2**63 - 1], [-1, 256]]):
+        assert unpack(pack(*np.int64(records))).tolist() == records
+
+
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    chance = random.Random(1)
+    pieces = [*map(str.encode, " \t\r\x0b\x08\x0e\x00ab青"), b"a" * 7, b"a" * 30]
+    texts = [b"".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(3000)]
+    hashed, lengths = word_hashes(texts)
+    words = [word for text in texts for word in text.split()]
+    assert lengths.tolist() == [len(text.split()) for text in texts]
+    assert len(set(words)) == len(set(hashed.tolist())) == len(set(zip(words, hashed.tolist())))
