@@ -147,16 +147,33 @@ WINDOW past AS (ORDER BY delivery_id)
 """
 
 TABLES_AFTER_EACH_UPLOAD = f"""
-WITH intake AS ({_INTAKE}),
-lying AS (
-    SELECT delivery_id AS run, landed_at, table_name, step,
-           last(if(keys IS NOT NULL, delivery_id, NULL) IGNORE NULLS) OVER (
-               PARTITION BY table_name ORDER BY landed_at, delivery_id) AS sender
+WITH RECURSIVE intake AS ({_INTAKE}),
+uploads AS (
+    SELECT delivery_id AS run, landed_at,
+           row_number() OVER (ORDER BY landed_at, delivery_id) AS turn,
+           bool_and(sound) FILTER (table_name = 'products') AS sound_1,
+           bool_and(sound) FILTER (table_name = 'orders') AS sound_2,
+           bool_and(sound) FILTER (table_name = 'order_items') AS sound_3
+    FROM deliveries LEFT JOIN intake USING (delivery_id) GROUP BY delivery_id, landed_at
+),
+-- Who sent each of the files that lie there after an upload. Three sound ones are then archived.
+folder (turn, senders, sound) AS (
+    SELECT 0::BIGINT, [NULL, NULL, NULL]::BIGINT[], [NULL, NULL, NULL]::BOOLEAN[]
+    UNION ALL
+    SELECT uploads.turn,
+           [if(sound_1 IS NULL, senders[1], run), if(sound_2 IS NULL, senders[2], run),
+            if(sound_3 IS NULL, senders[3], run)],
+           [coalesce(sound_1, sound[1]), coalesce(sound_2, sound[2]), coalesce(sound_3, sound[3])]
     FROM (
-        SELECT *, unnest(['products', 'orders', 'order_items']) AS table_name,
-               unnest([1, 2, 3]) AS step
-        FROM deliveries
-    ) LEFT JOIN intake USING (delivery_id, table_name)
+        SELECT turn, if(archived, NULL, senders) AS senders, if(archived, NULL, sound) AS sound
+        FROM (SELECT *, sound[1] AND sound[2] AND sound[3] AS archived FROM folder)
+    ) AS left_over
+    JOIN uploads ON uploads.turn = left_over.turn + 1
+),
+lying AS (
+    SELECT run, landed_at, unnest(['products', 'orders', 'order_items']) AS table_name,
+           unnest([1, 2, 3]) AS step, unnest(senders) AS sender
+    FROM folder JOIN uploads USING (turn)
 ),
 runs AS (
     SELECT run, landed_at, lying.table_name, sender, keys,
