@@ -17,7 +17,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, chain
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +26,14 @@ from pyspark.sql import functions as F
 
 from cartload.llm.columns import per_batch
 from cartload.llm.hamming_index import HammingIndex
-from cartload.llm.text import hashes, utf8
-from cartload.llm.windows import RunningVotes, shingle_hashes
+from cartload.llm.text import utf8, word_hashes
+from cartload.llm.windows import shingle_hashes, window_fingerprints
 from cartload.runtime.frames import unused_name
 from cartload.runtime.scratch import materialize
 
 # Latin-1, general and CJK punctuation and spaces.
 _WIDE_MARKS = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 _MARKS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
-# The votes of so many windows stay in the processor's cache.
-_WINDOWS_AT_ONCE = 2**14
 
 
 class Leak(NamedTuple):
@@ -47,11 +45,11 @@ class Leak(NamedTuple):
     similarity: float
 
 
-def plain_words(text: bytes) -> list[bytes]:
-    """The runs of letters and digits in lower case, so that no formatting hides an item."""
+def plain_text(text: bytes) -> bytes:
+    """Letters and digits in lower case and spaces for the rest, so no formatting hides an item."""
     if not text.isascii():
         text = _WIDE_MARKS.sub(" ", text.decode(errors="replace")).lower().encode()
-    return text.lower().translate(_MARKS_TO_SPACES).split()
+    return text.lower().translate(_MARKS_TO_SPACES)
 
 
 def weighted_similarity(one: Sequence[bytes], other: Sequence[bytes], shingle_words: int) -> float:
@@ -138,42 +136,42 @@ class _Scanner:
         self._settings, self._items = settings, items
 
     def scan(self, texts: Sequence[bytes]) -> Iterator[list[Leak]]:
-        docs = [plain_words(text) for text in texts]
-        closest = [{} for _ in docs]
-        for doc, item, start in sorted(self._candidates(docs)):
-            so_far = closest[doc][item].similarity if item in closest[doc] else 0
-            if so_far == 1:
-                continue
-            if (leak := self._measured(docs[doc], item, start)).similarity > so_far:
-                closest[doc][item] = leak
-        for leaks in closest:
-            yield [x for x in leaks.values() if x.similarity >= self._settings.min_similarity]
-
-    def _candidates(self, docs: Sequence[list[bytes]]) -> set[tuple[int, int, int]]:
-        """Document, item, and the word at which the item would start there."""
-        borders = [0, *accumulate(map(len, docs))]
-        word_hashes = hashes(chain.from_iterable(docs))
-        candidates = set()
-        for first, length, item, offset in self._close_windows(word_hashes):
+        docs = list(map(plain_text, texts))
+        candidates = self._candidates(docs)
+        for number, doc in enumerate(docs):
+            yield self._verified(doc.split(), candidates[number]) if number in candidates else []
+
+    def _candidates(self, docs: Sequence[bytes]) -> dict[int, set[tuple[int, int]]]:
+        """By document, the items that it may hold, with the word at which each would start."""
+        hashed, lengths = word_hashes(docs)
+        borders = [0, *accumulate(lengths.tolist())]
+        candidates = defaultdict(set)
+        for first, length, item, offset in self._close_windows(hashed):
             doc = bisect_right(borders, first) - 1
             # The documents are scanned as one text, so some windows lie across two of them.
             if first + length <= borders[doc + 1]:
-                candidates.add((doc, item, first - borders[doc] - offset))
+                candidates[doc].add((item, first - borders[doc] - offset))
         return candidates
 
-    def _close_windows(self, word_hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def _close_windows(self, hashed: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         for shingle_words, shelves in self._shelves.items():
-            shingles = shingle_hashes(word_hashes, shingle_words)
-            largest = max(shelf.size for shelf in shelves)
-            for start in range(0, len(shingles), _WINDOWS_AT_ONCE):
-                votes = RunningVotes(shingles[start : start + _WINDOWS_AT_ONCE + largest], largest)
-                for size, index, origins in shelves:
-                    for window, indexed, _ in index.search(votes.fingerprints(size)).tolist():
-                        yield start + window, size + shingle_words - 1, *origins[indexed].tolist()
+            shingles = shingle_hashes(hashed, shingle_words)
+            by_size = window_fingerprints(shingles, [shelf.size for shelf in shelves])
+            for (size, index, origins), fingerprints in zip(shelves, by_size):
+                for window, indexed, _ in index.search(fingerprints).tolist():
+                    yield window, size + shingle_words - 1, *origins[indexed].tolist()
+
+    def _verified(self, doc: list[bytes], candidates: set[tuple[int, int]]) -> list[Leak]:
+        closest = {}
+        for item, start in sorted(candidates):
+            so_far = closest[item].similarity if item in closest else 0
+            if so_far < 1 and (leak := self._measured(doc, item, start)).similarity > so_far:
+                closest[item] = leak
+        return [x for x in closest.values() if x.similarity >= self._settings.min_similarity]
 
     def _measured(self, doc: list[bytes], item: int, start: int) -> Leak:
         item_id, text = self._items[item]
-        wanted, first = plain_words(text), max(start, 0)
+        wanted, first = plain_text(text).split(), max(start, 0)
         passage = doc[first : start + len(wanted)]
         shingle_words = min(self._settings.shingle_words, len(wanted))
         similarity = weighted_similarity(wanted, passage, shingle_words)
@@ -184,11 +182,11 @@ class _Scanner:
         """The shelves for each length of shingle."""
         windows = defaultdict(list)
         for item, (_, text) in enumerate(self._items):
-            if parts := plain_words(text):
-                shingle_words = min(self._settings.shingle_words, len(parts))
-                shingles = shingle_hashes(hashes(parts), shingle_words)
+            hashed, _ = word_hashes([plain_text(text)])
+            if shingle_words := min(self._settings.shingle_words, len(hashed)):
+                shingles = shingle_hashes(hashed, shingle_words)
                 size = self._settings.window_size(len(shingles))
-                fingerprints = RunningVotes(shingles, size).fingerprints(size)
+                (fingerprints,) = window_fingerprints(shingles, [size])
                 for offset in {0, len(fingerprints) - 1}:
                     windows[shingle_words, size].append((fingerprints[offset], (item, offset)))
         shelves = defaultdict(list)

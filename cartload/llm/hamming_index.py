@@ -6,10 +6,13 @@ most r / 4 (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi
 values near its own, and a query needs just one look per block.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _BLOCKS = 4
 _BLOCK_VALUES = 2**16
+_QUERIES_AT_ONCE = 2**15
 
 
 class HammingIndex:
@@ -28,7 +31,12 @@ class HammingIndex:
 
     def search(self, queries: np.ndarray) -> np.ndarray:
         """Rows of query, indexed fingerprint (both as positions) and distance; some may repeat."""
-        found = []
+        found = [np.empty((0, 3), np.int64)]
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            found += self._matches(queries[first : first + _QUERIES_AT_ONCE], first)
+        return np.vstack(found)
+
+    def _matches(self, queries: np.ndarray, first: int) -> Iterator[np.ndarray]:
         for values, (occupied, starts, members) in zip(_blocks(queries), self._tables):
             hits = np.flatnonzero(occupied.take(values))
             slots = values[hits].astype(np.intp)
@@ -38,9 +46,8 @@ class HammingIndex:
             offsets = np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes)
             indexed = members[np.arange(len(asked)) + offsets]
             distances = np.bitwise_count(queries[asked] ^ self._fingerprints[indexed])
-            close = np.flatnonzero(distances <= self._radius)
-            found.append(np.column_stack([asked[close], indexed[close], distances[close]]))
-        return np.vstack(found)
+            if len(close := np.flatnonzero(distances <= self._radius)):
+                yield np.column_stack([first + asked[close], indexed[close], distances[close]])
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:

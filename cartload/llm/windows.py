@@ -1,9 +1,14 @@
 """The SimHash of every window of a text, at a cost that does not depend on the window's size."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from cartload.llm.text import stir
 
+# The votes of so many windows stay in the processor's cache.
+_WINDOWS_AT_ONCE = 2**11
+
 
 def shingle_hashes(word_hashes: np.ndarray, shingle_words: int) -> np.ndarray:
     """A hash of each run of ``shingle_words`` words."""
@@ -14,21 +19,22 @@ def shingle_hashes(word_hashes: np.ndarray, shingle_words: int) -> np.ndarray:
     return hashed
 
 
-class RunningVotes:
-    """For each bit, running totals of the shingles that have it set.
+def window_fingerprints(shingles: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+    """Per size and window of so many shingles, the bits that more than half of them have set.
 
-    The counters are just wide enough for the ``largest`` window and are added several to a machine
-    word. They overflow into each other, but that cancels out in the difference of two totals.
+    They come from running totals of each bit. The counters are just wide enough for the largest
+    window and are added several to a machine word. They overflow into each other, but that cancels
+    out in the difference of two totals.
     """
-
-    def __init__(self, shingles: np.ndarray, largest: int):
-        self._counter = np.min_scalar_type(largest)
-        votes = np.unpackbits(shingles.view(np.uint8), bitorder="little").astype(self._counter)
-        packed = votes.view(np.uint64).reshape(-1, 8 * self._counter.itemsize)
-        self._totals = np.zeros((len(packed) + 1, packed.shape[1]), np.uint64)
-        np.cumsum(packed, axis=0, out=self._totals[1:])
-
-    def fingerprints(self, size: int) -> np.ndarray:
-        """Per window of ``size`` shingles, the bits that more than half of them have set."""
-        ones = (self._totals[size:] - self._totals[:-size]).view(self._counter)
-        return np.packbits(ones > size // 2, bitorder="little").view(np.uint64)
+    counter = np.min_scalar_type(max(sizes))
+    found = [np.empty(max(len(shingles) - size + 1, 0), np.uint64) for size in sizes]
+    for start in range(0, len(shingles), _WINDOWS_AT_ONCE):
+        voters = shingles[start : start + _WINDOWS_AT_ONCE + max(sizes)]
+        votes = np.unpackbits(voters.view(np.uint8), bitorder="little").astype(counter, copy=False)
+        totals = np.zeros((len(voters) + 1, 8 * counter.itemsize), np.uint64)
+        np.cumsum(votes.view(np.uint64).reshape(len(voters), -1), axis=0, out=totals[1:])
+        for size, fingerprints in zip(sizes, found):
+            part = fingerprints[start : start + _WINDOWS_AT_ONCE]
+            ones = (totals[size : size + len(part)] - totals[: len(part)]).view(counter)
+            part[:] = np.packbits(ones > size // 2, bitorder="little").view(np.uint64)
+    return found

@@ -3,9 +3,9 @@ import random
 import numpy as np
 import pytest
 
-from cartload.llm.decontamination import Decontaminator, plain_words, weighted_similarity
+from cartload.llm.decontamination import Decontaminator, plain_text, weighted_similarity
 from cartload.llm.hamming_index import HammingIndex
-from cartload.llm.windows import RunningVotes
+from cartload.llm.windows import window_fingerprints
 from cartload.runtime.frames import literal_frame
 from tests.helpers import plan_of
 from tests.llm.corpus import (
@@ -44,15 +44,15 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     assert np.unique(found[:, :2], axis=0).tolist() == expected.tolist()
 
 
-@pytest.mark.parametrize("size", [1, 10, 255, 256, 700])
+@pytest.mark.parametrize("size", [1, 10, 255, 256, 2700])
 def test_running_totals_give_each_windows_majority(size):
-    shingles = np.random.default_rng(0).integers(2**64, size=600, dtype=np.uint64) | np.uint64(5)
+    shingles = np.random.default_rng(0).integers(2**64, size=2500, dtype=np.uint64) | np.uint64(5)
     bits = shingles[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)
     expected = [
         sum(1 << bit for bit in np.flatnonzero(2 * bits[n : n + size].sum(axis=0) > size).tolist())
         for n in range(len(shingles) - size + 1)
     ]
-    assert RunningVotes(shingles, size).fingerprints(size).tolist() == expected
+    assert window_fingerprints(shingles, [size])[0].tolist() == expected
 
 
 @pytest.mark.parametrize("items_per_pass", [100, 4])
@@ -80,7 +80,7 @@ def test_edited_items_against_brute_force(spark):
     texts = [edited(chance, item, 1 + number % 3) for number, item in enumerate(items)]
     best = []
     for pair in zip(items, texts):
-        item, text = (plain_words(each.encode()) for each in pair)
+        item, text = (plain_text(each.encode()).split() for each in pair)
         best.append(max(weighted_similarity(item, text[n : n + len(item)], 5) for n in range(61)))
     wanted = {number for number, similarity in enumerate(best) if similarity >= 0.8}
     found = leaks_by_document(spark, Decontaminator(), texts, items)
