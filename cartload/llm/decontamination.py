@@ -2,22 +2,23 @@
 
 A window as long as an item slides over each document word by word. Its SimHash is looked up in a
 Hamming index of the items, which misses nothing within its radius, and each candidate is verified
-on the shingles themselves. The items travel to the documents, which are never shuffled.
+on the shingles themselves, along with the windows around it: the one that is closest in bits need
+not be the most similar. The items travel to the documents, which are never shuffled.
 
 Items of nearly the same length share one window size, so a benchmark with hundreds of lengths
 needs a few dozen. An item a little longer than its window is indexed by its first and its last
-one, and is verified at its full length.
+one, and is verified at its full length. A document a little shorter than a window is looked up
+whole.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from cartload.llm.columns import per_batch
 from cartload.llm.hamming_index import HammingIndex
 from cartload.llm.text import utf8, word_hashes
-from cartload.llm.windows import shingle_hashes, window_fingerprints
+from cartload.llm.windows import shingle_hashes, stretch_fingerprints, window_fingerprints
 from cartload.runtime.frames import unused_name
 from cartload.runtime.scratch import materialize
 
@@ -35,6 +36,9 @@ from cartload.runtime.scratch import materialize
 _WIDE_MARKS = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 _MARKS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
+# A document, its window, and the item and offset of the indexed window that is close to it.
+_Hit = tuple[int, int, list[int]]
+
 
 class Leak(NamedTuple):
     """An item in a document: where, counting its plain words from 0, and how closely."""
@@ -52,10 +56,30 @@ def plain_text(text: bytes) -> bytes:
     return text.lower().translate(_MARKS_TO_SPACES)
 
 
-def weighted_similarity(one: Sequence[bytes], other: Sequence[bytes], shingle_words: int) -> float:
-    """The Jaccard similarity of two passages' shingles, each weighted by how often it occurs."""
-    a, b = (Counter(zip(*(part[n:] for n in range(shingle_words)))) for part in (one, other))
-    return (a & b).total() / (a | b).total()
+def window_similarities(
+    item: Sequence[bytes], doc: Sequence[bytes], starts: range, shingle_words: int
+) -> Iterator[float]:
+    """How similar an item is to the window of its length at each start, in one sweep.
+
+    That is the Jaccard similarity of their shingles, each weighted by how often it occurs. A window
+    that reaches beyond the document is cut off there.
+    """
+
+    def shingle(words: Sequence[bytes], first: int) -> tuple[bytes, ...]:
+        return tuple(words[first : first + shingle_words])
+
+    size, inside = len(item) - shingle_words + 1, range(len(doc) - shingle_words + 1)
+    lacking = Counter(shingle(item, first) for first in range(size))
+    shared = held = 0
+    for start in range(starts.start - size + 1, starts.stop):
+        if (last := start + size - 1) in inside:
+            lacking[entering := shingle(doc, last)] -= 1
+            shared, held = shared + (lacking[entering] >= 0), held + 1
+        if start in starts:
+            yield shared / (size + held - shared)
+            if start in inside:
+                lacking[leaving := shingle(doc, start)] += 1
+                shared, held = shared - (lacking[leaving] > 0), held - 1
 
 
 @dataclass(frozen=True)
@@ -63,7 +87,8 @@ class Decontaminator:
     """Finds the passages whose similarity with a benchmark item is at least ``min_similarity``.
 
     An item with fewer words than a shingle must occur whole. Null and empty items and documents
-    match nothing. Every row is judged on its own, repeats included.
+    match nothing, and a text of any length is searched whole. Of equally similar passages, the
+    first is reported. Every row is judged on its own, repeats included.
 
     Attributes:
         radius: In how many bits a window may differ from an item's. A verbatim passage differs in
@@ -83,7 +108,8 @@ class Decontaminator:
     text_column: str = "text"
 
     def __post_init__(self):
-        if self.shingle_words < 1 or self.radius < 0 or not 0 <= self.size_slack < 1:
+        shares_fit = 0 < self.min_similarity <= 1 and 0 <= self.size_slack < 1
+        if self.shingle_words < 1 or self.radius < 0 or not shares_fit:
             raise ValueError(f"Settings out of range: {self}")
 
     def with_leaks(self, docs: DataFrame, benchmark: DataFrame, name: str = "leaks") -> DataFrame:
@@ -141,41 +167,57 @@ class _Scanner:
         for number, doc in enumerate(docs):
             yield self._verified(doc.split(), candidates[number]) if number in candidates else []
 
-    def _candidates(self, docs: Sequence[bytes]) -> dict[int, set[tuple[int, int]]]:
-        """By document, the items that it may hold, with the word at which each would start."""
+    def _candidates(self, docs: Sequence[bytes]) -> dict[int, dict[int, set[int]]]:
+        """By document and item that it may hold, the words at which the item would start."""
         hashed, lengths = word_hashes(docs)
-        borders = [0, *accumulate(lengths.tolist())]
-        candidates = defaultdict(set)
-        for first, length, item, offset in self._close_windows(hashed):
-            doc = bisect_right(borders, first) - 1
-            # The documents are scanned as one text, so some windows lie across two of them.
-            if first + length <= borders[doc + 1]:
-                candidates[doc].add((item, first - borders[doc] - offset))
+        firsts = np.cumsum(lengths) - lengths
+        candidates = defaultdict(lambda: defaultdict(set))
+        for shingle_words, shelves in self._shelves.items():
+            shingles, counts = shingle_hashes(hashed, shingle_words), lengths - shingle_words + 1
+            for search in (self._close_windows, self._close_short_documents):
+                for doc, window, (item, offset) in search(shelves, shingles, firsts, counts):
+                    candidates[doc][item].add(window - offset)
         return candidates
 
-    def _close_windows(self, hashed: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        for shingle_words, shelves in self._shelves.items():
-            shingles = shingle_hashes(hashed, shingle_words)
-            by_size = window_fingerprints(shingles, [shelf.size for shelf in shelves])
-            for (size, index, origins), fingerprints in zip(shelves, by_size):
-                for window, indexed, _ in index.search(fingerprints).tolist():
-                    yield window, size + shingle_words - 1, *origins[indexed].tolist()
-
-    def _verified(self, doc: list[bytes], candidates: set[tuple[int, int]]) -> list[Leak]:
-        closest = {}
-        for item, start in sorted(candidates):
-            so_far = closest[item].similarity if item in closest else 0
-            if so_far < 1 and (leak := self._measured(doc, item, start)).similarity > so_far:
-                closest[item] = leak
-        return [x for x in closest.values() if x.similarity >= self._settings.min_similarity]
-
-    def _measured(self, doc: list[bytes], item: int, start: int) -> Leak:
+    def _close_windows(
+        self, shelves: list[_Shelf], shingles: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    ) -> Iterator[_Hit]:
+        by_size = window_fingerprints(shingles, [shelf.size for shelf in shelves])
+        for (size, index, origins), fingerprints in zip(shelves, by_size):
+            places, indexed, _ = index.search(fingerprints).T
+            docs = np.searchsorted(firsts, places, side="right") - 1
+            windows = places - firsts[docs]
+            # The documents are scanned as one text, so some windows lie across two of them.
+            whole = windows + size <= counts[docs]
+            yield from zip(*(part[whole].tolist() for part in (docs, windows, origins[indexed])))
+
+    def _close_short_documents(
+        self, shelves: list[_Shelf], shingles: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    ) -> Iterator[_Hit]:
+        """Look up the documents that fill no window, but enough of one to be similar."""
+        for size, index, origins in shelves:
+            nearly = (counts < size) & (counts / size >= self._settings.min_similarity)
+            if len(docs := np.flatnonzero(nearly)):
+                hits = index.search(stretch_fingerprints(shingles, firsts[docs], counts[docs]))
+                yield from ((docs[n].item(), 0, origins[filed].tolist()) for n, filed, _ in hits)
+
+    def _verified(self, doc: list[bytes], candidates: dict[int, set[int]]) -> list[Leak]:
+        closest = (self._closest(doc, item, starts) for item, starts in candidates.items())
+        return [leak for leak in closest if leak.similarity >= self._settings.min_similarity]
+
+    def _closest(self, doc: list[bytes], item: int, starts: set[int]) -> Leak:
+        """The most similar of the windows that overlap a candidate by half or more."""
         item_id, text = self._items[item]
-        wanted, first = plain_text(text).split(), max(start, 0)
-        passage = doc[first : start + len(wanted)]
+        wanted = plain_text(text).split()
         shingle_words = min(self._settings.shingle_words, len(wanted))
-        similarity = weighted_similarity(wanted, passage, shingle_words)
-        return Leak(item_id, first, len(passage), similarity)
+        measured = (
+            pair
+            for near in _surroundings(starts, len(wanted) // 2)
+            for pair in zip(near, window_similarities(wanted, doc, near, shingle_words))
+        )
+        start, similarity = max(measured, key=itemgetter(1))
+        first, end = max(start, 0), min(start + len(wanted), len(doc))
+        return Leak(item_id, first, end - first, similarity)
 
     @cached_property
     def _shelves(self) -> dict[int, list[_Shelf]]:
@@ -195,3 +237,12 @@ class _Scanner:
             index = HammingIndex(fingerprints, self._settings.radius)
             shelves[shingle_words].append(_Shelf(size, index, origins))
         return shelves
+
+
+def _surroundings(places: Iterable[int], reach: int) -> list[range]:
+    """All numbers within reach of the places, as ascending ranges that do not overlap."""
+    ranges = []
+    for place in sorted(places):
+        overlaps = ranges and place - reach <= ranges[-1].stop
+        ranges.append(range(ranges.pop().start if overlaps else place - reach, place + reach + 1))
+    return ranges

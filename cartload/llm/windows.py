@@ -38,3 +38,12 @@ def window_fingerprints(shingles: np.ndarray, sizes: Sequence[int]) -> list[np.n
             ones = (totals[size : size + len(part)] - totals[: len(part)]).view(counter)
             part[:] = np.packbits(ones > size // 2, bitorder="little").view(np.uint64)
     return found
+
+
+def stretch_fingerprints(shingles: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The same for a few stretches, each given by its first shingle and its size above zero."""
+    offsets = np.cumsum(sizes) - sizes
+    voters = shingles[np.arange(sizes.sum()) + np.repeat(firsts - offsets, sizes)]
+    votes = np.unpackbits(voters.view(np.uint8), bitorder="little").reshape(len(voters), -1)
+    ones = np.add.reduceat(votes, offsets, dtype=np.min_scalar_type(sizes.max()))
+    return np.packbits(ones > sizes[:, None] // 2, bitorder="little").view(np.uint64)

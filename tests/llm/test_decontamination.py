@@ -1,11 +1,14 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
-from cartload.llm.decontamination import Decontaminator, plain_text, weighted_similarity
+from cartload.llm.decontamination import Decontaminator, plain_text, window_similarities
 from cartload.llm.hamming_index import HammingIndex
-from cartload.llm.windows import window_fingerprints
+from cartload.llm.windows import stretch_fingerprints, window_fingerprints
 from cartload.runtime.frames import literal_frame
 from tests.helpers import plan_of
 from tests.llm.corpus import (
@@ -21,8 +24,13 @@ def benchmark(spark, items):
     return literal_frame(spark, enumerate(items), "item_id bigint, text string").coalesce(1)
 
 
-def leaks_by_document(spark, settings, texts, items) -> list[list]:
-    found = settings.with_leaks(documents(spark, texts), benchmark(spark, items))
+def weighted_similarity(one: list[bytes], other: list[bytes], shingle_words: int) -> float:
+    a, b = (Counter(zip(*(part[n:] for n in range(shingle_words)))) for part in (one, other))
+    return (a & b).total() / (a | b).total()
+
+
+def leaks_by_document(spark, searcher, texts, items) -> list[list]:
+    found = searcher.with_leaks(documents(spark, texts), benchmark(spark, items))
     return [leaks for _, leaks in sorted(found.select("doc_id", "leaks").collect())]
 
 
@@ -86,11 +94,37 @@ def test_edited_items_against_brute_force(spark):
     found = leaks_by_document(spark, Decontaminator(), texts, items)
     caught = {n for n, leaks in enumerate(found) if [leak.item_id for leak in leaks] == [n]}
     assert caught <= wanted and sum(map(len, found)) == len(caught)
-    assert 30 < 0.9 * len(wanted) <= len(caught) < 100
+    assert 30 < 0.97 * len(wanted) <= len(caught) < 100
+    assert all(found[number][0].similarity == best[number] for number in caught)
+
+
+def test_a_document_that_is_most_of_an_item_is_caught(spark):
+    chance = random.Random(4)
+    items = [prose(chance, words) for words in range(60, 100)]
+    most, half = ([" ".join(item.split()[:-cut]) for item in items] for cut in (2, 30))
+    found = leaks_by_document(spark, Decontaminator(), most + half, items)
+    assert found[:40] == [[(n, 0, 58 + n, (54 + n) / (56 + n))] for n in range(40)]
+    assert not any(found[40:])
+
+
+def test_a_stretch_has_the_fingerprint_of_the_window_that_it_fills():
+    shingles = np.random.default_rng(1).integers(2**64, size=900, dtype=np.uint64)
+    stretches = [(0, 1), (5, 10), (7, 255), (300, 600)]
+    expected = [window_fingerprints(shingles, [size])[0][first] for first, size in stretches]
+    assert stretch_fingerprints(shingles, *np.transpose(stretches)).tolist() == expected
+
+
+@given(*[st.lists(st.sampled_from([b"a", b"b", b"c"]), min_size=n) for n in (2, 0)])
+@settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+def test_one_sweep_measures_every_window_exactly(item, doc):
+    for starts in (range(-len(item), len(doc) + 2), range(2, 5)):
+        windows = [doc[max(start, 0) : start + len(item)] for start in starts]
+        expected = [weighted_similarity(item, window, 2) for window in windows]
+        assert list(window_similarities(item, doc, starts, 2)) == expected
 
 
 def test_repeated_shingles_weigh_more():
-    assert weighted_similarity(b"a a a b".split(), b"a b b b".split(), 1) == 2 / 6
+    assert list(window_similarities(b"a a a b".split(), b"a b b b".split(), range(1), 1)) == [2 / 6]
 
 
 def test_clean_documents_stay_whole_and_are_not_shuffled(spark):
