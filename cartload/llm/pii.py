@@ -6,6 +6,7 @@ table of values and without a shuffle. Whoever has the key can undo it.
 """
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,8 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text", spans: str = "
 
     These are e-mail and IPv4 addresses, IBANs, card, social security and phone numbers, and dates.
     A value that fails its checksum or range is left alone, as is all other text. Positions count
-    characters from 0 and hold before and after. A null text stays null and has no spans.
+    characters from 0 and hold before and after. A null text stays null and has no spans. Texts of
+    any length are searched whole, and every row on its own, repeats included.
 
     The key, of at least 16 bytes, travels to the tasks but appears in no query plan.
     """
@@ -34,7 +36,11 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text", spans: str = "
 
 
 def restore(docs: DataFrame, key: bytes, text: str = "text", spans: str = "pii") -> DataFrame:
-    """Undo ``pseudonymize``."""
+    """Undo ``pseudonymize``.
+
+    The values are found anew. So a card number that follows another group of four digits is not
+    restored if its pseudonym happens to form a valid number with that group.
+    """
     return _permuted(docs, KeyedPermutation(key).inverse(), text, spans)
 
 
@@ -44,20 +50,24 @@ def permute_values(
     """One text with its personal values permuted, and their spans."""
     if not text or not _TELLTALE.search(text):
         return text, []
-    spans = []
-
-    def replace(offset: int, found: re.Match) -> str:
-        pseudonym = FORMATS[found.lastgroup].pseudonym(found[0], permute)
-        if pseudonym:
-            spans.append((found.lastgroup, offset + found.start(), offset + found.end()))
-        return pseudonym or found[0]
-
-    lines, offset = text.split("\n"), 0
-    for number, line in enumerate(lines):
-        if _TELLTALE.search(line):
-            lines[number] = _ANY_FORMAT.sub(partial(replace, offset), line)
+    pieces, spans, done, offset = [], [], 0, 0
+    for line in text.split("\n"):
+        for found, pseudonym in _values(line, permute) if _TELLTALE.search(line) else ():
+            start, end = offset + found.start(), offset + found.end()
+            pieces += [text[done:start], pseudonym]
+            spans.append((found.lastgroup, start, end))
+            done = end
         offset += len(line) + 1
-    return "\n".join(lines), spans
+    return "".join([*pieces, text[done:]]), spans
+
+
+def _values(line: str, permute: KeyedPermutation) -> Iterator[tuple[re.Match, str]]:
+    """Each valid value with its pseudonym. One may begin inside a match that is not valid."""
+    position = 0
+    while found := _ANY_FORMAT.search(line, position):
+        if pseudonym := FORMATS[found.lastgroup].pseudonym(found[0], permute):
+            yield found, pseudonym
+        position = found.end() if pseudonym else found.start() + 1
 
 
 def _permuted(docs: DataFrame, permute: KeyedPermutation, text: str, spans: str) -> DataFrame:

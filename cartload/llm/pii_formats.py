@@ -5,17 +5,43 @@ pseudonym has the value's length and punctuation and passes the same validation.
 """
 
 import math
+import re
 import string
 import unicodedata
 from collections.abc import Callable
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from cartload.llm.feistel import KeyedPermutation
 
 _FIRST_DAY, _END_DAY = date(1900, 1, 1), date(2100, 1, 1)
-# The order of a date's fields, by the mark between them.
-_DATE_LAYOUTS = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}
+_MONTHS = """
+    January February March April May June July August September October November December
+""".split()
+_MONTH_NUMBERS = {name: n for n, month in enumerate(_MONTHS, 1) for name in (month, month[:3])}
+_MONTH = f"(?:{'|'.join(_MONTH_NUMBERS)})"
+_DATE_FIELD = re.compile(r"\w+")
+# The countries of the IBAN registry (ISO 13616), by the length of their numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 # The values of an address's octet, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _MAX_EMAIL_LENGTH = 254
@@ -75,16 +101,59 @@ def _ip_address(value: str, permute: KeyedPermutation) -> str | None:
 
 
 def _date(value: str, permute: KeyedPermutation) -> str | None:
-    """A day from 1900 to 2099 becomes another, the same one in every layout."""
-    layout = next(layout for mark, layout in _DATE_LAYOUTS.items() if mark in value)
+    """A day from 1900 to 2099 becomes another one that fills the same fields.
+
+    Layouts that can hold every day, such as 1984-02-29 and 29 Feb 1984, agree on the pseudonym.
+    The others, such as 1.3.1984 and 1 March 1984, are permuted among the days that they can hold.
+    """
+    fields = _date_fields(value)
     try:
-        day = datetime.strptime(value, layout).date()
+        day = date(*(_MONTH_NUMBERS.get(fields[part]) or int(fields[part]) for part in "ymd"))
     except ValueError:
         return None
     if not _FIRST_DAY <= day < _END_DAY:
         return None
-    number = permute((day - _FIRST_DAY).days, (_END_DAY - _FIRST_DAY).days, "date")
-    return (_FIRST_DAY + timedelta(number)).strftime(layout)
+    template = _DATE_FIELD.sub("{}", value)
+
+    def spelled(number: int) -> str:
+        other = dict(zip("ymd", (_FIRST_DAY + timedelta(number)).timetuple()))
+        return template.format(*(_like(field, other[part]) for part, field in fields.items()))
+
+    def layout(text: str) -> list[tuple[str, int]]:
+        return [(part, len(field)) for part, field in _date_fields(text).items()]
+
+    own, days = layout(value), (_END_DAY - _FIRST_DAY).days
+    number = permute((day - _FIRST_DAY).days, days, "date", lambda n: layout(spelled(n)) == own)
+    return spelled(number)
+
+
+def _date_fields(value: str) -> dict[str, str]:
+    """The fields y, m and d in their order. With slashes, the month is first if it can be."""
+    fields = _DATE_FIELD.findall(value)
+    if fields[0].isalpha():
+        order = "mdy"
+    elif len(fields[0]) == 4:
+        order = "ymd"
+    else:
+        order = "mdy" if "/" in value and int(fields[0]) <= 12 else "dmy"
+    return dict(zip(order, fields))
+
+
+def _like(field: str, number: int) -> str:
+    """A number written as a date's field is: padded, or as a month's short or full name."""
+    if field.isdigit():
+        return str(number).zfill(len(field))
+    return _MONTHS[number - 1][:3] if len(field) == 3 else _MONTHS[number - 1]
+
+
+def _iban_pattern() -> str:
+    """A country's length tells where its number ends, even before a word in capitals."""
+    known = [
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ]
+    any_other = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join([*known, any_other])})"
 
 
 def _number(pattern: str) -> str:
@@ -95,7 +164,7 @@ def _number(pattern: str) -> str:
 # Where several formats fit at one place, the first is taken.
 FORMATS = {
     "email": Format(r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+[A-Za-z]{2,}", _email),
-    "iban": Format(_number(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
+    "iban": Format(_number(_iban_pattern()), _iban),
     "card": Format(_number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"), _card),
     "ssn": Format(_number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     "phone": Format(
@@ -107,7 +176,12 @@ FORMATS = {
     ),
     "ip_address": Format(_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     "date": Format(
-        _number(r"\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}") + r"|(?a:\b\d{4}-\d\d-\d\d(?!\d))", _date
+        _number(
+            r"\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}|\d{4}/\d\d/\d\d"
+            rf"|\d\d?[ -]{_MONTH}[ -]\d{{4}}|{_MONTH} \d\d?, \d{{4}}"
+        )
+        + r"|(?a:\b\d{4}-\d\d-\d\d(?!\d))",
+        _date,
     ),
 }
 

@@ -1,7 +1,7 @@
 """All personal values and keys here are made up for the tests."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -31,10 +31,19 @@ VALUES = [
     ("ip_address", "192.0.2.17"),
     ("date", "1984-02-29"),
     ("date", "31.12.1999"),
+    ("date", "31/12/1999"),
+    ("date", "3/1/1984"),
+    ("date", "1.3.1984"),
+    ("date", "1984/02/29"),
+    ("date", "09-Feb-1984"),
+    ("date", "29 February 1984"),
+    ("date", "May 1, 2001"),
+    ("date", "June 30, 2001"),
 ]
 LOOKALIKES = """
     4111111111111112 DE88370400440532013000 666-45-6789 192.0.2.256 192.0.02.1 1.2.3.4.5
     1985-02-29 1850-01-01 x4111111111111111 3.4111111111111111 +12 a@b 4.0
+    31/13/1999 0/1/1984 30-Feb-1984
 """.split()
 
 
@@ -77,6 +86,27 @@ def test_equal_values_stay_linked_however_they_are_written():
     assert pseudonym("Ana@Example.org").lower() == pseudonym("ana@example.org")
     day = datetime.strptime(pseudonym("02/29/1984"), "%m/%d/%Y")
     assert pseudonym("1984-02-29T10:00") == f"{day:%Y-%m-%d}T10:00"
+    assert pseudonym("29 Feb 1984") == f"{day:%d %b %Y}"
+
+
+@pytest.mark.parametrize(
+    ("text", "value"),
+    [
+        ("{} BIC MADEUPBB", "BE68 5390 0754 7034"),
+        ("{} 250 EUR", "AT61 1904 3002 3457 3201"),
+        ("paid in 2024 {}", "4111 1111 1111 1111"),
+    ],
+)
+def test_no_neighbour_hides_a_value(text, value):
+    assert pseudonym(text.format(value)) == text.format(pseudonym(value)) != text.format(value)
+
+
+@pytest.mark.parametrize("layout", ["{0.day} {0:%B %Y}", "{0.day}/{0.month}/{0.year}"])
+def test_days_in_fields_of_varying_width_never_share_a_pseudonym(layout):
+    days = [layout.format(datetime(2000, 1, 1) + timedelta(number)) for number in range(366)]
+    changed = list(map(pseudonym, days))
+    assert list(map(shape, changed)) == list(map(shape, days))
+    assert [pseudonym(day, PERMUTE.inverse()) for day in changed] == days
 
 
 @given(st.lists(st.sampled_from([*(value for _, value in VALUES), *LOOKALIKES]) | st.emails()))
