@@ -3,6 +3,9 @@
 Rotated onto their principal axes, unit vectors differ most in their leading dimensions. After
 those are added up, the rest of a product is at most the product of the two suffixes' norms
 (Cauchy-Schwarz). A vector none of whose pairs can still reach the threshold leaves the comparison.
+
+The norms ride along as two more dimensions. So one matrix product adds a step's dimensions, takes
+back the last bound on the rest, and adds the tighter one.
 """
 
 from collections.abc import Iterator
@@ -35,13 +38,13 @@ class RotatedVectors:
         self._exact = rescaled(vectors)
         self._norms = np.linalg.norm(self._exact, axis=1)
         rotated = (self._exact / self._norms[:, None] @ axes).astype(np.float32)
-        # Per step: the dimensions that it adds, and the norms of all that come after them.
+        # Per step: the dimensions that it adds, then the norms of the rest after and before it.
         self._steps = []
-        start, stop = 0, _FIRST_STEP
+        start, stop, before = 0, _FIRST_STEP, np.zeros(len(rotated), np.float32)
         while start < rotated.shape[1]:
-            part = np.ascontiguousarray(rotated[:, start:stop])
-            self._steps.append((part, np.linalg.norm(rotated[:, stop:], axis=1)))
-            start, stop = stop, 2 * stop
+            after = np.linalg.norm(rotated[:, stop:], axis=1)
+            self._steps.append(np.column_stack([rotated[:, start:stop], after, before]))
+            start, stop, before = stop, 2 * stop, after
 
     def links(
         self, left: range, right: range, threshold: float
@@ -58,15 +61,19 @@ class RotatedVectors:
         self, rows: np.ndarray, columns: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows and columns of a block that no bound rules out."""
-        partial = np.float32(SLACK)
-        for part, rest in self._steps:
-            partial = partial + part[rows] @ part[columns].T
-            possible = partial + np.outer(rest[rows], rest[columns]) >= threshold
-            in_row, in_column = possible.any(axis=1), possible.any(axis=0)
-            rows, columns = rows[in_row], columns[in_column]
+        so_far = None
+        for step in self._steps:
+            left = step[rows]
+            left[:, -1] *= -1
+            bounds = left @ step[columns].T
+            if so_far is not None:
+                bounds += so_far
+            in_column = bounds.max(axis=0) >= threshold - SLACK
+            columns, bounds = columns[in_column], bounds.compress(in_column, axis=1)
+            in_row = bounds.max(axis=1, initial=-np.inf) >= threshold - SLACK
+            rows, so_far = rows[in_row], bounds[in_row]
             if not len(rows):
                 break
-            partial = partial[in_row][:, in_column]
         return rows, columns
 
     def _verified(

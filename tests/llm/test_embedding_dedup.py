@@ -56,6 +56,18 @@ def test_the_bounds_leave_only_what_can_reach_the_threshold():
     assert np.ravel(list(rotated.links(range(1200), range(1200), 0.95))).tolist() == [5, 1100]
 
 
+@pytest.mark.parametrize("width", [3, 16, 17, 70])
+@pytest.mark.parametrize("threshold", [-0.5, 0.3, 0.95])
+def test_no_bound_rules_out_a_link(width, threshold):
+    chance = np.random.default_rng(width)
+    centres = chance.normal(size=(20, width))[chance.integers(20, size=600)]
+    vectors = centres + chance.normal(size=(600, width)) * chance.uniform(0, 0.5, (600, 1))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = np.argwhere(np.triu(units @ units.T >= threshold, 1))
+    links = RotatedVectors(vectors, np.eye(width)).links(range(600), range(600), threshold)
+    assert sorted(np.hstack(list(links)).T.tolist()) == expected.tolist()
+
+
 def test_the_threshold_is_held_in_double_precision():
     just_above, just_below = ([c, math.sqrt(1 - c * c)] for c in (0.95 + 1e-12, 0.95 - 1e-12))
     rotated = RotatedVectors(np.array([[1, 0], just_above, just_below]), np.eye(2))
