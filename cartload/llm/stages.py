@@ -4,6 +4,9 @@ A corpus folder holds the Parquet tables ``documents`` (doc_id, text, lang, sour
 ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html)
 and ``embeddings`` (vec_id, embedding). A stage takes a session, the documents that the stage before
 it kept, and that folder.
+
+Every stage reads texts whole, however long, turns an empty table into an empty one, and passes
+further columns through, whatever they are called.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,28 +46,39 @@ def secret_scanner(spark: SparkSession) -> SecretScanner:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep what the classifier, learned from the folder's labelled documents, does not reject.
 
-    Each row is judged by its text alone, and a null text as an empty one.
+    Each row is judged by its text alone, and a null text as an empty one. So repeats stay or go
+    together. A score of exactly ``MIN_QUALITY`` is enough.
     """
     return docs.where(quality_model(spark, folder).score("text") >= MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of copies. Blank texts are one group."""
+    """Keep the row with the smallest id of each group of copies, null ids counting last.
+
+    Null and blank texts are one group, and a repeated row stays once.
+    """
     return NEAR_DUPLICATES.keep_one(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the rows, null and empty texts among them, that hold no item of the benchmark."""
+    """Keep the rows that hold no item of the benchmark, with null texts and all their repeats."""
     return DECONTAMINATOR.keep_clean(docs, corpus_table(spark, folder, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep every row, with its credentials blanked out and ``n_chars`` brought up to date."""
+    """Keep every row, with its credentials blanked out and ``n_chars`` brought up to date.
+
+    A null text stays null, a null source gives the model no hint, and repeats are treated alike.
+    """
     redacted = secret_scanner(spark).redact(docs, path="source")
     length = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or thin out each source, null included, to its weight. ``copy`` numbers repeats."""
+    """Repeat or thin out each source, null included, to its weight.
+
+    ``copy`` numbers a row's repeats, and replaces a column of that name. A null text has no words,
+    and equal rows are taken equally often.
+    """
     return MIXER.mix(docs)

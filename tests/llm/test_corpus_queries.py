@@ -31,6 +31,11 @@ TABLE_OF = {
     queries.source_mix: "documents",
     queries.benchmark_leaks: "documents",
 }
+SQL_OF = {
+    queries.url_verdicts: queries_sql.URL_VERDICTS,
+    queries.embedding_classes: queries_sql.EMBEDDING_CLASSES,
+    queries.archived_pages: queries_sql.ARCHIVED_PAGES,
+}
 
 
 def column_by_id(folder: str, table: str, column: str) -> dict:
@@ -59,11 +64,14 @@ def test_every_row_of_the_table_has_one_result(results, medium_data, query):
     assert sorted(row[0] for row in results[query]) == sorted(ids)
 
 
-def test_url_verdicts_match_their_sql(results, medium_data):
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+def test_results_match_their_sql(results, medium_data, query):
+    table = TABLE_OF[query]
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW pages AS FROM '{medium_data}/pages.parquet'")
-        expected = database.sql(queries_sql.URL_VERDICTS).fetchall()
-    assert sorted(results[queries.url_verdicts]) == sorted(expected)
+        database.execute(f"CREATE VIEW {table} AS FROM '{medium_data}/{table}.parquet'")
+        expected = database.sql(SQL_OF[query])
+        assert expected.columns == list(results[query][0].asDict())
+        assert sorted(results[query]) == sorted(expected.fetchall())
 
 
 def test_quality_and_cross_entropy_tell_held_out_junk_from_good_text(results, medium_data):
