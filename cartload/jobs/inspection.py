@@ -9,7 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.errors import MissingColumnsError, NullsFoundError, UnreadableFileError
+from cartload.errors import (
+    MissingColumnsError,
+    NullsFoundError,
+    TooManyPartitionsError,
+    UnreadableFileError,
+)
+from cartload.jobs.upsert import MAX_PARTITIONS
 from cartload.operators.cleaning import cast_to_schema, has_failed, typed_columns
 from cartload.operators.dedup import keep_newest
 from cartload.operators.origin import delivery_origin
@@ -22,6 +28,9 @@ from cartload.specs import DELIVERY_ORDER, TableSpec
 UNREADABLE = "unreadable"
 NULL_VALUE = "null_value"
 
+# The calendar bounds how many partitions can have such a name.
+_PLAIN_DATE = r"\A(?:19|20)\d\d-(?:0\d|1[0-2])-(?:[0-2]\d|3[01])\z"
+
 _log = logging.getLogger(__name__)
 
 
@@ -93,9 +102,14 @@ class Inspection:
     ) -> DataFrame:
         """The last row that the deliveries have for each key, overall or ``per`` group.
 
-        It has the table's columns, the ``added`` ones, and its origin.
+        It has the table's columns, the ``added`` ones, and its origin. Fails if the partition
+        column has over ``MAX_PARTITIONS`` values that are no dates, as each would get a folder.
         """
         rows = self._rows(self.files(deliveries), added)
+        if sum(self.verdicts[n].counts["undated"] for n in deliveries) > MAX_PARTITIONS:
+            column = self.spec.partition_by
+            if rows.where(self._is_undated()).select(column).distinct().count() > MAX_PARTITIONS:
+                raise TooManyPartitionsError(f"Over {MAX_PARTITIONS} values of {column}")
         # Lines can have the same number; the file and then the values decide between them.
         version = [*DELIVERY_ORDER, "object_key", *self.spec.value_columns]
         newest = keep_newest(rows, [self.spec.key, *per], version)
@@ -129,6 +143,11 @@ class Inspection:
         rows = read_deliveries(self._spark, files, [*self.spec.columns, *added])
         return cast_to_schema(rows, self.spec.schema, "_failures") if self._typed else rows
 
+    def _is_undated(self) -> Column:
+        if self._typed or not self.spec.partition_by:
+            return F.lit(False)
+        return ~F.col(self.spec.partition_by).rlike(_PLAIN_DATE)
+
     def _count(self, files: Sequence[DeliveredFile]) -> dict[str, Counter]:
         def is_blank(name: str) -> Column:
             is_misfit = has_failed(name, "_failures") if name in self._misfits else F.lit(False)
@@ -137,6 +156,7 @@ class Inspection:
         conditions = {
             "row_count": F.lit(True),
             "unnumbered": F.isnull("line_no"),
+            "undated": self._is_undated(),
             "null_rows": F.greatest(F.lit(False), *map(is_blank, self._gated)),
             **{f"null_{name}": is_blank(name) for name in self._gated},
             **{f"misfit_{name}": has_failed(name, "_failures") for name in self._misfits},

@@ -6,9 +6,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartload.errors import MissingColumnsError, TableNotFoundError, UnreadableFileError
+from cartload.errors import (
+    MissingColumnsError,
+    TableNotFoundError,
+    TooManyPartitionsError,
+    UnreadableFileError,
+)
 from cartload.jobs.load import full_load, incremental_load
 from cartload.jobs.quarantine import quarantine_bad_rows
+from cartload.jobs.upsert import MAX_PARTITIONS, upsert
 from cartload.plans.sandbox import Sandbox
 from cartload.sources.csv_export import CsvExports
 from cartload.sources.table import Table
@@ -57,6 +63,22 @@ def test_one_plain_file_is_a_delivery_and_missing_columns_keep_the_old_table(spa
     assert_rows(table.read(), [("1", "1", "x", "last")])
 
 
+def test_a_flood_of_partition_values_fails_before_anything_is_written(spark, tmp_path):
+    def orders_with(values: int) -> str:
+        # The dates are corrupted for the test: they carry a running number.
+        lines = (f"1,{n},U1,,9,2025-04-01 {n % values}" for n in range(MAX_PARTITIONS + 1))
+        text = "\n".join([",".join(ORDERS.columns), *lines])
+        return write_files(tmp_path / f"raw{values}", {"orders.csv": text})
+
+    table = full_load(spark, ORDERS, orders_with(2), f"{tmp_path}/table").table
+    with pytest.raises(TooManyPartitionsError):
+        full_load(spark, ORDERS, orders_with(MAX_PARTITIONS + 1), table.location)
+    with pytest.raises(TooManyPartitionsError):
+        upsert(table, table.read().withColumn("date", F.col("order_id")), ["order_id"])
+    assert table.read().count() == MAX_PARTITIONS + 1
+    assert len(list(tmp_path.glob("table/data/*/date=*"))) == 2
+
+
 def test_an_incremental_load_needs_its_table_and_counts_misfits(spark, tmp_path):
     text = ",".join(ORDERS.columns) + "\n1, A ,U1,soon,$9,2025-04-01\n2,B,U1,,9.5,2025-04-31\n"
     source, table = write_files(tmp_path / "raw", {"a.csv": text}), Table(spark, f"{tmp_path}/t")
