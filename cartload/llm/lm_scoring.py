@@ -8,15 +8,16 @@ scaled down to the size of the smaller.
 Every bigram of both corpora is counted, and the counts stay in a table of any size. The most
 frequent ones are sent to all tasks and scored there, which takes the hot keys out of the shuffle.
 All other occurrences travel, in parcels, to the task that holds their share of the table, and
-their losses travel on to the task that sums up their document.
+their losses travel on to the task that sums up their document. Bigrams with a rare word go to that
+word's share of the vocabulary first, and take its counts along.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,15 @@ from pyspark.sql import functions as F
 from cartload.llm.columns import slices
 from cartload.llm.parcels import Batches, deal, pack, partly_summed, summed_by_key, unpack
 from cartload.llm.text import utf8
-from cartload.llm.vocabulary import BACKGROUND, CHUNK_BYTES, TARGET, Vocabulary, counts_by_corpus
+from cartload.llm.vocabulary import (
+    BACKGROUND,
+    CHUNK_BYTES,
+    TARGET,
+    KeyTable,
+    SharedWords,
+    Vocabulary,
+    counts_by_corpus,
+)
 from cartload.runtime.frames import stack
 from cartload.runtime.scratch import materialize
 
@@ -41,19 +50,18 @@ _PARCELS = "shard int, kind int, parcel binary, documents array<bigint>"
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The first three define the models. The last two bound memory and never change a score.
+    """The first two define the models. The last three bound memory and never change a score.
 
     Attributes:
-        min_count: How often the target must have a word for it to be in the vocabulary.
-        max_words: The size of the vocabulary, which every task holds.
+        min_count: How often either corpus must have a word for it to be in the vocabulary.
         prior: The weight, in tokens, of the unigram model in each context's estimate.
-        shared_bigrams: The most bigrams that are sent to all tasks.
+        shared_words, shared_bigrams: The most words and bigrams that are sent to all tasks.
         records_per_task: About how many of the others, or how many documents, one task holds.
     """
 
     min_count: int = 2
-    max_words: int = 500_000
     prior: float = 100.0
+    shared_words: int = 2**20
     shared_bigrams: int = 2**20
     records_per_task: int = 2**20
 
@@ -79,12 +87,19 @@ class MatchedModels:
             rows.select(F.lit(corpus).alias("corpus"), utf8(text).alias("text"))
             for corpus, rows in ((TARGET, target), (BACKGROUND, background))
         )
-        vocabulary = Vocabulary.fit(texts, settings.min_count, settings.max_words)
-        most_bigrams = min(int(vocabulary.counts.sum()), vocabulary.size**2)
+        vocabulary = Vocabulary.fit(texts, settings.min_count, settings.shared_words)
+        words, word_shards = vocabulary.shared, _shards(texts, vocabulary.routed_tokens, settings)
+        rare, read_rare = vocabulary.rare_bigrams(texts, ["corpus"], word_shards)
+
+        def count_rare(batches: Batches) -> Iterator[np.ndarray]:
+            for bigrams, *_, corpus in read_rare(batches):
+                yield np.stack([bigrams, corpus == TARGET, corpus == BACKGROUND])
+
+        most_bigrams = min(sum(vocabulary.totals), vocabulary.size**2)
         shards = _shards(texts, most_bigrams, settings)
         names = ["bigram", "target", "background"]
-        count = partial(counts_by_corpus, lambda chunk: vocabulary.bigrams(chunk)[0])
-        counts = summed_by_key(texts, count, names, shards)
+        count = partial(counts_by_corpus, lambda chunk: words.bigrams(chunk)[0])
+        counts = summed_by_key([(texts, count), (rare, count_rare)], names, shards)
         return cls(vocabulary, materialize(counts), settings)
 
     def score(
@@ -104,13 +119,13 @@ class MatchedModels:
         ``in_target`` and ``in_background`` say which documents a model was fitted on. Each of
         their tokens is predicted from the counts without it, lest they be favoured.
         """
-        total = int(self.vocabulary.counts.sum())
+        total = sum(self.vocabulary.totals)
         # Fewer than shared_bigrams can each hold more than that share of the total.
         is_shared = F.col("target") + F.col("background") > total / self.settings.shared_bigrams
         shared = [column.to_numpy() for column in self.counts.where(is_shared).toArrow().columns]
         rest = self.counts.where(~is_shared)
         shards = _shards(docs, max(rest.count(), docs.count()), self.settings)
-        scorer = _Scorer(self.vocabulary, self.settings, shards)
+        scorer = _Scorer(self.vocabulary.shared, self.vocabulary.totals, self.settings, shards)
 
         seen = sum(
             F.when(F.lit(fitted_on), 1 << corpus).otherwise(0)
@@ -118,12 +133,17 @@ class MatchedModels:
         )
         document = F.xxhash64(id_column).alias("document")
         texts = docs.select(document, seen.alias("seen"), utf8(text).alias("text"))
-        send_occurrences = partial(scorer.send_occurrences, _CountTable(np.stack(shared)))
-        counts = rest.mapInArrow(scorer.send_counts, _PARCELS)
-        sent = counts, texts.mapInArrow(send_occurrences, _PARCELS)
+        word_shards = _shards(docs, self.vocabulary.routed_tokens, self.settings)
+        rare, read_rare = self.vocabulary.rare_bigrams(texts, ["document", "seen"], word_shards)
+        table = KeyTable(np.stack(shared))
+        sent = (
+            rest.mapInArrow(partial(_send_counts, shards), _PARCELS),
+            texts.mapInArrow(partial(scorer.send_occurrences, table), _PARCELS),
+            rare.mapInArrow(partial(scorer.send_rare_occurrences, table, read_rare), _PARCELS),
+        )
         parcels = stack(sent).repartitionById(shards, "shard").sortWithinPartitions("kind")
         names = ["document", "tokens", "target", "background"]
-        sums = summed_by_key(parcels, scorer.losses, names, shards)
+        sums = summed_by_key([(parcels, scorer.losses)], names, shards)
 
         ids = docs.select(document, F.col(id_column).alias("id")).dropDuplicates(["document"])
         units = F.col("tokens") * _UNITS_PER_BIT
@@ -136,41 +156,31 @@ class MatchedModels:
         )
 
 
-class _CountTable:
-    """Bigrams with their counts in both corpora, for looking up many at once."""
-
-    def __init__(self, records: np.ndarray):
-        self._bigrams = records[0]
-        # A missing bigram has the position -1, where it finds zeros.
-        self._counts = np.pad(records[1:], [(0, 0), (0, 1)])
-
-    def counts_of(self, bigrams: np.ndarray) -> np.ndarray:
-        return self._counts[:, self._positions.get_indexer(bigrams)]
-
-    @cached_property
-    def _positions(self) -> pd.Index:
-        return pd.Index(self._bigrams)
-
-
 @dataclass(frozen=True)
 class _Scorer:
-    """The steps of scoring that run in tasks, before and after the shuffle."""
+    """The steps of scoring that run in tasks, before and after the shuffle.
 
-    vocabulary: Vocabulary
+    Occurrences are arrays of the bigram, the number of its document, and the corpora that hold
+    that. Those from ``Vocabulary.rare_bigrams`` also have its four arrays of word counts.
+    """
+
+    words: SharedWords
+    totals: tuple[int, int]
     settings: ModelSettings
     shards: int
 
-    def send_counts(self, batches: Batches) -> Batches:
-        matrices = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
-        for records in partly_summed(matrices):
-            dealt = deal(records[0], self.shards)
-            yield _batch((shard, _COUNTS, pack(*records[:, part]), None) for shard, part in dealt)
-
-    def send_occurrences(self, shared: _CountTable, batches: Batches) -> Batches:
+    def send_occurrences(self, shared: KeyTable, batches: Batches) -> Batches:
         for batch in batches:
             columns = (batch[name] for name in ("text", "document", "seen"))
             for texts, documents, seen in slices(*columns, size=CHUNK_BYTES):
-                yield _batch(self._parcels(shared, texts, np.int64(documents), np.int8(seen)))
+                bigrams, owners = self.words.bigrams(texts)
+                occurrences = bigrams, owners, np.int8(seen)[owners]
+                yield _batch(self._parcels(shared, occurrences, np.int64(documents)))
+
+    def send_rare_occurrences(self, shared: KeyTable, read: Callable, batches: Batches) -> Batches:
+        for bigrams, *word_counts, documents, seen in read(batches):
+            owners, documents = pd.factorize(documents)
+            yield _batch(self._parcels(shared, (bigrams, owners, seen, *word_counts), documents))
 
     def losses(self, batches: Batches) -> Iterator[np.ndarray]:
         """For each document in each of a shard's parcels: its tokens there, and their losses."""
@@ -184,51 +194,55 @@ class _Scorer:
                     yield np.vstack([listed.values.to_numpy(), records[1:]])
                 else:
                     if table is None:
-                        table, received = _CountTable(np.hstack(received)), []
-                    bigrams, owners, seen = records
-                    sums = self._sums(bigrams, table.counts_of(bigrams), seen, owners, len(listed))
+                        table, received = KeyTable(np.hstack(received)), []
+                    sums = self._sums(records, table.values_of(records[0]), len(listed))
                     yield np.vstack([listed.values.to_numpy(), *sums])
 
     def _parcels(
-        self, shared: _CountTable, texts: list[bytes], documents: np.ndarray, seen: np.ndarray
+        self, shared: KeyTable, occurrences: Sequence[np.ndarray], documents: np.ndarray
     ) -> Iterator[tuple]:
         """Shard, kind, parcel, and the documents that its records are numbered by."""
-        bigrams, lengths = self.vocabulary.bigrams(texts)
-        everyone = np.arange(len(texts))
-        owners, counts = np.repeat(everyone, lengths), shared.counts_of(bigrams)
-        here, seen = counts.any(axis=0), seen[owners]
-        sums = self._sums(bigrams[here], counts[:, here], seen[here], owners[here], len(texts))
+        counts = shared.values_of(occurrences[0])
+        is_here = counts.any(axis=0)
+        here, away = np.flatnonzero(is_here), np.flatnonzero(~is_here)
+        sums = self._sums([field[here] for field in occurrences], counts[:, here], len(documents))
         # Any shard can pass these on, as long as a retried task picks the same one.
         own_shard = TaskContext.get().partitionId() % self.shards
-        yield own_shard, _SUMS, pack(everyone, *sums), documents
+        yield own_shard, _SUMS, pack(np.arange(len(documents)), *sums), documents
 
-        order = np.flatnonzero(~here)[np.argsort(bigrams[~here])]
-        bigrams, owners, seen = bigrams[order], owners[order], seen[order]
-        for shard, part in deal(bigrams, self.shards):
-            numbers, members = pd.factorize(owners[part])
-            yield shard, _OCCURRENCES, pack(bigrams[part], numbers, seen[part]), documents[members]
+        order = away[np.argsort(occurrences[0][away])]
+        for shard, part in deal(occurrences[0][order], self.shards):
+            places = order[part]
+            bigrams, owners, *others = (field[places] for field in occurrences)
+            numbers, members = pd.factorize(owners)
+            yield shard, _OCCURRENCES, pack(bigrams, numbers, *others), documents[members]
 
     def _sums(
-        self, bigrams: np.ndarray, counts: np.ndarray, seen: np.ndarray, owners: np.ndarray, n: int
+        self, occurrences: Sequence[np.ndarray], counts: np.ndarray, n: int
     ) -> list[np.ndarray]:
         """For each of ``n`` owners, the number of its bigrams and their loss under each model."""
-        previous, token = np.divmod(bigrams, self.vocabulary.size)
+        bigrams, owners, seen, *rare_counts = occurrences
+        tokens = np.stack(np.divmod(bigrams, self.words.vocabulary_size))
         sums, prior = [np.bincount(owners, minlength=n)], self.settings.prior
-        for corpus, total in enumerate(self._totals):
-            unigrams, own = self.vocabulary.counts[corpus], np.int64(seen) >> corpus & 1
-            scale = min(self._totals) / max(total, 1)
+        for corpus, total in enumerate(self.totals):
+            unigrams, own = self.words.counts_of(corpus, tokens), np.int64(seen) >> corpus & 1
+            if rare_counts:
+                unigrams += rare_counts[corpus::2]
+            scale = min(self.totals) / max(total, 1)
             of_bigram, of_previous, of_token, of_all = (
-                np.maximum(count - own, 0) * scale
-                for count in (counts[corpus], unigrams[previous], unigrams[token], total)
+                np.maximum(count - own, 0) * scale for count in (counts[corpus], *unigrams, total)
             )
-            alone = (of_token + 1) / (of_all + self.vocabulary.size)
+            alone = (of_token + 1) / (of_all + self.words.vocabulary_size)
             bits = -np.log2((of_bigram + prior * alone) / (of_previous + prior))
             sums.append(np.bincount(owners, np.rint(bits * _UNITS_PER_BIT), n).astype(np.int64))
         return sums
 
-    @cached_property
-    def _totals(self) -> list[int]:
-        return self.vocabulary.counts.sum(axis=1).tolist()
+
+def _send_counts(shards: int, batches: Batches) -> Batches:
+    matrices = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+    for records in partly_summed(matrices):
+        dealt = deal(records[0], shards)
+        yield _batch((shard, _COUNTS, pack(*records[:, part]), None) for shard, part in dealt)
 
 
 def _shards(frame: DataFrame, records: int, settings: ModelSettings) -> int:

@@ -5,31 +5,34 @@ therefore sorted by key and packed together, which leaves a few bytes of each.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cartload.runtime.frames import stack
+
 # 2**64 divided by the golden ratio, which spreads consecutive keys evenly.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _RECORDS_AT_ONCE = 2**19
+_NUMBERS_AT_ONCE = 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def summed_by_key(
-    frame: DataFrame,
-    records_of: Callable[[Batches], Iterable[np.ndarray]],
+    sources: Iterable[tuple[DataFrame, Callable[[Batches], Iterable[np.ndarray]]]],
     names: Sequence[str],
     shards: int,
 ) -> DataFrame:
-    """Group and sum the records that each task makes of its batches.
+    """Group and sum the records that each source's function makes of the batches of its frame.
 
     Records come as matrices with one row for the keys and one per value, all of which ``names``
     names. After the shuffle, a task holds the distinct keys of one of the ``shards``.
     """
 
-    def send(batches: Batches) -> Batches:
+    def send(records_of: Callable, batches: Batches) -> Batches:
         for records in partly_summed(records_of(batches)):
             dealt = deal(records[0], shards)
             to, parcels = zip(*((shard, pack(*records[:, part])) for shard, part in dealt))
@@ -42,7 +45,10 @@ def summed_by_key(
             totals = _sum_by_key([totals, records])
         yield from pa.table(list(totals), list(names)).to_batches(max_chunksize=2**16)
 
-    parcels = frame.mapInArrow(send, "shard int, parcel binary").repartitionById(shards, "shard")
+    parcels = stack(
+        frame.mapInArrow(partial(send, records_of), "shard int, parcel binary")
+        for frame, records_of in sources
+    ).repartitionById(shards, "shard")
     return parcels.mapInArrow(merge, ", ".join(f"{name} bigint" for name in names))
 
 
@@ -78,6 +84,19 @@ def unpack(parcel: bytes) -> np.ndarray:
     return records
 
 
+def gathered(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The records as they are, a bounded number at a time. No result is empty."""
+    held, size = [], 0
+    for records in matrices:
+        held.append(records)
+        size += records.size
+        if size >= _NUMBERS_AT_ONCE:
+            joined, held, size = np.hstack(held), [], 0
+            yield joined
+    if size:
+        yield np.hstack(held)
+
+
 def partly_summed(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """The records summed and sorted by key, a bounded number at a time. No result is empty."""
     held, size = [], 0

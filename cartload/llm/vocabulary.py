@@ -1,20 +1,29 @@
-"""The one vocabulary that a target and a background language model share."""
+"""The one vocabulary that a target and a background language model share.
+
+It stays in a table of any size. The most frequent words are sent to all tasks, which number the
+bigrams of two such words on the spot. Every other bigram travels to the tasks that hold its words.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.llm.columns import slices
-from cartload.llm.parcels import Batches, partly_summed
+from cartload.llm.parcels import Batches, deal, gathered, pack, partly_summed, unpack
 from cartload.llm.text import word_hashes
+from cartload.runtime.frames import stack
 from cartload.runtime.scratch import materialize
 
 TARGET, BACKGROUND = 0, 1
@@ -23,52 +32,208 @@ CHUNK_BYTES = 2**21
 
 # Follows every text, in place of a word's hash.
 _END = 0
+# What a parcel holds. A task sorts its parcels, so that it has all words before it needs any.
+_WORDS, _OPEN, _NUMBERED = range(3)
+# Which words of an open bigram are still hashes. Its record has the word to look up next, the other
+# word, this state, the two counts of the other word if that was looked up, and the text's tags.
+_FIRST, _SECOND, _BOTH = range(3)
+_PARCELS = "shard int, kind int, parcel binary"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token numbers for words, and ``counts[corpus, token]`` over all texts of both corpora.
+    """Token numbers for words, and how often the target and the background have each.
 
-    Token 0 stands for all unknown words and token 1 for the boundary between texts.
+    Token 0 stands for all unknown words and token 1 for the boundary between texts. The ``shared``
+    words follow, then the ``rare`` ones: rows of ``word``, ``token``, ``target``, ``background``.
     """
 
-    word_hashes: np.ndarray
-    counts: np.ndarray
+    shared: SharedWords
+    rare: DataFrame
+    totals: tuple[int, int]
 
     @classmethod
-    def fit(cls, texts: DataFrame, min_count: int, max_words: int) -> Vocabulary:
-        """Take the target's words that occur ``min_count`` times, the most frequent first.
+    def fit(cls, texts: DataFrame, min_count: int, shared_words: int) -> Vocabulary:
+        """Take every word that occurs ``min_count`` times in the target or in the background.
 
-        ``texts`` has ``corpus`` and ``text``. Words that are left out still count, as unknown.
+        ``texts`` has ``corpus`` and ``text``. The two counts are not added up, as a text may be in
+        both corpora. Rarer words still count, as unknown. At most ``shared_words`` are shared.
         """
-        partial = texts.mapInArrow(_count_words, "word bigint, target bigint, background bigint")
-        sums = (F.sum(name).alias(name) for name in ("target", "background"))
-        counted = materialize(partial.groupBy("word").agg(*sums))
-        totals = counted.agg(F.sum("target"), F.sum("background")).first()
-        ends = counted.where(F.col("word") == _END).first() or (_END, 0, 0)
-        frequent = counted.where((F.col("word") != _END) & (F.col("target") >= min_count))
-        chosen = frequent.orderBy(F.desc("target"), "word").limit(max_words).toArrow()
-
-        known = np.column_stack([tuple(ends), [column.to_numpy() for column in chosen.columns]])
-        unknown = np.array([total or 0 for total in totals]) - known[1:].sum(axis=1)
-        return cls(known[0], np.column_stack([unknown, known[1:]]))
+        corpora = "target", "background"
+        sums = [F.sum(name).alias(name) for name in corpora]
+        parts = texts.mapInArrow(_count_words, "word bigint, target bigint, background bigint")
+        counted = materialize(parts.groupBy("word").agg(*sums))
+        is_word, is_known = F.col("word") != _END, F.greatest(*corpora) >= min_count
+        totals, unknown, ends = (
+            tuple(total or 0 for total in rows.agg(*sums).first())
+            for rows in (counted, counted.where(is_word & ~is_known), counted.where(~is_word))
+        )
+
+        known, times = counted.where(is_word & is_known), F.col("target") + F.col("background")
+        # Among n tokens there are fewer than sqrt(2 n) different frequencies.
+        levels = sorted(known.groupBy(times).count().collect(), reverse=True)
+        reached = zip(levels, accumulate(words for _, words in levels))
+        is_shared = times > next((level for (level, _), n in reached if n > shared_words), 0)
+        hashed, *counts = (column.to_numpy() for column in known.where(is_shared).toArrow().columns)
+        order = np.lexsort((hashed, -sum(counts)))
+        counts = np.column_stack([unknown, ends, np.stack(counts)[:, order]])
+
+        size = 2 + sum(words for _, words in levels)
+        if size > math.isqrt(2**63):
+            raise ValueError(f"The bigrams of {size} words cannot be numbered in 64 bits")
+        rare = _with_tokens(known.where(~is_shared), first=counts.shape[1])
+        return cls(SharedWords(np.r_[_END, hashed[order]], counts, size), rare, totals)
 
     @property
     def size(self) -> int:
-        return self.counts.shape[1]
+        return self.shared.vocabulary_size
+
+    @property
+    def routed_tokens(self) -> int:
+        """How many tokens of both corpora are not shared words, and so need the table."""
+        return sum(self.totals) - int(self.shared.counts[:, BOUNDARY:].sum())
+
+    def rare_bigrams(
+        self, texts: DataFrame, tags: Sequence[str], shards: int
+    ) -> tuple[DataFrame, Callable[[Batches], Iterator[np.ndarray]]]:
+        """The bigrams that ``SharedWords.bigrams`` leaves out: parcels, and how a task reads them.
+
+        Reading gives matrices with a column per occurrence. Their rows are the bigram, the target
+        and background count of its first and of its second word (zero unless that is a ``rare``
+        one), and the text's ``tags``, which name integer columns.
+        """
+        router = _Router(self.size, shards)
+        words = self.rare.mapInArrow(router.send_words, _PARCELS)
+
+        def with_words(parcels: DataFrame) -> DataFrame:
+            dealt = stack([words, parcels]).repartitionById(shards, "shard")
+            return dealt.sortWithinPartitions("kind")
+
+        send = partial(router.send_bigrams, self.shared)
+        parcels = with_words(texts.select("text", *tags).mapInArrow(send, _PARCELS))
+        return with_words(parcels.mapInArrow(router.send_on, _PARCELS)), router.receive
+
+
+@dataclass(frozen=True)
+class SharedWords:
+    """The part of a vocabulary that every task holds, with ``counts[corpus, token]``."""
+
+    word_hashes: np.ndarray
+    counts: np.ndarray
+    vocabulary_size: int
 
     def bigrams(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each token of the texts as ``previous * size + token``, and how many each text has."""
-        hashed, lengths = _tokens(texts)
-        tokens = self._positions.get_indexer(hashed) + 1
+        """Each pair of shared words as ``previous * vocabulary_size + token``, and its text."""
+        _, tokens, owners = self._looked_up(texts)
         # The last token is a boundary, so rolling puts one before the first text too.
-        return np.roll(tokens, 1) * self.size + tokens, lengths
+        previous = np.roll(tokens, 1)
+        here = (previous > 0) & (tokens > 0)
+        return (previous * self.vocabulary_size + tokens)[here], owners[here]
+
+    def open_bigrams(self, texts: Sequence[bytes], *tags: Sequence[int]) -> np.ndarray:
+        """The records of all other pairs, each with the tags of its text."""
+        hashed, tokens, owners = self._looked_up(texts)
+        words, is_hash = np.where(tokens, tokens, hashed), tokens == 0
+        places = np.flatnonzero(np.roll(is_hash, 1) | is_hash)
+        first, second = is_hash[places - 1], is_hash[places]
+        state = np.select([first & second, first], [_BOTH, _FIRST], _SECOND)
+        no_counts = np.zeros((2, len(places)), np.int64)
+        tagged = (np.int64(tag)[owners[places]] for tag in tags)
+        return np.vstack([words[places - first], words[places - ~first], state, no_counts, *tagged])
+
+    def counts_of(self, corpus: int, tokens: np.ndarray) -> np.ndarray:
+        """How often a corpus has each token; zero for those that are not shared."""
+        return self.counts[corpus].take(tokens, mode="clip") * (tokens < self.counts.shape[1])
+
+    def _looked_up(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's hash, its token or else zero, and the number of its text."""
+        hashed, lengths = _tokens(texts)
+        owners = np.repeat(np.arange(len(texts)), lengths)
+        return hashed, self._positions.get_indexer(hashed) + 1, owners
 
     @cached_property
     def _positions(self) -> pd.Index:
         return pd.Index(self.word_hashes)
 
 
+class KeyTable:
+    """The values of records by their keys, for looking up many at once."""
+
+    def __init__(self, records: np.ndarray):
+        self._keys = records[0].copy()
+        # A missing key has the position -1, where it finds zeros.
+        self._values = np.pad(records[1:], [(0, 0), (0, 1)])
+
+    def values_of(self, keys: np.ndarray) -> np.ndarray:
+        return self._values[:, self._positions.get_indexer(keys)]
+
+    @cached_property
+    def _positions(self) -> pd.Index:
+        return pd.Index(self._keys)
+
+
+@dataclass(frozen=True)
+class _Router:
+    """The steps that take a bigram to the shard of one word, and on to that of the other."""
+
+    vocabulary_size: int
+    shards: int
+
+    def send_words(self, batches: Batches) -> Batches:
+        matrices = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+        return (self._dealt(_WORDS, records) for records in gathered(matrices))
+
+    def send_bigrams(self, shared: SharedWords, batches: Batches) -> Batches:
+        chunks = (chunk for batch in batches for chunk in slices(*batch.columns, size=CHUNK_BYTES))
+        matrices = (shared.open_bigrams(*chunk) for chunk in chunks)
+        return (self._dealt(_OPEN, records) for records in gathered(matrices))
+
+    def send_on(self, batches: Batches) -> Batches:
+        return (self._dealt(kind, records) for kind, records in self._looked_up(batches))
+
+    def receive(self, batches: Batches) -> Iterator[np.ndarray]:
+        """After the second lookup, no bigram is open."""
+        return (records for _, records in self._looked_up(batches))
+
+    def _looked_up(self, batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+        """A shard's bigrams and their kind, once one more word of each open one has its token."""
+        no_words = np.empty((4, 0), np.int64)
+        table = KeyTable(no_words)
+        rows = (row for batch in batches for row in zip(batch["kind"].to_pylist(), batch["parcel"]))
+        for kind, group in groupby(rows, itemgetter(0)):
+            matrices = (unpack(parcel.as_py()) for _, parcel in group)
+            if kind == _WORDS:
+                table = KeyTable(np.hstack([no_words, *matrices]))
+            elif kind == _NUMBERED:
+                yield from ((kind, records) for records in matrices)
+            else:
+                for records in gathered(matrices):
+                    yield from self._advanced(records, table)
+
+    def _advanced(self, records: np.ndarray, table: KeyTable) -> Iterator[tuple[int, np.ndarray]]:
+        (word, other, state), other_counts, tags = np.split(records, [3, 5])
+        # A word that the table lacks finds zeros, and so becomes the unknown token.
+        (token,), counts = np.split(table.values_of(word), [1])
+        still_open, is_second = state == _BOTH, state == _SECOND
+        if still_open.any():
+            turned = other, token, np.full_like(state, _SECOND), counts, tags
+            yield _OPEN, np.vstack([field[..., still_open] for field in turned])
+        if not still_open.all():
+            previous, last = np.where(is_second, [other, token], [token, other])
+            both_counts = np.where(is_second, [other_counts, counts], [counts, other_counts])
+            numbered = previous * self.vocabulary_size + last, *both_counts, tags
+            yield _NUMBERED, np.vstack(numbered)[:, ~still_open]
+
+    def _dealt(self, kind: int, records: np.ndarray) -> pa.RecordBatch:
+        records = records[:, np.argsort(records[0])]
+        # Any shard can pass numbered bigrams on, as long as a retried task picks the same one.
+        kept = [(TaskContext.get().partitionId() % self.shards, slice(None))]
+        dealt = kept if kind == _NUMBERED else deal(np.ascontiguousarray(records[0]), self.shards)
+        parcels = ((shard, kind, pack(*records[:, part])) for shard, part in dealt)
+        columns = map(pa.array, zip(*parcels), (pa.int32(), pa.int32(), pa.binary()))
+        return pa.record_batch(list(columns), ["shard", "kind", "parcel"])
+
+
 def counts_by_corpus(
     keys_of: Callable[[Sequence[bytes]], np.ndarray], batches: Batches
 ) -> Iterator[np.ndarray]:
@@ -81,6 +246,20 @@ def counts_by_corpus(
                 yield np.stack([keys, times * (corpus == TARGET), times * (corpus == BACKGROUND)])
 
 
+def _with_tokens(words: DataFrame, first: int) -> DataFrame:
+    """Number the words from ``first`` on without gaps, one partition after the other."""
+    placed = words.withColumns(
+        {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    )
+    placed = materialize(placed)
+    parts = sorted(placed.groupBy("part").agg(F.min("place"), F.count("*")).collect())
+    shifts = [0] * (parts[-1].part + 1 if parts else 1)
+    for part, lowest, count in parts:
+        shifts[part], first = first - lowest, first + count
+    token = F.col("place") + F.get(F.lit(shifts), F.col("part"))
+    return placed.select("word", token.alias("token"), "target", "background")
+
+
 def _count_words(batches: Batches) -> Batches:
     for counts in partly_summed(counts_by_corpus(lambda texts: _tokens(texts)[0], batches)):
         yield pa.record_batch(list(counts), ["word", "target", "background"])

@@ -19,14 +19,15 @@ def plain_losses(corpora, text, seen, settings) -> list[float]:
     def words(each):
         return (each or "").encode().lower().split()
 
-    in_target = Counter(word for each in corpora[0] for word in words(each))
+    target, background = (Counter(w for each in corpus for w in words(each)) for corpus in corpora)
+    times = target | background
 
     def bigrams(each):
-        known = (word if in_target[word] >= settings.min_count else "?" for word in words(each))
+        known = (word if times[word] >= settings.min_count else "?" for word in words(each))
         return list(pairwise(["|", *known, "|"]))
 
     counts = [Counter(pair for each in corpus for pair in bigrams(each)) for corpus in corpora]
-    size = 2 + sum(count >= settings.min_count for count in in_target.values())
+    size = 2 + sum(count >= settings.min_count for count in times.values())
     losses = []
     for pairs, own in zip(counts, seen):
         scale = min(each.total() for each in counts) / pairs.total()
@@ -66,6 +67,33 @@ def test_scores_match_the_definition(spark, settings):
     assert max(scores[n][-1] for n in range(15, 20)) < min(scores[n][-1] for n in range(20, 40))
 
 
+def test_words_of_either_corpus_count_wherever_they_are_held(spark):
+    chance = random.Random(2)
+    texts = [" ".join(f"w{int(400 ** chance.random())}" for _ in range(30)) for _ in range(30)]
+    texts += ["only background", "background only", *ODD_TEXTS, "w1 never seen w399 w2 only"]
+    docs = documents(spark, texts)
+    in_target, in_background = F.col("doc_id") < 12, F.col("doc_id").between(4, len(texts) - 2)
+    results = []
+    for shared_words in (0, 10, 1000):
+        settings = ModelSettings(shared_words=shared_words, shared_bigrams=300)
+        models = MatchedModels.fit(docs.where(in_target), docs.where(in_background), settings)
+        assert len(models.vocabulary.shared.word_hashes) <= shared_words + 1
+        results.append(sorted(models.score(docs, in_target, in_background).collect()))
+    assert results[0] == results[1] == results[2] and len(results[0]) == len(texts)
+    for number, *scores in results[0]:
+        seen = number < 12, 4 <= number < len(texts) - 1
+        expected = plain_losses((texts[:12], texts[4:-1]), texts[number], seen, settings)
+        assert scores == pytest.approx(expected, abs=1e-6)
+
+
+def test_the_vocabulary_outgrows_what_a_task_holds(spark):
+    text = F.expr("array_join(transform(sequence(1, 1000), n -> concat(id, '-', n)), ' ')")
+    docs = spark.range(1100).select(text.alias("text"))
+    models = MatchedModels.fit(docs.union(docs), docs)
+    assert models.vocabulary.size == 2 + 1100 * 1000 > ModelSettings().shared_words
+    assert models.counts.groupBy("target", "background").count().collect() == [(2, 1, 1100 * 1001)]
+
+
 def test_without_a_target_all_scores_are_zero_and_rows_of_one_id_are_one_document(spark):
     docs = documents(spark, ["a b", "a b", "c", None], ids=[1, 1, None, None])
     scores = MatchedModels.fit(docs.limit(0), docs).score(docs).select("doc_id", "tokens", "score")
