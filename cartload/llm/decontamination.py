@@ -13,20 +13,23 @@ whole.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.llm.columns import per_batch
-from cartload.llm.hamming_index import HammingIndex
+from cartload.llm.hamming_index import HammingIndex, entries_per_fingerprint
 from cartload.llm.text import utf8, word_hashes
 from cartload.llm.windows import shingle_hashes, stretch_fingerprints, window_fingerprints
 from cartload.runtime.frames import unused_name
@@ -35,6 +38,8 @@ from cartload.runtime.scratch import materialize
 # Latin-1, general and CJK punctuation and spaces.
 _WIDE_MARKS = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 _MARKS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
+# A wide radius makes large indexes, so it leaves more of the items to further passes.
+_INDEX_ENTRIES_PER_PASS = 2**26
 
 # A document, its window, and the item and offset of the indexed window that is close to it.
 _Hit = tuple[int, int, list[int]]
@@ -92,7 +97,8 @@ class Decontaminator:
 
     Attributes:
         radius: In how many bits a window may differ from an item's. A verbatim passage differs in
-            none; one at a similarity of 0.8 in about ten, give or take three.
+            none; one at a similarity of 0.8 in about ten, give or take three. By default it
+            follows from ``min_similarity``; see ``search_radius``.
         size_slack: By what share a window may be shorter than its items. Zero gives every length
             its own windows.
         items_per_pass, bytes_per_pass: The most of the benchmark that one task holds. A larger
@@ -101,7 +107,7 @@ class Decontaminator:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
+    radius: int | None = None
     size_slack: float = 0.1
     items_per_pass: int = 20_000
     bytes_per_pass: int = 2**24
@@ -109,9 +115,18 @@ class Decontaminator:
 
     def __post_init__(self):
         shares_fit = 0 < self.min_similarity <= 1 and 0 <= self.size_slack < 1
-        if self.shingle_words < 1 or self.radius < 0 or not shares_fit:
+        if self.shingle_words < 1 or (self.radius or 0) < 0 or not shares_fit:
             raise ValueError(f"Settings out of range: {self}")
 
+    @property
+    def search_radius(self) -> int:
+        """``radius``, or the mean distance at ``min_similarity`` plus two standard deviations."""
+        if self.radius is not None:
+            return self.radius
+        # A bit differs with a chance of angle / pi, and a similarity s is a cosine of 2s / (1 + s).
+        chance = math.acos(2 * self.min_similarity / (1 + self.min_similarity)) / math.pi
+        return round(64 * chance + 2 * math.sqrt(64 * chance * (1 - chance)))
+
     def with_leaks(self, docs: DataFrame, benchmark: DataFrame, name: str = "leaks") -> DataFrame:
         """Add the closest ``Leak`` of each item found. An item is an ``item_id`` and a ``text``."""
         id_type = benchmark.schema["item_id"].dataType.simpleString()
@@ -136,11 +151,13 @@ class Decontaminator:
         return size
 
     def _passes(self, benchmark: DataFrame) -> Iterator[list[tuple[object, bytes]]]:
+        entries_per_item = 2 * entries_per_fingerprint(self.search_radius)
+        most_items = min(self.items_per_pass, _INDEX_ENTRIES_PER_PASS // entries_per_item)
         items, size = [], 0
         for item_id, text in benchmark.select("item_id", utf8("text")).toLocalIterator():
             items.append((item_id, bytes(text)))
             size += len(text)
-            if len(items) >= self.items_per_pass or size >= self.bytes_per_pass:
+            if len(items) >= most_items or size >= self.bytes_per_pass:
                 yield items
                 items, size = [], 0
         if items:
@@ -174,14 +191,24 @@ class _Scanner:
         candidates = defaultdict(lambda: defaultdict(set))
         for shingle_words, shelves in self._shelves.items():
             shingles, counts = shingle_hashes(hashed, shingle_words), lengths - shingle_words + 1
-            for search in (self._close_windows, self._close_short_documents):
-                for doc, window, (item, offset) in search(shelves, shingles, firsts, counts):
-                    candidates[doc][item].add(window - offset)
+            is_quoted = self._item_shingles[shingle_words].get_indexer(shingles) >= 0
+            before, through = np.searchsorted(np.flatnonzero(is_quoted), [firsts, firsts + counts])
+            for doc, window, (item, offset) in chain(
+                self._close_windows(shelves, shingles, firsts, counts, through - before),
+                self._close_short_documents(shelves, shingles, firsts, counts),
+            ):
+                candidates[doc][item].add(window - offset)
         return candidates
 
     def _close_windows(
-        self, shelves: list[_Shelf], shingles: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+        self,
+        shelves: list[_Shelf],
+        shingles: np.ndarray,
+        firsts: np.ndarray,
+        counts: np.ndarray,
+        quoted: np.ndarray,
     ) -> Iterator[_Hit]:
+        """Look up all windows. ``quoted`` says how many of a document's shingles any item has."""
         by_size = window_fingerprints(shingles, [shelf.size for shelf in shelves])
         for (size, index, origins), fingerprints in zip(shelves, by_size):
             places, indexed, _ = index.search(fingerprints).T
@@ -189,7 +216,9 @@ class _Scanner:
             windows = places - firsts[docs]
             # The documents are scanned as one text, so some windows lie across two of them.
             whole = windows + size <= counts[docs]
-            yield from zip(*(part[whole].tolist() for part in (docs, windows, origins[indexed])))
+            # With fewer of them no window is similar enough, however close its bits happen to be.
+            kept = whole & (quoted[docs] / size >= self._settings.min_similarity)
+            yield from zip(*(part[kept].tolist() for part in (docs, windows, origins[indexed])))
 
     def _close_short_documents(
         self, shelves: list[_Shelf], shingles: np.ndarray, firsts: np.ndarray, counts: np.ndarray
@@ -219,22 +248,34 @@ class _Scanner:
         first, end = max(start, 0), min(start + len(wanted), len(doc))
         return Leak(item_id, first, end - first, similarity)
 
+    def _shingled_items(self) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each item that has words, the length of its shingles, and their hashes."""
+        for item, (_, text) in enumerate(self._items):
+            hashed, _ = word_hashes([plain_text(text)])
+            if shingle_words := min(self._settings.shingle_words, len(hashed)):
+                yield item, shingle_words, shingle_hashes(hashed, shingle_words)
+
+    @cached_property
+    def _item_shingles(self) -> dict[int, pd.Index]:
+        """The shingles of all items, for each length of shingle."""
+        found = defaultdict(list)
+        for _, shingle_words, shingles in self._shingled_items():
+            found[shingle_words].append(shingles)
+        return {length: pd.Index(np.unique(np.hstack(parts))) for length, parts in found.items()}
+
     @cached_property
     def _shelves(self) -> dict[int, list[_Shelf]]:
         """The shelves for each length of shingle."""
         windows = defaultdict(list)
-        for item, (_, text) in enumerate(self._items):
-            hashed, _ = word_hashes([plain_text(text)])
-            if shingle_words := min(self._settings.shingle_words, len(hashed)):
-                shingles = shingle_hashes(hashed, shingle_words)
-                size = self._settings.window_size(len(shingles))
-                (fingerprints,) = window_fingerprints(shingles, [size])
-                for offset in {0, len(fingerprints) - 1}:
-                    windows[shingle_words, size].append((fingerprints[offset], (item, offset)))
+        for item, shingle_words, shingles in self._shingled_items():
+            size = self._settings.window_size(len(shingles))
+            (fingerprints,) = window_fingerprints(shingles, [size])
+            for offset in {0, len(fingerprints) - 1}:
+                windows[shingle_words, size].append((fingerprints[offset], (item, offset)))
         shelves = defaultdict(list)
         for (shingle_words, size), filed in windows.items():
             fingerprints, origins = map(np.array, zip(*filed))
-            index = HammingIndex(fingerprints, self._settings.radius)
+            index = HammingIndex(fingerprints, self._settings.search_radius)
             shelves[shingle_words].append(_Shelf(size, index, origins))
         return shelves
 

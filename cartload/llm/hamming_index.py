@@ -6,6 +6,7 @@ most r / 4 (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi
 values near its own, and a query needs just one look per block.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,5 +51,11 @@ class HammingIndex:
                 yield np.column_stack([first + asked[close], indexed[close], distances[close]])
 
 
+def entries_per_fingerprint(radius: int) -> int:
+    """Under how many block values an index files each fingerprint."""
+    radii = ((radius - block) // _BLOCKS for block in range(_BLOCKS))
+    return sum(math.comb(64 // _BLOCKS, bits) for most in radii for bits in range(most + 1))
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T

@@ -98,6 +98,18 @@ def test_edited_items_against_brute_force(spark):
     assert all(found[number][0].similarity == best[number] for number in caught)
 
 
+def test_the_radius_follows_the_threshold_and_reaches_items_that_barely_meet_it(spark):
+    chance = random.Random(5)
+    items = [prose(chance, 50).split() for _ in range(300)]
+    texts = [" ".join([*item[:25], "changed", *item[26:]]) for item in items]
+    narrow, default = (
+        sum(map(bool, leaks_by_document(spark, searcher, texts, list(map(" ".join, items)))))
+        for searcher in (Decontaminator(radius=11), Decontaminator())
+    )
+    assert narrow < 0.98 * len(items) <= default
+    assert [Decontaminator(min_similarity=s).search_radius for s in (1, 0.9, 0.8)] == [0, 12, 15]
+
+
 def test_a_document_that_is_most_of_an_item_is_caught(spark):
     chance = random.Random(4)
     items = [prose(chance, words) for words in range(60, 100)]
