@@ -1,19 +1,17 @@
 """Suggesting a department for new products from the words in their names."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.cleaning import clean_strings
 from cartload.operators.dedup import keep_newest
+from cartload.operators.joins import lookup
+from cartload.runtime.scratch import materialize
 from cartload.specs import DELIVERY_ORDER, PRODUCTS
 
-# Hashing the words fixes the model's size per department, whatever the size of the catalog.
-_WORD_BUCKETS = 2**16
-# Departments are free text, so the model must not grow with every misspelling either.
-MAX_DEPARTMENTS = 256
+_WORD = r"[\p{L}\p{N}]+"
+# Logarithms are whole multiples of one part in so many, so that sums do not depend on the order.
+_LOG_UNITS = 2**32
 
 
 def suggest_departments(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -26,26 +24,47 @@ def suggest_departments(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return predict_departments(stored, new.select("product_id", "product_name", "department"))
 
 
-def predict_departments(
-    known: DataFrame, products: DataFrame, max_departments: int = MAX_DEPARTMENTS
-) -> DataFrame:
+def predict_departments(known: DataFrame, products: DataFrame) -> DataFrame:
     """Add to ``products`` what a naive Bayes model of the ``known`` ones makes of their names.
 
-    The prediction is one of the ``max_departments`` most common ones. It is null only for a product
-    without a name, or if there is nothing to learn from.
+    The model is a table of counts by word and department, so it holds any number of both. Words
+    that no known product has are ignored, and of equally likely departments the first by name wins.
+    The prediction is null only for a product without a name, or if there is nothing to learn from.
     """
-    training = known.select(F.col("product_name").alias("text"), "department").dropna()
-    sizes = training.groupBy("department").count().orderBy(F.desc("count"), "department")
-    if not (common := [department for department, _ in sizes.take(max_departments)]):
-        return products.withColumn("predicted_department", F.lit(None).cast("string"))
-    label = (F.array_position(F.lit(common), F.col("department")) - 1).cast("double")
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="best", labels=common),
-    ]
-    model = Pipeline(stages=stages).fit(training.withColumn("label", label).where("label >= 0"))
-    predicted = model.transform(products.withColumn("text", F.coalesce("product_name", F.lit(""))))
-    prediction = F.when(F.isnotnull("product_name"), F.col("best"))
-    return predicted.select(*products.columns, prediction.alias("predicted_department"))
+    words = F.regexp_extract_all(F.lower("product_name"), F.lit(_WORD), 0)
+    word = F.explode(F.array_distinct(words)).alias("word")
+    training = known.select("product_name", "department").dropna()
+    counts = materialize(training.select(word, "department").groupBy("word", "department").count())
+    vocabulary = counts.select("word").distinct()
+    sizes = training.groupBy("department").agg(F.count("*").alias("products"))
+    totals = counts.groupBy("department").agg(F.sum("count").alias("total"))
+    departments = sizes.join(totals, "department", "left").select(
+        "department",
+        _log(F.col("products") + 1).alias("prior"),
+        _log(F.coalesce("total", F.lit(0)) + max(vocabulary.count(), 1)).alias("word_cost"),
+    )
+    departments = materialize(departments)
+
+    names = materialize(products.select("product_name").dropna().distinct())
+    asked = materialize(lookup(names.select("product_name", word), vocabulary, "word", "left_semi"))
+    lengths = asked.groupBy("product_name").agg(F.count("*").alias("words"))
+    names = materialize(names.join(lengths, "product_name", "left").fillna({"words": 0}))
+    matches = lookup(asked, counts, "word", "inner").groupBy("product_name", "department")
+    evidence = materialize(matches.agg(F.sum(_log(F.col("count") + 1)).alias("evidence")))
+
+    def choice(gain: Column) -> Column:
+        cost = F.col("words") * F.col("word_cost") - F.col("prior") - gain
+        return F.min(F.struct(cost.alias("cost"), "department"))
+
+    scored = lookup(evidence, departments, "department", "inner").join(names, "product_name")
+    matched = scored.groupBy("product_name").agg(choice(F.col("evidence")).alias("matched"))
+    # Without evidence, the best department depends only on the number of words.
+    blind = names.select("words").distinct().crossJoin(departments).groupBy("words")
+    unmatched = materialize(blind.agg(choice(F.lit(0)).alias("unmatched")))
+    choices = lookup(names, unmatched, "words").join(matched, "product_name", "left")
+    best = F.least("matched", "unmatched")["department"].alias("predicted_department")
+    return lookup(products, materialize(choices.select("product_name", best)), "product_name")
+
+
+def _log(value: Column) -> Column:
+    return F.rint(F.log(value) * _LOG_UNITS).cast("bigint")

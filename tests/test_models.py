@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cartload.analytics.departments import predict_departments
 from cartload.analytics.recommendations import Recommender
 from cartload.analytics.reorders import score_reorders
 from cartload.analytics.segments import segment_users
@@ -65,6 +66,15 @@ def test_every_new_product_with_a_name_gets_a_known_department(spark, awkward_da
         assert row.predicted_department in (labels if row.product_name else {None})
 
 
+def test_every_department_can_be_predicted_however_many_there_are(spark):
+    rare = [(f"Kind{number} kind{number} box", f"d{number}") for number in range(300)]
+    rows = [*rare, ("-", "wordless"), ("?", "wordless")]
+    known = literal_frame(spark, rows, "product_name string, department string")
+    expected = [*rare, ("box", "d0"), ("unheard of", "wordless"), (None, None)]
+    products = literal_frame(spark, [(name,) for name, _ in expected], "product_name string")
+    assert_rows(predict_departments(known, products), expected)
+
+
 def best_k_means_cost(points: np.ndarray, runs: int = 10) -> float:
     chance, costs = np.random.default_rng(0), []
     for _ in range(runs):
