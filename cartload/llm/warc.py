@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.llm.text import utf8, valid_text
-from cartload.llm.warc_format import Record, decode_records, encode_record, sha1_base32
+from cartload.llm.warc_format import decode_records, encode_record, payload_pieces, sha1_base32
 from cartload.operators.joins import lookup, lookup_narrow
 from cartload.runtime.scratch import materialize
 from cartload.runtime.tasks import expand_rows
@@ -36,7 +36,7 @@ _HTTP_HEAD = (
 _UNFIT_FOR_HEADER = re.compile("[\x00-\x20\x7f]")
 _RECORD_COLUMNS = (
     "offset bigint, length bigint, error string, headers map<string, string>, "
-    "payload binary, payload_bytes bigint, payload_digest string"
+    "payload binary, payload_bytes bigint, payload_digest string, piece bigint, pieces bigint"
 )
 
 
@@ -122,13 +122,24 @@ def archive_files(spark: SparkSession, location: str) -> Listing:
 def read_warc(files: Listing, max_payload_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """A row per record: ``object_key``, ``record_type`` and the fields of ``warc_format.Record``.
 
+    A payload longer than ``max_payload_bytes`` comes in ``pieces`` rows, which differ only in
+    ``payload`` and its number, ``piece``, counted from 0. A limit of zero asks for sizes and
+    digests alone. Wherever ``payload`` is null, ``pieces`` is zero.
+
     Damage never fails the read and is never passed over: it is a row with an ``error``.
     """
     client = files.store.client
 
-    def records(key: str, size: int) -> Iterator[Record]:
-        with client.open(key, size) as file:
-            yield from decode_records(io.BufferedReader(file, 2**22), max_payload_bytes)
+    def records(key: str, size: int) -> Iterator[tuple]:
+        with client.open(key, size) as raw:
+            file = io.BufferedReader(raw, 2**22)
+            for record in decode_records(file, max_payload_bytes):
+                if 0 < max_payload_bytes < (record.payload_bytes or 0):
+                    pieces = len(range(0, record.payload_bytes, max_payload_bytes))
+                    for number, piece in enumerate(payload_pieces(file, record, max_payload_bytes)):
+                        yield *record._replace(payload=piece), number, pieces
+                else:
+                    yield *record, 0, int(record.payload is not None)
 
     objects = files.objects.select("object_key", "size_bytes")
     dealt = objects.repartition(max(objects.count(), 1))
@@ -145,8 +156,9 @@ def page_index(records: DataFrame) -> DataFrame:
     """
     header = F.col("headers").getItem
     is_revisit = F.col("record_type") == "revisit"
+    firsts = records.where("piece = 0")
     pages = materialize(
-        records.where("record_type IN ('response', 'revisit') OR error IS NOT NULL").select(
+        firsts.where("record_type IN ('response', 'revisit') OR error IS NOT NULL").select(
             header(PAGE_ID_HEADER.lower()).alias("page_id"),
             header("warc-record-id").alias("record_id"),
             F.when(is_revisit, header("warc-refers-to")).alias("target"),

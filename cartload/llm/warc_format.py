@@ -49,8 +49,9 @@ def encode_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes
 def decode_records(file: BinaryIO, max_payload_bytes: int) -> Iterator[Record]:
     """Read a file from front to back, holding one record's payload at most.
 
-    A longer payload than ``max_payload_bytes`` is measured and verified, but not kept. A damaged
-    stretch is reported once, and reading goes on at the next record that can be framed.
+    A longer payload than ``max_payload_bytes`` is measured and verified, but not kept;
+    ``payload_pieces`` reads it. A damaged stretch is reported once, and reading goes on at the next
+    record that can be framed.
     """
     offset, pending, damage = 0, b"", None
     while pending := pending or file.read(_READ_BYTES):
@@ -72,6 +73,17 @@ def decode_records(file: BinaryIO, max_payload_bytes: int) -> Iterator[Record]:
         yield damage._replace(length=offset - damage.offset)
 
 
+def payload_pieces(file: BinaryIO, record: Record, piece_bytes: int) -> Iterator[bytes]:
+    """Read a decoded record's payload once more, piece by piece, and go back to where it was."""
+    position = file.tell()
+    file.seek(record.offset)
+    content = io.BufferedReader(_Member(file, b""))
+    *_, size = _parse_heads(content)
+    for start in range(0, size, piece_bytes):
+        yield content.read(min(piece_bytes, size - start))
+    file.seek(position)
+
+
 class _Member(io.RawIOBase):
     """The content of one gzip member, inflated only as far as it is read."""
 
@@ -122,15 +134,21 @@ class _Digest:
         return None if self._value.upper().rstrip("=") in spellings else f"wrong {subject} digest"
 
 
-def _parse(content: BinaryIO, max_payload_bytes: int) -> tuple:
-    """The fields of a ``Record`` from ``error`` on."""
+def _parse_heads(content: BinaryIO) -> tuple[dict[str, str], bytes, int]:
+    """Read up to the payload: the record's headers, any HTTP head, and the payload's size."""
     headers = _parse_headers(_read_head(content, _MAX_HEADER_BYTES))
     length = headers.get("content-length", "")
     if not (length.isascii() and length.isdigit() and len(length) < 19):
         raise _Damaged("no content length")
     is_http = headers.get("content-type", "").startswith("application/http")
     http_head = _read_head(content, min(int(length), _MAX_HEADER_BYTES)) if is_http else b""
-    size = left = int(length) - len(http_head)
+    return headers, http_head, int(length) - len(http_head)
+
+
+def _parse(content: BinaryIO, max_payload_bytes: int) -> tuple:
+    """The fields of a ``Record`` from ``error`` on."""
+    headers, http_head, size = _parse_heads(content)
+    left = size
 
     block = _Digest(headers.get("warc-block-digest"))
     block.update(http_head)

@@ -75,6 +75,21 @@ def test_each_record_is_a_gzip_member_at_its_offset(spark, tmp_path):
         WarcWriter().write(pages(spark, PAGES), str(tmp_path))
 
 
+def test_a_long_payload_comes_whole_in_numbered_pieces(spark, tmp_path):
+    htmls = {"1": LONG, "2": NESTED, "3": LONG[:600_000]}
+    rows = pages(spark, [(int(page), "http://a", html) for page, html in htmls.items()])
+    files = WarcWriter().write(rows.coalesce(1), str(tmp_path))
+    records = read_warc(files, max_payload_bytes=300_000)
+    found = sorted(records.collect(), key=lambda row: row.piece)
+    for (page, html), count in zip(htmls.items(), (7, 1, 2)):
+        own = [row for row in found if row.headers["page-id"] == page]
+        assert b"".join(row.payload for row in own) == html.encode()
+        assert [(row.piece, row.pieces) for row in own] == [(n, count) for n in range(count)]
+    index = page_index(records).select("page_id", "payload_bytes", "payload_digest", "error")
+    assert_rows(index, [(page, *measured(html), None) for page, html in htmls.items()])
+    assert_rows(read_warc(files, 0).select("payload", "pieces"), [(None, 0)] * 3)
+
+
 def test_a_revisit_without_its_response_and_damage_are_reported(spark, tmp_path):
     revisit = encode_record({"WARC-Type": "revisit", "WARC-Refers-To": "<urn:gone>"}, b"", 1)
     store = ObjectStore(spark, write_files(tmp_path, {"a.gz": revisit + b"junk", "empty.gz": b""}))
