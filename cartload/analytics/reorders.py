@@ -2,11 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup
@@ -34,9 +32,19 @@ def score_reorders(items: DataFrame, cutoff: date) -> DataFrame:
     model = _fit(training)
     if model is None:
         return scored.select("id", "reordered", F.lit(0.5).alias("reorder_probability"))
-    chance = vector_to_array(F.col("probability"))[1]
+    chance = _chance(model)
     bounded = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    return model.transform(scored).select("id", "reordered", bounded.alias("reorder_probability"))
+    return scored.select("id", "reordered", bounded.alias("reorder_probability"))
+
+
+def _chance(model: LogisticRegressionModel) -> Column:
+    """The model's probability as an expression, so that only its coefficients go to the tasks.
+
+    ``transform`` would send its training summary along, and with that the session, which cannot be
+    serialized once any job has observed metrics in it.
+    """
+    terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _with_features(items: DataFrame) -> DataFrame:
@@ -57,7 +65,7 @@ def _with_features(items: DataFrame) -> DataFrame:
     return lookup(items, first_purchases, buyer).select("id", "date", "reordered", *numeric)
 
 
-def _fit(training: DataFrame) -> PipelineModel | None:
+def _fit(training: DataFrame) -> LogisticRegressionModel | None:
     """Fit a logistic regression to all training items, or return None if there are none.
 
     The features take few values, so the items fold into at most some hundred weighted rows, and
@@ -76,4 +84,4 @@ def _fit(training: DataFrame) -> PipelineModel | None:
             return None
         assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
         regression = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4)
-        return Pipeline(stages=[assembler, regression]).fit(weighted)
+        return regression.fit(assembler.transform(weighted))

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cartload.analytics.departments import predict_departments
@@ -49,6 +50,24 @@ def test_reorder_scores_ignore_the_scored_flags_and_cover_odd_rows(spark, awkwar
     assert_rows(untrained.select("reorder_probability").distinct(), [(0.5,)])
 
 
+def test_reorders_are_scored_in_a_session_that_has_observed_metrics(spark):
+    observation = Observation()
+    spark.range(1).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 1}
+    items = spark.range(102).selectExpr(
+        "string(id) AS id",
+        "string(id) AS user_id",
+        "'p' AS product_id",
+        "1 AS add_to_cart_order",
+        "if(id % 2 = 1, 7, NULL) AS days_since_prior_order",
+        "if(id % 2 = 1, id < 80, id < 10) AS reordered",
+        "CAST(NULL AS timestamp_ntz) AS order_timestamp",
+        "if(id < 100, date'2025-03-01', date'2025-04-01') AS date",
+    )
+    scores = dict(score_reorders(items, CUTOFF).drop("reordered").collect())
+    assert scores == pytest.approx({"100": 5.5 / 51, "101": 40.5 / 51}, abs=1e-3)
+
+
 def test_departments_are_predicted_far_better_than_by_the_commonest(spark, medium_data):
     stored = Dataset(spark, medium_data).curated(PRODUCTS).dropna().collect()
     ((commonest, _),) = Counter(row.department for row in stored).most_common(1)
