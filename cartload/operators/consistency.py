@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup
 from cartload.operators.ordering import with_previous
+from cartload.runtime.frames import stack
 
 # What an item repeats from its order, by the name of the count of its disagreements.
 _REPEATED_FROM_ORDER = {
@@ -17,20 +18,46 @@ _REPEATED_FROM_ORDER = {
 def reconcile_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders whose items contradict them or do not fill the cart positions 1 to n."""
     own = orders.select("order_id", F.struct(*_REPEATED_FROM_ORDER.values()).alias("order"))
-    item_count, position = F.count("*"), F.col("add_to_cart_order")
-    complete = (
-        (F.count_distinct(position) == item_count)
-        & (F.min(position) == 1)
-        & (F.max(position) == item_count)
-    )
-    mismatches = [
-        F.count_if(~F.col(column).eqNullSafe(F.col("order")[column])).alias(name)
+    differs = {
+        name: ~F.col(column).eqNullSafe(F.col("order")[column])
         for name, column in _REPEATED_FROM_ORDER.items()
-    ]
-    carts = lookup(items, own, "order_id", "inner").groupBy("order_id")
-    carts = carts.agg(item_count.alias("item_count"), *mismatches, complete.alias("cart_complete"))
-    checked = orders.select("order_id").join(carts, "order_id", "left").fillna(0).fillna(False)
-    return checked.where(~F.col("cart_complete") | (F.greatest(*_REPEATED_FROM_ORDER) > 0))
+    }
+    contradicting = lookup(items, own, "order_id", "inner", where=F.greatest(*differs.values()))
+    mismatches = contradicting.withColumns(differs).select("order_id", *differs)
+    item_count = F.sum("items")
+    complete = (F.sum("filled") == item_count) & (F.max("last_position") == item_count)
+    carts = stack([_cart_sections(items), mismatches]).groupBy("order_id")
+    carts = carts.agg(
+        item_count.alias("item_count"),
+        *(F.count_if(name).alias(name) for name in differs),
+        complete.alias("cart_complete"),
+    )
+    # Each item counts once per copy of its order, as its mismatches do.
+    copies = F.count("*").over(Window.partitionBy("order_id")).alias("copies")
+    checked = orders.select("order_id", copies).join(carts, "order_id", "left")
+    checked = checked.select(
+        "order_id",
+        (F.col("item_count") * F.col("copies")).alias("item_count"),
+        *differs,
+        (F.col("cart_complete") & (F.col("copies") == 1)).alias("cart_complete"),
+    )
+    checked = checked.fillna(0).fillna(False)
+    return checked.where(~F.col("cart_complete") | (F.greatest(*differs) > 0))
+
+
+def _cart_sections(items: DataFrame) -> DataFrame:
+    """Per order and run of 64 cart positions: its items, and how many positions from 1 they fill.
+
+    The positions are the bits of one number, where a distinct count would hold an entry per item.
+    """
+    position = F.col("add_to_cart_order")
+    bit = F.when(position > 0, F.expr("shiftleft(1L, int(add_to_cart_order % 64))"))
+    sections = items.groupBy("order_id", F.floor(position / 64).alias("section"))
+    return sections.agg(
+        F.count("*").alias("items"),
+        F.bit_count(F.bit_or(bit)).alias("filled"),
+        F.max(position).alias("last_position"),
+    )
 
 
 def partition_dates(rows: DataFrame) -> DataFrame:
