@@ -8,6 +8,8 @@ from cartload.runtime.scratch import materialize
 from cartload.sources.table import Table, Version
 
 ROWS_PER_FILE = 100_000
+# A writer sorts its rows by partition, so a larger table gets more writers instead of larger ones.
+ROWS_PER_WRITER = 500_000
 
 
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -29,7 +31,8 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         located = table.read_located(base, due)
         numbered = with_stored_position(located, base.partition(), name="_row")
         file_number = F.floor((F.col("_row") - 1) / rows_per_file)
-        tasks = min(sum(due.values()), int(table.spark.conf.get("spark.sql.shuffle.partitions")))
+        files, usual = sum(due.values()), int(table.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(files, max(usual, files * rows_per_file // ROWS_PER_WRITER))
         dealt = numbered.repartition(tasks, base.partition(), file_number).drop("_row")
         table.replace_partitions(base, due, dealt, rows_per_file=rows_per_file)
 

@@ -53,10 +53,14 @@ def with_stored_position(
     Files count in the order of their first ``sort_by`` value. The position comes from the files
     themselves and no row is sorted, so it shows whether a sorted write kept its order.
     """
-    files = located.groupBy("_file").agg(
-        F.first(partition).alias("partition"),
-        F.min_by(sort_by, "_index").alias("first"),
-        F.count("*").alias("rows"),
+    # Text stays in the keys while all rows are counted, as Spark sorts them to aggregate any text.
+    first = F.when(F.col("_index") == 0, F.col(sort_by))
+    rows = located.select("_file", partition, first).toDF("_file", "partition", "first")
+    counted = rows.groupBy(rows.columns).count()
+    files = counted.groupBy("_file").agg(
+        F.first("partition").alias("partition"),
+        F.max("first").alias("first"),
+        F.sum("count").alias("rows"),
     )
     before = F.sum("rows").over(Window.partitionBy("partition").orderBy("first", "_file"))
     offsets = files.select("_file", (before - F.col("rows")).alias("_offset"))

@@ -1,6 +1,7 @@
 """One table through many jobs: loaded, recovered, corrected, thinned out and compacted."""
 
 import os
+import re
 import uuid
 from collections import Counter
 from datetime import UTC, date, datetime
@@ -11,12 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartload.errors import TableNotFoundError
+from cartload.jobs import compaction
 from cartload.jobs.compaction import compact
 from cartload.jobs.drops import refresh_landing_zone
 from cartload.jobs.landing import load_new_uploads, rebuild_from_archive
 from cartload.jobs.load import full_load, incremental_load
 from cartload.jobs.retention import delete_inactive_users
 from cartload.jobs.rollback import withdraw_delivery
+from cartload.operators import ordering
 from cartload.plans.sandbox import Sandbox
 from cartload.plans.shared_sql import typed
 from cartload.plans.tables import compact_table
@@ -29,7 +32,7 @@ from cartload.streaming import drain
 from cartload.streaming.ingest import upsert_rows
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.datasets import write_rows
-from tests.helpers import csv_with_keys, drop, stopped_at, write_files
+from tests.helpers import csv_with_keys, drop, plan_of, stopped_at, write_files
 
 
 def users_by_order(table: Table) -> dict[str, str]:
@@ -156,6 +159,24 @@ def test_compaction_fills_files_and_leaves_compact_partitions_alone(spark, tmp_p
     assert table.version() == compacted
 
 
+def test_stored_rows_are_counted_before_anything_is_sorted(spark, tmp_path, monkeypatch):
+    table, plans = Table(spark, str(tmp_path)), []
+    version = table.overwrite(spark.range(6).selectExpr("id", "string(id % 2) AS part"), "part")
+    monkeypatch.setattr(ordering, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    numbered = ordering.with_stored_position(table.read_located(version), version.partition())
+    assert_rows(numbered.drop("id"), [(part, place) for part in "01" for place in (1, 2, 3)])
+    assert re.search(r"^\(\d+\) (Sort|HashAggregate)", plans[0], re.MULTILINE)[1] == "HashAggregate"
+
+
+def test_a_larger_table_is_compacted_by_more_writers(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    table.overwrite(spark.range(400))
+    monkeypatch.setattr(compaction, "ROWS_PER_WRITER", 20)
+    assert_rows(compact(table, rows_per_file=10).select("row_count", "files_after"), [(400, 40)])
+    writers = {Path(file).name.split("-")[1] for file in table.read().inputFiles()}
+    assert len(writers) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("dataset", ["awkward_data", "empty_data"])
 def test_appended_deliveries_end_in_the_fewest_files(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
