@@ -205,7 +205,8 @@ class _Scorer:
         counts = shared.values_of(occurrences[0])
         is_here = counts.any(axis=0)
         here, away = np.flatnonzero(is_here), np.flatnonzero(~is_here)
-        sums = self._sums([field[here] for field in occurrences], counts[:, here], len(documents))
+        counts = counts.take(here, axis=1)
+        sums = self._sums([field[here] for field in occurrences], counts, len(documents))
         # Any shard can pass these on, as long as a retried task picks the same one.
         own_shard = TaskContext.get().partitionId() % self.shards
         yield own_shard, _SUMS, pack(np.arange(len(documents)), *sums), documents

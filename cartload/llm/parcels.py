@@ -17,6 +17,8 @@ from cartload.runtime.frames import stack
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _RECORDS_AT_ONCE = 2**19
 _NUMBERS_AT_ONCE = 2**20
+# The stable sort merges runs that are sorted already, which only pays while they are few.
+_FEW_RUNS = 8
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -114,7 +116,7 @@ def _sum_by_key(matrices: Sequence[np.ndarray]) -> np.ndarray:
     """Goes through the values one after the other, so that no copy of them all is needed."""
     fields = map(np.concatenate, zip(*matrices))
     keys = next(fields)
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys, stable=len(matrices) <= _FEW_RUNS)
     keys = keys[order]
     firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     summed = np.empty((len(matrices[0]), len(firsts)), np.int64)

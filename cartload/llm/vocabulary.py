@@ -76,7 +76,8 @@ class Vocabulary:
         is_shared = times > next((level for (level, _), n in reached if n > shared_words), 0)
         hashed, *counts = (column.to_numpy() for column in known.where(is_shared).toArrow().columns)
         order = np.lexsort((hashed, -sum(counts)))
-        counts = np.column_stack([unknown, ends, np.stack(counts)[:, order]])
+        # Each corpus's counts must lie in one piece, or NumPy copies them all for every lookup.
+        counts = np.ascontiguousarray(np.column_stack([unknown, ends, np.stack(counts)[:, order]]))
 
         size = 2 + sum(words for _, words in levels)
         if size > math.isqrt(2**63):
@@ -162,10 +163,10 @@ class KeyTable:
     def __init__(self, records: np.ndarray):
         self._keys = records[0].copy()
         # A missing key has the position -1, where it finds zeros.
-        self._values = np.pad(records[1:], [(0, 0), (0, 1)])
+        self._values = np.ascontiguousarray(np.pad(records[1:], [(0, 0), (0, 1)]))
 
     def values_of(self, keys: np.ndarray) -> np.ndarray:
-        return self._values[:, self._positions.get_indexer(keys)]
+        return self._values.take(self._positions.get_indexer(keys), axis=1)
 
     @cached_property
     def _positions(self) -> pd.Index:
@@ -222,10 +223,10 @@ class _Router:
             previous, last = np.where(is_second, [other, token], [token, other])
             both_counts = np.where(is_second, [other_counts, counts], [counts, other_counts])
             numbered = previous * self.vocabulary_size + last, *both_counts, tags
-            yield _NUMBERED, np.vstack(numbered)[:, ~still_open]
+            yield _NUMBERED, np.vstack(numbered).compress(~still_open, axis=1)
 
     def _dealt(self, kind: int, records: np.ndarray) -> pa.RecordBatch:
-        records = records[:, np.argsort(records[0])]
+        records = records.take(np.argsort(records[0]), axis=1)
         # Any shard can pass numbered bigrams on, as long as a retried task picks the same one.
         kept = [(TaskContext.get().partitionId() % self.shards, slice(None))]
         dealt = kept if kind == _NUMBERED else deal(np.ascontiguousarray(records[0]), self.shards)

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -94,6 +95,17 @@ def test_the_vocabulary_outgrows_what_a_task_holds(spark):
     assert models.counts.groupBy("target", "background").count().collect() == [(2, 1, 1100 * 1001)]
 
 
+def test_looking_up_a_few_words_does_not_copy_the_vocabulary(spark):
+    docs = spark.range(50_000).selectExpr("concat(id, ' ', id) AS text")
+    words = MatchedModels.fit(docs, docs).vocabulary.shared
+    tracemalloc.start()
+    counts = [words.counts_of(corpus, np.arange(2, 12)).tolist() for corpus in (0, 1)]
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counts == [[2] * 10] * 2
+    assert peak_bytes < words.counts.nbytes / 10
+
+
 def test_without_a_target_all_scores_are_zero_and_rows_of_one_id_are_one_document(spark):
     docs = documents(spark, ["a b", "a b", "c", None], ids=[1, 1, None, None])
     scores = MatchedModels.fit(docs.limit(0), docs).score(docs).select("doc_id", "tokens", "score")
