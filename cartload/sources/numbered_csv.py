@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartload.functions.csv_text import split_records
+from cartload.functions.csv_text import field_value, split_records
 from cartload.functions.object_keys import delivery_of
 from cartload.runtime.frames import literal_frame, stack
 from cartload.sources import csv_blocks
@@ -24,8 +24,10 @@ from cartload.sources.store_client import Entry
 
 LINE_NUMBER = "line_no"
 # Spark reads a file that may have quoted line breaks in one task. Larger ones are cut into records
-# first, which the same parser then gets one by one.
+# first, and the same parser then gets those with quotes one by one.
 ONE_TASK_FILE_BYTES = 256 * 2**20
+# Cutting costs more per byte. It pays for a smaller file that is this many cores' share of a read.
+_SHARES_WORTH_CUTTING = 3
 
 _PARSER = {**PARSER_OPTIONS, "header": False}
 # Keys that Spark opens and reports as they are, and does not take for compressed.
@@ -41,9 +43,11 @@ def read_numbered(
 ) -> DataFrame:
     """``columns``, ``line_no``, ``object_key`` and ``delivery_id`` of files with one header."""
     fields = text_schema([f"field_{number}" for number in range(len(header))])
+    share = sum(file.size for file in files) / store.spark.sparkContext.defaultParallelism
+    worth_cutting = max(_SHARES_WORTH_CUTTING * share, 2 * csv_blocks.BLOCK_BYTES)
     by_place, to_cut = defaultdict(list), []
     for file in files:
-        if file.size <= ONE_TASK_FILE_BYTES and _PLAIN_KEY.fullmatch(file.key):
+        if file.size <= min(worth_cutting, ONE_TASK_FILE_BYTES) and _PLAIN_KEY.fullmatch(file.key):
             folder = file.key[: file.key.rfind("/") + 1]
             around = _AROUND_DELIVERY.fullmatch(folder)
             by_place[around.groups() if around else (folder, None)].append(file.key)
@@ -92,6 +96,16 @@ def _read_cut(store: ObjectStore, files: list[Entry], fields: StructType) -> Dat
     # from_csv ends a record at U+FFFF, so that goes by another name while it parses.
     line_end, stand_in = F.lit("\uffff"), F.lit(f"<{uuid.uuid4().hex}>")
     record = F.from_csv(F.replace("record", line_end, stand_in), fields.toDDL(), options)
+    # Without a quote, every comma ends a field, and starting the parser would cost far more.
+    is_quoted = F.col("record").contains('"')
+    either = F.struct(
+        F.when(is_quoted, record).alias("parsed"),
+        F.when(~is_quoted, F.split("record", ",")).alias("plain"),
+    )
     # As a generator, so that a filter on the fields does not parse each record a second time.
-    parsed = records.select(F.inline(F.array(record)), "object_key", "delivery_id")
-    return parsed.withColumns({name: F.replace(name, stand_in, line_end) for name in fields.names})
+    rows = records.select(F.inline(F.array(either)), "object_key", "delivery_id")
+    values = {
+        name: F.coalesce(field_value("plain", n), F.replace(f"parsed.{name}", stand_in, line_end))
+        for n, name in enumerate(fields.names)
+    }
+    return rows.withColumns(values).drop("parsed", "plain")

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -145,6 +146,35 @@ def test_numbered_files_are_read_without_python_and_alike_when_cut(spark, tmp_pa
     assert_rows(read(), rows)
 
 
+def test_records_without_quotes_are_alike_when_cut(spark, tmp_path, monkeypatch):
+    # Damaged records, made up for the test: short, long, padded and with control characters.
+    chance, pieces = random.Random(6), [*"x7,,, \t\r\0#\\'é\uffff\ufeff", "NULL"]
+    lines = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(2000)]
+    # A last CR would belong to the line end, not to the record.
+    records = "".join(line.rstrip("\r") + "\n" for line in lines)
+    folder = write_files(tmp_path, {"a.csv": f"a,b,c,line_no\n{records}"})
+    files = list_deliveries(spark, folder, "orders")
+    whole = read_deliveries(spark, files, COLUMNS).collect()
+    monkeypatch.setattr(numbered_csv, "ONE_TASK_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 1000)
+    assert Counter(read_deliveries(spark, files, COLUMNS).collect()) == Counter(whole)
+
+
+def test_a_file_is_cut_if_it_would_leave_most_cores_idle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 500)
+    text = "a,line_no\n" + "".join(f'"two\nlines",{line}\n' for line in range(500))
+
+    def read(files: int):
+        folder = write_files(tmp_path / str(files), {f"{n}.csv": text for n in range(files)})
+        return read_deliveries(spark, list_deliveries(spark, folder, "orders"), ["a"])
+
+    rows = read(1).select("a", "line_no", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [("two\nlines", line) for line in range(500)]
+    assert len({task for *_, task in rows}) >= 4
+    assert "MapInArrow" not in plan_of(read(8))
+
+
 def test_rows_know_their_file_and_delivery_in_any_folder_layout(spark, tmp_path):
     deliveries = {
         "a.csv": 0,
